@@ -1,0 +1,93 @@
+"""The three-block convolutional network: what one task computes on one batch of images."""
+
+import math
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+# The architecture: filters of the three 3x3 convolutions, each followed by 2x2 max pooling, then dropout
+# and the width of the dense layer before the softmax.
+_FILTERS = (32, 32, 64)
+_DROPOUT = 0.4
+EMBEDDING_SIZE = 128
+
+
+def _patches(maps: np.ndarray) -> np.ndarray:
+    """The zero-padded 3x3 surroundings of every pixel as rows, which makes a convolution a matrix product."""
+    windows = sliding_window_view(np.pad(maps, ((0, 0), (1, 1), (1, 1), (0, 0))), (3, 3), axis=(1, 2))
+    return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * maps.shape[3])
+
+
+class ConvNet:
+    """The network for square images. Its weights are passed in as one flat vector, which is easy to average."""
+
+    def __init__(self, size: int, classes: int):
+        shrink = 2 ** len(_FILTERS)
+        if size < shrink or size % shrink:
+            raise ValueError(f"size must be a positive multiple of {shrink}, not {size}")
+        self.size, self.classes = size, classes
+        self._shapes = [(9 * inputs, outputs) for inputs, outputs in zip((3, *_FILTERS), _FILTERS)]
+        self._shapes += [((size // shrink) ** 2 * _FILTERS[-1], EMBEDDING_SIZE), (EMBEDDING_SIZE, classes)]
+
+    def initial_weights(self, random: np.random.Generator) -> np.ndarray:
+        """Glorot-uniform kernels and zero biases."""
+        weights = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in self._shapes), np.float32)
+        for kernel, _ in self._layers(weights):
+            kernel[:] = random.uniform(-1, 1, kernel.shape) * math.sqrt(6 / sum(kernel.shape))
+        return weights
+
+    def embed(self, weights: np.ndarray, images: np.ndarray) -> np.ndarray:
+        """The output of the dense layer for RGB images scaled to the range 0 to 1."""
+        return self._forward(self._layers(weights), images, None)[0]
+
+    def assess(
+        self, weights: np.ndarray, images: np.ndarray, targets: np.ndarray, dropout: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, np.ndarray | None]:
+        """The sums of cross-entropy, hits and ``targets``, which weigh each image's classes.
+
+        Given a generator for ``dropout``, this is a training step and the loss's gradient is returned as well.
+        """
+        layers = self._layers(weights)
+        embedding, flat, kept, blocks = self._forward(layers, images, dropout)
+        logits = embedding @ layers[-1][0] + layers[-1][1]
+        logits -= logits.max(axis=1, keepdims=True)
+        logs = logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        hits = targets[np.arange(len(images)), logs.argmax(axis=1)]
+        scores = np.array([-(targets * logs).sum(), hits.sum(), targets.sum()], np.float64)
+        if dropout is None:
+            return scores, None
+
+        error = np.exp(logs) * targets.sum(axis=1, keepdims=True) - targets
+        slopes = [(embedding.T @ error, error.sum(axis=0))]
+        error = (error @ layers[-1][0].T) * (embedding > 0)
+        slopes.append((flat.T @ error, error.sum(axis=0)))
+        error = (error @ layers[-2][0].T) * kept
+        for depth, (patches, cells, pooled) in reversed(list(enumerate(blocks))):
+            count, half, _, _, _, filters = cells.shape
+            winners = cells == pooled
+            shares = error.reshape(pooled.shape) * (pooled > 0) / winners.sum((2, 4), error.dtype, keepdims=True)
+            error = (winners * shares).reshape(-1, filters)
+            slopes.append((patches.T @ error, error.sum(axis=0)))
+            if depth:
+                mirrored = layers[depth][0].reshape(9, -1, filters)[::-1].transpose(0, 2, 1).reshape(9 * filters, -1)
+                error = _patches(error.reshape(count, 2 * half, 2 * half, filters)) @ mirrored
+        return scores, np.concatenate([part.ravel() for layer in reversed(slopes) for part in layer])
+
+    def _layers(self, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        ends = np.cumsum([(inputs + 1) * outputs for inputs, outputs in self._shapes])
+        tables = [part.reshape(-1, shape[1]) for part, shape in zip(np.split(weights, ends), self._shapes)]
+        return [(table[:-1], table[-1]) for table in tables]
+
+    def _forward(self, layers: list, maps: np.ndarray, dropout: np.random.Generator | None) -> tuple:
+        blocks = []
+        for kernel, bias in layers[: len(_FILTERS)]:
+            count, half = len(maps), maps.shape[1] // 2
+            patches = _patches(maps)
+            cells = (patches @ kernel + bias).reshape(count, half, 2, half, 2, -1)
+            pooled = cells.max(axis=2, keepdims=True).max(axis=4, keepdims=True)
+            blocks.append((patches, cells, pooled))
+            maps = np.maximum(pooled, 0).reshape(count, half, half, -1)
+        flat = maps.reshape(len(maps), -1)
+        kept = (dropout.random(flat.shape) >= _DROPOUT) / flat.dtype.type(1 - _DROPOUT) if dropout else 1
+        flat = flat * kept
+        return np.maximum(flat @ layers[-2][0] + layers[-2][1], 0), flat, kept, blocks

@@ -1,0 +1,70 @@
+"""From image bytes to feature vectors, in the same way for training and for scoring."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.imaging.frames import describe_images
+from reelmart.imaging.pixels import block_means, resize
+from reelmart.models.network_training import TrainedNetwork
+
+_THUMBNAIL_SIDE = 8
+_LARGEST_NETWORK_BYTES = 1 << 30
+
+
+@dataclass(frozen=True)
+class ImageEncoder:
+    """Resizes an image to ``size`` squared, divides by 255 and reduces it to a vector.
+
+    Without a ``network`` the vector is an 8 by 8 thumbnail. Otherwise it is the output of a frozen network: a
+    saved ``TrainedNetwork``, or an ``.onnx`` file that takes RGB images from 0 to 1, channels first or last.
+    """
+
+    size: int = 32
+    network: str | None = None
+
+    def encode(self, images: DataFrame) -> DataFrame:
+        """Like ``describe_images``, with the array ``encoding`` as the one further field."""
+        size, reduce = self.size, self._reduction(images.sparkSession)
+        return describe_images(images, lambda pixels: {"encoding": reduce(resize(pixels, size))}, "encoding array<float>")
+
+    def _reduction(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
+        if not self.network:
+            return lambda image: block_means(image, _THUMBNAIL_SIDE).astype(np.float32)
+        if self.network.endswith(".onnx"):
+            file = spark.read.load(self.network, "binaryFile").where(F.col("length") <= _LARGEST_NETWORK_BYTES).first()
+            if file is None:
+                raise ValueError(f"{self.network} is empty or too large to send to every executor")
+            return _OnnxNetwork(spark.sparkContext.broadcast(bytes(file.content)))
+        trained = TrainedNetwork.load(spark, self.network)
+        network, weights = trained.network, spark.sparkContext.broadcast(trained.weights)
+        if network.size != self.size:
+            raise ValueError(f"{self.network} takes images of size {network.size}, not {self.size}")
+        return lambda image: network.embed(weights.value, image[None] / np.float32(255))[0]
+
+
+class _OnnxNetwork:
+    """Opens its session on first use, which is inside the task. Needs the optional ``onnxruntime`` there."""
+
+    def __init__(self, content: Broadcast):
+        self._content = content
+
+    @cached_property
+    def _session(self):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = 1
+        return onnxruntime.InferenceSession(self._content.value, options, providers=["CPUExecutionProvider"])
+
+    def __call__(self, image: np.ndarray) -> np.ndarray:
+        expected = self._session.get_inputs()[0]
+        batch = (image.transpose(2, 0, 1) if expected.shape[1] == 3 else image)[None] / np.float32(255)
+        return self._session.run(None, {expected.name: batch})[0].ravel()

@@ -1,0 +1,139 @@
+"""Data-parallel training of the convolutional network by model averaging (McMahan et al., 2017).
+
+In each epoch every task runs Adam over its own share of the images, and Spark averages the results. Images
+never leave the executors; what travels is the model, whose size does not depend on the data.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.imaging.frames import IMAGE_TABLE_OPTIONS
+from reelmart.models.convnet import ConvNet
+from reelmart.storage.scratch import checkpoint, materialize
+
+HISTORY_SCHEMA = "epoch int, training_loss double, training_accuracy double, test_loss double, test_accuracy double"
+
+_BATCH_SIZE = 32
+_LEAST_IMAGES_PER_TASK = 4 * _BATCH_SIZE
+# Bounds the memory of one pass through the network; a batch of large images takes several.
+_PIXELS_PER_PASS = 1 << 17
+_VALUES_PER_ROW = 1 << 16
+# Adam's decay rates and the constant that keeps its divisor from being zero.
+_BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-7
+
+
+@dataclass(frozen=True)
+class TrainedNetwork:
+    """A network with its weights."""
+
+    network: ConvNet
+    weights: np.ndarray
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the network, replacing an earlier one."""
+        row = {"size": self.network.size, "classes": self.network.classes, "weights": self.weights.tobytes()}
+        spark.createDataFrame(pa.Table.from_pylist([row])).write.parquet(path, "overwrite")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TrainedNetwork:
+        """The network that ``save`` wrote."""
+        row = spark.read.schema("size bigint, classes bigint, weights binary").parquet(path).first()
+        return cls(ConvNet(row.size, row.classes), np.frombuffer(row.weights, np.float32))
+
+
+def train_network(
+    images: DataFrame, network: ConvNet, epochs: int, learning_rate: float = 1e-3
+) -> tuple[TrainedNetwork, list[tuple]]:
+    """Train on rows of resized RGB ``pixels``, ``targets`` (a weight per class) and ``is_training``.
+
+    Returns the network and one row of ``HISTORY_SCHEMA`` per epoch. Training figures are averaged over the
+    course of the epoch; test figures are those of the weights at its end.
+    """
+    context = images.sparkSession.sparkContext
+    images = materialize(images.select("pixels", "targets", "is_training"), **IMAGE_TABLE_OPTIONS)
+    tasks = max(1, min(context.defaultParallelism, images.count() // _LEAST_IMAGES_PER_TASK))
+    shares = checkpoint(images.repartition(tasks))
+
+    weights = network.initial_weights(np.random.default_rng(0))
+    state = np.concatenate([weights, np.zeros(2 * len(weights) + 1, np.float32)])
+    training, test = [], []
+    # An epoch's test runs beside the next epoch's training, which starts from the same weights.
+    for epoch in range(epochs + 1):
+        start = context.broadcast(state)
+        rows = shares if epoch < epochs else shares.where(~F.col("is_training"))
+        sums = _sum_over_tasks(rows, partial(_local_epoch, network, start, epoch, learning_rate))
+        start.destroy()
+        training.append(_means(sums[:3]))
+        test.append(_means(sums[3:6]))
+        if sums[2]:
+            state = (sums[6:] / sums[2]).astype(np.float32)
+    history = [(epoch + 1, *training[epoch], *test[epoch + 1]) for epoch in range(epochs)]
+    return TrainedNetwork(network, state[: len(weights)]), history
+
+
+def _means(scores: np.ndarray) -> tuple[float | None, float | None]:
+    loss, hits, examples = scores.tolist()
+    return (loss / examples, hits / examples) if examples else (None, None)
+
+
+def _sum_over_tasks(rows: DataFrame, compute) -> np.ndarray:
+    """The sum of the vectors that ``compute`` makes of each partition, added up in pieces across the cluster."""
+
+    def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = compute(batches)
+        for start in range(0, len(vector), _VALUES_PER_ROW):
+            yield pa.record_batch({"start": [start], "piece": [vector[start : start + _VALUES_PER_ROW]]})
+
+    pieces = rows.mapInArrow(in_pieces, "start bigint, piece array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("piece")))).alias("piece")
+    return pieces.groupBy("start").agg(total).toArrow().sort_by("start")["piece"].combine_chunks().flatten().to_numpy()
+
+
+def _local_epoch(
+    network: ConvNet, start: Broadcast, epoch: int, learning_rate: float, batches: Iterator[pa.RecordBatch]
+) -> np.ndarray:
+    """One task's training and test scores, then its weights and Adam state times its number of training examples."""
+    random = np.random.default_rng([epoch, TaskContext.get().partitionId()])
+    state = start.value.copy()
+    weights, momentum, variance = state[:-1].reshape(3, -1)
+    training, test = np.zeros(3), np.zeros(3)
+    for batch in batches:
+        is_training = batch["is_training"].to_numpy(zero_copy_only=False)
+        for images, targets in _passes(network, batch, np.flatnonzero(~is_training)):
+            test += network.assess(start.value[: len(weights)], images, targets)[0]
+        shuffled = random.permutation(np.flatnonzero(is_training))
+        for first in range(0, len(shuffled), _BATCH_SIZE):
+            scores, gradient = np.zeros(3), np.zeros_like(weights)
+            for images, targets in _passes(network, batch, shuffled[first : first + _BATCH_SIZE]):
+                more_scores, more_gradient = network.assess(weights, images, targets, dropout=random)
+                scores += more_scores
+                gradient += more_gradient
+            training += scores
+            gradient /= scores[2]
+            state[-1] += 1
+            momentum += (1 - _BETA_1) * (gradient - momentum)
+            variance += (1 - _BETA_2) * (gradient**2 - variance)
+            step = learning_rate * np.sqrt(1 - _BETA_2 ** state[-1]) / (1 - _BETA_1 ** state[-1])
+            weights -= step * momentum / (np.sqrt(variance) + _EPSILON)
+    return np.concatenate([training, test, state * training[2]])
+
+
+def _passes(network: ConvNet, batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The scaled images and the targets of these rows, as many at a time as one pass may hold."""
+    at_once = max(1, _PIXELS_PER_PASS // network.size**2)
+    for first in range(0, len(rows), at_once):
+        chosen = batch.take(rows[first : first + at_once])
+        pixels = np.frombuffer(b"".join(chosen["pixels"].to_pylist()), np.uint8)
+        images = pixels.reshape(-1, network.size, network.size, 3) / np.float32(255)
+        yield images, chosen["targets"].flatten().to_numpy().reshape(len(images), -1).astype(np.float32)

@@ -1,0 +1,103 @@
+"""Poster genres by convolutional networks: trained from scratch, or pretrained and frozen."""
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from reelmart.imaging.frames import describe_images, readable
+from reelmart.imaging.pixels import COLOUR_CELLS, colour_profile, resize
+from reelmart.models.convnet import ConvNet
+from reelmart.models.encoders import ImageEncoder
+from reelmart.models.genre_model import GenreClasses
+from reelmart.models.network_training import HISTORY_SCHEMA, train_network
+from reelmart.models.poster_classifier import accuracy_by_split, predict_examples, train_poster_classifier
+from reelmart.operators.skew import shuffle_width, split_join
+from reelmart.plans.movies import accepted, short_id
+from reelmart.plans.posters import TRAINING, current_covers, served, split_labels
+from reelmart.posters.images import MODEL_IMAGE_SIZE
+from reelmart.sources.exports import Exports
+from reelmart.storage.warehouse import Output, Warehouse
+
+_SMALL_IMAGE_SIZE = 32
+_PRETRAINING_EPOCHS = 5
+
+
+def poster_conv_net(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    size: int = MODEL_IMAGE_SIZE,
+    epochs: int = 100,
+    learning_rate: float = 1e-3,
+) -> DataFrame:
+    """Train the convolutional genre network, save it as ``PosterConvNet`` and return loss and accuracy per epoch.
+
+    A poster passes through the network once per split with all its labels, which gives the same loss as one
+    copy per genre. With nothing to learn from there are no epochs.
+    """
+    exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
+    labels = split_labels(exports["movies_metadata"])
+    classes = GenreClasses.of(labels.where(F.col("split") == TRAINING))
+    history = []
+    if classes.leaders:
+        network = ConvNet(size, len(classes.leaders))
+        targets = F.array(*[F.count_if(F.col("class_num") == number) for number in range(network.classes)])
+        films = (
+            labels.withColumn("class_num", classes.number())
+            .groupBy("imdb_id", (F.col("split") == TRAINING).alias("is_training"))
+            .agg(targets.alias("targets"))
+            .join(current_covers(exports["poster_lookups"]), "imdb_id")
+        )
+        posters = split_join(films, served(exports["poster_files"]), "poster_url").repartition(shuffle_width(films), "imdb_id")
+        images = describe_images(posters, lambda pixels: {"pixels": resize(pixels, size).tobytes()}, "pixels binary")
+        trained, history = train_network(readable(images), network, epochs, learning_rate)
+        trained.save(spark, warehouse.path("PosterConvNet/network"))
+        classes.save(warehouse.path("PosterConvNet/genres"))
+    return warehouse.write("PosterConvNetHistory", spark.createDataFrame(history, HISTORY_SCHEMA))
+
+
+def poster_conv_net_trial(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Train the same network on all posters at 32 by 32 for 20 epochs, to see cheaply whether it learns.
+
+    That takes about 0.4% of the arithmetic of the full run.
+    """
+    return poster_conv_net(spark, data_dir, output, size=_SMALL_IMAGE_SIZE, epochs=20)
+
+
+def pretrain_network(posters: DataFrame, path: str) -> None:
+    """Save a network that has learnt, without labels, which colours lie in which quarter of a poster."""
+
+    def exercise(pixels: np.ndarray) -> dict:
+        image = resize(pixels, _SMALL_IMAGE_SIZE)
+        quarters = [quarter for half in np.split(image, 2) for quarter in np.split(half, 2, axis=1)]
+        return {"pixels": image.tobytes(), "targets": np.concatenate([colour_profile(part) for part in quarters]) / 4}
+
+    images = readable(describe_images(posters, exercise, "pixels binary, targets array<double>"))
+    network = ConvNet(_SMALL_IMAGE_SIZE, 4 * COLOUR_CELLS)
+    trained, _ = train_network(images.withColumn("is_training", F.lit(True)), network, _PRETRAINING_EPOCHS)
+    trained.save(posters.sparkSession, path)
+
+
+def poster_transfer_model(
+    spark: SparkSession, data_dir: str, output: Output = None, *, network: str | None = None, size: int = MODEL_IMAGE_SIZE
+) -> DataFrame:
+    """Train the genre classifier on top of a frozen, pretrained image network and score every film's poster.
+
+    ``network`` is an ``.onnx`` file or a saved network, and ``size`` the side of the images that it takes.
+    Without one, a small network is first pretrained on the unlabelled poster files. The classifier is saved as
+    ``PosterTransferModel`` and its accuracy goes to ``PosterAccuracy``.
+    """
+    exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
+    posters = served(exports.images("poster_files"))
+    if network is None:
+        network, size = warehouse.path("PretrainedPosterNetwork"), _SMALL_IMAGE_SIZE
+        pretrain_network(posters, network)
+    encoder = ImageEncoder(size, network)
+    encoded = warehouse.write("PosterEmbeddings", encoder.encode(posters))
+    classifier = train_poster_classifier(exports, warehouse, warehouse.path("PosterTransferModel"), encoder, encoded)
+    warehouse.write("PosterAccuracy", accuracy_by_split(predict_examples(warehouse, classifier)))
+    films = accepted(exports["movies_metadata"]).select(short_id()).distinct()
+    scored = classifier.predict(readable(encoded).select("poster_url", "encoding"))
+    covered = films.join(current_covers(exports["poster_lookups"]), "imdb_id")
+    return split_join(covered, scored, "poster_url").select("imdb_id", "poster_url", "predicted_genre", "probability")
