@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import utc_day
-from reelmart.operators.skew import split_join
+from reelmart.operators.skew import fill_cores, split_join
 from reelmart.plans.lists import GENRES, KEYWORDS
 from reelmart.plans.movies import typed_movies
 from reelmart.plans.votes import valid
@@ -36,7 +36,7 @@ def approx_genre_audience(spark: SparkSession, data_dir: str, output: Output = N
     """How many different users rate each genre, per month and overall. The monthly sketches go to ``GenreAudience``."""
     exports = Exports(spark, data_dir)
     summaries = (
-        split_join(valid(exports["ratings"]), GENRES.links(exports), "movie_id")
+        split_join(valid(fill_cores(exports["ratings"])), GENRES.links(exports), "movie_id")
         .groupBy("genre", F.trunc(utc_day("rated_at"), "month").alias("month_start"))
         .agg(F.count("*").alias("votes"), F.hll_sketch_agg("user_id", _AUDIENCE_PRECISION).alias("users"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.arguments import require_at_least
 from reelmart.operators.combine import run_together
 from reelmart.plans.lists import GENRES
 from reelmart.plans.movies import is_usable_update, last_updates, records, short_id
@@ -52,8 +53,7 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: Output = None, *,
 
     Only changed films are written. Updates that name no film or a rejected one go to ``UnusableUpdates``.
     """
-    if batches < 1:
-        raise ValueError(f"batches must be at least 1, not {batches}")
+    require_at_least(1, batches=batches)
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     updates = exports["metadata_updates"]
     table, arrivals, _ = run_together(

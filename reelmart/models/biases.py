@@ -7,15 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.combine import single_row
-from reelmart.operators.skew import split_join
+from reelmart.arguments import require_at_least
+from reelmart.operators.combine import run_together, single_row
+from reelmart.operators.skew import salted, split_join
 from reelmart.plans.votes import HIGHEST_RATING, LOWEST_RATING
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Warehouse
 
 # Each bias is estimated as if this many further ratings had shown none.
 _FILM_DAMPING, _USER_DAMPING = 10, 5
-_ITERATIONS_PER_CHECKPOINT = 4
+_ITERATIONS_PER_CHECKPOINT = 5
+_RATINGS_PER_LIST = 1_000
 _TABLES = ("RatingMean", "FilmBiases", "UserBiases")
 
 
@@ -30,25 +32,26 @@ class BiasModel:
     @classmethod
     def fit(cls, ratings: DataFrame, iterations: int) -> BiasModel:
         """Estimate film and user biases in turn from materialized ratings, starting with unbiased users."""
-        if iterations < 1:
-            raise ValueError(f"iterations must be at least 1, not {iterations}")
+        require_at_least(1, iterations=iterations)
         mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
+        by_user, by_film = run_together(
+            ratings.sparkSession,
+            lambda: _rating_lists(ratings, "user_id", "movie_id"),
+            lambda: _rating_lists(ratings, "movie_id", "user_id"),
+        )
 
-        def bias(other: str, damping: int):
-            return F.sum(F.col("rating") - mean - F.col(other)) / (F.count("*") + damping)
+        def refit(lists: DataFrame, known: str, key: str, wanted: str, damping: int) -> DataFrame:
+            bias = F.sum(F.col("rating") - mean - F.col(known)) / (F.count("*") + damping)
+            figures = F.count("*").alias("votes"), F.avg("rating").alias("plain_mean"), bias.alias(wanted)
+            return lists.select(known, F.inline("ratings")).groupBy(key).agg(*figures)
 
-        with_users = ratings.withColumn("user_bias", F.lit(0.0))
+        with_users = by_user.withColumn("user_bias", F.lit(0.0))
         for iteration in range(1, iterations + 1):
-            films = with_users.groupBy("movie_id").agg(
-                F.count("*").alias("votes"),
-                F.avg("rating").alias("plain_mean"),
-                bias("user_bias", _FILM_DAMPING).alias("film_bias"),
-            )
+            films = refit(with_users, "user_bias", "movie_id", "film_bias", _FILM_DAMPING)
             if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
                 films = materialize(films)
-            with_films = split_join(ratings, films, "movie_id")
-            users = with_films.groupBy("user_id").agg(bias("film_bias", _USER_DAMPING).alias("user_bias"))
-            with_users = split_join(ratings, users, "user_id")
+            users = refit(split_join(by_film, films, "movie_id"), "film_bias", "user_id", "user_bias", _USER_DAMPING)
+            with_users = split_join(by_user, users, "user_id")
         return cls(mean, films, users)
 
     def save(self, warehouse: Warehouse) -> None:
@@ -68,3 +71,9 @@ class BiasModel:
         estimate = self.mean + F.zeroifnull("film_bias") + F.zeroifnull("user_bias")
         on_scale = F.least(F.greatest(estimate, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
         return known.select(*pairs.columns, on_scale.alias("predicted_rating"))
+
+
+def _rating_lists(ratings: DataFrame, owner: str, other: str) -> DataFrame:
+    """Each owner's ratings in lists of bounded length, so that an iteration joins lists instead of single ratings."""
+    lists = salted(ratings, owner, by=other, size=_RATINGS_PER_LIST).groupBy(owner, "part")
+    return materialize(lists.agg(F.collect_list(F.struct(other, "rating")).alias("ratings")).drop("part"))

@@ -21,6 +21,8 @@ from reelmart.storage.warehouse import Output, Warehouse
 _WORD_BUCKETS = 1 << 15
 _NAMED_TRAITS = 300
 _OTHER_TRAIT = "other"
+# A trait's effect is estimated as if about this many further films had shown none.
+_TRAIT_DAMPING = 25
 
 
 def _split(has_answer: Column, otherwise: str) -> Column:
@@ -95,15 +97,18 @@ def revenue_model(spark: SparkSession, data_dir: str, output: Output = None) ->
     films, measures = _revenue_inputs(exports)
     films, traits = _with_traits(exports, films)
     training = films.where(F.col("split") == TRAINING)
-    if training.isEmpty():
+    count, usual = training.agg(F.count("*"), F.percentile_approx("log_revenue", [0.02, 0.98])).first()
+    if not count:
         predicted = films.withColumn("prediction", F.lit(None).cast("double"))
     else:
         stages = [
             CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="trait_flags"),
             VectorAssembler(inputCols=[*measures, "trait_flags"], outputCol="features"),
-            LinearRegression(labelCol="log_revenue", regParam=0.05, solver="normal"),
+            LinearRegression(regParam=_TRAIT_DAMPING / count, standardization=False, solver="normal"),
         ]
-        model = Pipeline(stages=stages).fit(training)
+        # A revenue of 7 was typed in millions; left as it is, it would pull the whole fit towards itself.
+        label = F.least(F.greatest("log_revenue", F.lit(usual[0])), F.lit(usual[1]))
+        model = Pipeline(stages=stages).fit(training.withColumn("label", label))
         model.write().overwrite().save(Warehouse.at(spark, output).path("RevenueModel"))
         predicted = model.transform(films)
     return predicted.select("movie_id", "split", "log_revenue", F.col("prediction").alias("predicted_log_revenue"))

@@ -6,6 +6,7 @@ never leave the executors; what travels is the model, whose size does not depend
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,8 +14,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +76,7 @@ def train_network(
         training.append(_means(sums[:3]))
         test.append(_means(sums[3:6]))
         if sums[2]:
-            state = (sums[6:] / sums[2]).astype(np.float32)
+            state = sums[6:] / sums[2]
     history = [(epoch + 1, *training[epoch], *test[epoch + 1]) for epoch in range(epochs)]
     return TrainedNetwork(network, state[: len(weights)]), history
 
@@ -93,11 +92,19 @@ def _sum_over_tasks(rows: DataFrame, compute) -> np.ndarray:
     def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = compute(batches)
         for start in range(0, len(vector), _VALUES_PER_ROW):
-            yield pa.record_batch({"start": [start], "piece": [vector[start : start + _VALUES_PER_ROW]]})
+            yield pa.record_batch({"start": [start], "piece": [vector[start : start + _VALUES_PER_ROW].tobytes()]})
 
-    pieces = rows.mapInArrow(in_pieces, "start bigint, piece array<double>")
-    total = vector_to_array(Summarizer.sum(array_to_vector(F.col("piece")))).alias("piece")
-    return pieces.groupBy("start").agg(total).toArrow().sort_by("start")["piece"].combine_chunks().flatten().to_numpy()
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = defaultdict(int)
+        for batch in batches:
+            for start, piece in zip(batch["start"].to_pylist(), batch["piece"]):
+                totals[start] += np.frombuffer(piece.as_buffer(), np.float32)
+        for start, total in totals.items():
+            yield pa.record_batch({"start": [start], "piece": [total.tobytes()]})
+
+    schema = "start bigint, piece binary"
+    pieces = rows.mapInArrow(in_pieces, schema).repartition("start").mapInArrow(add_up, schema).toArrow()
+    return np.frombuffer(b"".join(pieces.sort_by("start")["piece"].to_pylist()), np.float32)
 
 
 def _local_epoch(
@@ -126,7 +133,7 @@ def _local_epoch(
             variance += (1 - _BETA_2) * (gradient**2 - variance)
             step = learning_rate * np.sqrt(1 - _BETA_2 ** state[-1]) / (1 - _BETA_1 ** state[-1])
             weights -= step * momentum / (np.sqrt(variance) + _EPSILON)
-    return np.concatenate([training, test, state * training[2]])
+    return np.concatenate([training, test, state * float(training[2])], dtype=np.float32)
 
 
 def _passes(network: ConvNet, batch: pa.RecordBatch, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.arguments import require_at_least
 from reelmart.operators.ordering import number_rows, top_per_group
-from reelmart.operators.skew import shuffle_width, split_join
+from reelmart.operators.skew import salted, shuffle_width, split_join
 from reelmart.storage.scratch import materialize
 
 _PAIR = ["item_a", "item_b"]
@@ -102,14 +103,11 @@ def _meetings(rows: DataFrame, carry: Sequence[str], tile: int) -> DataFrame:
 
     A group of more than ``tile`` rows is salted into parts, and every two parts meet under a key of their own.
     """
-    large = _group_sizes(rows).where(F.col("size") > tile)
-    parts = large.select("group", F.ceil(F.col("size") / tile).alias("parts"))
-    salted = split_join(rows, parts, "group", "left").fillna(1, "parts")
-    own = F.pmod(F.xxhash64("item"), F.col("parts"))
+    parted, own = salted(rows, "group", by="item", size=tile), F.col("part")
 
     def side(suffix: str, low: Column, high: Column) -> DataFrame:
         carried = [F.col(name).alias(name + suffix) for name in ("item", *carry)]
-        return salted.select("group", low.alias("low"), high.alias("high"), *carried)
+        return parted.select("group", low.alias("low"), high.alias("high"), *carried)
 
     keys = ["group", "low", "high"]
     return (
@@ -126,8 +124,7 @@ def similar_sets(memberships: DataFrame, least_similarity: float, least_shared:
 
     Returns ``shared`` and ``similarity``. Sets stay rows throughout and are never gathered into arrays.
     """
-    if least_shared < 2:
-        raise ValueError("least_shared must be at least 2")
+    require_at_least(2, least_shared=least_shared)
 
     def needed(share: float, size: Column) -> Column:
         return F.greatest(F.lit(least_shared), F.ceil(share * size - 1e-9))

@@ -38,6 +38,16 @@ def split_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     return rows.withColumn(_ROUTE, route).join(other.withColumn(_ROUTE, route), [*keys, _ROUTE], how).drop(_ROUTE)
 
 
+def salted(rows: DataFrame, key: str, by: str, size: int) -> DataFrame:
+    """Cut each key's rows into ``parts`` of about ``size`` rows; ``part`` follows from a hash of the column ``by``.
+
+    Only keys with more rows than that are looked up, so the join's second side is small.
+    """
+    large = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("parts")).where(F.col("parts") > 1)
+    counted = split_join(rows, large, key, "left").fillna(1, "parts")
+    return counted.withColumn("part", F.pmod(F.xxhash64(by), F.col("parts")))
+
+
 def count_up(rows: DataFrame, count: str, name: str, block: int = 100_000) -> DataFrame:
     """Repeat each row as often as its positive ``count`` column says, numbering the repeats from 1 in ``name``.
 

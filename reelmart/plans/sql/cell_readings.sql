@@ -5,7 +5,9 @@ WITH texts AS (
     UNION SELECT cell, 'repaired', repaired_cell FROM list_cells
     UNION SELECT cell, 'lossless', cell FROM list_cells WHERE cell_column = 'cast_list'
 ), numbered AS MATERIALIZED (
-    SELECT *, row_number() OVER () AS text_no FROM texts WHERE regexp_matches(content, '^\s*[\[{]')
+    SELECT cell, reading, regexp_replace(content, '^\s+', '') AS content, row_number() OVER () AS text_no
+    FROM texts
+    WHERE regexp_matches(texts.content, '^\s*[\[{]')
 ), tokens AS (
     SELECT text_no, reading = 'lossless' AS lossless, unnest(parts) AS token, generate_subscripts(parts, 1) AS place
     FROM (
@@ -36,7 +38,7 @@ FROM (
     SELECT text_no,
            CASE WHEN json_valid(document)
                 THEN json_extract(if(document[1] = '{', '[' || document || ']', document), '$[*]') END AS items
-    FROM (SELECT text_no, regexp_replace(document, '^\s+', '') AS document FROM documents)
+    FROM documents
 )
 JOIN numbered USING (text_no)
 WHERE len(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT')) = 0

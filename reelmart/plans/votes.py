@@ -49,11 +49,16 @@ def distinct_votes(ratings: DataFrame) -> DataFrame:
 
 def standing_ratings(ratings: DataFrame) -> DataFrame:
     """Per user and film the latest valid ``rating`` (the higher on a tie), ``rated_at`` and ``first_rated_at``."""
+    # Time and rating packed into one number keep this a hash aggregation; comparing structs would need a sort.
+    precedence = F.shiftleft("rated_at", 31) + (F.col("rating") * 2**28).cast("bigint")
     return (
         valid(ratings)
         .groupBy("user_id", "movie_id")
-        .agg(F.max(F.struct("rated_at", "rating")).alias("latest"), F.min("rated_at").alias("first_rated_at"))
-        .select("user_id", "movie_id", "latest.rating", "latest.rated_at", "first_rated_at")
+        .agg(
+            F.max_by("rating", precedence).alias("rating"),
+            F.max("rated_at").alias("rated_at"),
+            F.min("rated_at").alias("first_rated_at"),
+        )
     )
 
 

@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.arguments import require_at_least
 from reelmart.functions.keys import uniform_draw
 from reelmart.imaging.frames import IMAGE_TABLE_OPTIONS, describe_images, readable, unreadable
 from reelmart.imaging.pixels import block_means, resize, warp
@@ -29,8 +30,7 @@ def poster_tensors(spark: SparkSession, data_dir: str, output: Output = None, *,
     ``pixels`` is stored as RGB bytes, a quarter of the space of floats, to be divided by 255 on use. An
     unreadable image has a ``problem`` in its place and is also listed in ``UnreadableImages``.
     """
-    if size < _SUMMARY_BLOCKS:
-        raise ValueError(f"size must be at least {_SUMMARY_BLOCKS}, not {size}")
+    require_at_least(_SUMMARY_BLOCKS, size=size)
 
     def tensor(pixels: np.ndarray) -> dict:
         resized = resize(pixels, size)

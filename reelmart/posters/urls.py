@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelmart.arguments import require_at_least
 from reelmart.functions.keys import hash_shard
 from reelmart.functions.values import quotient
 from reelmart.operators.ordering import number_rows
@@ -24,8 +25,7 @@ _FIRST_RUN = datetime(2022, 1, 10, tzinfo=timezone.utc)
 
 def check_workers(workers: int, shard: int | None = None) -> None:
     """Refuse a worker count below 1, or a shard that none of the workers has."""
-    if workers < 1:
-        raise ValueError(f"workers must be at least 1, not {workers}")
+    require_at_least(1, workers=workers)
     if shard is not None and not 0 <= shard < workers:
         raise ValueError(f"shard must lie in 0 to {workers - 1}, not {shard}")
 

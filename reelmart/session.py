@@ -1,0 +1,24 @@
+"""The Spark session for the command line. The jobs themselves run on any session and change none of its settings."""
+
+from pyspark.sql import SparkSession
+
+# Streams keep a row of state for every vote they have seen, which is too much for the executors' heaps.
+_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def get_session(name: str) -> SparkSession:
+    """The running session, or a new one with the defaults above wherever ``spark-submit`` set nothing else."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
+    submitted = spark.sparkContext.getConf()
+    for setting, value in _DEFAULTS.items():
+        if not submitted.contains(setting):
+            spark.conf.set(setting, value)
+    return spark

@@ -17,7 +17,7 @@ DIALECT = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _MULTI_LINE = {**DIALECT, "header": True, "multiLine": True, "lineSep": "\n"}
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_MISSHAPEN = "_misshapen"
+_RAW = "_raw_text"
 
 
 def _without_carriage_return(text: Column | str) -> Column:
@@ -32,25 +32,26 @@ def read_records(
     Fields are taken by position as text; empty and missing ones are null and surplus ones are ignored. Such
     files cannot be split, so each is streamed through one task. Pass a ``readStream`` reader to get a stream.
     """
+    # Only the raw text tells whether a final CR is content or part of the line ending. Spark hands it over for
+    # records of the wrong length, so one spare field is declared.
     records = (
         (reader or spark.read)
-        .schema(text_schema([*fields, _MISSHAPEN]))
-        .options(**_MULTI_LINE, recursiveFileLookup=True, columnNameOfCorruptRecord=_MISSHAPEN)
+        .schema(text_schema([*fields, "_spare", _RAW]))
+        .options(**_MULTI_LINE, recursiveFileLookup=True, columnNameOfCorruptRecord=_RAW)
         .csv(folder)
     )
-    separators = F.regexp_count(F.regexp_replace(_MISSHAPEN, '"[^"]*+"', ""), F.lit(","))
+    separators = F.regexp_count(F.regexp_replace(_RAW, '"[^"]*+"', ""), F.lit(","))
     records = records.select(
         path_below(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
-        F.coalesce(separators + 1, F.lit(len(fields))).alias("field_count"),
-        F.coalesce(F.col(_MISSHAPEN).endswith('"'), F.lit(False)).alias("ends_quoted"),
+        (F.coalesce(separators, F.lit(len(fields))) + 1).alias("field_count"),
         "*",
     )
 
     def field(position: int, name: str) -> Column:
-        ends_line = (F.col("field_count") == position) & ~F.col("ends_quoted")
+        ends_line = (F.col("field_count") == position) & ~F.col(_RAW).endswith('"')
         return F.when(ends_line, F.nullif(_without_carriage_return(name), F.lit(""))).otherwise(F.col(name))
 
-    empty_line = F.col(_MISSHAPEN).eqNullSafe("") & F.col(fields[0]).eqNullSafe("\r")
+    empty_line = F.col(_RAW).eqNullSafe("") & F.col(fields[0]).eqNullSafe("\r")
     return records.where(~empty_line).select(
         "file_path", "field_count", *[field(position, name).alias(name) for position, name in enumerate(fields, 1)]
     )

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from reelmart.arguments import require_at_least
 from reelmart.sources.exports import Exports
 from reelmart.storage import filesystem
 from reelmart.storage.warehouse import Warehouse
@@ -18,6 +19,7 @@ def file_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamRea
 
     By default Spark passes over files a week older than the newest; here a file counts however old it is.
     """
+    require_at_least(1, batches=batches)
     files_per_batch = max(1, math.ceil(filesystem.count_files(spark, folder) / batches))
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
@@ -28,6 +30,7 @@ def table_stream(exports: Exports, table: str, warehouse: Warehouse, batches: in
     A table that is a folder is followed in place, so a later run picks up files added since. A table that is
     one file is cut into pieces in the warehouse, once, and replayed from there.
     """
+    require_at_least(1, batches=batches)
     rows, folder = exports[table], exports.parquet_path(table)
     if not filesystem.is_folder(exports.spark, folder):
         folder = warehouse.path(f"streams/replay/{table}")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from reelmart.plans.statements import statement
 from reelmart.sources.schemas import TABLES
+from tests import pictures
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -32,6 +33,11 @@ def supplied_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def read_rows(folder: str, table: str) -> list[dict]:
+    """All rows of a raw table."""
+    return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
+
+
 def write_rows(path: Path, table: str, rows: Iterable[dict | tuple]) -> None:
     """Write rows of a raw table as one Parquet file. Columns that a row lacks are null."""
     fields = (field.replace("`", "").split() for field in TABLES[table].split(", "))
@@ -48,6 +54,13 @@ def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+@cache
+def readable_images(folder: str, table: str) -> dict:
+    """The pixels of the table's readable images by its first column."""
+    decoded = {next(iter(row.values())): pictures.decode(row["image_bytes"]) for row in read_rows(folder, table)}
+    return {key: pixels for key, pixels in decoded.items() if pixels is not None}
+
+
 @cache
 def stated(name: str, folder: str) -> pa.Table:
     """What the named SQL statement gives on the tables in the folder."""
@@ -70,6 +83,18 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return [tuple(map(plain, row)) for row in zip(*(column.to_pylist() for column in table.columns))]
 
 
+def labelled_covers(folder: str) -> list[tuple]:
+    """Genre, short id, split and cover address (or ``None``) of every label."""
+    covers = {imdb_id: url for imdb_id, url, _ in rows_of(stated("current_covers", folder))}
+    labels = rows_of(stated("split_labels", folder))
+    return [(genre, imdb_id, split, covers.get(imdb_id)) for genre, imdb_id, _, _, split in labels]
+
+
+def local_path(location: str) -> Path:
+    """The local file behind a path as Spark reports it."""
+    return Path(location.removeprefix("file:"))
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order, floating-point noise aside."""
 
@@ -88,8 +113,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
-def assert_as_stated(result: DataFrame, name: str, folder: str) -> None:
+def assert_as_stated(result: DataFrame | pa.Table, name: str, folder: str) -> None:
     """The result has the columns and rows of the named SQL statement."""
     expected = stated(name, folder)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+    assert result.schema.names == expected.schema.names
+    assert_rows(rows_of(result), rows_of(expected))
