@@ -74,7 +74,9 @@ def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate network that each actor belongs to, named after its least name, and its number of actors."""
     actors, memberships = _network(Exports(spark, data_dir))
     members = graph.connected_components(memberships).withColumnRenamed("component", "root").join(actors, "item")
-    components = members.groupBy("root").agg(F.min("actor_name").alias("component"), F.count("*").alias("component_size"))
+    components = members.groupBy("root").agg(
+        F.min("actor_name").alias("component"), F.count("*").alias("component_size")
+    )
     return split_join(members, components, "root").select("actor_name", "component", "component_size")
 
 

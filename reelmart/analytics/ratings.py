@@ -34,4 +34,5 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str, *, iterations: int
     """Each film's mean rating, corrected for harsh and generous raters and pulled to the middle if votes are few."""
     ratings = standing_ratings(Exports(spark, data_dir)["ratings"]).select("user_id", "movie_id", "rating")
     model = BiasModel.fit(materialize(ratings), iterations)
-    return model.films.select("movie_id", "votes", "plain_mean", (model.mean + F.col("film_bias")).alias("adjusted_mean"))
+    adjusted_mean = (model.mean + F.col("film_bias")).alias("adjusted_mean")
+    return model.films.select("movie_id", "votes", "plain_mean", adjusted_mean)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmart.operators.jaccard import similar_sets
 from reelmart.operators.ordering import top_per_group
-from reelmart.operators.overlap import both_ways, shared_groups, similar_sets
+from reelmart.operators.overlap import both_ways, shared_groups
 from reelmart.operators.skew import split_join
 from reelmart.plans.lists import KEYWORDS
 from reelmart.plans.votes import standing_ratings
@@ -16,9 +17,8 @@ _PROLIFIC_USER = 500
 
 
 def most_alike(ratings: DataFrame, places: int, least_users: int) -> DataFrame:
-    """Per ``movie_id``, the films with the greatest cosine ``similarity``, given one rating per user and film."""
-    rated = ratings.select(F.col("movie_id").alias("item"), F.col("user_id").alias("group"), F.col("rating").alias("weight"))
-    rated = materialize(rated)
+    """Per ``movie_id``, the films of greatest cosine ``similarity``, from materialized standing ratings."""
+    rated = ratings.select("movie_id", "user_id", "rating").toDF("item", "group", "weight")
     lengths = rated.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))))
     pairs = shared_groups(rated, least_users, crowd=_PROLIFIC_USER)
     for side in "ab":
@@ -35,7 +35,8 @@ def most_alike(ratings: DataFrame, places: int, least_users: int) -> DataFrame:
 
 def similar_by_ratings(spark: SparkSession, data_dir: str, *, places: int = 10, least_users: int = 5) -> DataFrame:
     """For each film, those most alike by their standing ratings, among films that enough of its raters rated too."""
-    return most_alike(standing_ratings(Exports(spark, data_dir)["ratings"]), places, least_users)
+    ratings = standing_ratings(Exports(spark, data_dir)["ratings"]).select("user_id", "movie_id", "rating")
+    return most_alike(materialize(ratings), places, least_users)
 
 
 def similar_by_keywords(
@@ -43,4 +44,5 @@ def similar_by_keywords(
 ) -> DataFrame:
     """All pairs of films that have largely the same keywords, by the Jaccard similarity of the two sets."""
     described = materialize(KEYWORDS.links(Exports(spark, data_dir)).toDF("item", "group"))
-    return similar_sets(described, least_similarity, least_keywords).toDF("movie_a", "movie_b", "shared_keywords", "similarity")
+    pairs = similar_sets(described, least_similarity, least_keywords)
+    return pairs.withColumnsRenamed({"item_a": "movie_a", "item_b": "movie_b", "shared": "shared_keywords"})

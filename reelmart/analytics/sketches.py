@@ -42,7 +42,10 @@ def approx_genre_audience(spark: SparkSession, data_dir: str, output: Output = N
     )
     summaries = Warehouse.at(spark, output).write("GenreAudience", summaries)
     monthly = summaries.select(
-        "genre", F.date_format("month_start", "yyyy-MM").alias("period"), "votes", F.hll_sketch_estimate("users").alias("audience")
+        "genre",
+        F.date_format("month_start", "yyyy-MM").alias("period"),
+        "votes",
+        F.hll_sketch_estimate("users").alias("audience"),
     )
     return monthly.unionByName(audience_between(summaries).withColumn("period", F.lit("all")))
 
@@ -59,9 +62,9 @@ def approx_genre_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("genre", "measure")
         .agg(
             F.count("*").alias("value_count"),
-            F.percentile_approx("value", [percent / 100 for percent in _PERCENTS], accuracy=1_000).alias("estimate"),
+            F.percentile_approx("value", [percent / 100 for percent in _PERCENTS], accuracy=1_000).alias("estimates"),
         )
-        .select("genre", "measure", "value_count", F.inline(F.arrays_zip(F.lit(_PERCENTS).alias("percent"), "estimate")))
+        .select("*", F.explode(F.map_from_arrays(F.lit(_PERCENTS), "estimates")).alias("percent", "estimate"))
         .select("genre", "measure", "percent", "value_count", "estimate")
     )
 
@@ -73,16 +76,16 @@ def approx_frequent_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     uses = KEYWORDS.mentions(KEYWORDS.source_rows(Exports(spark, data_dir)))
     counters = F.lit(_KEYWORD_COUNTERS)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("keyword"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    # No more than 1 / share keywords can reach the share, so this cuts off none of them.
+    top = F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / _FREQUENT_SHARE)))
     return (
         uses.groupBy(F.spark_partition_id() % _MERGING_TASKS)
-        .agg(F.count("*").alias("uses"), F.call_function("approx_top_k_accumulate", F.col("keyword"), counters).alias("sketch"))
+        .agg(F.count("*").alias("uses"), sketch.alias("sketch"))
         # A constant key gives no row for no input; combining zero sketches would fail.
         .groupBy(F.lit("all"))
-        .agg(
-            F.sum("uses").alias("total_uses"),
-            F.call_function("approx_top_k_estimate", merged, F.lit(int(2 / _FREQUENT_SHARE))).alias("top"),
-        )
+        .agg(F.sum("uses").alias("total_uses"), top.alias("top"))
         .select(F.inline("top").alias("keyword", "estimated_uses"), "total_uses")
         .where(F.col("estimated_uses") >= _FREQUENT_SHARE * F.col("total_uses"))
     )

@@ -1,7 +1,7 @@
 """Checks on the arguments of jobs, made before any work starts."""
 
 
-def require_at_least(least: int, **arguments: int) -> None:
+def require_at_least(least: int, /, **arguments: int) -> None:
     """Refuse any of the named arguments that is below ``least``."""
     for name, value in arguments.items():
         if value < least:

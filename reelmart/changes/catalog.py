@@ -64,7 +64,8 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: Output = None, *,
     )
     for arrival in arrivals:
         merge_updates(table, arrival)
-    return table.read().where(~F.col("removed")).select("movie_id", *_TRACKED, F.col("update_id").alias("last_update_id"))
+    present = table.read().where(~F.col("removed"))
+    return present.select("movie_id", *_TRACKED, F.col("update_id").alias("last_update_id"))
 
 
 def refresh_genre_links(table: KeyedTable, updates: DataFrame) -> DataFrame:

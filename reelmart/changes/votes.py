@@ -42,7 +42,8 @@ def incremental_votes(
     for load_number, (start, end) in enumerate(zip(borders, borders[1:]), 1):
         load = ratings.where(F.col("export_date") >= start) if start else ratings
         fold_in(table, load_number, load.where(F.col("export_date") < end) if end else load)
-        reports.append(published_votes(table.read(before=load_number + 1)).withColumn("load_number", F.lit(load_number)))
+        totals = table.read(before=load_number + 1)
+        reports.append(published_votes(totals).withColumn("load_number", F.lit(load_number)))
     earlier = F.lag("vote_count", default=0).over(Window.partitionBy("movie_id").orderBy("load_number"))
     return union_all(reports).select(
         "load_number", "movie_id", (F.col("vote_count") - earlier).alias("added"), "vote_count", "vote_average"

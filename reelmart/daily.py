@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from reelmart.models.poster_classifier import POSTER_EXAMPLES, train_poster_classifier
 from reelmart.operators.combine import single_row, union_all
+from reelmart.posters.download import poster_download, with_downloaded_posters
 from reelmart.posters.urls import DEFAULT_WORKERS, POSTER_URLS, check_workers, poster_urls
+from reelmart.sources.covers import CoverSource, RecordedSite
 from reelmart.sources.exports import Exports
 from reelmart.star.bridges import CAST_BRIDGE
 from reelmart.star.build import STAR_BRIDGES, star_tables
@@ -30,20 +32,33 @@ def daily_refresh(
     *,
     run_date: date | None = None,
     workers: int = DEFAULT_WORKERS,
+    source: CoverSource | None = None,
 ) -> DataFrame:
     """Rebuild the star, the poster addresses and the classifier in that order; return each table's row count.
 
     A stage that fails raises, so later ones do not start. ``DailyProgress`` notes the last finished stage: a
     second run for the same date (by default today in UTC) goes on from there, and another date starts afresh.
+    With a ``source``, missing posters are downloaded from it and the recorded poster tables are not needed.
     """
     check_workers(workers)
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     run_date = run_date or datetime.now(timezone.utc).date()
-    stages = (
-        lambda: warehouse.write_all({CAST_BRIDGE.table: CAST_BRIDGE.rows(exports)} | star_tables(exports)),
-        lambda: poster_urls(spark, data_dir, warehouse, workers=workers),
-        lambda: train_poster_classifier(exports, warehouse),
-    )
+
+    def with_posters() -> Exports:
+        return with_downloaded_posters(data_dir, warehouse) if source else exports
+
+    def build_star() -> None:
+        warehouse.write_all({CAST_BRIDGE.table: CAST_BRIDGE.rows(exports)} | star_tables(exports))
+
+    def find_posters() -> None:
+        if source:
+            poster_download(spark, data_dir, warehouse, workers=workers, source=source)
+        poster_urls(spark, data_dir, warehouse, workers=workers, source=RecordedSite(with_posters()))
+
+    def train_classifier() -> None:
+        train_poster_classifier(with_posters(), warehouse)
+
+    stages = (build_star, find_posters, train_classifier)
     finished = _resume(warehouse, run_date)
     for number, stage in enumerate(stages[finished:], finished + 1):
         stage()

@@ -15,10 +15,16 @@ from reelmart.imaging.pixels import colour_profile
 # Results can be far larger than the compressed input, so they leave in small batches.
 _ROWS_PER_BATCH = 128
 # For tables of decoded pixels. A reader takes up to a row group at once, which must fit in its memory.
-IMAGE_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "128", "parquet.enable.dictionary": "false"}
+IMAGE_TABLE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.row.count.limit": "128",
+    "parquet.enable.dictionary": "false",
+}
 
 
-def describe_images(images: DataFrame, describe: Callable[..., dict] | None = None, fields: str = "", using: Sequence[str] = ()) -> DataFrame:
+def describe_images(
+    images: DataFrame, describe: Callable[..., dict] | None = None, fields: str = "", using: Sequence[str] = ()
+) -> DataFrame:
     """Replace ``image_bytes`` with ``problem``, ``width``, ``height`` and the ``fields``, given as DDL.
 
     ``describe`` gets the pixels and the values of the ``using`` columns and returns the fields by name. A row

@@ -31,18 +31,18 @@ def _sort_out(lines: DataFrame, values: dict[str, Column], is_good: Column) -> t
 
 def _lines(exports: Exports, feed: str, skip_repeated_headers: bool = False) -> DataFrame:
     """The feed's lines with their ``fields`` and whether they are ``well_formed``."""
-    fields = FEED_FIELDS[feed]
+    fields, line = FEED_FIELDS[feed], F.col("line")
     return csv_files.read_lines(exports.spark, exports.delivery_folder(feed), skip_repeated_headers).withColumns(
-        {"fields": csv_files.line_fields("line", fields), "well_formed": csv_files.is_well_formed(F.col("line"), len(fields))}
+        {"fields": csv_files.line_fields(line, fields), "well_formed": csv_files.is_well_formed(line, len(fields))}
     )
 
 
-def _rating_lines(exports: Exports) -> tuple[DataFrame, DataFrame]:
+def _rating_lines(exports: Exports, skip_repeated_headers: bool = False) -> tuple[DataFrame, DataFrame]:
     values = {field: read(F.col("fields")[field]) for field, read in RATING_READINGS.items()}
     is_good = F.col("well_formed")
     for field, value in values.items():
         is_good &= F.col("fields")[field].isNull() | value.isNotNull()
-    return _sort_out(_lines(exports, "ratings", skip_repeated_headers=True), values, is_good)
+    return _sort_out(_lines(exports, "ratings", skip_repeated_headers), values, is_good)
 
 
 def read_metadata_csv(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -68,7 +68,7 @@ def read_ratings_csv(spark: SparkSession, data_dir: str, output: Output = None)
 
     A line is good if each of its four fields is empty or of the right type. Ranges are checked later.
     """
-    good, bad = _rating_lines(Exports(spark, data_dir))
+    good, bad = _rating_lines(Exports(spark, data_dir), skip_repeated_headers=True)
     return union_all(Warehouse.at(spark, output).write_all({"LandedRatings": good, "BadRatingLines": bad}).values())
 
 

@@ -15,7 +15,7 @@ from reelmart.imaging.frames import describe_images
 from reelmart.imaging.pixels import block_means, resize
 from reelmart.models.network_training import TrainedNetwork
 
-_THUMBNAIL_SIDE = 8
+_THUMBNAIL_SIDE = 6
 _LARGEST_NETWORK_BYTES = 1 << 30
 
 
@@ -23,17 +23,19 @@ _LARGEST_NETWORK_BYTES = 1 << 30
 class ImageEncoder:
     """Resizes an image to ``size`` squared, divides by 255 and reduces it to a vector.
 
-    Without a ``network`` the vector is an 8 by 8 thumbnail. Otherwise it is the output of a frozen network: a
+    Without a ``network`` the vector is a 6 by 6 thumbnail. Otherwise it is the output of a frozen network: a
     saved ``TrainedNetwork``, or an ``.onnx`` file that takes RGB images from 0 to 1, channels first or last.
     """
 
-    size: int = 32
+    size: int = 36
     network: str | None = None
 
     def encode(self, images: DataFrame) -> DataFrame:
         """Like ``describe_images``, with the array ``encoding`` as the one further field."""
         size, reduce = self.size, self._reduction(images.sparkSession)
-        return describe_images(images, lambda pixels: {"encoding": reduce(resize(pixels, size))}, "encoding array<float>")
+        return describe_images(
+            images, lambda pixels: {"encoding": reduce(resize(pixels, size))}, "encoding array<float>"
+        )
 
     def _reduction(self, spark: SparkSession) -> Callable[[np.ndarray], np.ndarray]:
         if not self.network:

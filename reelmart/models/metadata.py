@@ -11,7 +11,7 @@ from reelmart.functions.values import positive
 from reelmart.models.genre_model import GenreModel
 from reelmart.operators.combine import union_all
 from reelmart.operators.skew import split_join
-from reelmart.plans.lists import COMPANIES, COUNTRIES, GENRES, LANGUAGES
+from reelmart.plans.lists import COMPANIES, COUNTRIES, GENRES, LANGUAGES, FilmList
 from reelmart.plans.movies import records, typed_movies
 from reelmart.plans.posters import TEST, TEST_ONE_IN, TRAINING
 from reelmart.sources.exports import Exports
@@ -77,11 +77,12 @@ def _with_traits(exports: Exports, films: DataFrame) -> tuple[DataFrame, list[st
 
     Those most frequent in training keep their names and all others count as one, which bounds the model's size.
     """
-    traits = union_all(
-        film_list.links(exports).select("movie_id", F.concat(F.lit(f"{film_list.kind}:"), film_list.kind).alias("trait"))
-        for film_list in (GENRES, LANGUAGES, COMPANIES, COUNTRIES)
-    )
-    traits = materialize(traits)
+
+    def traits_from(film_list: FilmList) -> DataFrame:
+        trait = F.concat(F.lit(f"{film_list.kind}:"), film_list.kind)
+        return film_list.links(exports).select("movie_id", trait.alias("trait"))
+
+    traits = materialize(union_all(map(traits_from, (GENRES, LANGUAGES, COMPANIES, COUNTRIES))))
     in_training = split_join(traits, films.where(F.col("split") == TRAINING), "movie_id", "left_semi")
     frequent = in_training.groupBy("trait").count().where(F.col("count") >= 10).orderBy(F.desc("count"), "trait")
     named = [row.trait for row in frequent.take(_NAMED_TRAITS)]

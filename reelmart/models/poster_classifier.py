@@ -34,7 +34,7 @@ class PosterClassifier:
     @classmethod
     def fit(cls, examples: DataFrame, encoder: ImageEncoder) -> PosterClassifier:
         """Learn from the training rows among the examples, which have the ``encoding`` of this encoder."""
-        training = examples.where(F.col("split") == TRAINING).select("genre", array_to_vector("encoding").alias("features"))
+        training = examples.where(F.col("split") == TRAINING).withColumn("features", array_to_vector("encoding"))
         estimator = LogisticRegression(family="multinomial", regParam=0.05, maxIter=30, tol=1e-4)
         return cls(encoder, GenreModel.fit(training, estimator))
 
@@ -98,7 +98,8 @@ def train_poster_classifier(
 
 def saved_poster_classifier(exports: Exports, warehouse: Warehouse, model: str | None) -> PosterClassifier:
     """The classifier saved at ``model``; by default the warehouse's own, which is trained first if it has none."""
-    if model is None and not all(warehouse.has(f"{POSTER_MODEL}/{part}") for part in ("encoder", "genres", "classifier/data")):
+    parts = ("encoder", "genres", "classifier/data")
+    if model is None and not all(warehouse.has(f"{POSTER_MODEL}/{part}") for part in parts):
         train_poster_classifier(exports, warehouse)
     return PosterClassifier.load(exports.spark, model or warehouse.path(POSTER_MODEL))
 
@@ -110,12 +111,14 @@ def accuracy_by_split(predictions: DataFrame) -> DataFrame:
 
 
 def predict_examples(warehouse: Warehouse, classifier: PosterClassifier) -> DataFrame:
-    """Write ``PosterPredictions``: the stored examples with what the classifier makes of them, if it has learnt anything."""
+    """Write ``PosterPredictions``: the stored examples with their predictions, or none if nothing was learnt."""
     predictions = classifier.predict(warehouse.read(POSTER_EXAMPLES).drop("poster_url"))
     return warehouse.write("PosterPredictions", predictions if classifier.model.classifier else predictions.limit(0))
 
 
-def poster_genre_model(spark: SparkSession, data_dir: str, output: Output = None, *, model: str | None = None) -> DataFrame:
+def poster_genre_model(
+    spark: SparkSession, data_dir: str, output: Output = None, *, model: str | None = None
+) -> DataFrame:
     """Train and save the poster classifier, and return its prediction for every training and test example.
 
     Also writes ``TrainingExamplesPerGenre`` and ``PosterAccuracy``. A film of three genres is three examples
@@ -130,7 +133,10 @@ def poster_genre_model(spark: SparkSession, data_dir: str, output: Output = None
 
 
 def poster_class_report(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Train the poster classifier and report precision and recall per split and genre; ``PosterConfusion`` has the rest."""
+    """Train the poster classifier and report its precision and recall per split and genre.
+
+    ``PosterConfusion`` gets the confusion matrix of each split, which shows what a genre is mistaken for.
+    """
     warehouse = Warehouse.at(spark, output)
     predictions = predict_examples(warehouse, train_poster_classifier(Exports(spark, data_dir), warehouse))
     confusion = predictions.groupBy("split", "genre", "predicted_genre").agg(F.count("*").alias("examples"))
@@ -152,14 +158,17 @@ def poster_class_report(spark: SparkSession, data_dir: str, output: Output = Non
     return union_all(contributions).groupBy("split", "genre").agg(*counts).withColumns(ratios)
 
 
-def predict_poster_genres(spark: SparkSession, data_dir: str, output: Output = None, *, model: str | None = None) -> DataFrame:
+def predict_poster_genres(
+    spark: SparkSession, data_dir: str, output: Output = None, *, model: str | None = None
+) -> DataFrame:
     """Rank all genres by probability for each uploaded poster, with the classifier saved at ``model``.
 
     Uploads that cannot be decoded are listed in ``UnreadableUploads``.
     """
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     classifier = saved_poster_classifier(exports, warehouse, model)
-    uploads = materialize(classifier.encoder.encode(exports.images("poster_uploads").select("upload_id", "image_bytes")))
+    uploads = exports.images("poster_uploads").select("upload_id", "image_bytes")
+    uploads = materialize(classifier.encoder.encode(uploads))
     warehouse.write("UnreadableUploads", unreadable(uploads, "upload_id"))
     return classifier.rank_genres(uploads, "upload_id")
 
@@ -171,4 +180,5 @@ def predict_files(spark: SparkSession, images: str, model: str) -> DataFrame:
         F.array_join(F.transform("names", unescape_name), "/").alias("file"), F.col("content").alias("image_bytes")
     )
     encoded = materialize(classifier.encoder.encode(files))
-    return union_all([classifier.rank_genres(encoded, "file"), unreadable(encoded, "file")]).orderBy("file", "genre_rank")
+    ranked = classifier.rank_genres(encoded, "file")
+    return union_all([ranked, unreadable(encoded, "file")]).orderBy("file", "genre_rank")

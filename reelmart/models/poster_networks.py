@@ -49,7 +49,8 @@ def poster_conv_net(
             .agg(targets.alias("targets"))
             .join(current_covers(exports["poster_lookups"]), "imdb_id")
         )
-        posters = split_join(films, served(exports["poster_files"]), "poster_url").repartition(shuffle_width(films), "imdb_id")
+        posters = split_join(films, served(exports["poster_files"]), "poster_url")
+        posters = posters.repartition(shuffle_width(films), "imdb_id")
         images = describe_images(posters, lambda pixels: {"pixels": resize(pixels, size).tobytes()}, "pixels binary")
         trained, history = train_network(readable(images), network, epochs, learning_rate)
         trained.save(spark, warehouse.path("PosterConvNet/network"))
@@ -80,7 +81,12 @@ def pretrain_network(posters: DataFrame, path: str) -> None:
 
 
 def poster_transfer_model(
-    spark: SparkSession, data_dir: str, output: Output = None, *, network: str | None = None, size: int = MODEL_IMAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    network: str | None = None,
+    size: int = MODEL_IMAGE_SIZE,
 ) -> DataFrame:
     """Train the genre classifier on top of a frozen, pretrained image network and score every film's poster.
 

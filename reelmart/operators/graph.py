@@ -158,7 +158,7 @@ def _relay_tables(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeats = shared_groups(memberships, least=2).select(both_ways("item", "relay"), "shared")
 
     def entries(rows: DataFrame, is_group: bool, relay: str, factor: Column) -> DataFrame:
-        return rows.select("item", F.lit(is_group).alias("is_group"), F.col(relay).alias("relay"), factor.alias("factor"))
+        return rows.select("item", F.lit(is_group), relay, factor).toDF("item", "is_group", "relay", "factor")
 
     sends = materialize(
         entries(memberships, True, "group", F.lit(1))

@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import top_per_group
@@ -18,14 +18,22 @@ _MOST_CELLS = 4_096
 _TILE_KEYS = ["cell", "probe_part", "item_part"]
 
 
-def nearest_items(probes: DataFrame, items: DataFrame, k: int, searched_cells: int = 10, tile: int = 2_000) -> DataFrame:
+def k_means(k: int, column: str, **options) -> KMeans:
+    """Repeatable k-means into ``column``. Spark's default solver fails on fewer than ``k`` distinct points."""
+    return KMeans(k=k, predictionCol=column, solver="row", seed=0, **options)
+
+
+def nearest_items(
+    probes: DataFrame, items: DataFrame, k: int, searched_cells: int = 10, tile: int = 2_000
+) -> DataFrame:
     """For each ``probe``, ``k`` near ``item``s with their true Euclidean ``distance`` and their ``place``.
 
     Both tables have a ``vector`` of doubles. A probe searches at least ``k`` occupied cells, so it gets ``k``
     items if there are that many. A crowded cell is compared in full, in tiles of about ``tile`` rows a side.
     """
     # Ties go to the least items, so further copies of one vector could never be listed.
-    items = materialize(top_per_group(items, ["vector"], ["item"], k).drop("place"))
+    copies = items.withColumn("fingerprint", F.struct(F.xxhash64("vector"), F.hash("vector")))
+    items = materialize(top_per_group(copies, ["fingerprint"], ["item"], k).select("item", "vector"))
     cells = min(_MOST_CELLS, math.isqrt(items.count()))
     if cells < 2:
         probes, items = probes.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0))
@@ -59,7 +67,7 @@ def nearest_items(probes: DataFrame, items: DataFrame, k: int, searched_cells: i
 
 def _assign_cells(probes: DataFrame, items: DataFrame, cells: int, searched: int) -> tuple[DataFrame, DataFrame]:
     points = items.withColumn("features", array_to_vector("vector"))
-    model = KMeans(k=cells, initMode="random", maxIter=5, seed=0, predictionCol="cell").fit(points)
+    model = k_means(cells, "cell", initMode="random", maxIter=5).fit(points)
     occupied = np.flatnonzero(model.summary.clusterSizes).astype(np.int32)
     centres = np.array(model.clusterCenters())[occupied]
 
@@ -67,8 +75,7 @@ def _assign_cells(probes: DataFrame, items: DataFrame, cells: int, searched: int
     def nearest_cells(vectors: pd.Series) -> pd.Series:
         return vectors.map(lambda vector: occupied[_closest(vector[None], centres, searched)[0]])
 
-    searching: Column = F.explode(nearest_cells("vector"))
-    return probes.withColumn("cell", searching), model.transform(points).drop("features")
+    return probes.withColumn("cell", F.explode(nearest_cells("vector"))), model.transform(points).drop("features")
 
 
 def _closest(points: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:

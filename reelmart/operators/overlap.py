@@ -1,53 +1,50 @@
-"""Exact joins of items by the groups that they have in common.
+"""An exact join of items by how many groups they have in common.
 
 The input is a table of *memberships*: distinct rows of ``item`` and ``group``, such as actor and film. It is
-read several times, so it should be materialized. Both joins use prefix filtering (Chaudhuri, Ganti and
-Kaushik, 2006): with the groups in one global order, smallest first, two items that overlap enough must
-already meet in their early groups. The large groups are then only probed for pairs found elsewhere.
+read several times, so it should be materialized. Two things keep the pairs within a group from being emitted:
+
+* Large groups are held back (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Two items that share
+  enough groups must also meet outside their largest ones, which are then only probed for those few pairs.
+* The other groups travel as lists (stripes; Lin and Dyer, 2010). Each item counts its partners inside one task,
+  and a pair that cannot reach the threshold never becomes a row in Spark.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.arguments import require_at_least
-from reelmart.operators.ordering import number_rows, top_per_group
+from reelmart.operators.ordering import top_per_group
 from reelmart.operators.skew import salted, shuffle_width, split_join
 from reelmart.storage.scratch import materialize
 
-_PAIR = ["item_a", "item_b"]
-_MOST_POPULAR = 1_000
+PAIR = ["item_a", "item_b"]
+_MEMBER = ("item", "weight", "held_groups")
 
 
-def shared_groups(memberships: DataFrame, least: int, crowd: int = 0, tile: int = 500) -> DataFrame:
+def shared_groups(memberships: DataFrame, least: int, crowd: int = 50, tile: int = 500) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
     ``shared`` counts those groups and ``product`` sums the products of the two items' ``weight`` in them (1 if
     there is no such column). Each item holds back its ``least - 1`` largest groups of more than ``crowd``
-    members from the search for candidates, so even a group that contains every item yields no pair by itself.
-    A held group costs one probe per candidate; raise ``crowd`` where candidates are plentiful.
+    members. A held group costs one probe per candidate pair, so raise ``crowd`` where those are plentiful. A
+    list has about ``tile`` members at most, and a task gets about ``tile`` squared lists per item at most.
     """
-    if "weight" not in memberships.columns:
-        memberships = memberships.withColumn("weight", F.lit(1))
-    rows = materialize(_mark_held_groups(memberships, least, crowd))
-    candidates = (
-        _meetings(rows.where(~F.col("held")), ["weight", "held_groups"], tile)
-        .groupBy(*_PAIR)
-        .agg(
-            F.count("*").alias("shared"),
-            F.sum(F.col("weight_x") * F.col("weight_y")).alias("product"),
-            F.max(F.greatest("held_groups_x", "held_groups_y")).alias("unseen"),
-        )
-        .where(F.col("shared") + F.col("unseen") >= least)
-        .drop("unseen")
-    )
-    if rows.where("held").isEmpty():
-        return candidates
-    candidates = materialize(candidates)
+    require_at_least(1, least=least)
+    weight = F.col("weight") if "weight" in memberships.columns else F.lit(1)
+    rows = memberships.select("item", "group", weight.cast("double").alias("weight"))
+    crowds = materialize(rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > crowd))
+    if crowds.isEmpty():
+        return _candidates(rows.withColumn("held_groups", F.lit(0)), least, tile)
+    rows = materialize(_hold_back(split_join(rows, crowds, "group", "left"), least - 1))
+    candidates = materialize(_candidates(rows.where(~F.col("held")), least, tile))
     return (
-        candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(F.col("size") > crowd)))
-        .groupBy(*_PAIR)
+        candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(F.isnotnull("size"))))
+        .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
         .where(F.col("shared") >= least)
     )
@@ -55,126 +52,108 @@ def shared_groups(memberships: DataFrame, least: int, crowd: int = 0, tile: int
 
 def both_ways(first: str, second: str) -> Column:
     """Turns a row of ``item_a`` and ``item_b`` into one row for each direction, under the given names."""
-    directions = (F.struct(F.col(one).alias(first), F.col(other).alias(second)) for one, other in (_PAIR, _PAIR[::-1]))
-    return F.inline(F.array(*directions))
-
+    ways = [F.struct(F.col(one).alias(first), F.col(other).alias(second)) for one, other in (PAIR, PAIR[::-1])]
+    return F.inline(F.array(*ways))
 
-def _group_sizes(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("group").agg(F.count("*").alias("size"))
 
+def _hold_back(rows: DataFrame, most: int) -> DataFrame:
+    """Mark each item's largest groups, among those with a ``size``, as ``held`` and count its ``held_groups``.
 
-def _mark_held_groups(memberships: DataFrame, least: int, crowd: int) -> DataFrame:
-    """The memberships that can be part of a pair, with ``held`` and the item's number of ``held_groups``."""
-    busy = memberships.groupBy("item").count().where(F.col("count") >= least)
-    sizes = _group_sizes(memberships).where(F.col("size") > 1)
-    rows = split_join(split_join(memberships, busy, "item", "left_semi"), sizes, "group")
+    All items rank the groups alike, so no more of a pair's common groups are held than one of the two holds.
+    """
     largest = (
-        top_per_group(rows.where(F.col("size") > crowd), ["item"], [F.desc("size"), F.desc("group")], least - 1)
+        top_per_group(rows.where(F.isnotnull("size")), ["item"], [F.desc("size"), F.desc("group")], most)
         .groupBy("item")
         .agg(F.collect_list("group").alias("largest"))
     )
     return split_join(rows, largest, "item", "left").select(
         *rows.columns,
-        F.coalesce(F.array_contains("largest", F.col("group")), F.lit(False)).alias("held"),
-        F.coalesce(F.array_size("largest"), F.lit(0)).alias("held_groups"),
+        F.array_contains("largest", F.col("group")).eqNullSafe(True).alias("held"),
+        F.zeroifnull(F.array_size("largest")).alias("held_groups"),
     )
 
 
-def _meetings_in_held_groups(candidates: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row for each common group of a candidate pair that either item held back."""
-    sides = candidates.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("item"))
-    from_a = F.col("item") == F.col("item_a")
-    probes = split_join(sides, rows.where("held"), "item").select(
-        *_PAIR,
-        "group",
-        F.when(from_a, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
-        from_a.alias("from_a"),
-        F.col("weight").alias("own_weight"),
-    )
+def _candidates(rows: DataFrame, least: int, tile: int) -> DataFrame:
+    """The pairs that meet in these rows often enough to reach ``least`` with the help of their held groups."""
+    item = rows.schema["item"].dataType.simpleString()
+    schema = f"item_a {item}, item_b {item}, shared bigint, product double, unseen int"
     return (
-        split_join(probes, rows, ["item", "group"])
-        .where(F.col("from_a") | ~F.col("held"))
-        .select(*_PAIR, F.lit(1).alias("shared"), (F.col("own_weight") * F.col("weight")).alias("product"))
+        _stripes(rows, tile)
+        .repartition(shuffle_width(rows), "item", "lane")
+        .sortWithinPartitions("item")
+        .mapInArrow(partial(_count_partners, least=least), schema)
+        .groupBy(*PAIR)
+        .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"), F.max("unseen").alias("unseen"))
+        .where(F.col("shared") + F.col("unseen") >= least)
+        .drop("unseen")
     )
 
 
-def _meetings(rows: DataFrame, carry: Sequence[str], tile: int) -> DataFrame:
-    """Match the rows that are left after filtering by ``group``, with each side's ``carry`` as ``_x`` and ``_y``.
+def _stripes(rows: DataFrame, tile: int) -> DataFrame:
+    """Each membership with arrays of its partners in the group, which include all those with a greater item.
 
-    A group of more than ``tile`` rows is salted into parts, and every two parts meet under a key of their own.
+    A very busy item gets a ``lane`` that spreads its stripes over tasks; for all others the lane is null.
     """
-    parted, own = salted(rows, "group", by="item", size=tile), F.col("part")
-
-    def side(suffix: str, low: Column, high: Column) -> DataFrame:
-        carried = [F.col(name).alias(name + suffix) for name in ("item", *carry)]
-        return parted.select("group", low.alias("low"), high.alias("high"), *carried)
-
-    keys = ["group", "low", "high"]
-    return (
-        side("_x", own, F.explode(F.sequence(own, F.col("parts") - 1)))
-        .repartition(shuffle_width(rows), *keys)
-        .join(side("_y", F.explode(F.sequence(F.lit(0), own)), own), keys)
-        .where((F.col("low") < F.col("high")) | (F.col("item_x") < F.col("item_y")))
-        .withColumns({"item_a": F.least("item_x", "item_y"), "item_b": F.greatest("item_x", "item_y")})
+    rows = salted(rows, "item", by="group", size=tile**2).select(
+        "group", *_MEMBER, F.when(F.col("parts") > 1, F.col("part")).alias("lane")
     )
-
-
-def similar_sets(memberships: DataFrame, least_similarity: float, least_shared: int, tile: int = 500) -> DataFrame:
-    """All pairs ``item_a < item_b`` whose sets of groups reach both the Jaccard similarity and the overlap.
-
-    Returns ``shared`` and ``similarity``. Sets stay rows throughout and are never gathered into arrays.
-    """
-    require_at_least(2, least_shared=least_shared)
-
-    def needed(share: float, size: Column) -> Column:
-        return F.greatest(F.lit(least_shared), F.ceil(share * size - 1e-9))
-
-    signatures = materialize(_signatures(memberships, needed(least_similarity, F.col("set_size")), tile))
-    both_sizes = F.col("set_size_x") + F.col("set_size_y")
-    candidates = (
-        _meetings(signatures, ["set_size", "reach"], tile)
-        .where(F.least("reach_x", "reach_y") >= needed(least_similarity / (1 + least_similarity), both_sizes))
-        .select(*_PAIR, both_sizes.alias("both_sizes"))
-        .distinct()
+    lists = (
+        salted(rows, "group", by="item", size=tile)
+        .groupBy("group", "parts", "part")
+        .agg(F.sort_array(F.collect_list(F.struct(*_MEMBER, "lane"))).alias("members"))
     )
-    probes = split_join(candidates, memberships.withColumnRenamed("item", "item_a"), "item_a")
+    partners = {f"partner_{field}": F.col("members")[field] for field in _MEMBER}
+    facing = [value.alias(name) for name, value in (partners | {"facing_part": F.col("part")}).items()]
+    whole, cut = lists.where(F.col("parts") == 1), lists.where(F.col("parts") > 1)
+    tiles = cut.join(cut.select("group", *facing), "group")
+    tiles = tiles.repartition(shuffle_width(rows), "group", "part", "facing_part")
+    start = F.when(F.col("part") == F.col("facing_part"), F.col("position") + 2).otherwise(1)
     return (
-        split_join(probes, memberships.withColumnRenamed("item", "item_b"), ["item_b", "group"], "left_semi")
-        .groupBy(*_PAIR, "both_sizes")
-        .agg(F.count("*").alias("shared"))
-        .select(*_PAIR, "shared", (F.col("shared") / (F.col("both_sizes") - F.col("shared"))).alias("similarity"))
-        .where((F.col("shared") >= least_shared) & (F.col("similarity") >= least_similarity))
+        whole.select("*", *facing)
+        .unionByName(tiles)
+        .select("*", F.posexplode("members").alias("position", "member"))
+        .where(start <= F.array_size("partner_item"))
+        .select("member.*", *[F.slice(name, start, F.array_size(name)).alias(name) for name in partners])
     )
 
 
-def _signatures(memberships: DataFrame, needed: Column, tile: int) -> DataFrame:
-    """The ways in which an item's overlap with a similar item can begin, as arrays in ``group``.
+def _count_partners(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Add up stripes that are sorted by item, and drop the hopeless pairs of every item that is complete."""
+    for stripes in filter(len, batches):
+        owners = stripes.select([*_MEMBER, "lane"]).take(pc.list_parent_indices(stripes["partner_item"]))
+        partner, weight, held_groups = (stripes[f"partner_{field}"].flatten() for field in _MEMBER)
+        at_border = pc.is_in(owners["item"], stripes["item"].take([0, len(stripes) - 1]))
+        meetings = {
+            "item_a": owners["item"],
+            "item_b": partner,
+            "product": pc.multiply(owners["weight"], weight),
+            "unseen": pc.max_element_wise(owners["held_groups"], held_groups),
+            "open": pc.or_(at_border, pc.is_valid(owners["lane"])),
+        }
+        totals = (
+            pa.table(meetings)
+            .filter(pc.less(owners["item"], partner))
+            .group_by(PAIR, use_threads=False)
+            .aggregate([([], "count_all"), ("product", "sum"), ("unseen", "max"), ("open", "any")])
+            .rename_columns([*PAIR, "shared", "product", "unseen", "open"])
+        )
+        in_reach = pc.greater_equal(pc.add(totals["shared"], totals["unseen"]), least)
+        yield from totals.filter(pc.or_(in_reach, totals["open"])).drop_columns("open").to_batches()
 
-    That is the first common group, or the first two if the first is popular: few items have two given
-    popular groups. ``reach`` is the greatest overlap that such a beginning allows.
-    """
-    sizes = _group_sizes(memberships)
-    ranked = number_rows(split_join(memberships, sizes, "group"), ["size", "group"], ["item"]).select(
-        "item",
+
+def _meetings_in_held_groups(candidates: DataFrame, rows: DataFrame) -> DataFrame:
+    """One row for each common group of a candidate pair that either item held back."""
+    sides = candidates.select(*PAIR, F.explode(F.array(*PAIR)).alias("item"))
+    from_a = F.col("item") == F.col("item_a")
+    probes = split_join(sides, rows.where("held"), "item").select(
+        *PAIR,
         "group",
-        "size",
-        F.col("group_size").alias("set_size"),
-        (F.col("group_size") - F.col("place") + 1).alias("reach"),
-    )
-    popular = (
-        sizes.where(F.col("size") > tile)
-        .orderBy(F.desc("size"), F.desc("group"))
-        .limit(_MOST_POPULAR)
-        .select("group", F.lit(True).alias("popular"))
+        F.when(from_a, F.col("item_b")).otherwise(F.col("item_a")).alias("item"),
+        from_a.alias("from_a"),
+        F.col("weight").alias("own_weight"),
     )
-    early = ranked.where((F.col("size") > 1) & (F.col("reach") + 1 >= needed))
-    early = materialize(early.join(F.broadcast(popular), "group", "left"))
-    singles = early.where(F.isnull("popular")).select("item", F.array("group").alias("group"), "set_size", "reach")
-    seconds = early.where("popular").select("item", F.col("group").alias("second"), F.col("reach").alias("rest"))
-    doubles = (
-        early.where("popular")
-        .join(seconds, "item")
-        .where(F.col("rest") < F.col("reach"))
-        .select("item", F.array("group", "second").alias("group"), "set_size", (F.col("rest") + 1).alias("reach"))
+    return (
+        split_join(probes, rows, ["item", "group"])
+        .where(F.col("from_a") | ~F.col("held"))
+        .select(*PAIR, F.lit(1).alias("shared"), (F.col("own_weight") * F.col("weight")).alias("product"))
     )
-    return singles.unionByName(doubles).where(F.col("reach") >= needed)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.storage.scratch import materialize
+
 _ROUTE = "_route"
 
 
@@ -41,23 +43,26 @@ def split_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
 def salted(rows: DataFrame, key: str, by: str, size: int) -> DataFrame:
     """Cut each key's rows into ``parts`` of about ``size`` rows; ``part`` follows from a hash of the column ``by``.
 
-    Only keys with more rows than that are looked up, so the join's second side is small.
+    Only the keys with more rows than that are written down and looked up. They are usually few enough for Spark
+    to broadcast, and then the rows are not shuffled.
     """
     large = rows.groupBy(key).agg(F.ceil(F.count("*") / size).alias("parts")).where(F.col("parts") > 1)
-    counted = split_join(rows, large, key, "left").fillna(1, "parts")
+    counted = split_join(rows, materialize(large), key, "left").fillna(1, "parts")
     return counted.withColumn("part", F.pmod(F.xxhash64(by), F.col("parts")))
 
 
-def count_up(rows: DataFrame, count: str, name: str, block: int = 100_000) -> DataFrame:
+def count_up(rows: DataFrame, count: str, name: str, block: int = 1_000) -> DataFrame:
     """Repeat each row as often as its positive ``count`` column says, numbering the repeats from 1 in ``name``.
 
-    Ordinary rows expand in place. A count above ``block`` is first dealt out to many tasks in blocks.
+    Ordinary rows expand in place. A count above ``block`` is first dealt out to many tasks in blocks, which grow
+    with its square root so that neither step builds a long array.
     """
     last, first = F.col(count), F.col("_first")
+    step = F.greatest(F.lit(block), F.ceil(F.sqrt(last)))
     ordinary = rows.where(last <= block).withColumn("_first", F.lit(1).cast("bigint"))
-    huge = rows.where(last > block).withColumn("_first", F.explode(F.sequence(F.lit(1), last, F.lit(block))))
+    huge = rows.where(last > block).withColumn("_first", F.explode(F.sequence(F.lit(1), last, step)))
     return (
         ordinary.unionByName(huge.repartition(shuffle_width(rows)))
-        .withColumn(name, F.explode(F.sequence(first, F.least(first + block - 1, last))))
+        .withColumn(name, F.explode(F.sequence(first, F.least(first + step - 1, last))))
         .drop("_first")
     )

@@ -70,7 +70,7 @@ def typed_movies(metadata: DataFrame) -> DataFrame:
 
 def released_movies(metadata: DataFrame) -> DataFrame:
     """The ``typed_movies`` that have a release date, with their ``release_year``."""
-    return typed_movies(metadata).where(F.col("release_date").isNotNull()).withColumn("release_year", F.year("release_date"))
+    return typed_movies(metadata).where(F.isnotnull("release_date")).withColumn("release_year", F.year("release_date"))
 
 
 def total_revenue() -> Column:

@@ -44,7 +44,8 @@ def invalid(ratings: DataFrame) -> DataFrame:
 
 def distinct_votes(ratings: DataFrame) -> DataFrame:
     """Each valid vote once, with the date of its ``first_export`` and its number of ``deliveries``."""
-    return valid(ratings).groupBy(*VOTE_KEY).agg(F.min("export_date").alias("first_export"), F.count("*").alias("deliveries"))
+    copies = valid(ratings).groupBy(*VOTE_KEY)
+    return copies.agg(F.min("export_date").alias("first_export"), F.count("*").alias("deliveries"))
 
 
 def standing_ratings(ratings: DataFrame) -> DataFrame:

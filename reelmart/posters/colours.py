@@ -1,19 +1,20 @@
 """Comparing posters by their colour profiles."""
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.imaging.frames import colour_profiles
-from reelmart.operators.nearest import nearest_items
+from reelmart.operators.nearest import k_means, nearest_items
 from reelmart.sources.exports import Exports
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Output, Warehouse
 
 
-def approx_similar_posters(spark: SparkSession, data_dir: str, *, places: int = 5, searched_cells: int = 10) -> DataFrame:
+def approx_similar_posters(
+    spark: SparkSession, data_dir: str, *, places: int = 5, searched_cells: int = 10
+) -> DataFrame:
     """For each readable upload, the catalogue posters closest in colour. More ``searched_cells`` miss fewer."""
     exports = Exports(spark, data_dir)
     uploads = colour_profiles(exports.images("poster_uploads"), "upload_id").toDF("probe", "vector")
@@ -33,7 +34,7 @@ def poster_style_clusters(spark: SparkSession, data_dir: str, output: Output = N
     if profiles.isEmpty():
         members = points.withColumn("cluster", F.lit(0))
     else:
-        members = KMeans(k=styles, maxIter=10, seed=0, predictionCol="cluster").fit(points).transform(points)
+        members = k_means(styles, "cluster", maxIter=10).fit(points).transform(points)
     centres = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )

@@ -67,7 +67,9 @@ def scan_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def poster_folder_scan(spark: SparkSession, data_dir: str, output: Output = None, *, folder: str | None = None) -> DataFrame:
+def poster_folder_scan(
+    spark: SparkSession, data_dir: str, output: Output = None, *, folder: str | None = None
+) -> DataFrame:
     """Read a labelled image folder; files that cannot be used are listed in ``SkippedPosterFiles`` with the reason.
 
     Without a ``folder``, the catalogue's posters are first exported to a new one below ``PosterFolders``.

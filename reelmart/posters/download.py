@@ -12,6 +12,7 @@ from reelmart.storage.keyed_table import KeyedTable
 from reelmart.storage.warehouse import Output, Warehouse
 
 POSTER_IMAGES = "PosterImages"
+POSTER_DOWNLOADS = "PosterDownloads"
 
 
 def poster_download(
@@ -49,7 +50,21 @@ def poster_download(
     downloads = split_join(addressed, _stored_images(warehouse), "poster_url", "left").select(
         "imdb_id", "poster_url", outcome.alias("outcome"), "byte_count", "sha256", "location"
     )
-    return warehouse.write("PosterDownloads", downloads)
+    return warehouse.write(POSTER_DOWNLOADS, downloads)
+
+
+def with_downloaded_posters(data_dir: str, warehouse: Warehouse) -> Exports:
+    """The raw tables, with what ``poster_download`` has stored in place of the recorded answers and files."""
+    lookups = warehouse.read(POSTER_DOWNLOADS).select(
+        F.lit(0).alias("lookup_id"),
+        "imdb_id",
+        F.timestamp_seconds(F.lit(0)).alias("asked_at"),
+        F.lit(200).alias("http_status"),
+        F.col("poster_url").alias("cover_url"),
+    )
+    images = warehouse.read(POSTER_IMAGES).where(F.isnotnull("sha256"))
+    files = images.select(F.col("poster_url").alias("url"), "image_bytes")
+    return Exports(warehouse.spark, data_dir, poster_lookups=lookups, poster_files=files)
 
 
 def _stored_images(warehouse: Warehouse) -> DataFrame:

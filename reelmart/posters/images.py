@@ -24,7 +24,9 @@ _AUGMENTATION = {
 }
 
 
-def poster_tensors(spark: SparkSession, data_dir: str, output: Output = None, *, size: int = MODEL_IMAGE_SIZE) -> DataFrame:
+def poster_tensors(
+    spark: SparkSession, data_dir: str, output: Output = None, *, size: int = MODEL_IMAGE_SIZE
+) -> DataFrame:
     """Write ``PosterTensors``, every poster resized to ``size`` squared; return a 7 by 7 summary of each, from 0 to 1.
 
     ``pixels`` is stored as RGB bytes, a quarter of the space of floats, to be divided by 255 on use. An

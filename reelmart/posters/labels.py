@@ -29,7 +29,8 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_index(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write ``LabelIndex``, which numbers the genres from 0 in order of their names and counts their films."""
     genres = labels(Exports(spark, data_dir)["movies_metadata"]).groupBy("genre").agg(F.count("*").alias("film_count"))
-    index = number_rows(genres, ["genre"]).select("genre", (F.col("place") - 1).cast("int").alias("class_num"), "film_count")
+    class_num = (F.col("place") - 1).cast("int").alias("class_num")
+    index = number_rows(genres, ["genre"]).select("genre", class_num, "film_count")
     return Warehouse.at(spark, output).write("LabelIndex", index)
 
 

@@ -111,7 +111,9 @@ def poster_shard_rerun(
     return _addresses(write_poster_urls(warehouse, sharded, RecordedSite(exports), workers, shard))
 
 
-def poster_trial_batch(spark: SparkSession, data_dir: str, *, size: int = 10, source: CoverSource | None = None) -> DataFrame:
+def poster_trial_batch(
+    spark: SparkSession, data_dir: str, *, size: int = 10, source: CoverSource | None = None
+) -> DataFrame:
     """Look up the posters of the first few films only, always the same ones, as a trial before the full run."""
     exports = Exports(spark, data_dir)
     order = ["id", "imdb_id", "title"]
@@ -124,8 +126,8 @@ def poster_trial_batch(spark: SparkSession, data_dir: str, *, size: int = 10, so
 def hash_shards(spark: SparkSession, data_dir: str, *, workers: int = DEFAULT_WORKERS) -> DataFrame:
     """Assign each short id to a worker by its MD5. Unlike range shards, these do not move when films are added."""
     check_workers(workers)
-    films = accepted(Exports(spark, data_dir)["movies_metadata"]).groupBy(short_id()).agg(F.count("*").alias("fact_rows"))
-    return films.select("imdb_id", hash_shard("imdb_id", workers).alias("shard"), "fact_rows")
+    films = accepted(Exports(spark, data_dir)["movies_metadata"]).groupBy(short_id()).count()
+    return films.select("imdb_id", hash_shard("imdb_id", workers).alias("shard"), F.col("count").alias("fact_rows"))
 
 
 def ask_for_covers(table: KeyedTable, films: DataFrame, source: CoverSource, run: int, workers: int) -> None:

@@ -29,7 +29,9 @@ def metadata_validation(spark: SparkSession, data_dir: str, output: Output = Non
         "bad_id": whole_number("id").isNull(),
         "bad_imdb_id": ~F.col("imdb_id").rlike(r"\Att[0-9]+\z"),
         "bad_date": unreadable("release_date", calendar_date),
-        "bad_number": unreadable("popularity", number) | unreadable("runtime", number) | unreadable("revenue", whole_number),
+        "bad_number": (
+            unreadable("popularity", number) | unreadable("runtime", number) | unreadable("revenue", whole_number)
+        ),
     }
     broken = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in row_rules.items()]))
 
@@ -52,7 +54,7 @@ def cell_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     exports = Exports(spark, data_dir)
     texts = union_all(
-        film_list.source_rows(exports).select(F.lit(film_list.cell).alias("cell_column"), F.col(film_list.cell).alias("cell"))
+        film_list.source_rows(exports).select(F.lit(film_list.cell), film_list.cell).toDF("cell_column", "cell")
         for film_list in ALL_LISTS
     )
     # Most cells are the same after the repair and need no second parse.
@@ -85,8 +87,9 @@ def orphan_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("source_table", "movie_id")
         .agg(F.count("*").alias("row_count"))
     )
-    exported = with_movie_number(exports["movies_metadata"]).groupBy("movie_id").agg(F.bool_or(is_accepted()).alias("accepted"))
-    reason = F.when(F.col("movie_id").isNull(), "no_id").when(F.col("accepted").isNull(), "unknown").otherwise("rejected")
+    numbered = with_movie_number(exports["movies_metadata"])
+    exported = numbered.groupBy("movie_id").agg(F.bool_or(is_accepted()).alias("accepted"))
+    reason = F.when(F.isnull("movie_id"), "no_id").when(F.isnull("accepted"), "unknown").otherwise("rejected")
     return (
         counts.join(exported, "movie_id", "left")
         .where(~F.col("accepted").eqNullSafe(True))

@@ -22,7 +22,11 @@ def rating_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     arrived = (
         votes.distinct_votes(ratings)
         .groupBy(F.col("first_export").alias("export_date"))
-        .agg(F.count("*").alias("new_votes"), F.count_if(delay > 1).alias("late_votes"), F.max(delay).alias("max_delay"))
+        .agg(
+            F.count("*").alias("new_votes"),
+            F.count_if(delay > 1).alias("late_votes"),
+            F.max(delay).alias("max_delay"),
+        )
     )
     repeats = F.col("delivered") - F.col("invalid") - F.col("new_votes")
     return (
@@ -36,7 +40,9 @@ def vote_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, the export's own vote figures, halved to five stars, beside those recomputed from the ratings."""
     exports = Exports(spark, data_dir)
     exported = records(exports["movies_metadata"], "vote_count", "vote_average").select(
-        "movie_id", whole_number("vote_count").alias("export_count"), (number("vote_average") / 2).alias("export_average")
+        "movie_id",
+        whole_number("vote_count").alias("export_count"),
+        (number("vote_average") / 2).alias("export_average"),
     )
     count, export_count = F.col("vote_count"), F.col("export_count")
     change = (

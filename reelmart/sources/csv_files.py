@@ -80,7 +80,7 @@ def read_lines(spark: SparkSession, folder: str, skip_repeated_headers: bool = F
         .withColumn("file_path", path_below(spark, folder, F.col("uri")))
     )
     compared = "line" if skip_repeated_headers else "position"
-    body = split_join(lines, headers, "uri").where(F.col(compared) != F.col("header")[compared])
+    body = split_join(lines, headers, "uri", "left").where(~F.col(compared).eqNullSafe(F.col("header")[compared]))
     return body.select("file_path", "line")
 
 

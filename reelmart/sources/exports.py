@@ -14,14 +14,15 @@ from reelmart.storage.scratch import materialize, new_folder
 class Exports:
     """Raw tables in one folder, each a file or a folder of files called ``<table>.parquet``.
 
-    Metadata, ratings, keywords and credits may instead be header CSV called ``<feed>.csv``. Small CSV
-    deliveries lie in ``landing/<feed>/``, or packed as rows of the table ``landing_files``.
+    Metadata, ratings, keywords and credits may instead be header CSV called ``<feed>.csv``; ratings then have
+    no ``export_date``. Small CSV deliveries lie in ``landing/<feed>/``, or packed as rows of the table
+    ``landing_files``. DataFrames passed by table name take the place of the folder's tables.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = spark
         self.folder = folder
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = tables
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -78,4 +79,5 @@ class Exports:
             records = csv_files.read_records(self.spark, path, columns)
             return materialize(records).select(*schema.names)
         declared = [schema[name] if name in schema.names else StructField(name, StringType()) for name in columns]
-        return self.spark.read.schema(StructType(declared)).options(**csv_files.DIALECT, header=True).csv(path).to(schema)
+        reader = self.spark.read.schema(StructType(declared)).options(**csv_files.DIALECT, header=True)
+        return reader.csv(path).to(schema)

@@ -48,7 +48,8 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
     # Spark plans a task for every few dozen files however small they are, and starting one costs more than they do.
     tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 16)
-    filled = files.select(names_below(spark, folder, F.col("_metadata.file_path")).alias("names"), "content").coalesce(tasks)
+    names = names_below(spark, folder, F.col("_metadata.file_path"))
+    filled = files.select(names.alias("names"), "content").coalesce(tasks)
     if not filesystem.is_folder(spark, folder):
         return filled
     return filled.union(_empty_files(spark, folder).select(path_names(F.col("path")), F.lit(b"")))

@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made for itself removed when the application ends."""
+    filesystem, location = _locate(spark, path)
+    filesystem.deleteOnExit(location)
+
+
 def count_files(spark: SparkSession, path: str) -> int:
     """The number of files below the folder, without its commit marker."""
     filesystem, location = _locate(spark, path)

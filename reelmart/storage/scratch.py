@@ -28,7 +28,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Compute the rows once and continue from the written copy.
+    """Compute the rows once and continue from a written copy, which lasts as long as the application.
 
     This cuts lineage as a checkpoint does. Being Parquet, the copy also gives later plans column pruning and
     a true size, from which Spark decides whether it is small enough to broadcast.
@@ -36,6 +36,7 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.options(**options).parquet(path)
+    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -52,7 +52,7 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Create or replace the table, with these options for the Parquet writer, and return what it holds."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?)", [self.database])
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
         rows.write.options(**options).saveAsTable(
             self.table_name(name), "parquet", "overwrite", list(partition_by) or None, path=self.path(name)
         )

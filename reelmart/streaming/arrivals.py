@@ -12,7 +12,9 @@ from reelmart.storage.warehouse import Output, Warehouse
 from reelmart.streaming.runner import DEFAULT_BATCHES, append_stream, file_reader, table_stream
 
 
-def stream_keyword_files(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_keyword_files(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Append the keywords of each landed keyword file to the bridge ``LandedKeywords``, every file exactly once."""
     warehouse = Warehouse.at(spark, output)
     folder = Exports(spark, data_dir).delivery_folder("keywords", unpack_to=warehouse.path("streams/replay/keywords"))
@@ -22,9 +24,14 @@ def stream_keyword_files(spark: SparkSession, data_dir: str, output: Output = No
 
 
 def stream_poster_scoring(
-    spark: SparkSession, data_dir: str, output: Output = None, *, model: str | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    *,
+    model: str | None = None,
+    batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
-    """Append the most probable genre of each uploaded poster to ``UploadScores``, by the classifier saved at ``model``."""
+    """Append each uploaded poster's most probable genre to ``UploadScores``, using the classifier at ``model``."""
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     classifier = saved_poster_classifier(exports, warehouse, model)
     uploads = table_stream(exports, "poster_uploads", warehouse, batches).select("upload_id", "image_bytes")

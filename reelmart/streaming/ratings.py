@@ -1,6 +1,6 @@
 """Tables that follow the stream of ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +25,9 @@ def _upserting(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
     return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(batch, rows))
 
 
-def stream_vote_totals(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_vote_totals(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Keep ``LiveVoteTotals`` current and return every movie's title with its vote count and average."""
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     table = KeyedTable(warehouse, "LiveVoteTotals", votes.TOTALS_SCHEMA, ["movie_id"])
@@ -35,7 +37,9 @@ def stream_vote_totals(spark: SparkSession, data_dir: str, output: Output = None
     return films.join(votes.published_votes(table.read()), "movie_id", "left")
 
 
-def stream_standing_ratings(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_standing_ratings(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Keep each user's latest rating of each film in ``StandingRatings``; invalid rows go to ``InvalidArrivals``."""
     warehouse = Warehouse.at(spark, output)
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint, first_rated_at bigint"
@@ -49,7 +53,9 @@ def stream_standing_ratings(spark: SparkSession, data_dir: str, output: Output =
     return table.read()
 
 
-def stream_genre_activity(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_genre_activity(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Keep the votes and mean rating of every genre and day in ``GenreActivity``, counting a repeated delivery once.
 
     New votes are tallied per film and day before they meet the genres, so a blockbuster does not skew the join.
@@ -64,38 +70,49 @@ def stream_genre_activity(spark: SparkSession, data_dir: str, output: Output = N
         sums = [F.sum(column).alias(column) for column in ("votes", "rating_sum")]
         table.add(batch, genres.join(materialize(per_film), "movie_id").groupBy("genre", "vote_day").agg(*sums))
 
-    first_deliveries = votes.valid(table_stream(exports, "ratings", warehouse, batches)).select(*votes.VOTE_KEY).distinct()
+    ratings = votes.valid(table_stream(exports, "ratings", warehouse, batches))
+    first_deliveries = ratings.select(*votes.VOTE_KEY).dropDuplicates()
     catch_up(warehouse, {"GenreActivity": first_deliveries.writeStream.foreachBatch(count_in)})
     return table.read().select("genre", "vote_day", "votes", votes.mean_rating())
 
 
-def stream_trending_movies(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_trending_movies(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Keep in ``TrendingCharts`` each day's ten most rated films of the seven days that end with it.
 
     A micro-batch adds to the counts in ``DailyVotes`` and redraws only the charts that cover one of its days.
     """
     warehouse = Warehouse.at(spark, output)
-    daily = KeyedTable(warehouse, "DailyVotes", "vote_day date, movie_id bigint, votes bigint", ["vote_day", "movie_id"])
-    schema = "chart_day date, place int, movie_id bigint, votes bigint"
-    charts = KeyedTable(warehouse, "TrendingCharts", schema, ["chart_day", "place"])
-
-    def days(rows: DataFrame, start: str, step: int, name: str) -> DataFrame:
-        return rows.withColumn(name, F.explode(F.array(*[F.date_add(start, step * n) for n in range(_CHART_DAYS)])))
-
-    def redraw(ratings: DataFrame, batch: int) -> None:
-        counts = votes.tally(ratings, utc_day("rated_at").alias("vote_day"), "movie_id").drop("rating_sum")
-        daily.add(batch, counts)
-        # Valid times span fewer than 50,000 days, which bounds both lists.
-        stale = days(daily.changes(batch).select("vote_day").distinct(), "vote_day", 1, "chart_day").select("chart_day").distinct()
-        covered = days(stale, "chart_day", -1, "vote_day").select("vote_day").distinct()
-        weeks = (
-            days(daily.read(matching=F.broadcast(covered)).repartition(shuffle_width(counts), "movie_id"), "vote_day", 1, "chart_day")
-            .join(F.broadcast(stale), "chart_day", "left_semi")
-            .groupBy("chart_day", "movie_id")
-            .agg(F.sum("votes").alias("votes"))
-        )
-        charts.upsert(batch, top_per_group(weeks, ["chart_day"], [F.desc("votes"), "movie_id"], _CHART_PLACES))
+    counts = "movie_id bigint, votes bigint"
+    daily = KeyedTable(warehouse, "DailyVotes", f"vote_day date, {counts}", ["vote_day", "movie_id"])
+    charts = KeyedTable(warehouse, "TrendingCharts", f"chart_day date, place int, {counts}", ["chart_day", "place"])
+
+    def count_in(ratings: DataFrame, batch: int) -> None:
+        per_day = votes.tally(ratings, utc_day("rated_at").alias("vote_day"), "movie_id")
+        daily.add(batch, per_day.drop("rating_sum"))
+        charts.upsert(batch, _charts_covering(daily, daily.changes(batch).select("vote_day").distinct()))
 
     ratings = votes.valid(table_stream(Exports(spark, data_dir), "ratings", warehouse, batches))
-    catch_up(warehouse, {"TrendingCharts": ratings.writeStream.foreachBatch(redraw)})
+    catch_up(warehouse, {"TrendingCharts": ratings.writeStream.foreachBatch(count_in)})
     return charts.read()
+
+
+def _charts_covering(daily: KeyedTable, vote_days: DataFrame) -> DataFrame:
+    """The charts whose week holds one of the days. Valid times span under 50,000 days, which bounds the broadcasts."""
+
+    def week(day: str, direction: int) -> Column:
+        return F.explode(F.array(*[F.date_add(day, direction * offset) for offset in range(_CHART_DAYS)]))
+
+    chart_days = vote_days.select(week("vote_day", 1).alias("chart_day")).distinct()
+    counted_days = chart_days.select(week("chart_day", -1).alias("vote_day")).distinct()
+    weekly = (
+        daily.read(matching=F.broadcast(counted_days))
+        # Shuffling before the days are spread over their weeks moves a seventh of the rows.
+        .repartition(shuffle_width(vote_days), "movie_id")
+        .withColumn("chart_day", week("vote_day", 1))
+        .join(F.broadcast(chart_days), "chart_day", "left_semi")
+        .groupBy("chart_day", "movie_id")
+        .agg(F.sum("votes").alias("votes"))
+    )
+    return top_per_group(weekly, ["chart_day"], [F.desc("votes"), "movie_id"], _CHART_PLACES)

@@ -61,7 +61,9 @@ def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     return changed.unionByName(absorbed.select(*changed.columns)).withColumn(DELETED, ~F.col("is_new"))
 
 
-def stream_rating_sessions(spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_rating_sessions(
+    spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Keep every user's sittings in ``RatingSessions``. A late vote goes where its time puts it and may unite two."""
     warehouse = Warehouse.at(spark, output)
     table = _sessions_table(warehouse)

@@ -10,7 +10,8 @@ from tests.pictures import plain_colour
 
 BIG_ID = 2**40
 NOON = 1_600_000_000
-ODD_NAMES = ["Children's", "", " ", "a/b", "..", "_x", "100%", "a+b c", "k=v:*[0]{1}", "Féerie", "007", "長" * 150, "😀", "￿"]
+ODD_NAMES = ["Children's", "", " ", "a/b", "..", "_x", "100%", "a+b c", "k=v:*[0]{1}", "007"]
+ODD_NAMES += ["Féerie", "長" * 150, "😀", "\uffff"]
 CELLS = [
     None,
     "",
@@ -154,12 +155,16 @@ def _deliveries() -> list[tuple]:
             csv_text(fields, whole, [], whole[:6], whole[5:], [*whole, "surplus"], [" "], [""], whole, ending=ending)
             for ending in ("\n", "\r\n")
         ],
-        "keywords": [csv_text(["id", "keywords"], *enumerate(CELLS), [None, "[{'name':\n'x'}]", "y"], [5], ending="\r\n")],
+        "keywords": [
+            csv_text(["id", "keywords"], *enumerate(CELLS), [None, "[{'name':\n'x'}]", "y"], [5], ending="\r\n")
+        ],
         "ratings": [
             f'\n{ratings}\r\n1,7,2.0,1\r\n\r\n{ratings}\n" 2 ",007,"25e-1",\n,,,\n \n1,7,NaN,1\n1,7,3,1,\n1.0,7,3,1\n#',
             f"u,m,r,t\n{BIG_ID},7,1,2147483647\nu,m,r,t\n1,{'9' * 20},1,-2147483648\n",
         ],
-        "credits": ['cast,crew,id\n"a ""b"", c\\",,1\r\n"open,x,2\n,"",\ncast,crew,id\na"b,c,3\n"a"b,c,4\n x\ry , , 5 \n1,2'],
+        "credits": [
+            'cast,crew,id\n"a ""b"", c\\",,1\r\n"open,x,2\n,"",\ncast,crew,id\na"b,c,3\n"a"b,c,4\n x\ry , , 5 \n1,2'
+        ],
     }
     return [
         (f"_odd/{feed} {number}+%41.csv.gz", feed, day(2), text)
@@ -170,8 +175,8 @@ def _deliveries() -> list[tuple]:
 
 def tables() -> dict[str, list]:
     """The odd rows by table."""
-    red = plain_colour(200, 0, 0)
-    images = {"red": red, "blue": plain_colour(0, 0, 200, 1, 1), "empty": b"", "null": None, "cut": red[:-5], "page": b"<p>"}
+    red, blue = plain_colour(200, 0, 0), plain_colour(0, 0, 200, width=1, height=1)
+    images = {"red": red, "blue": blue, "empty": b"", "null": None, "cut": red[:-5], "page": b"<p>"}
     listed = [
         *[(str(20 + number), text) for number, text in enumerate(CELLS)],
         *[(id_text, cell(*ODD_NAMES)) for id_text in ("7", "7", " 8", "14", "99", None, "", "n/a")],

@@ -35,7 +35,8 @@ def test_actor_separation(spark, odd, costars):
     movies = Counter(stated("movie_actors", odd)["actor_name"].to_pylist())
     centre = min(movies, key=lambda actor: (-movies[actor], actor))
     ways = brute_force.distances(costars, centre)
-    assert_rows(jobs.actor_separation(spark, odd), [(actor, centre, *ways.get(actor, (None, None))) for actor in movies])
+    expected = [(actor, centre, *ways.get(actor, (None, None))) for actor in movies]
+    assert_rows(jobs.actor_separation(spark, odd), expected)
 
 
 def test_bias_adjusted_ratings(spark, odd):
@@ -83,7 +84,8 @@ def test_quantiles_are_values_of_the_right_rank(spark, request, tables):
 
 
 def test_frequent_keywords_are_found_among_far_more_names_than_counters(spark, tmp_path):
-    uses = [f"rare {n}" for n in range(80_000)] + [f"common {n}" for n in range(40) for _ in range(20 * n)] + [""] * 4400
+    uses = [f"rare {n}" for n in range(80_000)] + [""] * 4400
+    uses += [f"common {n}" for n in range(40) for _ in range(20 * n)]
     random.Random(7).shuffle(uses)
     rows = [(None, cell(*uses[start : start + 100])) for start in range(0, len(uses), 100)]
     for part in range(3):

@@ -5,7 +5,9 @@ import pytest
 
 from reelmart import daily, jobs
 from reelmart.cli import main
+from reelmart.sources.covers import LiveSite
 from tests.odd_rows import film
+from tests.pictures import plain_colour
 from tests.support import assert_rows, labelled_covers, readable_images, stated, write_tables
 
 
@@ -34,6 +36,14 @@ def test_a_stopped_run_resumes_and_a_new_date_replaces_everything(spark, odd, wa
     assert_rows(counts.where("row_count > 0"), [("FactMovies", 1, 1), ("DimPosterUrl", 2, 1)])
 
 
+def test_a_run_against_a_live_site_learns_from_the_downloaded_posters(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path, movies_metadata=[film(1, "War"), film(2, "Drama"), film(3, "Drama")])
+    posters = {"cover-1": plain_colour(200, 0, 0), "cover-2": plain_colour(0, 0, 200)}
+    jobs.daily_refresh(spark, folder, warehouse, workers=2, source=LiveSite("cover-{}".format, posters.get))
+    assert_rows(warehouse.read("DimPosterUrl").select("id", "poster_url"), [(n, f"cover-{n}") for n in "123"])
+    assert_rows(warehouse.read("PosterExamples").select("imdb_id", "genre"), [("1", "War"), ("2", "Drama")])
+
+
 def test_the_command_line_passes_locations_and_options(spark, tmp_path, capsys):
     folder = write_tables(tmp_path, movies_metadata=[film(1, imdb_id="tta"), film(2, imdb_id="ttb")])
     output = str(tmp_path / "warehouse")

@@ -26,7 +26,8 @@ def test_every_png_format_decodes_to_its_pixels(form, width, height, interlaced,
         extra = chunk(b"PLTE", palette.tobytes()) if colour == 3 else chunk(b"tEXt", b"a\0b")
         files.append(pictures.encode(samples, colour, depth, chance.integers(0, 5, height).tolist(), interlaced, extra))
         levels = samples >> 8 if depth == 16 else samples * 255 // (2**depth - 1)
-        expected.append(palette[samples[..., 0]] if colour == 3 else levels[..., [0, 1, 2] if channels > 2 else [0] * 3])
+        rgb = levels[..., [0, 1, 2] if channels > 2 else [0, 0, 0]]
+        expected.append(palette[samples[..., 0]] if colour == 3 else rgb)
     np.testing.assert_array_equal(list(png.decode_all(files)), expected)
 
 

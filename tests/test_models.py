@@ -37,10 +37,8 @@ def test_predicted_ratings_beat_the_mean(spark, medium, warehouse):
 
 def test_a_held_out_rating_of_an_unseen_film_does_not_move_its_prediction(spark, tmp_path):
     earlier = [vote(1, movie, 4.0, movie) for movie in range(1, 5)] + [vote(2, 1, 1.0)]
-    low, high = (
-        jobs.rating_prediction(spark, write_tables(tmp_path / str(rating), ratings=[*earlier, vote(1, 9, rating)])).first()
-        for rating in (0.5, 5.0)
-    )
+    folders = [write_tables(tmp_path / str(last), ratings=[*earlier, vote(1, 9, last)]) for last in (0.5, 5.0)]
+    low, high = (jobs.rating_prediction(spark, folder).first() for folder in folders)
     assert low.movie_id == 9 and low.predicted_rating == high.predicted_rating > 3.4
 
 
@@ -76,9 +74,8 @@ def test_overviews_predict_genres(spark, medium, warehouse):
     films = stated("movie_records", medium).to_pylist()
     assert sorted(row.movie_id for row in rows) == sorted(f["movie_id"] for f in films if f["overview"] is not None)
     for row in rows:
-        split = "training" if row.movie_id % 5 else "test"
-        expected = (split, row.predicted_genre in genres[row.movie_id]) if genres[row.movie_id] else ("unlabelled", None)
-        assert (row.split, row.hit) == expected
+        own, split = genres[row.movie_id], "training" if row.movie_id % 5 else "test"
+        assert (row.split, row.hit) == ((split, row.predicted_genre in own) if own else ("unlabelled", None))
     learnt = Counter(genre for row in rows if row.split == "training" for genre in genres[row.movie_id])
     commonest = learnt.most_common(1)[0][0]
     assert np.mean([row.hit - (commonest in genres[row.movie_id]) for row in rows if row.split == "test"]) >= 0.1
@@ -106,7 +103,8 @@ def test_every_odd_film_gets_a_finite_revenue(spark, odd):
 
 @pytest.mark.parametrize("known, genre, revenue", [(1, "War", 0.0), (5, None, None)], ids=["one example", "none"])
 def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path, known, genre, revenue):
-    folder = write_tables(tmp_path, movies_metadata=[film(known, "War", overview="", revenue="1"), film(2, overview="?")])
+    films = [film(known, "War", overview="", revenue="1"), film(2, overview="?")]
+    folder = write_tables(tmp_path, movies_metadata=films)
     assert [row.predicted_genre for row in jobs.overview_genre_model(spark, folder).collect()] == [genre] * 2
     assert [row.predicted_log_revenue for row in jobs.revenue_model(spark, folder).collect()] == [revenue] * 2
 

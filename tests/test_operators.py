@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators import graph, ordering, overlap
 from reelmart.operators.combine import run_together
+from reelmart.operators.jaccard import similar_sets
 from reelmart.operators.nearest import nearest_items
 from reelmart.operators.skew import count_up, split_join
 from reelmart.storage.scratch import materialize
@@ -108,9 +109,10 @@ def memberships(spark, weighted_sets):
 
 
 @pytest.mark.parametrize("least, crowd", [(1, 0), (2, 0), (3, 15), (5, 0), (3, 100)])
-def test_shared_groups_equal_brute_force(memberships, weighted_sets, least, crowd):
+def test_shared_groups_equal_brute_force(memberships, weighted_sets, settings, least, crowd):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     expected = [
-        (a, b, len(common), sum(left[group] * right[group] for group in common))
+        (a, b, len(common), float(sum(left[group] * right[group] for group in common)))
         for (a, left), (b, right) in combinations(weighted_sets.items(), 2)
         if len(common := left.keys() & right.keys()) >= least
     ]
@@ -124,7 +126,7 @@ def test_similar_sets_equal_brute_force(memberships, weighted_sets, similarity,
         for (a, left), (b, right) in combinations(weighted_sets.items(), 2)
     ]
     expected = [pair for pair in pairs if pair[2] >= shared and pair[3] >= similarity]
-    assert_rows(overlap.similar_sets(memberships.drop("weight"), similarity, shared, tile), expected)
+    assert_rows(similar_sets(memberships.drop("weight"), similarity, shared, tile), expected)
 
 
 def test_a_giant_group_is_never_paired_up(spark):

@@ -99,7 +99,7 @@ def test_the_command_line_predicts_a_single_poster(spark, trained, tmp_path):
     assert_rows(spark.read.parquet(result).groupBy("file").sum("probability"), [("poster.png", 1.0)])
 
 
-@pytest.mark.parametrize("covered, expected", [("1", (None, None)), ("5", ("War", 1.0))], ids=["no training", "one genre"])
+@pytest.mark.parametrize("covered, expected", [("1", (None, None)), ("5", ("War", 1.0))], ids=["none", "one example"])
 def test_scoring_with_next_to_nothing_to_learn_from(spark, warehouse, tmp_path, covered, expected):
     image = pictures.plain_colour(9, 9, 9)
     folder = write_tables(
@@ -126,7 +126,8 @@ def test_the_network_s_gradient_matches_finite_differences():
     for part in np.array_split(np.arange(len(weights)), 70):
         step = np.zeros_like(weights)
         step[part] = chance.normal(0, 1e-8, len(part))
-        assert assess(weights + step)[0][0] - assess(weights - step)[0][0] == pytest.approx(2 * gradient @ step, rel=1e-3)
+        rise = assess(weights + step)[0][0] - assess(weights - step)[0][0]
+        assert rise == pytest.approx(2 * gradient @ step, rel=1e-3)
 
 
 def test_the_network_learns_genres_across_several_tasks(spark, medium):
@@ -169,4 +170,5 @@ def test_an_onnx_network_encodes_scaled_rgb(spark, tmp_path):
     pytest.importorskip("onnxruntime")
     (tmp_path / "average.onnx").write_bytes(averaging_network(16))
     images = spark.createDataFrame([(pictures.plain_colour(255, 51, 0),)], "image_bytes binary")
-    assert ImageEncoder(16, str(tmp_path / "average.onnx")).encode(images).first().encoding == pytest.approx([1, 0.2, 0])
+    encoded = ImageEncoder(16, str(tmp_path / "average.onnx")).encode(images)
+    assert encoded.first().encoding == pytest.approx([1, 0.2, 0])

@@ -76,7 +76,11 @@ def test_a_live_download_survives_failures_and_never_fetches_a_stored_poster_aga
                 raise TimeoutError(key)
             return key
 
-        site = LiveSite(lambda key: f"cover-{min(int(asked(key)), 9)}", lambda url: asked(url).encode(), instalment_size=5)
+        site = LiveSite(
+            find_cover=lambda key: f"cover-{min(int(asked(key)), 9)}",
+            download=lambda url: asked(url).encode(),
+            instalment_size=5,
+        )
         downloads = jobs.poster_download(spark, folder, warehouse, workers=3, source=site).collect()
         return Counter(row.outcome for row in downloads), [file.read_text().split() for file in log.iterdir()]
 
@@ -194,5 +198,14 @@ def test_styles_are_tight_and_measured_from_their_true_centres(spark, medium, wa
         centre = np.mean([posters[row.url] for row in members], axis=0)
         assert centres[style] == pytest.approx(centre)
         for row in members:
-            assert (row.cluster_size, row.distance) == pytest.approx((len(members), np.linalg.norm(posters[row.url] - centre)))
+            assert row.cluster_size == len(members)
+            assert row.distance == pytest.approx(np.linalg.norm(posters[row.url] - centre))
     assert sum(row.distance**2 for row in rows) <= 0.7 * np.var(list(posters.values()), axis=0).sum() * len(posters)
+
+
+def test_a_catalogue_of_one_image_under_many_addresses(spark, tmp_path):
+    blank, urls = pictures.plain_colour(9, 9, 9), "gfedcba"
+    files, uploads = [(url, blank) for url in urls], [(1, None, None, blank)]
+    folder = write_tables(tmp_path, poster_files=files, poster_uploads=uploads)
+    assert_rows(jobs.poster_style_clusters(spark, folder), [(url, 0, 7, 0.0) for url in urls])
+    assert_rows(jobs.approx_similar_posters(spark, folder), [(1, *found, 0.0) for found in enumerate("abcde", 1)])

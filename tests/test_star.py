@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 
 from reelmart import jobs
@@ -30,8 +32,8 @@ def test_a_rerun_replaces_every_table_of_the_star(spark, odd, warehouse, tmp_pat
     jobs.movie_star_build(spark, odd, warehouse)
     ratings = [vote(1, 7, 2.0), vote(2, 7, 2.5), vote(None, 7, None)]
     tiny = write_tables(tmp_path, movies_metadata=[film(7, "Drama", id="007")], ratings=ratings)
-    rebuilt = jobs.movie_star_build(spark, tiny, warehouse).selectExpr("* EXCEPT (vote_average)", "string(vote_average)")
-    assert_rows(rebuilt, [("FactMovies", "007", "Film 7", 3, "2.3"), ("DimGenre", "007", "Drama", None, None)])
+    rebuilt = jobs.movie_star_build(spark, tiny, warehouse)
+    assert_rows(rebuilt, [("FactMovies", "007", "Film 7", 3, Decimal("2.3")), ("DimGenre", "007", "Drama", None, None)])
     assert len(spark.catalog.listTables(warehouse.database)) == 6
 
 

@@ -60,7 +60,8 @@ def test_repeated_batches_count_once_across_a_snapshot(spark, warehouse, table):
     for batch in (0, 0, 1, 2, 3, 3, 4):
         table.add(batch, spark.createDataFrame([("all", 1), (f"only {batch}", 1)], SCHEMA))
     assert_rows(table.read(), [("all", 5), *[(f"only {batch}", 1) for batch in range(5)]])
-    assert {tuple(file.split("/")[-3:-1]) for file in table.read().inputFiles()} == {("snapshots", "3"), ("changes", "4")}
+    folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
+    assert folders == {"snapshots/3", "changes/4"}
 
 
 def test_a_batch_that_failed_leaves_no_trace(spark, table):
