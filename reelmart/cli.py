@@ -7,9 +7,10 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args, get_origin, get_type_hints
 
+from pyspark.sql import SparkSession
+
 from reelmart.jobs import JOBS
 from reelmart.models.poster_classifier import predict_files
-from reelmart.session import get_session
 from reelmart.sources.covers import CoverSource, LiveSite
 from reelmart.storage.warehouse import Warehouse
 
@@ -71,7 +72,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job and save or print its result."""
     arguments = vars(_parser().parse_args(argv))
     job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
-    spark = get_session(f"reelmart {job.__name__}")
+    spark = SparkSession.builder.appName(f"reelmart {job.__name__}").config("spark.ui.enabled", False).getOrCreate()
     if "output" in arguments:
         arguments["output"] = Warehouse(spark, arguments["output"], arguments.pop("database"))
     result = job(spark, **arguments)

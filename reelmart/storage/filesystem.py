@@ -1,6 +1,6 @@
-"""The few questions that jobs ask of the cluster's file system (HDFS, an object store or local disk)."""
+"""What jobs need of the cluster's file system (HDFS, an object store or local disk)."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,6 +44,12 @@ def count_files(spark: SparkSession, path: str) -> int:
     return filesystem.getContentSummary(location).getFileCount() - is_committed(spark, path)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves a commit marker and overwrites whole folders, whatever the cluster's defaults."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+    return rows.write.options(**options)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

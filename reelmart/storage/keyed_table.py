@@ -84,8 +84,9 @@ class KeyedTable:
         return sorted(batch for batch in batches if before is None or batch < before)
 
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        rows.select(
+        stored = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self._schema],
             F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED),
             F.lit(batch).cast("bigint").alias(_BATCH),
-        ).write.parquet(self._path(kind, batch), "overwrite")
+        )
+        filesystem.writer(stored).parquet(self._path(kind, batch), "overwrite")

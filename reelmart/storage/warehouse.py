@@ -53,7 +53,7 @@ class Warehouse:
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Create or replace the table, with these options for the Parquet writer, and return what it holds."""
         self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
-        rows.write.options(**options).saveAsTable(
+        filesystem.writer(rows).options(**options).saveAsTable(
             self.table_name(name), "parquet", "overwrite", list(partition_by) or None, path=self.path(name)
         )
         return self.spark.table(self.table_name(name))
@@ -67,14 +67,14 @@ class Warehouse:
         """Add rows to the table, creating it if need be, and return what it holds."""
         if not self.has(name):
             return self.write(name, rows)
-        rows.write.parquet(self.path(name), "append")
+        filesystem.writer(rows).parquet(self.path(name), "append")
         return self._reread(name)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> DataFrame:
         """Make the rows the content of one partition, leave all other files alone and return the whole table."""
         if not self.has(name):
             return self.write(name, rows, [column])
-        rows.drop(column).write.parquet(f"{self.path(name)}/{column}={value}", "overwrite")
+        filesystem.writer(rows.drop(column)).parquet(f"{self.path(name)}/{column}={value}", "overwrite")
         return self._reread(name, partitioned=True)
 
     def _reread(self, name: str, partitioned: bool = False) -> DataFrame:

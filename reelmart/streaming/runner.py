@@ -1,7 +1,9 @@
 """Reading a raw table as a stream, and running a stream into the warehouse."""
 
 import math
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -13,6 +15,15 @@ from reelmart.storage.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
+# Without a watermark, state grows with the votes seen, far beyond what the executors' heaps could hold.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+
 
 def file_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
     """A reader that would take the folder's present files in about that many micro-batches.
@@ -35,10 +46,29 @@ def table_stream(exports: Exports, table: str, warehouse: Warehouse, batches: in
     if not filesystem.is_folder(exports.spark, folder):
         folder = warehouse.path(f"streams/replay/{table}")
         if not filesystem.is_committed(exports.spark, folder):
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder, "overwrite")
+            piece = math.ceil(rows.count() / batches)
+            filesystem.writer(rows).option("maxRecordsPerFile", piece).parquet(folder, "overwrite")
     return file_reader(exports.spark, folder, batches).schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, in one partition per core.
+
+    A stream copies the settings when it starts. Those that the session has made itself are left alone.
+    """
+    defaults = _STATE_STORE | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with _STARTING:
+        unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+        try:
+            for setting in unset:
+                spark.conf.set(setting, defaults[setting])
+            yield
+        finally:
+            for setting in unset:
+                spark.conf.unset(setting)
+
+
 def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> None:
     """Run the streams side by side until they have taken in all that has arrived.
 
@@ -46,9 +76,10 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
     """
     queries = []
     try:
-        for name, writer in writers.items():
-            checkpoint = warehouse.path(f"streams/checkpoints/{name}")
-            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        with _state_defaults(warehouse.spark):
+            for name, writer in writers.items():
+                checkpoint = warehouse.path(f"streams/checkpoints/{name}")
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
         for query in queries:
             query.awaitTermination()
     finally:

@@ -45,6 +45,16 @@ def test_a_partition_can_be_added_and_emptied(spark, warehouse):
     assert_rows(warehouse.replace_partition("Parts", rows.limit(0), "part", 0), [(1, 1), (4, 1)])
 
 
+def test_the_cluster_s_write_defaults_do_not_matter(spark, warehouse, table, settings):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    for part in (0, 1):
+        warehouse.write("Parts", spark.range(1).withColumn("part", F.lit(part)), partition_by=["part"])
+    assert warehouse.has("Parts") and spark.read.parquet(warehouse.path("Parts")).count() == 1
+    table.upsert(0, spark.createDataFrame([("a", 1)], SCHEMA))
+    assert table.batches() == [0]
+
+
 def test_upserts_deletions_and_earlier_states(spark, table):
     assert table.read().count() == 0
     table.upsert(0, spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))

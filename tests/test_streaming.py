@@ -47,6 +47,8 @@ def test_a_single_file_is_replayed_in_batches_once_and_invalid_rows_are_set_asid
     for _ in range(2):
         jobs.stream_standing_ratings(spark, odd, warehouse)
     assert len(list(local_path(warehouse.path("StandingRatings/changes")).iterdir())) == 3
+    assert any(local_path(warehouse.path("streams/checkpoints")).glob("**/*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
     invalid = spark.read.parquet(warehouse.path("InvalidArrivals")).count()
     assert invalid == len(read_rows(odd, "ratings")) - len(stated("valid_ratings", odd))
 
