@@ -12,15 +12,12 @@ from reelmart.plans.votes import standing_ratings
 from reelmart.sources.exports import Exports
 from reelmart.storage.scratch import materialize
 
-# Above this many ratings, probing a user's films for known pairs is cheaper than pairing them.
-_PROLIFIC_USER = 500
-
 
 def most_alike(ratings: DataFrame, places: int, least_users: int) -> DataFrame:
     """Per ``movie_id``, the films of greatest cosine ``similarity``, from materialized standing ratings."""
     rated = ratings.select("movie_id", "user_id", "rating").toDF("item", "group", "weight")
     lengths = rated.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))))
-    pairs = shared_groups(rated, least_users, crowd=_PROLIFIC_USER)
+    pairs = shared_groups(rated, least_users)
     for side in "ab":
         pairs = split_join(pairs, lengths.toDF(f"item_{side}", f"length_{side}"), f"item_{side}")
     candidates = pairs.select(

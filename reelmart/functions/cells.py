@@ -4,6 +4,9 @@ Spark's JSON reader takes the single quotes, but a bare ``None`` or a ``\\x`` es
 ``repair`` is the warehouse's standard cure and damages some names; ``transcribe`` keeps every name intact.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +32,22 @@ def transcribe(cell: Column | str) -> Column:
     return F.regexp_replace(with_nulls, _HEX_ESCAPE, r"$1\\u00$2")
 
 
-def elements(cell: Column | str, fields: str = "name string") -> Column:
-    """The cell's objects as an array of structs with the given fields; null if the cell does not parse.
+def elements(cell: Column | str, **fields: str) -> Column:
+    """The cell's objects as an array of structs with these fields and types; null if the cell does not parse.
 
     A lone object is a list of one, text after the list is ignored, and a field of the wrong type is null.
     """
-    parsed = F.from_json(cell, f"array<struct<{fields}>>")
-    # Filtering a one-element array rejects lists that hold a null without parsing the cell twice.
-    return F.get(F.filter(F.array(parsed), lambda items: F.forall(items, F.isnotnull)), 0)
+    declared = ", ".join(f"{name} {data_type}" for name, data_type in fields.items())
+
+    def is_sound(items: Column) -> Column:
+        complete = reduce(operator.and_, [F.forall(items[name], F.isnotnull) for name in fields])
+        # Spark also turns a syntax error inside a wanted field into a null. A parse that wants no field cannot.
+        return complete | (F.forall(items, F.isnotnull) & F.from_json(cell, "array<struct<>>").isNotNull())
+
+    # Filtering an array of one lets the test see the result without parsing the cell again.
+    return F.get(F.filter(F.array(F.from_json(cell, f"array<struct<{declared}>>")), is_sound), 0)
 
 
 def names(cell: Column | str, repaired: bool = False) -> Column:
     """The ``name`` of each element, in order, nulls included; null if the cell does not parse."""
-    return elements(repair(cell) if repaired else cell)["name"]
+    return elements(repair(cell) if repaired else cell, name="string")["name"]

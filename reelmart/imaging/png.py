@@ -76,6 +76,8 @@ def _chunks(data: bytes | None) -> dict[bytes, bytes]:
             raise Unreadable("wrong checksum")
         bodies[data[start + 4 : start + 8]].append(data[start + 8 : end])
         start = end + 4
+    if any(kind[:1].isupper() for kind in bodies.keys() - {b"IHDR", b"PLTE", b"IDAT", b"IEND"}):
+        raise Unreadable("unknown critical chunk")
     return {kind: b"".join(parts) for kind, parts in bodies.items()}
 
 

@@ -55,7 +55,7 @@ def poster_conv_net(
         trained, history = train_network(readable(images), network, epochs, learning_rate)
         trained.save(spark, warehouse.path("PosterConvNet/network"))
         classes.save(warehouse.path("PosterConvNet/genres"))
-    return warehouse.write("PosterConvNetHistory", spark.createDataFrame(history, HISTORY_SCHEMA))
+    return warehouse.write("PosterConvNetHistory", spark.createDataFrame(history, HISTORY_SCHEMA)).orderBy("epoch")
 
 
 def poster_conv_net_trial(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

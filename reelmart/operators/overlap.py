@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.arguments import require_at_least
+from reelmart.operators.combine import run_together
 from reelmart.operators.ordering import top_per_group
 from reelmart.operators.skew import salted, shuffle_width, split_join
 from reelmart.storage.scratch import materialize
@@ -26,22 +27,28 @@ PAIR = ["item_a", "item_b"]
 _MEMBER = ("item", "weight", "held_groups")
 
 
-def shared_groups(memberships: DataFrame, least: int, crowd: int = 50, tile: int = 500) -> DataFrame:
+def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: int = 250_000) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
     ``shared`` counts those groups and ``product`` sums the products of the two items' ``weight`` in them (1 if
     there is no such column). Each item holds back its ``least - 1`` largest groups of more than ``crowd``
-    members. A held group costs one probe per candidate pair, so raise ``crowd`` where those are plentiful. A
-    list has about ``tile`` members at most, and a task gets about ``tile`` squared lists per item at most.
+    members, and what is left of such a group is cut into lists of about that size. An item in more than
+    ``busy`` groups is counted by several tasks. Neither number changes the result.
     """
     require_at_least(1, least=least)
     weight = F.col("weight") if "weight" in memberships.columns else F.lit(1)
-    rows = memberships.select("item", "group", weight.cast("double").alias("weight"))
-    crowds = materialize(rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > crowd))
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    crowds, rows = run_together(
+        memberships.sparkSession,
+        lambda: materialize(sizes.where(F.col("size") > crowd)),
+        lambda: salted(memberships, "item", by="group", size=busy),
+    )
+    lane = F.when(F.col("parts") > 1, F.col("part"))
+    rows = rows.select("item", "group", weight.cast("double").alias("weight"), lane.alias("lane"))
     if crowds.isEmpty():
-        return _candidates(rows.withColumn("held_groups", F.lit(0)), least, tile)
+        return _candidates(rows.withColumns({"held_groups": F.lit(0), "parts": F.lit(1), "part": F.lit(0)}), least)
     rows = materialize(_hold_back(split_join(rows, crowds, "group", "left"), least - 1))
-    candidates = materialize(_candidates(rows.where(~F.col("held")), least, tile))
+    candidates = materialize(_candidates(salted(rows.where(~F.col("held")), "group", by="item", size=crowd), least))
     return (
         candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(F.isnotnull("size"))))
         .groupBy(*PAIR)
@@ -73,12 +80,12 @@ def _hold_back(rows: DataFrame, most: int) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, least: int, tile: int) -> DataFrame:
+def _candidates(rows: DataFrame, least: int) -> DataFrame:
     """The pairs that meet in these rows often enough to reach ``least`` with the help of their held groups."""
     item = rows.schema["item"].dataType.simpleString()
     schema = f"item_a {item}, item_b {item}, shared bigint, product double, unseen int"
     return (
-        _stripes(rows, tile)
+        _stripes(rows)
         .repartition(shuffle_width(rows), "item", "lane")
         .sortWithinPartitions("item")
         .mapInArrow(partial(_count_partners, least=least), schema)
@@ -89,19 +96,13 @@ def _candidates(rows: DataFrame, least: int, tile: int) -> DataFrame:
     )
 
 
-def _stripes(rows: DataFrame, tile: int) -> DataFrame:
+def _stripes(rows: DataFrame) -> DataFrame:
     """Each membership with arrays of its partners in the group, which include all those with a greater item.
 
-    A very busy item gets a ``lane`` that spreads its stripes over tasks; for all others the lane is null.
+    The rows come with their group's ``parts`` and their own ``part``; every two parts of a group face each other.
     """
-    rows = salted(rows, "item", by="group", size=tile**2).select(
-        "group", *_MEMBER, F.when(F.col("parts") > 1, F.col("part")).alias("lane")
-    )
-    lists = (
-        salted(rows, "group", by="item", size=tile)
-        .groupBy("group", "parts", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*_MEMBER, "lane"))).alias("members"))
-    )
+    members = F.sort_array(F.collect_list(F.struct(*_MEMBER, "lane")))
+    lists = rows.groupBy("group", "parts", "part").agg(members.alias("members"))
     partners = {f"partner_{field}": F.col("members")[field] for field in _MEMBER}
     facing = [value.alias(name) for name, value in (partners | {"facing_part": F.col("part")}).items()]
     whole, cut = lists.where(F.col("parts") == 1), lists.where(F.col("parts") > 1)
@@ -118,7 +119,10 @@ def _stripes(rows: DataFrame, tile: int) -> DataFrame:
 
 
 def _count_partners(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Add up stripes that are sorted by item, and drop the hopeless pairs of every item that is complete."""
+    """Add up stripes that are sorted by item, and drop the hopeless pairs of every item that is complete.
+
+    An item is still ``open`` if it lies at the border of the batch or is spread over several tasks by a ``lane``.
+    """
     for stripes in filter(len, batches):
         owners = stripes.select([*_MEMBER, "lane"]).take(pc.list_parent_indices(stripes["partner_item"]))
         partner, weight, held_groups = (stripes[f"partner_{field}"].flatten() for field in _MEMBER)

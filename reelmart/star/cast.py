@@ -10,12 +10,12 @@ from reelmart.sources.exports import Exports
 def parse_cast_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each credits row with its repaired cell and the typed list of actors in it; null if it does not parse."""
     repaired = Exports(spark, data_dir)["movie_credits"].select("id", cells.repair("cast_list").alias("repaired_text"))
-    return repaired.withColumn("actors", cells.elements("repaired_text", "id bigint, name string"))
+    return repaired.withColumn("actors", cells.elements("repaired_text", id="bigint", name="string"))
 
 
 def cast_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cast entry with name and role exactly as exported, where the repair would make ``OBrien``."""
-    entries = cells.elements(cells.transcribe("cast_list"), "id bigint, name string, character string")
+    entries = cells.elements(cells.transcribe("cast_list"), id="bigint", name="string", character="string")
     return (
         Exports(spark, data_dir)["movie_credits"]
         .select(F.col("id").alias("movie_id"), F.posexplode(entries).alias("list_position", "entry"))

@@ -95,6 +95,12 @@ def local_path(location: str) -> Path:
     return Path(location.removeprefix("file:"))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the DataFrame and describe the plan that adaptive execution ended up with."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order, floating-point noise aside."""
 

@@ -3,12 +3,14 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
 
 from reelmart import jobs
 from reelmart.analytics.sketches import audience_between
+from reelmart.operators.combine import run_together
 from tests import brute_force
 from tests.odd_rows import cell
 from tests.support import assert_rows, rows_of, stated, write_rows
@@ -19,27 +21,33 @@ def costars(odd):
     return brute_force.neighbours((actor, movie) for movie, actor in rows_of(stated("movie_actors", odd)))
 
 
-def test_costar_components(spark, odd, costars):
+@pytest.fixture(scope="module")
+def iterated(spark, odd):
+    """The results of the iterative jobs, which run side by side since each is a long series of tiny steps."""
+    chosen = (jobs.costar_components, jobs.actor_rank, jobs.actor_separation, jobs.bias_adjusted_ratings)
+    return dict(zip(chosen, run_together(spark, *(partial(job, spark, odd) for job in chosen))))
+
+
+def test_costar_components(iterated, costars):
     components = brute_force.components(costars)
     sizes = Counter(components.values())
-    assert_rows(jobs.costar_components(spark, odd), [(actor, root, sizes[root]) for actor, root in components.items()])
+    assert_rows(iterated[jobs.costar_components], [(actor, root, sizes[root]) for actor, root in components.items()])
 
 
-def test_actor_rank(spark, odd, costars):
+def test_actor_rank(iterated, costars):
     scores = brute_force.page_rank(costars, 20)
     assert sum(scores.values()) == pytest.approx(1)
-    assert_rows(jobs.actor_rank(spark, odd), [(actor, len(costars[actor]), score) for actor, score in scores.items()])
+    assert_rows(iterated[jobs.actor_rank], [(actor, len(costars[actor]), score) for actor, score in scores.items()])
 
 
-def test_actor_separation(spark, odd, costars):
+def test_actor_separation(iterated, odd, costars):
     movies = Counter(stated("movie_actors", odd)["actor_name"].to_pylist())
     centre = min(movies, key=lambda actor: (-movies[actor], actor))
     ways = brute_force.distances(costars, centre)
-    expected = [(actor, centre, *ways.get(actor, (None, None))) for actor in movies]
-    assert_rows(jobs.actor_separation(spark, odd), expected)
+    assert_rows(iterated[jobs.actor_separation], [(actor, centre, *ways.get(actor, (None, None))) for actor in movies])
 
 
-def test_bias_adjusted_ratings(spark, odd):
+def test_bias_adjusted_ratings(iterated, odd):
     ratings = stated("standing_ratings", odd).to_pandas()
     mean, user_bias = ratings.rating.mean(), 0
     for _ in range(10):
@@ -48,7 +56,7 @@ def test_bias_adjusted_ratings(spark, odd):
         by_user = (ratings.rating - mean - ratings.movie_id.map(film_bias)).groupby(ratings.user_id)
         user_bias = ratings.user_id.map(by_user.sum() / (by_user.size() + 5))
     expected = ratings.groupby("movie_id").rating.agg(["size", "mean"]).assign(adjusted=mean + film_bias)
-    assert_rows(jobs.bias_adjusted_ratings(spark, odd), expected.itertuples(name=None))
+    assert_rows(iterated[jobs.bias_adjusted_ratings], expected.itertuples(name=None))
 
 
 def test_audiences_are_close_and_any_range_follows_from_the_summaries(spark, medium, warehouse):

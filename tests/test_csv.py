@@ -18,9 +18,10 @@ def awkward_text(chance: random.Random) -> str:
 def test_records_are_read_as_they_were_written(spark, tmp_path):
     chance, expected = random.Random(4), []
     for number in range(40):
-        # The first files are longer than the parser's buffer.
-        lengths = chance.choices([0, 1, 2, 3, 3, 3, 4, 5], k=120_000 if number < 2 else 40)
-        records = [[awkward_text(chance) for _ in range(length)] for length in lengths]
+        # The first files are several times as long as the parser's buffer.
+        count, stretch = (4000, 100) if number < 2 else (100, 1)
+        lengths = chance.choices([0, 1, 2, 3, 3, 3, 4, 5], k=count)
+        records = [[awkward_text(chance) * stretch for _ in range(length)] for length in lengths]
         ending = "\r\n" if number % 2 else "\n"
         text = csv_text("abc", *records, ending=ending).removesuffix(chance.choice(["", ending]))
         (tmp_path / f"{number}.csv").write_bytes(text.encode())

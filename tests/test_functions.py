@@ -50,6 +50,7 @@ def test_the_three_readings_of_a_cell(apply):
         "[{'name': 'A: None'}]": [["A: None"], ["A: null"], ["A: None"]],
         "[{'name': 'A'}, {'name': 'B": [None] * 3,
         "[{'name': 'A'}, null]": [None] * 3,
+        "{'name': {'A'}": [None] * 3,
         "": [None] * 3,
     }
 

@@ -46,6 +46,7 @@ def test_damaged_files_get_a_reason_and_spoil_no_other():
         (b"<html>", "not a PNG"),
         *[(good[:length], "cut off") for length in range(8, len(good))],
         (good[:42] + b"?" + good[43:], "wrong checksum"),
+        (pictures.encode([[[1, 2, 3]]], extra=chunk(b"WHAT", b"")), "unknown critical chunk"),
         (assembled(one_pixel, width=0), "bad header"),
         (assembled(one_pixel, colour=5), "bad header"),
         (assembled(one_pixel, colour=3), "bad palette"),

@@ -14,12 +14,7 @@ from reelmart.operators.nearest import nearest_items
 from reelmart.operators.skew import count_up, split_join
 from reelmart.storage.scratch import materialize
 from tests import brute_force
-from tests.support import assert_rows, rows_of
-
-
-def executed_plan(rows) -> str:
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -108,7 +103,7 @@ def memberships(spark, weighted_sets):
     return materialize(spark.createDataFrame(rows, "item bigint, group bigint, weight bigint"))
 
 
-@pytest.mark.parametrize("least, crowd", [(1, 0), (2, 0), (3, 15), (5, 0), (3, 100)])
+@pytest.mark.parametrize("least, crowd", [(1, 7), (2, 1), (3, 15), (5, 7), (3, 100)])
 def test_shared_groups_equal_brute_force(memberships, weighted_sets, settings, least, crowd):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     expected = [
@@ -116,7 +111,7 @@ def test_shared_groups_equal_brute_force(memberships, weighted_sets, settings, l
         for (a, left), (b, right) in combinations(weighted_sets.items(), 2)
         if len(common := left.keys() & right.keys()) >= least
     ]
-    assert_rows(overlap.shared_groups(memberships, least, crowd, tile=7), expected)
+    assert_rows(overlap.shared_groups(memberships, least, crowd, busy=6), expected)
 
 
 @pytest.mark.parametrize("similarity, shared, tile", [(0.5, 3, 500), (0.5, 3, 12), (0.3, 2, 2), (1.0, 2, 12)])
