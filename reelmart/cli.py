@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from reelmart.jobs import JOBS
 from reelmart.models.poster_classifier import predict_files
 from reelmart.sources.covers import CoverSource, LiveSite
+from reelmart.sources.csv_files import read_csv, write_csv
 from reelmart.storage.warehouse import Warehouse
 
 
@@ -63,7 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     predict.add_argument("images", help="an image file or a folder of them")
     predict.add_argument("--model", required=True, help="folder of a saved poster classifier")
     for command in commands.choices.values():
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
+        command.add_argument("--csv", action="store_true", help="save as header CSV instead of Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows of the result to print")
     return parser
 
@@ -71,12 +73,15 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments, run the job and save or print its result."""
     arguments = vars(_parser().parse_args(argv))
-    job, save, show = (arguments.pop(name) for name in ("job", "save", "show"))
+    job, save, as_csv, show = (arguments.pop(name) for name in ("job", "save", "csv", "show"))
     spark = SparkSession.builder.appName(f"reelmart {job.__name__}").config("spark.ui.enabled", False).getOrCreate()
     if "output" in arguments:
         arguments["output"] = Warehouse(spark, arguments["output"], arguments.pop("database"))
     result = job(spark, **arguments)
-    if save:
+    if save and as_csv:
+        write_csv(result, save)
+        result = read_csv(spark, save, result.schema)
+    elif save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
     if show:

@@ -1,6 +1,8 @@
 """The three-block convolutional network: what one task computes on one batch of images."""
 
 import math
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -18,6 +20,36 @@ def _patches(maps: np.ndarray) -> np.ndarray:
     return windows.transpose(0, 1, 2, 4, 5, 3).reshape(-1, 9 * maps.shape[3])
 
 
+def _corners(maps: np.ndarray) -> list[np.ndarray]:
+    """The four corners of every 2x2 pooling cell, as views."""
+    return [maps[:, row::2, column::2] for row in (0, 1) for column in (0, 1)]
+
+
+class _Block(NamedTuple):
+    """What one convolution with pooling has to remember for the backward pass."""
+
+    patches: np.ndarray
+    responses: np.ndarray
+    peaks: np.ndarray
+    output: np.ndarray
+
+    @classmethod
+    def forward(cls, maps: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> "_Block":
+        """Bias and ReLU commute with max pooling, so they are applied last, to a quarter of the values."""
+        patches = _patches(maps)
+        responses = (patches @ kernel).reshape(*maps.shape[:3], -1)
+        peaks = reduce(np.maximum, _corners(responses))
+        return cls(patches, responses, peaks, np.maximum(peaks + bias, 0))
+
+    def unpool(self, error: np.ndarray) -> np.ndarray:
+        """Hand the error of each peak to the first response that reached it."""
+        spread = np.empty_like(self.responses)
+        for corner, responses in zip(_corners(spread), _corners(self.responses)):
+            np.multiply(error, responses == self.peaks, out=corner)
+            error = error - corner
+        return spread
+
+
 class ConvNet:
     """The network for square images. Its weights are passed in as one flat vector, which is easy to average."""
 
@@ -62,15 +94,14 @@ class ConvNet:
         error = (error @ layers[-1][0].T) * (embedding > 0)
         slopes.append((flat.T @ error, error.sum(axis=0)))
         error = (error @ layers[-2][0].T) * kept
-        for depth, (patches, cells, pooled) in reversed(list(enumerate(blocks))):
-            count, half, _, _, _, filters = cells.shape
-            winners = cells == pooled
-            shares = error.reshape(pooled.shape) * (pooled > 0) / winners.sum((2, 4), error.dtype, keepdims=True)
-            error = (winners * shares).reshape(-1, filters)
-            slopes.append((patches.T @ error, error.sum(axis=0)))
+        for depth, block in reversed(list(enumerate(blocks))):
+            filters = _FILTERS[depth]
+            error = error.reshape(block.output.shape) * (block.output > 0)
+            spread = block.unpool(error)
+            slopes.append((block.patches.T @ spread.reshape(-1, filters), error.reshape(-1, filters).sum(axis=0)))
             if depth:
                 mirrored = layers[depth][0].reshape(9, -1, filters)[::-1].transpose(0, 2, 1).reshape(9 * filters, -1)
-                error = _patches(error.reshape(count, 2 * half, 2 * half, filters)) @ mirrored
+                error = _patches(spread) @ mirrored
         return scores, np.concatenate([part.ravel() for layer in reversed(slopes) for part in layer])
 
     def _layers(self, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -81,12 +112,8 @@ class ConvNet:
     def _forward(self, layers: list, maps: np.ndarray, dropout: np.random.Generator | None) -> tuple:
         blocks = []
         for kernel, bias in layers[: len(_FILTERS)]:
-            count, half = len(maps), maps.shape[1] // 2
-            patches = _patches(maps)
-            cells = (patches @ kernel + bias).reshape(count, half, 2, half, 2, -1)
-            pooled = cells.max(axis=2, keepdims=True).max(axis=4, keepdims=True)
-            blocks.append((patches, cells, pooled))
-            maps = np.maximum(pooled, 0).reshape(count, half, half, -1)
+            blocks.append(_Block.forward(maps, kernel, bias))
+            maps = blocks[-1].output
         flat = maps.reshape(len(maps), -1)
         kept = (dropout.random(flat.shape) >= _DROPOUT) / flat.dtype.type(1 - _DROPOUT) if dropout else 1
         flat = flat * kept

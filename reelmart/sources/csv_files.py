@@ -94,15 +94,15 @@ def is_well_formed(line: Column, field_count: int) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{field_count - 1}}}\z")
 
 
-def write_csv(rows: DataFrame, folder: str, records_per_file: int = 250_000) -> None:
-    """Replace the folder with header CSV files, kept small because a reader cannot split them."""
+def write_csv(rows: DataFrame, folder: str, mode: str = "error", records_per_file: int = 250_000) -> None:
+    """Write header CSV files, kept small because a reader cannot split them; ``mode`` is Spark's save mode."""
     rows.write.options(
         **_MULTI_LINE,
         quoteAll=True,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=records_per_file,
-    ).csv(folder, "overwrite")
+    ).csv(folder, mode)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

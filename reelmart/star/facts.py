@@ -38,7 +38,7 @@ def fact_csv_roundtrip(spark: SparkSession, data_dir: str, output: Output = None
     exports = Exports(spark, data_dir)
     facts = movie_facts(exports["movies_metadata"], exports["ratings"])
     folder = Warehouse.at(spark, output).path(f"{FACT_MOVIES}.csv")
-    csv_files.write_csv(facts, folder)
+    csv_files.write_csv(facts, folder, "overwrite")
     return csv_files.read_csv(spark, folder, facts.schema)
 
 

@@ -2,6 +2,7 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from reelmart import daily, jobs
 from reelmart.cli import main
@@ -52,6 +53,15 @@ def test_the_command_line_passes_locations_and_options(spark, tmp_path, capsys):
     assert "poster_url" in capsys.readouterr().out
 
 
+def test_the_command_line_saves_csv_but_never_over_an_existing_folder(spark, tmp_path):
+    folder, result = write_tables(tmp_path, movies_metadata=[film(1, "War")]), tmp_path / "result"
+    command = ["label_pairs", folder, "--save", str(result), "--csv"]
+    main(command)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(command)
+    assert [file.read_text() for file in result.glob("*.csv")] == ['"imdb_id","title","genre"\n"1","Film 1","War"\n']
+
+
 def test_the_help_names_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -113,6 +113,17 @@ def test_scoring_with_next_to_nothing_to_learn_from(spark, warehouse, tmp_path,
     assert_rows(jobs.stream_poster_scoring(spark, folder, warehouse), [(1, True, *expected)])
 
 
+def test_one_poster_of_two_genres_is_a_tie_that_goes_to_the_least_name(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        movies_metadata=[film(1, "War", "Drama")],
+        poster_lookups=[(1, "1", day(1), 200, "cover")],
+        poster_files=[("cover", pictures.plain_colour(9, 9, 9))],
+    )
+    expected = [(genre, "1", "training", "Drama", 0.5) for genre in ("War", "Drama")]
+    assert_rows(jobs.poster_genre_model(spark, folder), expected)
+
+
 def test_the_network_s_gradient_matches_finite_differences():
     chance, network = np.random.default_rng(8), ConvNet(size=16, classes=3)
     weights = network.initial_weights(chance)
