@@ -3,7 +3,7 @@
 The input is a table of *memberships*: distinct rows of ``item`` and ``group``, such as actor and film. It is
 read several times, so it should be materialized. Two things keep the pairs within a group from being emitted:
 
-* Large groups are held back (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Two items that share
+* Giant groups are held back (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Two items that share
   enough groups must also meet outside their largest ones, which are then only probed for those few pairs.
 * The other groups travel as lists (stripes; Lin and Dyer, 2010). Each item counts its partners inside one task,
   and a pair that cannot reach the threshold never becomes a row in Spark.
@@ -31,26 +31,35 @@ def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: in
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
     ``shared`` counts those groups and ``product`` sums the products of the two items' ``weight`` in them (1 if
-    there is no such column). Each item holds back its ``least - 1`` largest groups of more than ``crowd``
-    members, and what is left of such a group is cut into lists of about that size. An item in more than
-    ``busy`` groups is counted by several tasks. Neither number changes the result.
+    there is no such column). A group of more than ``crowd`` members is cut into lists of about that size, and an
+    item in more than ``busy`` groups is counted by several tasks. Neither number changes the result.
     """
     require_at_least(1, least=least)
-    weight = F.col("weight") if "weight" in memberships.columns else F.lit(1)
+    size = F.col("size")
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    crowds, rows = run_together(
+    (largest, ordinary_meetings), rows = run_together(
         memberships.sparkSession,
-        lambda: materialize(sizes.where(F.col("size") > crowd)),
+        sizes.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(F.when(size <= crowd, size * size)))).first,
         lambda: salted(memberships, "item", by="group", size=busy),
     )
-    lane = F.when(F.col("parts") > 1, F.col("part"))
-    rows = rows.select("item", "group", weight.cast("double").alias("weight"), lane.alias("lane"))
-    if crowds.isEmpty():
-        return _candidates(rows.withColumns({"held_groups": F.lit(0), "parts": F.lit(1), "part": F.lit(0)}), least)
-    rows = materialize(_hold_back(split_join(rows, crowds, "group", "left"), least - 1))
+    rows = rows.select(
+        "item",
+        "group",
+        (F.col("weight") if "weight" in memberships.columns else F.lit(1)).cast("double").alias("weight"),
+        F.when(F.col("parts") > 1, F.col("part")).alias("lane"),
+        F.lit(0).alias("held_groups"),
+    )
+    if largest <= crowd:
+        return _candidates(rows.withColumns({"parts": F.lit(1), "part": F.lit(0)}), least)
+
+    # Holding a group back costs a member one probe per partner, so it pays if the group has more members than that.
+    giant = max(crowd, ordinary_meetings / memberships.agg(F.approx_count_distinct("item")).first()[0])
+    if largest <= giant:
+        return _candidates(salted(rows, "group", by="item", size=crowd), least)
+    rows = materialize(_hold_back(split_join(rows, sizes.where(size > giant), "group", "left"), least - 1))
     candidates = materialize(_candidates(salted(rows.where(~F.col("held")), "group", by="item", size=crowd), least))
     return (
-        candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(F.isnotnull("size"))))
+        candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(size.isNotNull())))
         .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"))
         .where(F.col("shared") >= least)
@@ -73,11 +82,11 @@ def _hold_back(rows: DataFrame, most: int) -> DataFrame:
         .groupBy("item")
         .agg(F.collect_list("group").alias("largest"))
     )
-    return split_join(rows, largest, "item", "left").select(
-        *rows.columns,
-        F.array_contains("largest", F.col("group")).eqNullSafe(True).alias("held"),
-        F.zeroifnull(F.array_size("largest")).alias("held_groups"),
-    )
+    marks = {
+        "held": F.array_contains("largest", F.col("group")).eqNullSafe(True),
+        "held_groups": F.zeroifnull(F.array_size("largest")),
+    }
+    return split_join(rows, largest, "item", "left").withColumns(marks).drop("largest")
 
 
 def _candidates(rows: DataFrame, least: int) -> DataFrame:

@@ -114,6 +114,12 @@ def test_shared_groups_equal_brute_force(memberships, weighted_sets, settings, l
     assert_rows(overlap.shared_groups(memberships, least, crowd, busy=6), expected)
 
 
+def test_groups_that_are_large_but_no_giants_are_counted_in_parts(spark):
+    rows = [(item, group) for group in range(12) for item in range(12 if group == 0 else 8)]
+    found = overlap.shared_groups(spark.createDataFrame(rows, "item bigint, group bigint"), least=12, crowd=8)
+    assert_rows(found, [(*pair, 12, 12.0) for pair in combinations(range(8), 2)])
+
+
 @pytest.mark.parametrize("similarity, shared, tile", [(0.5, 3, 500), (0.5, 3, 12), (0.3, 2, 2), (1.0, 2, 12)])
 def test_similar_sets_equal_brute_force(memberships, weighted_sets, similarity, shared, tile):
     pairs = [
