@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.overlap import both_ways, shared_groups
 from reelmart.operators.skew import split_join
-from reelmart.storage.scratch import materialize, new_folder
+from reelmart.storage.scratch import materialize, temporary_path
 
 _DISTANCES = "item bigint, distance int, via bigint"
 _STEPS_PER_CHECKPOINT = 4
@@ -66,7 +66,7 @@ def distances_from(memberships: DataFrame, start: DataFrame, tail: int = 20_000)
     counted to be left, a single task follows them to their ends.
     """
     spark = memberships.sparkSession
-    folder = new_folder(spark, "distances")
+    folder = temporary_path(spark)
     stored = spark.read.schema(_DISTANCES).option("recursiveFileLookup", True)
 
     def keep(level: DataFrame, distance: int) -> DataFrame:

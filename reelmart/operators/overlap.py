@@ -27,7 +27,7 @@ PAIR = ["item_a", "item_b"]
 _MEMBER = ("item", "weight", "held_groups")
 
 
-def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: int = 250_000) -> DataFrame:
+def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: int = 20_000) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
     ``shared`` counts those groups and ``product`` sums the products of the two items' ``weight`` in them (1 if

@@ -8,7 +8,7 @@ from reelmart.functions.paths import escape_name
 from reelmart.operators.skew import fill_cores
 from reelmart.sources import csv_files, files, schemas
 from reelmart.storage import filesystem
-from reelmart.storage.scratch import materialize, new_folder
+from reelmart.storage.scratch import materialize, temporary_path
 
 
 class Exports:
@@ -49,7 +49,7 @@ class Exports:
         """The folder of the feed's deliveries. Packed ones are unpacked first, by default to scratch space."""
         if folder := self._loose_deliveries(feed):
             return folder
-        folder = unpack_to or new_folder(self.spark, feed)
+        folder = unpack_to or temporary_path(self.spark)
         packed = self.deliveries(feed)
         files.write_files(
             packed.select(escape_name("file_path").alias("path"), F.col("csv_text").cast("binary").alias("content")),

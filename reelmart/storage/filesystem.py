@@ -1,5 +1,7 @@
 """What jobs need of the cluster's file system (HDFS, an object store or local disk)."""
 
+import uuid
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -32,10 +34,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application made for itself removed when the application ends."""
-    filesystem, location = _locate(spark, path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder in ``parent``. That new folder alone is removed when the application ends."""
+    filesystem, location = _locate(spark, f"{parent}/{uuid.uuid4().hex}")
+    filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return filesystem.makeQualified(location).toString()
 
 
 def count_files(spark: SparkSession, path: str) -> int:

@@ -23,20 +23,24 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
+    """An unused path in the shared folder, for results that outlive the application."""
     return filesystem.qualified(spark, f"{shared_root(spark)}/reelmart/{label}-{uuid.uuid4().hex}")
 
 
+def temporary_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder; what is written there lasts as long as the application."""
+    return filesystem.make_temporary_folder(spark, f"{shared_root(spark)}/reelmart/steps") + "/data"
+
+
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Compute the rows once and continue from a written copy, which lasts as long as the application.
+    """Compute the rows once and continue from a temporary copy.
 
     This cuts lineage as a checkpoint does. Being Parquet, the copy also gives later plans column pruning and
     a true size, from which Spark decides whether it is small enough to broadcast.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "step")
+    path = temporary_path(spark)
     rows.write.options(**options).parquet(path)
-    filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
