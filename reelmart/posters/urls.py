@@ -58,6 +58,7 @@ def write_poster_urls(
     Each short id is asked for once. Returns the whole stored table.
     """
     if shard is not None:
+        _check_same_ranges(warehouse, sharded, shard)
         sharded = sharded.where(F.col("shard") == shard)
     covers = source.covers(sharded.groupBy("imdb_id").agg(F.min("shard").alias("shard")), workers)
     rows = split_join(sharded, covers, "imdb_id", "left").select(*sharded.columns, "poster_url")
@@ -66,6 +67,16 @@ def write_poster_urls(
     return warehouse.replace_partition(POSTER_URLS, rows, "shard", shard)
 
 
+def _check_same_ranges(warehouse: Warehouse, sharded: DataFrame, shard: int) -> None:
+    """Refuse to replace one shard if the others were cut differently, since rows would be lost or doubled."""
+
+    def ranges(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("shard") != shard).groupBy("shard").agg(F.min("row_index"), F.max("row_index"))
+
+    if warehouse.has(POSTER_URLS) and not ranges(warehouse.read(POSTER_URLS)).subtract(ranges(sharded)).isEmpty():
+        raise ValueError("the stored shards come from another number of workers or films; run all shards again")
+
+
 def _addresses(stored: DataFrame) -> DataFrame:
     return stored.select("row_index", "shard", "id", "imdb_id", "poster_url")
 

@@ -49,6 +49,8 @@ def test_shards_are_even_and_a_rerun_touches_only_its_own(spark, warehouse, tmp_
     assert set(warehouse.read("FactMovies").columns) < set(stored.columns)
     rows, files = rows_of(stored), set(stored.inputFiles())
 
+    with pytest.raises(ValueError, match="another number of workers"):
+        jobs.poster_urls(spark, folder, warehouse, workers=6, shard=2)
     jobs.poster_urls(spark, folder, warehouse, workers=7, shard=2)
     assert_rows(warehouse.read("DimPosterUrl"), rows)
     assert {file.split("/")[-2] for file in files ^ set(warehouse.read("DimPosterUrl").inputFiles())} == {"shard=2"}
