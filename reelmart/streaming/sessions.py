@@ -46,19 +46,22 @@ def _merge(stored: DataFrame, fragments: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("user_id").orderBy("started_at")
     reach = F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + _GAP_SECONDS
     opening = F.when(reach.isNull() | (F.col("started_at") > reach), F.col("started_at"))
-    pieces = pieces.withColumn("opening", opening).withColumn("session_start", F.max("opening").over(in_time))
-    changed = (
-        pieces.groupBy("user_id", F.col("session_start").alias("started_at"))
+    # An absorbed session counts towards the new one and also appears under its old key, to be deleted there.
+    absorbed = ~F.col("is_new") & (F.col("started_at") > F.col("session_start"))
+    keys = F.when(absorbed, F.array("session_start", "started_at")).otherwise(F.array("session_start"))
+    return (
+        pieces.withColumn("opening", opening)
+        .withColumn("session_start", F.max("opening").over(in_time))
+        .withColumn("started_at", F.explode(keys))
+        .groupBy("user_id", "started_at", (F.col("started_at") != F.col("session_start")).alias(DELETED))
         .agg(
             F.max("ended_at").alias("ended_at"),
             F.sum("votes").alias("votes"),
             F.sum("rating_sum").alias("rating_sum"),
             F.max("is_new").alias("is_new"),
         )
-        .where("is_new")
+        .where(F.col("is_new") | F.col(DELETED))
     )
-    absorbed = pieces.where(~F.col("is_new") & (F.col("started_at") > F.col("session_start")))
-    return changed.unionByName(absorbed.select(*changed.columns)).withColumn(DELETED, ~F.col("is_new"))
 
 
 def stream_rating_sessions(
