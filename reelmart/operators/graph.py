@@ -13,26 +13,32 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.overlap import both_ways, shared_groups
 from reelmart.operators.skew import split_join
-from reelmart.storage.scratch import materialize, temporary_path
+from reelmart.storage.scratch import Scratch, materialize, temporary_path
 
 _DISTANCES = "item bigint, distance int, via bigint"
 _STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
-    """Every ``item`` with its ``component``, the least item that a chain of neighbours links it to.
+    """Every ``item`` with its ``component``, the least item that a chain of neighbours links it to."""
+    least = memberships.groupBy("group").agg(F.min("item").alias("least"))
+    roots = component_roots(split_join(memberships, least, "group").select("item", "least"))
+    selves = memberships.select("item", F.col("item").alias("component"))
+    return selves.unionByName(roots).groupBy("item").agg(F.min("component").alias("component"))
+
+
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """For a table of linked pairs, each ``item`` that is linked to a lesser one, with the least as ``component``.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014), so the number of passes grows
     with the logarithm of the longest chain.
     """
-    least = memberships.groupBy("group").agg(F.min("item").alias("low"))
-    links = split_join(memberships, least, "group").select(F.col("item").alias("high"), "low")
-    links = materialize(links.where(F.col("high") != F.col("low")))
+    state = Scratch(pairs.sparkSession)
+    links = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
+    links = state.replace(links.where(F.col("high") != F.col("low")))
     while not _form_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    roots = links.select(F.col("high").alias("item"), F.col("low").alias("component"))
-    selves = memberships.select("item", F.col("item").alias("component"))
-    return selves.unionByName(roots).groupBy("item").agg(F.min("component").alias("component"))
+        links = state.replace(_small_star(_large_star(links)))
+    return links.select(F.col("high").alias("item"), F.col("low").alias("component"))
 
 
 def _least_links(links: DataFrame) -> DataFrame:

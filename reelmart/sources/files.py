@@ -17,8 +17,9 @@ from reelmart.operators.skew import shuffle_width
 from reelmart.storage import filesystem
 
 
-def _connect(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder.replace("s3a://", "s3://", 1), safe=":/@"))
+def connect(location: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: the file system of a fully qualified location, and the path within it."""
+    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def write_files(files: DataFrame, folder: str) -> None:
@@ -29,7 +30,7 @@ def write_files(files: DataFrame, folder: str) -> None:
     folder = filesystem.qualified(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _connect(folder)
+        store, root = connect(folder)
         for batch in batches:
             paths = [f"{root}/{path}" for path in batch["path"].to_pylist()]
             for parent in {path.rpartition("/")[0] for path in paths}:
@@ -61,7 +62,7 @@ def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
     schema = "path string, is_folder boolean"
 
     def open_folders(batches: Iterator[pd.DataFrame], levels: float) -> Iterator[pd.DataFrame]:
-        store, root = _connect(folder)
+        store, root = connect(folder)
 
         def walk(path: str, is_folder: bool, depth: float) -> Iterator[tuple[str, bool]]:
             if not is_folder or depth == 0:

@@ -34,12 +34,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder in ``parent``. That new folder alone is removed when the application ends."""
-    filesystem, location = _locate(spark, f"{parent}/{uuid.uuid4().hex}")
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder in ``parent``. That folder alone is removed, at the latest with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._filesystem, self._location = _locate(spark, f"{parent}/{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+        self.path = self._filesystem.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
 
 
 def count_files(spark: SparkSession, path: str) -> int:

@@ -3,12 +3,16 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.storage import filesystem
 
 _SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -27,21 +31,69 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return filesystem.qualified(spark, f"{shared_root(spark)}/reelmart/{label}-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """Temporary tables that are released together: by ``release``, after a ``with`` block or with the application."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[filesystem.TemporaryFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self.release()
+
+    def new_path(self) -> str:
+        """An unused path in the shared folder."""
+        self._folders.append(filesystem.TemporaryFolder(self._spark, f"{shared_root(self._spark)}/reelmart/steps"))
+        return f"{self._folders[-1].path}/data"
+
+    def materialize(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once and continue from a copy, written with these options for the Parquet writer.
+
+        This cuts lineage as a checkpoint does. Being Parquet, the copy also gives later plans column pruning and
+        a true size, from which Spark decides whether it is small enough to broadcast.
+        """
+        path = self.new_path()
+        with _releasing_shuffles(rows.sparkSession):
+            rows.write.options(**options).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next state of a loop, then release all earlier tables."""
+        copy = self.materialize(rows)
+        while len(self._folders) > 1:
+            self._folders.pop(0).remove()
+        return copy
+
+    def release(self) -> None:
+        """Remove the tables; DataFrames that read them must not be used again."""
+        while self._folders:
+            self._folders.pop().remove()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have a write's shuffle files deleted as it ends, not at some later garbage collection, unless configured."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def temporary_path(spark: SparkSession) -> str:
     """An unused path in the shared folder; what is written there lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, f"{shared_root(spark)}/reelmart/steps") + "/data"
+    return Scratch(spark).new_path()
 
 
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
-    """Compute the rows once and continue from a temporary copy.
-
-    This cuts lineage as a checkpoint does. Being Parquet, the copy also gives later plans column pruning and
-    a true size, from which Spark decides whether it is small enough to broadcast.
-    """
-    spark = rows.sparkSession
-    path = temporary_path(spark)
-    rows.write.options(**options).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """``Scratch.materialize`` for a copy that lasts as long as the application."""
+    return Scratch(rows.sparkSession).materialize(rows, **options)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
