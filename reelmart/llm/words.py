@@ -1,6 +1,7 @@
 """The words of many texts as flat arrays, and hashes of any run of them."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,31 @@ from reelmart.llm.batches import bounds_of
 
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+KEY_BYTES = 24
 
+# For each length, the bytes that fill a key up.
+_PADDING = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _FIRST_MULTIPLIER, _SECOND_MULTIPLIER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
+def marks(data: bytes, wanted: bytes) -> np.ndarray:
+    """For each byte, whether it is one of the wanted."""
+    return np.frombuffer(data.translate(bytes(byte in wanted for byte in range(256))), bool)
+
+
+def short_keys(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The first ``KEY_BYTES`` bytes of each span as a row of integers, padded with 0xFF, which UTF-8 never uses."""
+    windows = np.ndarray(len(data) + 1, f"V{KEY_BYTES}", data + bytes(KEY_BYTES), strides=1)
+    keys = windows[starts].view(np.uint64).reshape(-1, KEY_BYTES // 8)
+    return keys | _PADDING.take(ends - starts, axis=0, mode="clip")
+
+
+def hash_keys(keys: np.ndarray) -> np.ndarray:
+    """A signed 64-bit hash of each of the ``short_keys``."""
+    return reduce(lambda hashes, lane: scramble(hashes ^ lane), keys.view(np.int64).T, 0)
+
+
 class Words:
     """The maximal runs of other bytes than ``separators``, which are ASCII and include the line feed.
 
@@ -37,7 +58,7 @@ class Words:
 
     def marks(self, wanted: bytes) -> np.ndarray:
         """For each byte of ``data``, whether it is one of the wanted."""
-        return np.frombuffer(self.data.translate(bytes(byte in wanted for byte in range(256))), bool)
+        return marks(self.data, wanted)
 
     def text_of(self, words: np.ndarray) -> np.ndarray:
         """The number of the text that holds each of these words."""
@@ -52,8 +73,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        distinct, indices = self.vocabulary()
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct.to_numpy(zero_copy_only=False)), np.uint64)[indices]
+        hashes = hash_keys(short_keys(self.data, self.starts, self.ends)).view(np.uint64)
+        long = np.flatnonzero(self.ends - self.starts > KEY_BYTES)
+        spans = zip(self.starts[long].tolist(), self.ends[long].tolist())
+        hashes[long] = np.fromiter((xxhash.xxh3_64_intdigest(self.data[start:end]) for start, end in spans), np.uint64)
+        return hashes
 
     def spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space before, between and after them, and the offsets of those spaces."""
