@@ -2,37 +2,78 @@
 
 import json
 import os
+from array import array
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from reelmart.llm.batches import bounds_of, share
+from reelmart.llm.batches import bounds_of, ranges, share
+from reelmart.llm.words import KEY_BYTES, WHITE_SPACE, hash_keys, marks, short_keys
 
 # Binary columns of ids hold little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHED_WORDS, _CACHED_WORD_BYTES = 300_000, 64
-# For each byte, whether a character that starts with it is certain not to be Unicode white space.
-_IS_SOLID = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+# A worker remembers this many words and ids, about 130 MB in all, and then starts afresh.
+_MEMO_WORDS, _MEMO_IDS, _MEMO_SLOTS = 1_500_000, 10_000_000, 1 << 23
+# The first bytes of the characters that are certain not to be Unicode white space.
+_SOLID = bytes(byte for byte in range(0x21, 0x100) if byte not in (0xC2, 0xE1, 0xE2, 0xE3))
+
+
+class _Memo:
+    """The ids of pieces of text, as numbered entries that a whole batch of ``short_keys`` can look up at once.
+
+    A key's hash picks one slot, which points to the last entry made for it. Entry 0 is that of the empty piece.
+    """
+
+    def __init__(self):
+        self._entry_in = np.zeros(_MEMO_SLOTS, np.int32)
+        self._keys, self._bounds, self._ids = bytearray(b"\xff" * KEY_BYTES), array("q", [0, 0]), array("I")
+
+    def is_full(self) -> bool:
+        return len(self._bounds) > _MEMO_WORDS or len(self._ids) > _MEMO_IDS
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The entry of each key, or 0 if it has none."""
+        entries = self._entry_in.take(hash_keys(keys) & _MEMO_SLOTS - 1)
+        stored = np.frombuffer(self._keys, np.uint64).reshape(-1, keys.shape[1]).take(entries, axis=0)
+        return entries * (reduce(np.bitwise_or, (stored ^ keys).T) == 0)
+
+    def add(self, keys: np.ndarray, ids: list[int], counts: np.ndarray) -> np.ndarray:
+        """Make an entry for each key from its share of the ids, and return the entries."""
+        entries = np.arange(len(keys)) + len(self._bounds) - 1
+        self._entry_in[hash_keys(keys) & _MEMO_SLOTS - 1] = entries
+        self._keys += keys.tobytes()
+        self._bounds.frombytes((np.cumsum(counts) + len(self._ids)).tobytes())
+        self._ids.fromlist(ids)
+        return entries
+
+    def spell(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these entries, one after the other, and how many each has."""
+        bounds = np.frombuffer(self._bounds, np.int64)
+        starts = bounds.take(entries)
+        counts = bounds[1:].take(entries) - starts
+        return np.frombuffer(self._ids, np.uint32).take(ranges(starts, counts)), counts
 
 
 class Encoder:
     """Encodes whole texts without added special tokens; the spelling of one in a text is ordinary text.
 
-    A plain byte-level BPE never merges across the space before a word. For such a tokenizer each distinct word is
+    A plain byte-level BPE never merges across the borders of a word. For such a tokenizer each distinct word is
     encoded once and then looked up, which gives the same ids several times faster. Others get each text in one piece.
     """
 
     def __init__(self, definition: str, end_id: int):
         self._definition, self._end_id = definition, end_id
         self._by_words = _splits_before_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._memo: _Memo | None = None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -47,32 +88,43 @@ class Encoder:
         data, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         is_cut = np.zeros(len(data) + 1, bool)
         if self._by_words:
-            raw = np.frombuffer(data, np.uint8)
-            is_cut[:-2] = (raw[:-1] == ord(" ")) & _IS_SOLID[raw[1:]]
+            is_cut[1:-1] = _certain_borders(data)
+            # A blank that ends a text is not in front of the next text's first word.
+            is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-        pieces = pieces.dictionary_encode()
-        distinct = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, content = pa.array(distinct, pa.large_binary()).take(pieces.indices).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
-        ids = np.frombuffer(content, ID_TYPE, bounds[-1])
+        ids, counts = self._encode_pieces(data, cuts[:-1], cuts[1:])
+        bounds = bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
         return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        unseen = [pieces[index].decode() for index in missing]
-        encoding = self._tokenizer.encode(unseen, is_pretokenized=True, add_special_tokens=False)
-        content = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = (np.searchsorted(encoding.word_ids, np.arange(len(missing) + 1)) * ID_TYPE.itemsize).tolist()
-        for index, start, stop in zip(missing, edges, edges[1:]):
-            found[index] = content[start:stop]
-            if len(pieces[index]) <= _CACHED_WORD_BYTES:
-                self._known[pieces[index]] = found[index]
-        return found
+    def _encode_pieces(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._memo is None or self._memo.is_full():
+            self._memo = _Memo()
+        keys = short_keys(data, starts, ends)
+        entries = self._memo.find(keys)
+        # A key without padding may stand for any longer piece, so it proves nothing.
+        missing = np.flatnonzero((entries == 0) | (ends - starts >= KEY_BYTES))
+        pieces = [data[start:end] for start, end in zip(starts[missing].tolist(), ends[missing].tolist())]
+        codes, distinct = pd.factorize(np.array(pieces, object))
+        words = [piece.decode() for piece in distinct]
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        firsts = missing[np.unique(codes, return_index=True)[1]]
+        entries[missing] = self._memo.add(keys[firsts], encoding.ids, counts)[codes]
+        return self._memo.spell(entries)
+
+
+def _certain_borders(data: bytes) -> np.ndarray:
+    """For each two adjacent bytes, whether the byte-level split pattern is certain to part them.
+
+    It does so before the last blank in front of a word, after that blank unless it is a space, which joins the word,
+    and between a letter or digit and a punctuation mark.
+    """
+    last_blank = marks(data, WHITE_SPACE)[:-1] & marks(data, _SOLID)[1:]
+    is_word, is_mark = (marks(data, kind.encode()) for kind in (ascii_letters + digits, punctuation))
+    borders = (last_blank & ~marks(data, b" ")[:-1]) | (is_word[:-1] & is_mark[1:])
+    borders[:-1] |= last_blank[1:]
+    return borders
 
 
 def _splits_before_words(definition: dict) -> bool:
