@@ -45,28 +45,47 @@ def re_pair(ids: np.ndarray, least_uses: int = 4, least_gain: float = 0.01) -> G
     A rule takes three numbers to store and saves one per use, hence ``least_uses``. Each pass replaces many pairs
     at once, and passes end when one shortens the sequence by no more than the share ``least_gain``.
     """
-    sequence, alphabet = pd.factorize(ids)
-    rules, lengths = np.empty(0, np.int64), np.ones(len(alphabet), np.int64)
-    while len(sequence) > 1:
-        pair_at, pairs = pd.factorize(sequence[:-1] << 32 | sequence[1:])
-        places = _replaceable(pair_at, least_uses)
-        chosen = np.bincount(pair_at[places], minlength=len(pairs)) >= least_uses
-        places, new = places[chosen[pair_at[places]]], pairs[chosen]
-        sequence[places] = (len(lengths) - 1 + np.cumsum(chosen))[pair_at[places]]
-        sequence = np.delete(sequence, places + 1)
-        rules, lengths = np.append(rules, new), np.append(lengths, lengths[new >> 32] + lengths[new & 0xFFFFFFFF])
-        if len(places) <= least_gain * len(sequence):
+    occurs = np.bincount(ids) > 0
+    alphabet, sequence = np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(ids)
+    rules, lengths = np.empty((2, 0), np.int64), np.ones(len(alphabet), np.int64)
+    # The pair across two symbols never gets more frequent as they grow, so a place with a rare one is done with.
+    places = np.arange(len(sequence) - 1)
+    while len(places):
+        keys = (sequence[:-1] * len(lengths) + sequence[1:]).take(places)
+        pair_at, pairs = pd.factorize(keys, size_hint=len(places) // 4)
+        counts = np.bincount(pair_at)
+        frequent = np.flatnonzero((counts >= least_uses).take(pair_at))
+        places, pair_at = places.take(frequent), pair_at.take(frequent)
+        winners = np.flatnonzero(_outranking(places, counts.take(pair_at) << 32 | pair_at))
+        chosen = np.bincount(pair_at[winners], minlength=len(pairs)) >= least_uses
+        replaced = winners.compress(chosen[pair_at[winners]])
+
+        sequence[places[replaced]] = (len(lengths) - 1 + np.cumsum(chosen))[pair_at[replaced]]
+        sequence = sequence.take(_others(len(sequence), places[replaced] + 1))
+        remaining = _others(len(places), replaced)
+        places = places.take(remaining) - (remaining - np.arange(len(remaining)))
+        new = np.stack(np.divmod(pairs[chosen], len(lengths)))
+        rules, lengths = np.hstack([rules, new]), np.append(lengths, lengths[new].sum(axis=0))
+        if len(replaced) <= least_gain * len(sequence):
             break
-    return Grammar(alphabet, rules >> 32, rules & 0xFFFFFFFF, lengths[len(alphabet) :], sequence)
+    return Grammar(alphabet, *rules, lengths[len(alphabet) :], sequence)
+
+
+def _others(count: int, indices: np.ndarray) -> np.ndarray:
+    """The numbers below ``count`` that are not among the indices."""
+    wanted = np.ones(count, bool)
+    wanted[indices] = False
+    return np.flatnonzero(wanted)
 
 
-def _replaceable(pair_at: np.ndarray, least_uses: int) -> np.ndarray:
-    """The places of frequent pairs that outrank both pairs overlapping them, and so would be replaced before those."""
-    counts = np.bincount(pair_at)
-    ranks = np.where(counts >= least_uses, counts << 32 | np.arange(len(counts)), 0)[pair_at]
+def _outranking(places: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Whether the pair at each place outranks those that overlap it, and so would be replaced before them."""
+    overlaps_next = np.diff(places) == 1
     # In a run of one symbol, only every second pair can be replaced.
-    in_run = np.flatnonzero(pair_at[1:] == pair_at[:-1]) + 1
+    in_run = np.flatnonzero(overlaps_next & (ranks[1:] == ranks[:-1])) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(in_run, prepend=-1) > 1, in_run - 1, 0))
     ranks[in_run[(in_run - run_starts) % 2 == 1]] = 0
-    beside = np.pad(ranks, 1)
-    return np.flatnonzero((ranks > beside[:-2]) & (ranks > beside[2:]))
+    wins = ranks > 0
+    wins[:-1] &= ~overlaps_next | (ranks[:-1] > ranks[1:])
+    wins[1:] &= ~overlaps_next | (ranks[1:] > ranks[:-1])
+    return wins
