@@ -37,7 +37,7 @@ def load_vault(warehouse: Warehouse, films: DataFrame, record_source: str) -> di
     def load(structure: str, identity: tuple[str, ...]) -> DataFrame:
         source = GENRES.mentions(films, "movie_id") if "genre" in identity else films
         rows = source.select(*identity).distinct().withColumns(_keys(identity))
-        if warehouse.has(structure):
+        if warehouse.has_files(structure):
             rows = rows.join(warehouse.read(structure), "hash_key", "left_anti").select(*rows.columns)
         origin = {"record_source": F.lit(record_source), "loaded_at": F.current_timestamp()}
         return warehouse.append(structure, rows.withColumns(origin))

@@ -1,6 +1,7 @@
 """What jobs need of the cluster's file system (HDFS, an object store or local disk)."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -49,10 +50,42 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
-def count_files(spark: SparkSession, path: str) -> int:
-    """The number of files below the folder, without its commit marker."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of the file, or of all files below the folder."""
     filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getFileCount() - is_committed(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def version(spark: SparkSession, path: str) -> str:
+    """A name that changes when the file or folder does: its size and its time of modification."""
+    filesystem, location = _locate(spark, path)
+    return f"{total_bytes(spark, path)}-{filesystem.getFileStatus(location).getModificationTime()}"
+
+
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return bool(filesystem.globStatus(location))
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last names of the paths that match a glob pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return [match.getPath().getName() for match in filesystem.globStatus(location) or ()]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or replace a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.create(location)) as file:
+        file.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def writer(rows: DataFrame) -> DataFrameWriter:

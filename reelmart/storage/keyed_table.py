@@ -2,16 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from reelmart.storage import filesystem
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Warehouse
 
 DELETED = "_deleted"
-_BATCH = "_batch"
+_BATCH, _PART = "_batch", "_part"
+# Stored rows are found again by this number, so it must not change while tables exist.
+_BUCKETS = 8
+
+# For each partition, the folders that hold its rows.
+_Folders = dict[str, list[str]]
 
 
 class KeyedTable:
@@ -19,17 +24,31 @@ class KeyedTable:
 
     A batch writes only the rows that it changes, to a folder of its own, and readers take each key's latest
     row. An unfinished folder is ignored and a repeated batch replaces itself, so a job can stop anywhere and
-    run again. Every ``compact_every`` batches a snapshot is written, from which later reads start.
+    run again. Rows are partitioned by the first key: by month if it is a date, else by hash. Every
+    ``compact_every`` batches, the partitions that have changed get a snapshot from which later reads start.
+
+    The catalog has a view of the current rows under the table's name, from the moment the table is opened.
+    ``view`` is its query, in which those rows are called ``stored``.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, keys: Sequence[str], compact_every: int = 16):
-        self._spark = warehouse.spark
-        self._folder = warehouse.path(name)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        compact_every: int = 16,
+        view: str = "SELECT * FROM stored",
+    ):
+        self._warehouse, self._spark = warehouse, warehouse.spark
+        self._name, self._folder = name, warehouse.path(name)
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = f"{schema}, {DELETED} boolean, {_BATCH} bigint"
         self._keys = list(keys)
         self._values = [column for column in self._schema.names if column not in keys]
-        self._compact_every = compact_every
+        self._compact_every, self._view = compact_every, view
+        self.catalog_name = warehouse.table_name(name)
+        self.publish()
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in rising order."""
@@ -42,51 +61,109 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they were ``before`` a batch.
 
-        ``matching`` holds values of some key columns; other rows are dropped before versions are compared.
+        ``matching`` holds values of the first key and perhaps of others. Only their partitions are read, and other
+        rows are dropped before versions are compared.
         """
-        snapshot = self._finished("snapshots", before)[-1:]
-        changes = [batch for batch in self._finished("changes", before) if not snapshot or batch > snapshot[0]]
-        paths = [self._path("snapshots", batch) for batch in snapshot] + [self._path("changes", b) for b in changes]
-        rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if len(paths) > 1:
-            latest = [F.max_by(column, _BATCH).alias(column) for column in (*self._values, DELETED)]
-            rows = rows.groupBy(*self._keys).agg(*latest)
-        return rows.where(~F.col(DELETED)).select(*self._schema.names)
+        folders = self._live_folders(before)
+        if matching is not None and folders:
+            wanted = {f"{_PART}={part}" for (part,) in matching.select(self._partition()).distinct().collect()}
+            folders = {part: folders[part] for part in wanted & folders.keys()}
+        return self._latest(folders, matching).where(~F.col(DELETED)).select(*self._schema.names)
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that one finished batch wrote, with their ``DELETED`` flag."""
-        return self._spark.read.schema(self._stored_schema).parquet(self._path("changes", batch)).drop(_BATCH)
+        return self._latest(self._written("changes", batch)).drop(_BATCH)
+
+    def start(self, rows: DataFrame) -> None:
+        """Store the rows as batch 0, unless the table has been started before."""
+        if not self.batches():
+            self.upsert(0, rows)
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace the rows, at most one per key. Where a ``DELETED`` column is true, the key goes."""
         if batch < self.next_batch() - 1:
             raise ValueError(f"batch {batch} is older than the last batch in {self._folder}")
-        self._write("changes", batch, rows)
-        if batch - max(self._finished("snapshots"), default=0) >= self._compact_every:
-            self._write("snapshots", batch, self.read())
+        stored = rows.select(
+            *[F.col(field.name).cast(field.dataType) for field in self._schema],
+            F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED),
+            F.lit(batch).cast("bigint").alias(_BATCH),
+        )
+        self._write("changes", batch, stored)
+        last_snapshot = max(self._finished("snapshots", batch), default=0)
+        if batch - last_snapshot >= self._compact_every:
+            self._compact(batch, last_snapshot)
+        self.publish()
+
+    def merge(self, batch: int, rows: DataFrame, **combined: Column) -> None:
+        """Upsert the rows, at most one per key, combining each with the key's earlier row by an aggregate per value."""
+        with Scratch(self._spark) as scratch:
+            if self._finished("changes", batch):
+                rows = scratch.materialize(rows)
+                both = self.read(before=batch, matching=rows.select(*self._keys)).unionByName(rows)
+                rows = both.groupBy(*self._keys).agg(*(combined[name].alias(name) for name in self._values))
+            self.upsert(batch, rows)
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """Add the increments, at most one row per key, to the values that the keys had before this batch."""
-        if self._finished("changes", batch):
-            increments = materialize(increments)
-            stored = self.read(before=batch, matching=increments.select(*self._keys))
-            sums = [F.sum(column).alias(column) for column in self._values]
-            increments = stored.unionByName(increments).groupBy(*self._keys).agg(*sums)
-        self.upsert(batch, increments)
-
-    def _path(self, kind: str, batch: int) -> str:
-        return f"{self._folder}/{kind}/{batch}"
+        self.merge(batch, increments, **{name: F.sum(name) for name in self._values})
+
+    def publish(self, before: int | None = None) -> None:
+        """Make the catalog's view show the rows now, or as they were ``before`` a batch."""
+        self._warehouse.create_view(self._name, self.query(before))
+
+    def query(self, before: int | None = None) -> str:
+        """The SQL of that view."""
+        if folders := [folder for own in self._live_folders(before).values() for folder in own]:
+            files = f"{self._folder}/{{{','.join(folders)}}}".replace("`", "``")
+            columns = ", ".join([*self._keys, *(f"max_by({name}, {_BATCH}) AS {name}" for name in self._values)])
+            latest = f"GROUP BY {', '.join(self._keys)} HAVING NOT max_by({DELETED}, {_BATCH})"
+            stored = f"SELECT {columns} FROM parquet.`{files}` {latest}"
+        else:
+            columns = ", ".join(f"NULL::{field.dataType.simpleString()} AS {field.name}" for field in self._schema)
+            stored = f"SELECT {columns} WHERE false"
+        return f"WITH stored AS ({stored}) {self._view}"
+
+    def _partition(self) -> Column:
+        field = self._schema[self._keys[0]]
+        if isinstance(field.dataType, DateType):
+            return F.concat_ws("-", F.year(field.name), F.month(field.name))
+        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), _BUCKETS)
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
         batches = map(int, filesystem.committed_subfolders(self._spark, f"{self._folder}/{kind}"))
         return sorted(batch for batch in batches if before is None or batch < before)
 
+    def _written(self, kind: str, batch: int) -> _Folders:
+        parts = filesystem.matching_names(self._spark, f"{self._folder}/{kind}/{batch}/{_PART}=*")
+        return {part: [f"{kind}/{batch}/{part}"] for part in parts}
+
+    def _live_folders(self, before: int | None) -> _Folders:
+        return self._folders_of(self._finished("snapshots", before), self._finished("changes", before))
+
+    def _folders_of(self, snapshots: list[int], changes: list[int]) -> _Folders:
+        """Each partition's last snapshot, followed by its changes since."""
+        folders = {part: own for batch in snapshots for part, own in self._written("snapshots", batch).items()}
+        for batch in changes:
+            if batch > max(snapshots, default=-1):
+                folders |= {part: folders.get(part, []) + own for part, own in self._written("changes", batch).items()}
+        return folders
+
+    def _latest(self, folders: _Folders, matching: DataFrame | None = None) -> DataFrame:
+        paths = [f"{self._folder}/{folder}" for own in folders.values() for folder in own]
+        rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if len(paths) == len(folders):
+            return rows
+        latest = [F.max_by(column, _BATCH).alias(column) for column in (*self._values, DELETED, _BATCH)]
+        return rows.groupBy(*self._keys).agg(*latest)
+
+    def _compact(self, batch: int, last_snapshot: int) -> None:
+        """Recent deletions are kept, so that an emptied partition still gets a snapshot to replace its last."""
+        folders = self._folders_of(self._finished("snapshots", batch), self.batches())
+        changed = self._latest({part: own for part, own in folders.items() if own[-1].startswith("changes/")})
+        self._write("snapshots", batch, changed.where(~F.col(DELETED) | (F.col(_BATCH) > last_snapshot)))
+
     def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        stored = rows.select(
-            *[F.col(field.name).cast(field.dataType) for field in self._schema],
-            F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED),
-            F.lit(batch).cast("bigint").alias(_BATCH),
-        )
-        filesystem.writer(stored).parquet(self._path(kind, batch), "overwrite")
+        spread = rows.withColumn(_PART, self._partition()).hint("rebalance", _PART)
+        filesystem.writer(spread).parquet(f"{self._folder}/{kind}/{batch}", "overwrite", _PART)

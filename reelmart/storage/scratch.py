@@ -94,12 +94,3 @@ def temporary_path(spark: SparkSession) -> str:
 def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """``Scratch.materialize`` for a copy that lasts as long as the application."""
     return Scratch(rows.sparkSession).materialize(rows, **options)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint. Unlike ``materialize``, it keeps the rows in exactly the partitions they are in."""
-    spark = rows.sparkSession
-    root = shared_root(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return rows.checkpoint()

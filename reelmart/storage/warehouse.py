@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmart.operators.combine import run_together
 from reelmart.storage import filesystem
@@ -44,6 +45,11 @@ class Warehouse:
         """Whether a write of the table has finished."""
         return filesystem.is_committed(self.spark, self.path(name))
 
+    def has_files(self, name: str) -> bool:
+        """Whether the table holds any data. A failed append can leave data without the marker that ``has`` goes by."""
+        patterns = (f"{self.path(name)}/{below}[!_.]*.parquet" for below in ("", "*=*/"))
+        return any(filesystem.has_match(self.spark, pattern) for pattern in patterns)
+
     def read(self, name: str) -> DataFrame:
         """The stored table."""
         if self.spark.catalog.tableExists(self.table_name(name)):
@@ -52,7 +58,7 @@ class Warehouse:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
         """Create or replace the table, with these options for the Parquet writer, and return what it holds."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
+        self._create_database()
         filesystem.writer(rows).options(**options).saveAsTable(
             self.table_name(name), "parquet", "overwrite", list(partition_by) or None, path=self.path(name)
         )
@@ -64,26 +70,37 @@ class Warehouse:
         return dict(zip(tables, stored))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to the table, creating it if need be, and return what it holds."""
-        if not self.has(name):
-            return self.write(name, rows)
+        """Add rows to the table, creating it if need be, and return what it holds. No file is ever replaced."""
         filesystem.writer(rows).parquet(self.path(name), "append")
-        return self._reread(name)
+        return self.attach(name, rows.schema)
 
     def replace_partition(self, name: str, rows: DataFrame, column: str, value: int) -> DataFrame:
         """Make the rows the content of one partition, leave all other files alone and return the whole table."""
-        if not self.has(name):
+        if not self.has_files(name):
             return self.write(name, rows, [column])
         filesystem.writer(rows.drop(column)).parquet(f"{self.path(name)}/{column}={value}", "overwrite")
-        return self._reread(name, partitioned=True)
+        if self.spark.catalog.tableExists(self.table_name(name)):
+            self.spark.catalog.recoverPartitions(self.table_name(name))
+            self.spark.catalog.refreshTable(self.table_name(name))
+        return self.read(name)
 
-    def _reread(self, name: str, partitioned: bool = False) -> DataFrame:
+    def attach(self, name: str, schema: StructType) -> DataFrame:
+        """Make the catalog show the files that now lie in an unpartitioned table's folder, and return them."""
         catalog, table = self.spark.catalog, self.table_name(name)
         if catalog.tableExists(table):
-            if partitioned:
-                catalog.recoverPartitions(table)
             catalog.refreshTable(table)
-        return self.read(name)
+        else:
+            self._create_database()
+            catalog.createTable(table, self.path(name), "parquet", schema.toNullable())
+        return self.spark.table(table)
+
+    def create_view(self, name: str, query: str) -> None:
+        """Create or replace a view in the warehouse's database."""
+        self._create_database()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(name)} AS {query}")
+
+    def _create_database(self) -> None:
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
 
 
 Output = Warehouse | str | None

@@ -1,16 +1,21 @@
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from reelmart.storage.keyed_table import DELETED, KeyedTable
-from reelmart.storage.scratch import materialize, shared_root
+from reelmart.storage.scratch import Scratch, materialize, shared_root
 from reelmart.storage.warehouse import Warehouse
 from tests.support import assert_rows, local_path
 
 SCHEMA = "key string, amount bigint"
 
 
+def folders_read(rows) -> set[str]:
+    return {"/".join(file.split("/")[-4:-1]) for file in rows.inputFiles()}
+
+
 @pytest.fixture
 def table(warehouse):
     return KeyedTable(warehouse, "Amounts", SCHEMA, ["key"], compact_every=3)
@@ -38,6 +43,25 @@ def test_a_table_is_replaced_appended_to_and_found_without_the_catalog(spark, wa
     assert unregistered.write("Numbers", spark.range(1)).count() == 1
 
 
+def test_a_table_that_has_lost_its_commit_marker_loses_no_rows(spark, warehouse):
+    rows = spark.range(100).withColumn("part", F.lit(0))
+    warehouse.write("Numbers", rows)
+    warehouse.write("Parts", rows, partition_by=["part"])
+    for name in ("Numbers", "Parts"):
+        local_path(warehouse.path(f"{name}/_SUCCESS")).unlink()
+    assert warehouse.append("Numbers", rows.limit(1)).count() == 101
+    assert warehouse.replace_partition("Parts", rows.limit(1), "part", 1).count() == 101
+
+
+def test_a_loop_keeps_only_its_latest_state(spark):
+    with Scratch(spark) as state:
+        first = state.replace(spark.range(3))
+        second = state.replace(first.union(first))
+        files = [local_path(rows.inputFiles()[0]) for rows in (first, second)]
+        assert second.count() == 6 and [file.exists() for file in files] == [False, True]
+    assert not files[1].exists()
+
+
 def test_a_partition_can_be_added_and_emptied(spark, warehouse):
     rows = spark.range(6).withColumn("part", (F.col("id") % 3).cast("int"))
     warehouse.replace_partition("Parts", rows.where("part = 0"), "part", 0)
@@ -55,12 +79,13 @@ def test_the_cluster_s_write_defaults_do_not_matter(spark, warehouse, table, set
     assert table.batches() == [0]
 
 
-def test_upserts_deletions_and_earlier_states(spark, table):
-    assert table.read().count() == 0
+def test_upserts_deletions_and_earlier_states(spark, warehouse, table):
+    assert table.read().count() == spark.table(table.catalog_name).count() == 0
     table.upsert(0, spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], SCHEMA))
     changes = [("a", None, False), ("b", 2, True), ("d", 4, False)]
     table.upsert(1, spark.createDataFrame(changes, f"{SCHEMA}, {DELETED} boolean"))
-    assert_rows(table.read(), [("a", None), ("c", 3), ("d", 4)])
+    for current in (table.read(), spark.sql(f"SELECT * FROM {warehouse.database}.Amounts")):
+        assert_rows(current, [("a", None), ("c", 3), ("d", 4)])
     assert_rows(table.read(before=1, matching=spark.createDataFrame([("b",)], "key string")), [("b", 2)])
     with pytest.raises(ValueError, match="older"):
         table.upsert(0, table.read())
@@ -70,8 +95,18 @@ def test_repeated_batches_count_once_across_a_snapshot(spark, warehouse, table):
     for batch in (0, 0, 1, 2, 3, 3, 4):
         table.add(batch, spark.createDataFrame([("all", 1), (f"only {batch}", 1)], SCHEMA))
     assert_rows(table.read(), [("all", 5), *[(f"only {batch}", 1) for batch in range(5)]])
-    folders = {"/".join(file.split("/")[-3:-1]) for file in table.read().inputFiles()}
-    assert folders == {"snapshots/3", "changes/4"}
+    assert {folder.rpartition("/")[0] for folder in folders_read(table.read())} == {"snapshots/3", "changes/4"}
+
+
+def test_reads_and_snapshots_touch_only_the_months_concerned(spark, warehouse):
+    schema = "day date, amount bigint"
+    days, table = [date(2020, month, 5) for month in (1, 2, 3)], KeyedTable(warehouse, "Days", schema, ["day"], 1)
+    table.upsert(1, spark.createDataFrame([(day, 1) for day in days], schema))
+    table.upsert(2, spark.createDataFrame([(days[1], 7, False), (days[2], 1, True)], f"{schema}, {DELETED} boolean"))
+    assert_rows(spark.table(table.catalog_name), [(days[0], 1), (days[1], 7)])
+    assert "snapshots/1/_part=2020-1" in folders_read(table.read())
+    one_day = table.read(matching=spark.createDataFrame([days[1:2]], "day date"))
+    assert folders_read(one_day) == {"snapshots/2/_part=2020-2"}
 
 
 def test_a_batch_that_failed_leaves_no_trace(spark, table):
