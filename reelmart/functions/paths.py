@@ -32,3 +32,8 @@ def unescape_name(name: Column) -> Column:
 def path_names(path: Column) -> Column:
     """The still escaped names along a path, with continued names put together again."""
     return F.split(F.replace(path, F.lit(_CONTINUED), F.lit("")), "/")
+
+
+def readable_path(names: Column | str) -> Column:
+    """The path along these ``path_names``, with each unescaped."""
+    return F.array_join(F.transform(names, unescape_name), "/")

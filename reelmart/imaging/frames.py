@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,16 @@ IMAGE_TABLE_OPTIONS = {
 }
 
 
+def _png_pixels(files: pa.Array) -> Iterator[np.ndarray | png.Unreadable]:
+    return png.decode_all(file.as_py() for file in files)
+
+
 def describe_images(
-    images: DataFrame, describe: Callable[..., dict] | None = None, fields: str = "", using: Sequence[str] = ()
+    images: DataFrame,
+    describe: Callable[..., dict] | None = None,
+    fields: str = "",
+    using: Sequence[str] = (),
+    decode: Callable[[pa.Array], Iterator[np.ndarray | png.Unreadable]] = _png_pixels,
 ) -> DataFrame:
     """Replace ``image_bytes`` with ``problem``, ``width``, ``height`` and the ``fields``, given as DDL.
 
@@ -40,16 +49,15 @@ def describe_images(
         height, width = pixels.shape[:2]
         return {"width": width, "height": height, **(describe(pixels, *arguments) if describe else {})}
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = png.decode_all(file.as_py() for file in batch["image_bytes"])
-            results = map(described, decoded, *(batch[column].to_pylist() for column in using))
+            results = map(described, decode(batch["image_bytes"]), *(batch[column].to_pylist() for column in using))
             for start in range(0, len(batch), _ROWS_PER_BATCH):
                 old = batch.drop_columns("image_bytes").slice(start, _ROWS_PER_BATCH)
                 new = pa.RecordBatch.from_pylist(list(islice(results, _ROWS_PER_BATCH)), added_schema)
                 yield pa.record_batch(old.columns + new.columns, names=old.column_names + new.column_names)
 
-    return images.mapInArrow(decode, StructType(kept.fields + added.fields))
+    return images.mapInArrow(work, StructType(kept.fields + added.fields))
 
 
 def readable(described: DataFrame) -> DataFrame:

@@ -29,20 +29,20 @@ def _sort_out(lines: DataFrame, values: dict[str, Column], is_good: Column) -> t
     return parsed.where(~is_bad).drop("bad_line"), parsed.where(is_bad).select("file_path", "bad_line")
 
 
-def _lines(exports: Exports, feed: str, skip_repeated_headers: bool = False) -> DataFrame:
-    """The feed's lines with their ``fields`` and whether they are ``well_formed``."""
+def _with_fields(lines: DataFrame, feed: str) -> DataFrame:
+    """Add each line's ``fields`` and whether it is ``well_formed``."""
     fields, line = FEED_FIELDS[feed], F.col("line")
-    return csv_files.read_lines(exports.spark, exports.delivery_folder(feed), skip_repeated_headers).withColumns(
+    return lines.withColumns(
         {"fields": csv_files.line_fields(line, fields), "well_formed": csv_files.is_well_formed(line, len(fields))}
     )
 
 
-def _rating_lines(exports: Exports, skip_repeated_headers: bool = False) -> tuple[DataFrame, DataFrame]:
+def _sort_out_ratings(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     values = {field: read(F.col("fields")[field]) for field, read in RATING_READINGS.items()}
     is_good = F.col("well_formed")
     for field, value in values.items():
         is_good &= F.col("fields")[field].isNull() | value.isNotNull()
-    return _sort_out(_lines(exports, "ratings", skip_repeated_headers), values, is_good)
+    return _sort_out(_with_fields(lines, "ratings"), values, is_good)
 
 
 def read_metadata_csv(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -59,7 +59,8 @@ def read_metadata_csv(spark: SparkSession, data_dir: str, output: Output = None)
 def read_credits_csv(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Read the credits deliveries line by line into ``LandedCredits`` and ``BadCreditLines``; return both."""
     values = {field: F.col("fields")[field] for field in ("id", "cast")}
-    good, bad = _sort_out(_lines(Exports(spark, data_dir), "credits"), values, F.col("well_formed"))
+    lines = csv_files.read_lines(spark, Exports(spark, data_dir).delivery_folder("credits"))
+    good, bad = _sort_out(_with_fields(lines, "credits"), values, F.col("well_formed"))
     return union_all(Warehouse.at(spark, output).write_all({"LandedCredits": good, "BadCreditLines": bad}).values())
 
 
@@ -68,13 +69,16 @@ def read_ratings_csv(spark: SparkSession, data_dir: str, output: Output = None)
 
     A line is good if each of its four fields is empty or of the right type. Ranges are checked later.
     """
-    good, bad = _rating_lines(Exports(spark, data_dir), skip_repeated_headers=True)
+    folder = Exports(spark, data_dir).delivery_folder("ratings")
+    good, bad = _sort_out_ratings(csv_files.read_lines(spark, folder, skip_repeated_headers=True))
     return union_all(Warehouse.at(spark, output).write_all({"LandedRatings": good, "BadRatingLines": bad}).values())
 
 
 def landed_csv_to_fact(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write ``FactMovies`` straight from metadata and ratings deliveries; bad votes go to ``BadRatingLines``."""
     exports = Exports(spark, data_dir)
-    metadata, (ratings, bad) = run_together(spark, lambda: _metadata_records(exports), lambda: _rating_lines(exports))
+    metadata, (ratings, bad) = run_together(
+        spark, lambda: _metadata_records(exports), lambda: _sort_out_ratings(exports.delivery_lines("ratings"))
+    )
     tables = {FACT_MOVIES: movie_facts(metadata, ratings), "BadRatingLines": bad}
     return Warehouse.at(spark, output).write_all(tables)[FACT_MOVIES]

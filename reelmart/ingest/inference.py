@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import number, whole_number
+from reelmart.operators.combine import union_all
 from reelmart.sources.csv_files import line_fields
 from reelmart.sources.exports import Exports
 from reelmart.sources.schemas import FEED_FIELDS
@@ -18,13 +19,10 @@ def infer_rating_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One stray word turns an inferred column into text; this report finds the deliveries that would do so.
     """
-    fields = FEED_FIELDS["ratings"]
-    lines = F.array_remove(F.split("csv_text", r"\r?\n"), "")
+    exports, fields = Exports(spark, data_dir), FEED_FIELDS["ratings"]
+    # Each file also takes part with a null line, so that one without records is reported too.
     values = (
-        Exports(spark, data_dir)
-        .deliveries("ratings")
-        .select("file_path", lines.alias("lines"))
-        .select("file_path", F.explode_outer(F.array_remove("lines", F.get("lines", 0))).alias("line"))
+        union_all([exports.delivery_lines("ratings", skip_repeated_headers=True), exports.delivery_paths("ratings")])
         .select("file_path", F.inline(F.array(line_fields("line", fields))))
         .unpivot("file_path", list(fields), "field", "value")
     )

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.functions.paths import escape_name, unescape_name
-from reelmart.imaging.frames import describe_images, readable, unreadable
+from reelmart.imaging.folders import describe_folder
+from reelmart.imaging.frames import readable, unreadable
 from reelmart.operators.skew import shuffle_width
 from reelmart.plans.posters import labelled, served
 from reelmart.sources.exports import Exports
 from reelmart.sources.files import read_files, write_files
-from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Output, Warehouse
 
 _MEANS = ("mean_red", "mean_green", "mean_blue")
@@ -21,11 +21,18 @@ def _example_path(genre: Column | str, imdb_id: Column | str) -> Column:
     return F.concat(F.concat_ws("/", "split", genre, imdb_id), F.lit(".jpg")).alias("path")
 
 
+def _genre_folder() -> Column:
+    """A short name that no other genre has, even where case is ignored: one plain word, or a hint and a digest."""
+    hint = F.regexp_replace(F.substring("genre", 1, 40), "[^A-Za-z0-9]", "-")
+    is_plain = F.col("genre").rlike(r"\A[A-Z][a-z]{1,39}\z")
+    return F.when(is_plain, F.col("genre")).otherwise(F.concat_ws("-", hint, F.sha2("genre", 256)))
+
+
 def poster_dataset(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write ``PosterDataset``: each poster's bytes once per genre of its film, partitioned by split and genre.
 
-    The partition folder gets a plain spelling of the genre; the exact name is kept in the rows. Returns the
-    stored examples without their bytes.
+    The partition folder gets a plain spelling of the genre; the exact name is kept in the rows. Each folder is written
+    by as few tasks as its size allows. Returns the stored examples without their bytes.
     """
     exports = Exports(spark, data_dir)
     examples = labelled(exports, served(exports["poster_files"])).select(
@@ -35,49 +42,57 @@ def poster_dataset(spark: SparkSession, data_dir: str, output: Output = None) ->
         F.length("image_bytes").cast("bigint").alias("byte_count"),
         "image_bytes",
         "split",
-        F.regexp_replace(F.substring("genre", 1, 100), r"[^A-Za-z0-9]|\A\z", "-").alias("genre_folder"),
+        _genre_folder().alias("genre_folder"),
     )
-    stored = Warehouse.at(spark, output).write("PosterDataset", examples, partition_by=["split", "genre_folder"])
+    folders = ["split", "genre_folder"]
+    stored = Warehouse.at(spark, output).write("PosterDataset", examples.hint("rebalance", *folders), folders)
     return stored.select("genre", "imdb_id", "split", "path", "byte_count")
 
 
-def export_poster_folder(exports: Exports, folder: str) -> None:
-    """Write every labelled poster as the file ``split/genre/imdb_id.jpg``, escaping the names reversibly."""
+def export_poster_folder(exports: Exports, warehouse: Warehouse) -> str:
+    """Write every labelled poster as ``split/genre/imdb_id.jpg``, with the names escaped reversibly.
+
+    Returns the folder, which is a new one below ``PosterFolders``.
+    """
+    folder = warehouse.path(f"PosterFolders/{uuid.uuid4().hex}")
     path = _example_path(escape_name("genre"), escape_name("imdb_id"))
     files = labelled(exports, served(exports["poster_files"])).select(path, F.col("image_bytes").alias("content"))
     write_files(files.repartition(shuffle_width(files), "path"), folder)
+    return folder
 
 
-def scan_poster_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a labelled image folder: what its ``path`` says, and its size and colour or a ``problem``."""
-    described = describe_images(
-        read_files(spark, folder).withColumnRenamed("content", "image_bytes"),
-        lambda pixels: dict(zip(_MEANS, pixels.mean(axis=(0, 1)))),
-        ", ".join(f"{mean} double" for mean in _MEANS),
-    )
+def with_labels_from_path(described: DataFrame) -> DataFrame:
+    """Replace the ``names`` of ``describe_folder`` with ``genre``, ``imdb_id``, ``split`` and the whole ``path``.
+
+    A file at another depth than ``split/genre/file`` has no genre, and that as its ``problem``.
+    """
+    is_placed = F.array_size("names") == 3
     return described.select(
-        F.array_join("names", "/").alias("path"),
-        F.when(F.array_size("names") != 3, "not in a genre folder").otherwise(F.col("problem")).alias("problem"),
-        unescape_name(F.get("names", 1)).alias("genre"),
+        F.when(is_placed, unescape_name(F.get("names", 1))).alias("genre"),
         unescape_name(F.regexp_replace(F.get("names", 2), r"\.[^.]*\z", "")).alias("imdb_id"),
         unescape_name(F.get("names", 0)).alias("split"),
-        "width",
-        "height",
-        *_MEANS,
+        F.array_join("names", "/").alias("path"),
+        F.when(is_placed, F.col("problem")).otherwise("not in a genre folder").alias("problem"),
+        *described.drop("names", "problem").columns,
     )
 
 
 def poster_folder_scan(
-    spark: SparkSession, data_dir: str, output: Output = None, *, folder: str | None = None
+    spark: SparkSession, data_dir: str, output: Output = None, *, folder: str | None = None, jpeg: bool = False
 ) -> DataFrame:
-    """Read a labelled image folder; files that cannot be used are listed in ``SkippedPosterFiles`` with the reason.
+    """Read a labelled folder of PNG images, or with ``jpeg`` of JPEG too, and return each one's size and mean colour.
 
-    Without a ``folder``, the catalogue's posters are first exported to a new one below ``PosterFolders``.
+    Files that cannot be used are listed in ``SkippedPosterFiles`` with the reason. Without a ``folder``, the
+    catalogue's posters are first exported to one.
     """
     warehouse = Warehouse.at(spark, output)
-    if folder is None:
-        folder = warehouse.path(f"PosterFolders/{uuid.uuid4().hex}")
-        export_poster_folder(Exports(spark, data_dir), folder)
-    scanned = materialize(scan_poster_folder(spark, folder))
+    described = describe_folder(
+        spark,
+        folder or export_poster_folder(Exports(spark, data_dir), warehouse),
+        lambda pixels: dict(zip(_MEANS, pixels.mean(axis=(0, 1)))),
+        ", ".join(f"{mean} double" for mean in _MEANS),
+        jpeg,
+    )
+    scanned = with_labels_from_path(described)
     warehouse.write("SkippedPosterFiles", unreadable(scanned, "path"))
     return readable(scanned).drop("path")

@@ -84,6 +84,13 @@ def read_lines(spark: SparkSession, folder: str, skip_repeated_headers: bool = F
     return body.select("file_path", "line")
 
 
+def split_lines(texts: DataFrame, skip_repeated_headers: bool = False) -> DataFrame:
+    """The same for files that come as rows of ``file_path`` and ``csv_text``, without a shuffle."""
+    lines = F.array_remove(F.split("csv_text", r"\r?\n|\r\z"), "").alias("lines")
+    body = F.array_remove("lines", F.get("lines", 0)) if skip_repeated_headers else F.slice("lines", 2, F.size("lines"))
+    return texts.select("file_path", lines).select("file_path", F.explode(body).alias("line"))
+
+
 def line_fields(line: Column | str, fields: Sequence[str]) -> Column:
     """The line's fields by position as a struct of text; empty and missing ones are null."""
     return F.from_csv(line, text_schema(fields), DIALECT)

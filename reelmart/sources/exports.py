@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from reelmart.functions.paths import escape_name
+from reelmart.functions.paths import escape_name, path_names, readable_path
 from reelmart.operators.skew import fill_cores
 from reelmart.sources import csv_files, files, schemas
 from reelmart.storage import filesystem
@@ -33,39 +33,50 @@ class Exports:
         """Where the table lies if it comes as Parquet."""
         return f"{self.folder}/{table}.parquet"
 
+    def location(self, table: str) -> str:
+        """Where the table is read from: its Parquet files or, failing those, its CSV export."""
+        path, feed = self.parquet_path(table), schemas.TABLE_FEEDS.get(table)
+        csv_path = f"{self.folder}/{feed}.csv"
+        only_csv = feed and not filesystem.exists(self.spark, path) and filesystem.exists(self.spark, csv_path)
+        return csv_path if only_csv else path
+
     def images(self, table: str) -> DataFrame:
         """A table of images, dealt out to all cores, since decoding costs far more than its bytes suggest."""
         return fill_cores(self[table])
 
-    def deliveries(self, feed: str) -> DataFrame:
-        """The feed's deliveries as rows of ``file_path`` and ``csv_text``."""
-        if folder := self._loose_deliveries(feed):
-            texts = self.spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-            file_path = files.path_below(self.spark, folder, F.col("_metadata.file_path"))
-            return texts.select(file_path.alias("file_path"), F.col("value").alias("csv_text"))
-        return self["landing_files"].where(F.col("feed") == feed).select("file_path", "csv_text")
+    def delivery_paths(self, feed: str) -> DataFrame:
+        """The ``file_path`` of each of the feed's deliveries, empty ones included."""
+        if folder := self.loose_deliveries(feed):
+            file_path = readable_path(path_names(F.col("path")))
+            return files.list_files(self.spark, folder).select(file_path.alias("file_path"))
+        return self.packed_deliveries(feed).select("file_path")
+
+    def delivery_lines(self, feed: str, skip_repeated_headers: bool = False) -> DataFrame:
+        """What ``read_lines`` gives for a feed of single-line CSV. Packed deliveries are split where they are."""
+        if folder := self.loose_deliveries(feed):
+            return csv_files.read_lines(self.spark, folder, skip_repeated_headers)
+        return csv_files.split_lines(self.packed_deliveries(feed), skip_repeated_headers)
 
-    def delivery_folder(self, feed: str, unpack_to: str | None = None) -> str:
-        """The folder of the feed's deliveries. Packed ones are unpacked first, by default to scratch space."""
-        if folder := self._loose_deliveries(feed):
+    def delivery_folder(self, feed: str) -> str:
+        """The folder of the feed's deliveries. Packed ones are unpacked to scratch space first."""
+        if folder := self.loose_deliveries(feed):
             return folder
-        folder = unpack_to or temporary_path(self.spark)
-        packed = self.deliveries(feed)
-        files.write_files(
-            packed.select(escape_name("file_path").alias("path"), F.col("csv_text").cast("binary").alias("content")),
-            folder,
-        )
+        unpack(self.packed_deliveries(feed), folder := temporary_path(self.spark))
         return folder
 
-    def _loose_deliveries(self, feed: str) -> str | None:
+    def packed_deliveries(self, feed: str) -> DataFrame:
+        """The feed's rows of ``landing_files``, as ``file_path`` and ``csv_text``."""
+        return self["landing_files"].where(F.col("feed") == feed).select("file_path", "csv_text")
+
+    def loose_deliveries(self, feed: str) -> str | None:
+        """The folder in which the feed's deliveries lie as files, if they do."""
         folder = f"{self.folder}/landing/{feed}"
         return folder if filesystem.is_folder(self.spark, folder) else None
 
     def _read(self, table: str) -> DataFrame:
-        path, feed = self.parquet_path(table), schemas.TABLE_FEEDS.get(table)
-        csv_path = f"{self.folder}/{feed}.csv"
-        if feed and not filesystem.exists(self.spark, path) and filesystem.exists(self.spark, csv_path):
-            return self._read_csv(csv_path, feed, StructType.fromDDL(schemas.TABLES[table]))
+        path = self.location(table)
+        if path != self.parquet_path(table):
+            return self._read_csv(path, schemas.TABLE_FEEDS[table], StructType.fromDDL(schemas.TABLES[table]))
         return self.spark.read.schema(schemas.TABLES[table]).parquet(path)
 
     def _read_csv(self, path: str, feed: str, schema: StructType) -> DataFrame:
@@ -81,3 +92,9 @@ class Exports:
         declared = [schema[name] if name in schema.names else StructField(name, StringType()) for name in columns]
         reader = self.spark.read.schema(StructType(declared)).options(**csv_files.DIALECT, header=True)
         return reader.csv(path).to(schema)
+
+
+def unpack(deliveries: DataFrame, folder: str) -> None:
+    """Write packed deliveries to the folder as files, byte for byte."""
+    content = F.col("csv_text").cast("binary").alias("content")
+    files.write_files(deliveries.select(escape_name("file_path").alias("path"), content), folder)

@@ -4,6 +4,7 @@ import math
 import posixpath
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pandas as pd
@@ -12,10 +13,13 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.functions.paths import path_names, percent_decode, unescape_name
+from reelmart.functions.paths import path_names, percent_decode, readable_path
+from reelmart.operators.combine import single_row
 from reelmart.operators.skew import shuffle_width
 from reelmart.storage import filesystem
 
+_PATHS_PER_BATCH, _FILES_PER_BATCH = 10_000, 128
+
 
 def connect(location: str) -> tuple[fs.FileSystem, str]:
     """For use inside tasks: the file system of a fully qualified location, and the path within it."""
@@ -44,51 +48,70 @@ def write_files(files: DataFrame, folder: str) -> None:
     files.select("path", "content").mapInArrow(write, "path string").write.save(format="noop", mode="append")
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``content`` of every file below the folder, with the escaped ``names`` along its path."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    # Spark plans a task for every few dozen files however small they are, and starting one costs more than they do.
-    tasks = max(spark.sparkContext.defaultParallelism, files.rdd.getNumPartitions() // 16)
-    names = names_below(spark, folder, F.col("_metadata.file_path"))
-    filled = files.select(names.alias("names"), "content").coalesce(tasks)
-    if not filesystem.is_folder(spark, folder):
-        return filled
-    return filled.union(_empty_files(spark, folder).select(path_names(F.col("path")), F.lit(b"")))
-
-
-def _empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of length 0, which Spark's sources pass over in silence. Subfolders are listed in parallel."""
-    folder = filesystem.qualified(spark, folder)
+def _base(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """The folder that paths are relative to, and the name in it if ``folder`` is really a single file."""
+    location = filesystem.qualified(spark, folder)
+    return (location, "") if filesystem.is_folder(spark, location) else posixpath.split(location)
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file below the folder, empty ones too, but for hidden names, which start with _ or a dot.
+
+    Tasks list each folder once. The two top levels are opened first, so that their branches are walked in parallel.
+    """
+    base, name = _base(spark, folder)
     schema = "path string, is_folder boolean"
 
     def open_folders(batches: Iterator[pd.DataFrame], levels: float) -> Iterator[pd.DataFrame]:
-        store, root = connect(folder)
+        store, root = connect(base)
 
         def walk(path: str, is_folder: bool, depth: float) -> Iterator[tuple[str, bool]]:
             if not is_folder or depth == 0:
                 yield path, is_folder
                 return
             for entry in store.get_file_info(fs.FileSelector(f"{root}/{path}")):
-                if not entry.size and not entry.base_name.startswith(("_", ".")):
+                if not entry.base_name.startswith(("_", ".")):
                     yield from walk(posixpath.join(path, entry.base_name), not entry.is_file, depth - 1)
 
+        found = (entry for batch in batches for row in batch.itertuples(index=False) for entry in walk(*row, levels))
+        while entries := list(islice(found, _PATHS_PER_BATCH)):
+            yield pd.DataFrame(entries, columns=["path", "is_folder"])
+
+    top = single_row(spark, path=name, is_folder=not name)
+    branches = top.mapInPandas(partial(open_folders, levels=2), schema).repartition(shuffle_width(top), "path")
+    return branches.mapInPandas(partial(open_folders, levels=math.inf), schema).select("path")
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``content`` of each of the ``list_files``, with the escaped ``names`` along its path.
+
+    The paths are dealt out anew before they are opened, so the files of one crowded folder are read by all tasks.
+    """
+    base, _ = _base(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = connect(base)
+
+        def content(path: str) -> bytes:
+            with store.open_input_stream(f"{root}/{path}", compression=None) as file:
+                return file.read()
+
         for batch in batches:
-            found = [entry for row in batch.itertuples(index=False) for entry in walk(*row, levels)]
-            yield pd.DataFrame(found, columns=batch.columns)
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                paths = batch["path"].slice(start, _FILES_PER_BATCH)
+                yield pa.record_batch({"path": paths, "content": list(map(content, paths.to_pylist()))})
 
-    top = spark.range(1, numPartitions=1).select(F.lit("").alias("path"), F.lit(True).alias("is_folder"))
-    branches = top.mapInPandas(partial(open_folders, levels=2), schema).repartition(shuffle_width(top))
-    return branches.mapInPandas(partial(open_folders, levels=math.inf), schema)
+    paths = list_files(spark, folder)
+    files = paths.repartition(shuffle_width(paths), "path").mapInArrow(read, "path string, content binary")
+    return files.select(path_names(F.col("path")).alias("names"), "content")
 
 
 def names_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The escaped names that lead from the folder to the file at ``uri``; a single file has only its own."""
-    root = filesystem.qualified(spark, folder)
-    if not filesystem.is_folder(spark, root):
-        root = root.rpartition("/")[0]
-    return path_names(F.substr(percent_decode(uri), F.lit(len(root) + 2)))
+    base, _ = _base(spark, folder)
+    return path_names(F.substr(percent_decode(uri), F.lit(len(base) + 2)))
 
 
 def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
     """The readable path from the folder to the file at ``uri``."""
-    return F.array_join(F.transform(names_below(spark, folder, uri), unescape_name), "/")
+    return readable_path(names_below(spark, folder, uri))

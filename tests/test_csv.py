@@ -84,4 +84,6 @@ def test_loose_deliveries_are_read_in_place_and_misfits_set_aside(spark, tmp_pat
     assert_rows(warehouse.read("BadRatingLines"), [(path, "1,7,good,9")])
     assert_rows(warehouse.read("BadCreditLines"), [(path, '"cut off')])
     assert_rows(warehouse.read("MisshapenMetadata").select("file_path", "field_count"), [(path, 6)])
-    assert (path, "rating", 2, "string", 1) in rows_of(jobs.infer_rating_types(spark, str(tmp_path)))
+    (tmp_path / "landing" / "ratings" / "empty.csv").touch()
+    inferred = jobs.infer_rating_types(spark, str(tmp_path)).where("field = 'rating'")
+    assert_rows(inferred, [(path, "rating", 2, "string", 1), ("empty.csv", "rating", 0, "string", 0)])
