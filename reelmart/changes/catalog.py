@@ -6,37 +6,43 @@ from pyspark.sql import functions as F
 from reelmart.arguments import require_at_least
 from reelmart.operators.combine import run_together
 from reelmart.plans.lists import GENRES
-from reelmart.plans.movies import is_usable_update, last_updates, records, short_id
+from reelmart.plans.movies import is_usable_update, last_updates, records, short_id, usable_updates
 from reelmart.sources.exports import Exports
 from reelmart.sources.schemas import text_schema
 from reelmart.storage.keyed_table import DELETED, KeyedTable
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Output, Warehouse
 
 _TRACKED = ("title", "imdb_id", "status", "popularity", "revenue")
 _LINK = ["movie_id", "genre"]
 
 
-def movie_table(warehouse: Warehouse, metadata: DataFrame) -> KeyedTable:
-    """The stored ``CurrentMovies``, started from the export's records if it is new.
-
-    A withdrawn film keeps a row with ``removed`` set, so that an older update arriving late cannot revive it.
-    """
+def movie_table(warehouse: Warehouse, name: str = "CurrentMovies") -> KeyedTable:
+    """Stored films. A withdrawn one keeps a row with ``removed`` set, so that a late update cannot revive it."""
     schema = f"movie_id bigint, {text_schema(_TRACKED)}, changed_at timestamp, update_id bigint, removed boolean"
-    table = KeyedTable(warehouse, "CurrentMovies", schema, ["movie_id"])
-    if not table.batches():
-        start = {"imdb_id": short_id(), "changed_at": F.lit(None), "update_id": F.lit(None), "removed": F.lit(False)}
-        table.upsert(0, records(metadata, *_TRACKED).withColumns(start))
-    return table
+    view = "SELECT * EXCEPT (removed) FROM stored WHERE NOT removed"
+    return KeyedTable(warehouse, name, schema, ["movie_id"], view=view)
+
+
+def starting_movies(metadata: DataFrame) -> DataFrame:
+    """The export's records as the first rows of a ``movie_table``."""
+    start = {"imdb_id": short_id(), "changed_at": F.lit(None), "update_id": F.lit(None), "removed": F.lit(False)}
+    return records(metadata, *_TRACKED).withColumns(start)
+
+
+def newer_updates(table: KeyedTable, batch: int, updates: DataFrame) -> DataFrame:
+    """Each film's last update, with its genre cell, if it is newer than the row that was stored before the batch."""
+    incoming = last_updates(updates, *_TRACKED, GENRES.cell).withColumn("imdb_id", short_id())
+    version = F.struct("changed_at", "update_id")
+    stored = table.read(batch, usable_updates(updates).select("movie_id")).select("movie_id", version.alias("stored"))
+    is_newer = F.col("stored").isNull() | (version > F.col("stored"))
+    return incoming.join(stored, "movie_id", "left").where(is_newer).drop("stored")
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame) -> None:
     """Apply the updates that are newer than the stored rows. Batches may come in any order and any number of times."""
-    incoming = last_updates(updates, *_TRACKED).withColumn("imdb_id", short_id())
-    version = F.struct("changed_at", "update_id")
-    stored = table.read(matching=incoming.select("movie_id")).select("movie_id", version.alias("stored"))
-    newer = incoming.join(stored, "movie_id", "left").where(F.col("stored").isNull() | (version > F.col("stored")))
-    table.upsert(table.next_batch(), newer)
+    batch = table.next_batch()
+    table.upsert(batch, newer_updates(table, batch, updates))
 
 
 def _in_order_of_arrival(updates: DataFrame, batches: int) -> list[DataFrame]:
@@ -55,11 +61,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: Output = None, *,
     """
     require_at_least(1, batches=batches)
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
-    updates = exports["metadata_updates"]
-    table, arrivals, _ = run_together(
+    table, updates = movie_table(warehouse), exports["metadata_updates"]
+    arrivals, *_ = run_together(
         spark,
-        lambda: movie_table(warehouse, exports["movies_metadata"]),
         lambda: _in_order_of_arrival(updates, batches),
+        lambda: table.start(starting_movies(exports["movies_metadata"])),
         lambda: warehouse.write("UnusableUpdates", updates.where(~is_usable_update())),
     )
     for arrival in arrivals:
@@ -68,28 +74,26 @@ def catalog_upsert(spark: SparkSession, data_dir: str, output: Output = None, *,
     return present.select("movie_id", *_TRACKED, F.col("update_id").alias("last_update_id"))
 
 
-def refresh_genre_links(table: KeyedTable, updates: DataFrame) -> DataFrame:
-    """Give each updated film the links of its last update; return the links whose ``change`` was applied."""
-    changed = materialize(last_updates(updates, GENRES.cell))
+def genre_table(warehouse: Warehouse, name: str = "GenreLinks") -> KeyedTable:
+    """Stored links between films and their genres."""
+    return KeyedTable(warehouse, name, "movie_id bigint, genre string", _LINK)
+
+
+def relink_genres(table: KeyedTable, batch: int, changed: DataFrame) -> None:
+    """Give each changed film the links of its genre cell, or none if it is ``removed``, writing only the difference."""
     wanted = GENRES.mentions(changed.where(~F.col("removed")), "movie_id").distinct()
-    stored = table.read(matching=changed.select("movie_id"))
-    change = F.when(F.col("stored").isNull(), "added").when(F.col("wanted").isNull(), "deleted")
-    changes = materialize(
-        stored.withColumn("stored", F.lit(True))
-        .join(wanted.withColumn("wanted", F.lit(True)), _LINK, "full")
-        .select(*_LINK, change.alias("change"))
-        .where(F.col("change").isNotNull())
-    )
-    table.upsert(table.next_batch(), changes.withColumn(DELETED, F.col("change") == "deleted"))
-    return changes
+    stored = table.read(before=batch, matching=changed.select("movie_id"))
+    links = stored.withColumn("stored", F.lit(True)).join(wanted.withColumn("wanted", F.lit(True)), _LINK, "full")
+    table.upsert(batch, links.where(F.isnull("stored") | F.isnull("wanted")).withColumn(DELETED, F.isnull("wanted")))
 
 
 def genre_bridge_refresh(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Bring ``GenreLinks`` up to date for the changed films only and report each link as added, deleted or kept."""
-    exports = Exports(spark, data_dir)
-    table = KeyedTable(Warehouse.at(spark, output), "GenreLinks", "movie_id bigint, genre string", _LINK)
-    if not table.batches():
-        table.upsert(0, GENRES.links(exports))
-    before = table.read()
-    changes = refresh_genre_links(table, exports["metadata_updates"])
-    return before.join(changes, _LINK, "left_anti").withColumn("change", F.lit("kept")).unionByName(changes)
+    exports, table = Exports(spark, data_dir), genre_table(Warehouse.at(spark, output))
+    table.start(GENRES.links(exports))
+    batch = table.next_batch()
+    with Scratch(spark) as scratch:
+        relink_genres(table, batch, scratch.materialize(last_updates(exports["metadata_updates"], GENRES.cell)))
+    changes = table.changes(batch).select(*_LINK, F.when(F.col(DELETED), "deleted").otherwise("added").alias("change"))
+    kept = table.read(before=batch).join(changes, _LINK, "left_anti")
+    return kept.withColumn("change", F.lit("kept")).unionByName(changes)

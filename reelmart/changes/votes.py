@@ -1,27 +1,51 @@
 """Vote totals that grow with each ratings export."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.combine import union_all
-from reelmart.plans.votes import TOTALS_SCHEMA, published_votes, vote_totals
+from reelmart.plans.votes import TOTALS_SCHEMA, TOTALS_VIEW, published_votes, vote_totals
 from reelmart.sources.exports import Exports
 from reelmart.storage.keyed_table import KeyedTable
+from reelmart.storage.load_log import LoadLog
 from reelmart.storage.warehouse import Output, Warehouse
 
+# An export is known by its ISO date. This name, for all rows without one, sorts after every date.
+_UNDATED = "undated"
 
-def totals_table(warehouse: Warehouse) -> KeyedTable:
-    """The stored ``VoteTotals``. It keeps counts and sums, not averages, so no rounding error builds up."""
-    return KeyedTable(warehouse, "VoteTotals", TOTALS_SCHEMA, ["movie_id"])
 
+def totals_table(warehouse: Warehouse, name: str = "VoteTotals") -> KeyedTable:
+    """Stored vote totals. They keep counts and sums, not averages, so no rounding error builds up."""
+    return KeyedTable(warehouse, name, TOTALS_SCHEMA, ["movie_id"], view=TOTALS_VIEW)
 
-def fold_in(table: KeyedTable, load_number: int, ratings: DataFrame) -> None:
-    """Add one load's ratings to the stored totals, unless a load of that number is already in."""
-    if load_number not in table.batches():
-        table.add(load_number, vote_totals(ratings.where(F.col("movie_id").isNotNull())))
+
+def _export() -> Column:
+    return F.coalesce(F.col("export_date").cast("string"), F.lit(_UNDATED))
+
+
+def export_sizes(ratings: DataFrame) -> dict[str, int]:
+    """The number of rows of each export. This reads the dates alone, and the calendar bounds the result."""
+    return dict(ratings.groupBy("export_date").count().select(_export(), "count").collect())
+
+
+def due_exports(sizes: dict[str, int], loaded: dict[str, int], cutoff: date | None) -> dict[str, int]:
+    """The exports before the cut-off, if there is one, that are not loaded yet. Loaded ones must not have grown."""
+    if grown := sorted(export for export, rows in loaded.items() if sizes.get(export, 0) > rows):
+        raise ValueError(f"the exports {grown} have grown since they were loaded; give new rows a new export_date")
+    in_time = (export for export in sizes if cutoff is None or export < cutoff.isoformat())
+    return {export: sizes[export] for export in in_time if export not in loaded}
+
+
+def fold_in(table: KeyedTable, load_number: int, ratings: DataFrame, exports: Collection[str]) -> None:
+    """Add the ratings of these exports to the totals that were stored before this load."""
+    days = sorted(export for export in exports if export != _UNDATED)
+    # Unlike the list of names, a range of dates reaches the scan.
+    in_range = F.col("export_date").between(days[0], days[-1]) if days else F.lit(False)
+    load = ratings.where(in_range | (F.isnull("export_date") & F.lit(_UNDATED in exports)))
+    table.add(load_number, vote_totals(load.where(_export().isin(*exports) & F.isnotnull("movie_id"))))
 
 
 def incremental_votes(
@@ -31,20 +55,30 @@ def incremental_votes(
     *,
     cutoffs: Sequence[date] = (date(2021, 1, 1), date(2021, 7, 1)),
 ) -> DataFrame:
-    """Fold the ratings into ``VoteTotals`` in loads cut at these export dates; return the totals after each load.
+    """Fold the ratings exports that ``VoteTotals`` lacks into it, in one load per cut-off and one for the rest.
 
-    A load reads only its own rows and the stored totals. Use ``fold_in`` to add further loads later.
+    ``VoteLoads`` records which exports are in, so a later run takes just the new ones, whatever its cut-offs and
+    whether or not the old ones are still there. Undated rows are one export, in the last load. Returns the totals
+    after each of the latest loads, as many as one run can make.
     """
-    ratings = Exports(spark, data_dir)["ratings"]
-    table = totals_table(Warehouse.at(spark, output))
-    borders = [None, *sorted(cutoffs), None]
-    reports = []
-    for load_number, (start, end) in enumerate(zip(borders, borders[1:]), 1):
-        load = ratings.where(F.col("export_date") >= start) if start else ratings
-        fold_in(table, load_number, load.where(F.col("export_date") < end) if end else load)
-        totals = table.read(before=load_number + 1)
-        reports.append(published_votes(totals).withColumn("load_number", F.lit(load_number)))
-    earlier = F.lag("vote_count", default=0).over(Window.partitionBy("movie_id").orderBy("load_number"))
-    return union_all(reports).select(
-        "load_number", "movie_id", (F.col("vote_count") - earlier).alias("added"), "vote_count", "vote_average"
+    ratings, warehouse = Exports(spark, data_dir)["ratings"], Warehouse.at(spark, output)
+    table, log, sizes = totals_table(warehouse), LoadLog(warehouse, "VoteLoads"), export_sizes(ratings)
+    last = max(table.batches(), default=0)
+    for planned, cutoff in enumerate([*sorted(cutoffs), None], 1):
+        loaded = log.read(last)
+        due = due_exports(sizes, loaded, cutoff)
+        if due or planned > last:
+            last += 1
+            # The record counts only once the table has the batch of its number.
+            log.write(last, loaded | due)
+            fold_in(table, last, ratings, due)
+
+    first = last - len(cutoffs)
+    reports = union_all(
+        published_votes(table.read(before=load + 1)).withColumn("load_number", F.lit(load))
+        for load in range(first - 1, last + 1)
     )
+    earlier = F.lag("vote_count", default=0).over(Window.partitionBy("movie_id").orderBy("load_number"))
+    added = (F.col("vote_count") - earlier).alias("added")
+    reports = reports.select("load_number", "movie_id", added, "vote_count", "vote_average")
+    return reports.where(F.col("load_number") >= first)

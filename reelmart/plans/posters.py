@@ -15,13 +15,16 @@ TRAINING, TEST = "training", "test"
 TEST_ONE_IN = 5
 
 
+def successful_answers(lookups: DataFrame) -> DataFrame:
+    """The answers of the cover site that succeeded and name a ``poster_url``."""
+    succeeded = lookups.where((F.col("http_status") == 200) & F.col("cover_url").isNotNull())
+    return succeeded.withColumnRenamed("cover_url", "poster_url")
+
+
 def current_covers(lookups: DataFrame) -> DataFrame:
-    """Per ``imdb_id``, the ``poster_url`` of its latest successful answer that names one."""
-    return (
-        lookups.where((F.col("http_status") == 200) & F.col("cover_url").isNotNull())
-        .groupBy("imdb_id")
-        .agg(F.max_by("cover_url", F.struct("asked_at", "lookup_id")).alias("poster_url"))
-    )
+    """Per ``imdb_id``, the ``poster_url`` of its latest successful answer."""
+    latest = F.max_by("poster_url", F.struct("asked_at", "lookup_id"))
+    return successful_answers(lookups).groupBy("imdb_id").agg(latest.alias("poster_url"))
 
 
 def labels(metadata: DataFrame) -> DataFrame:
@@ -29,6 +32,13 @@ def labels(metadata: DataFrame) -> DataFrame:
     return GENRES.mentions(accepted(metadata), short_id()).distinct()
 
 
+def genre_index(examples: DataFrame) -> DataFrame:
+    """Each ``genre`` of the rows with its ``class_num``, from 0 in order of name, and its ``film_count``."""
+    genres = examples.groupBy("genre").agg(F.count("*").alias("film_count"))
+    class_num = (F.col("place") - 1).cast("int").alias("class_num")
+    return number_rows(genres, ["genre"]).select("genre", class_num, "film_count")
+
+
 def split_labels(metadata: DataFrame) -> DataFrame:
     """The ``labels`` with their ``split``: the first fifth of every genre, by short id, is held out."""
     held_out = F.col("place") <= quotient("group_size", TEST_ONE_IN)
@@ -46,12 +56,15 @@ def served(files: DataFrame) -> DataFrame:
     return files.where(F.col("image_bytes").isNotNull()).withColumnRenamed("url", "poster_url")
 
 
+def covered_labels(exports: Exports, how: str = "inner") -> DataFrame:
+    """``genre``, ``imdb_id`` and ``split`` of every label, joined to the ``poster_url`` of its current cover."""
+    pairs = split_labels(exports["movies_metadata"]).select("genre", "imdb_id", "split")
+    return pairs.join(current_covers(exports["poster_lookups"]), "imdb_id", how)
+
+
 def labelled(exports: Exports, posters: DataFrame, how: str = "inner") -> DataFrame:
-    """``genre``, ``imdb_id`` and ``split`` of every label, joined to the row of ``posters`` for its current cover.
+    """The ``covered_labels`` joined to ``posters``, which is ``served`` files or anything derived from them.
 
-    ``posters`` is ``served`` files or anything derived from them. Decoding before this join handles a shared
-    cover once and keeps image bytes out of the shuffle.
+    Decoding before this join handles a shared cover once.
     """
-    pairs = split_labels(exports["movies_metadata"]).select("genre", "imdb_id", "split")
-    covered = pairs.join(current_covers(exports["poster_lookups"]), "imdb_id", how)
-    return split_join(covered, posters, "poster_url", how)
+    return split_join(covered_labels(exports, how), posters, "poster_url", how)

@@ -14,6 +14,11 @@ _LAST_SECOND = 4_102_444_799
 # Rows that are equal in these columns are deliveries of one vote.
 VOTE_KEY = ["user_id", "movie_id", "rated_at", "rating"]
 TOTALS_SCHEMA = "movie_id bigint, vote_count bigint, rating_count bigint, rating_sum double"
+# How SQL shows such totals to analysts; the same as ``published_votes``.
+TOTALS_VIEW = """
+    SELECT movie_id, vote_count, try_cast(try_divide(rating_sum, rating_count) AS decimal(10, 1)) AS vote_average
+    FROM stored
+"""
 
 
 def _requirements() -> dict[str, Column]:
@@ -48,19 +53,16 @@ def distinct_votes(ratings: DataFrame) -> DataFrame:
     return copies.agg(F.min("export_date").alias("first_export"), F.count("*").alias("deliveries"))
 
 
-def standing_ratings(ratings: DataFrame) -> DataFrame:
-    """Per user and film the latest valid ``rating`` (the higher on a tie), ``rated_at`` and ``first_rated_at``."""
+def latest_rating() -> Column:
+    """The ``rating`` of a group's valid row with the greatest ``rated_at``, the higher on a tie."""
     # Time and rating packed into one number keep this a hash aggregation; comparing structs would need a sort.
-    precedence = F.shiftleft("rated_at", 31) + (F.col("rating") * 2**28).cast("bigint")
-    return (
-        valid(ratings)
-        .groupBy("user_id", "movie_id")
-        .agg(
-            F.max_by("rating", precedence).alias("rating"),
-            F.max("rated_at").alias("rated_at"),
-            F.min("rated_at").alias("first_rated_at"),
-        )
-    )
+    return F.max_by("rating", F.shiftleft("rated_at", 31) + (F.col("rating") * 2**28).cast("bigint"))
+
+
+def standing_ratings(ratings: DataFrame) -> DataFrame:
+    """Per user and film the ``latest_rating`` among the valid ones, its ``rated_at`` and ``first_rated_at``."""
+    times = F.max("rated_at").alias("rated_at"), F.min("rated_at").alias("first_rated_at")
+    return valid(ratings).groupBy("user_id", "movie_id").agg(latest_rating().alias("rating"), *times)
 
 
 def tally(ratings: DataFrame, *keys: Column | str) -> DataFrame:

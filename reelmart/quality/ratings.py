@@ -12,7 +12,8 @@ from reelmart.sources.exports import Exports
 def rating_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per daily ratings export, how many rows were invalid, new or delivered before, and how late the new ones were.
 
-    A vote is on time if it comes with the export of the day after it was cast, or sooner.
+    A vote is on time if it comes with the export of the day after it was cast, or sooner. Rows without an
+    ``export_date`` are reported together under a null one, and have no delay.
     """
     ratings = Exports(spark, data_dir)["ratings"]
     delivered = ratings.groupBy("export_date").agg(
@@ -21,7 +22,7 @@ def rating_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     delay = F.datediff("first_export", utc_day("rated_at"))
     arrived = (
         votes.distinct_votes(ratings)
-        .groupBy(F.col("first_export").alias("export_date"))
+        .groupBy("first_export")
         .agg(
             F.count("*").alias("new_votes"),
             F.count_if(delay > 1).alias("late_votes"),
@@ -30,7 +31,7 @@ def rating_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     repeats = F.col("delivered") - F.col("invalid") - F.col("new_votes")
     return (
-        delivered.join(arrived, "export_date", "left")
+        delivered.join(arrived, F.col("export_date").eqNullSafe(F.col("first_export")), "left")
         .fillna(0, ["new_votes", "late_votes"])
         .select("export_date", "delivered", "invalid", "new_votes", repeats.alias("repeats"), "late_votes", "max_delay")
     )

@@ -1,18 +1,25 @@
 import random
+from datetime import date
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from reelmart import jobs
-from reelmart.changes.catalog import merge_updates, movie_table
-from reelmart.changes.votes import fold_in, totals_table
+from reelmart.changes.catalog import merge_updates, movie_table, starting_movies
+from reelmart.changes.serving import CurrentCatalog
+from reelmart.changes.votes import totals_table
 from reelmart.sources.exports import Exports
+from reelmart.storage.load_log import LoadLog
+from reelmart.storage.warehouse import Warehouse
 from tests.odd_rows import day, film, removal, update, vote
 from tests.support import assert_as_stated, assert_rows, rows_of, stated, write_tables
 
 
 def test_updates_merge_to_the_same_table_in_any_order_and_any_number_of_times(spark, odd, warehouse):
     exports = Exports(spark, odd)
-    table = movie_table(warehouse, exports["movies_metadata"])
+    table = movie_table(warehouse)
+    table.start(starting_movies(exports["movies_metadata"]))
     for remainder in (1, 0, 1):
         merge_updates(table, exports["metadata_updates"].where(F.col("update_id") % 2 == remainder))
     assert table.changes(3).count() == 0
@@ -40,12 +47,47 @@ def test_history_of_a_film_whose_updates_span_many_tasks(spark, tmp_path, many_p
 
 
 def test_a_repeated_load_is_not_counted_twice_and_a_new_one_needs_no_old_ratings(spark, warehouse, tmp_path):
-    old = write_tables(tmp_path / "old", ratings=[vote(1, 7, 2.0), vote(1, 8, None)])
+    def totals(*ratings, **options) -> list[tuple]:
+        jobs.incremental_votes(spark, write_tables(tmp_path / "new", ratings=ratings), warehouse, **options)
+        return sorted(rows_of(totals_table(warehouse).read()))
+
+    first = [vote(1, 7, 2.0), vote(1, 8, None)]
+    old = write_tables(tmp_path / "old", ratings=first)
     for _ in range(2):
         assert_as_stated(jobs.incremental_votes(spark, old, warehouse), "incremental_votes", old)
-    new = write_tables(tmp_path / "new", ratings=[vote(2, 7, 2.5), vote(2, 8, 1.0)])
-    fold_in(totals_table(warehouse), 4, Exports(spark, new)["ratings"])
-    assert_rows(totals_table(warehouse).read(), [(7, 2, 2, 4.5), (8, 2, 1, 1.0)])
+    later = [vote(2, 7, 2.5, exported=date(2021, 8, 1)), vote(2, 8, 1.0, exported=None)]
+    assert totals(*later) == [(7, 2, 2, 4.5), (8, 2, 1, 1.0)]
+    belated = vote(3, 7, 1.0, exported=date(2019, 1, 1))
+    assert totals(*first, *later, belated, cutoffs=[date(2021, 9, 1)]) == [(7, 3, 3, 5.5), (8, 2, 1, 1.0)]
+    with pytest.raises(ValueError, match="2020-09-14"):
+        totals(*first, vote(4, 7, 1.0))
+
+
+def test_the_current_catalogue_resumes_takes_late_rows_and_can_be_attached(spark, warehouse, tmp_path, monkeypatch):
+    def stopped(*arguments):
+        raise ConnectionError("stopped")
+
+    tables = {
+        "movies_metadata": [film(1, "War"), film(2, "War")],
+        "ratings": [vote(1, 1, 2.0)],
+        "metadata_updates": [update(1, day(20), 1, "Drama", title="New")],
+        "poster_lookups": [(1, "1", day(20), 200, "new")],
+    }
+    jobs.serve_current_catalog(spark, write_tables(tmp_path, **tables), warehouse, cutoffs=[], until=date(2022, 1, 10))
+    tables["ratings"] += [vote(2, 1, 2.5, exported=date(2022, 2, 1))]
+    tables["metadata_updates"] += [removal(2, day(3), 2), update(3, day(4), 1, "Outdated")]
+    tables["poster_lookups"] += [(2, "1", day(3), 200, "outdated")]
+    folder = write_tables(tmp_path, **tables)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(LoadLog, "write", stopped)
+        jobs.serve_current_catalog(spark, folder, warehouse)
+    before = [(1, "Film 1", "1", ["War"], 1, Decimal("2.0"), None), (2, "Film 2", "2", ["War"], None, None, None)]
+    assert_rows(CurrentCatalog(Warehouse(spark, warehouse.location, "attached")).profiles(), before)
+
+    after = (2, 1, "New", "1", ["Drama"], 2, Decimal("2.3"), "new")
+    for _ in range(2):
+        assert_rows(jobs.serve_current_catalog(spark, folder, warehouse), [*[(1, *row) for row in before], after])
+    assert_rows(spark.sql(f"SELECT * FROM {warehouse.database}.CatalogGenres"), [(1, "Drama")])
 
 
 def test_loading_the_vault_again_changes_nothing_and_links_find_their_hubs(spark, odd, warehouse):
