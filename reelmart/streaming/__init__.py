@@ -1,5 +1,6 @@
 """Jobs that keep stored tables current as files arrive.
 
 A job takes in whatever is new and stops; run it again with the same output to go on from there. Votes come up
-to months late and none may be lost, so there are no watermarks: late rows correct what is stored.
+to months late and none may be lost, so there are no watermarks: late rows correct what is stored. The stored
+tables are the only state, so a stream can be restarted on a cluster of any size.
 """

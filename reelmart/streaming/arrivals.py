@@ -3,21 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.models.poster_classifier import saved_poster_classifier
+from reelmart.models.poster_classifier import encode, saved_poster_classifier
 from reelmart.plans.lists import KEYWORDS
 from reelmart.sources.csv_files import read_records
-from reelmart.sources.exports import Exports
+from reelmart.sources.exports import Exports, unpack
 from reelmart.sources.schemas import FEED_FIELDS
+from reelmart.storage import filesystem
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Output, Warehouse
 from reelmart.streaming.runner import DEFAULT_BATCHES, append_stream, file_reader, table_stream
 
 
+def _unpack_new(deliveries: DataFrame, warehouse: Warehouse) -> str:
+    """Write the packed deliveries that no earlier run has unpacked as files, and return the folder of all."""
+    folder, done = warehouse.path("streams/replay/keywords"), "UnpackedKeywordFiles"
+    filesystem.make_folder(warehouse.spark, folder)
+    paths = deliveries.select("file_path")
+    if warehouse.has_files(done):
+        paths = paths.join(warehouse.read(done), "file_path", "left_anti")
+    with Scratch(warehouse.spark) as scratch:
+        new = scratch.materialize(paths)
+        if not new.isEmpty():
+            unpack(deliveries.join(new, "file_path", "left_semi"), folder)
+            warehouse.append(done, new)
+    return folder
+
+
 def stream_keyword_files(
     spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Append the keywords of each landed keyword file to the bridge ``LandedKeywords``, every file exactly once."""
-    warehouse = Warehouse.at(spark, output)
-    folder = Exports(spark, data_dir).delivery_folder("keywords", unpack_to=warehouse.path("streams/replay/keywords"))
+    exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
+    folder = exports.loose_deliveries("keywords") or _unpack_new(exports.packed_deliveries("keywords"), warehouse)
     records = read_records(spark, folder, FEED_FIELDS["keywords"], file_reader(spark, folder, batches))
     bridge = records.select("file_path", F.col("id").alias("movie_id"), F.explode(KEYWORDS.names()).alias("keyword"))
     return append_stream(warehouse, "LandedKeywords", bridge)
@@ -35,5 +52,5 @@ def stream_poster_scoring(
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     classifier = saved_poster_classifier(exports, warehouse, model)
     uploads = table_stream(exports, "poster_uploads", warehouse, batches).select("upload_id", "image_bytes")
-    encoded = classifier.encoder.encode(uploads).select("upload_id", F.isnull("problem").alias("readable"), "encoding")
+    encoded = encode(uploads).select("upload_id", F.isnull("problem").alias("readable"), "encoding")
     return append_stream(warehouse, "UploadScores", classifier.predict(encoded))

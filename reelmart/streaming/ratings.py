@@ -2,8 +2,8 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
+from reelmart.changes.votes import totals_table
 from reelmart.functions.values import utc_day
 from reelmart.operators.ordering import top_per_group
 from reelmart.operators.skew import shuffle_width
@@ -20,19 +20,16 @@ _CHART_DAYS = 7
 _CHART_PLACES = 10
 
 
-def _upserting(table: KeyedTable, aggregate: DataFrame) -> DataStreamWriter:
-    """A writer that stores the rows of a streaming aggregate that each micro-batch changes."""
-    return aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, batch: table.upsert(batch, rows))
-
-
 def stream_vote_totals(
     spark: SparkSession, data_dir: str, output: Output = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Keep ``LiveVoteTotals`` current and return every movie's title with its vote count and average."""
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
-    table = KeyedTable(warehouse, "LiveVoteTotals", votes.TOTALS_SCHEMA, ["movie_id"])
-    ratings = table_stream(exports, "ratings", warehouse, batches).where(F.isnotnull("movie_id"))
-    catch_up(warehouse, {"LiveVoteTotals": _upserting(table, votes.vote_totals(ratings))})
+    table = totals_table(warehouse, "LiveVoteTotals")
+    ratings = table_stream(exports, "ratings", warehouse, batches).select("movie_id", "rating")
+    ratings = ratings.where(F.isnotnull("movie_id"))
+    writer = ratings.writeStream.foreachBatch(lambda arrived, batch: table.add(batch, votes.vote_totals(arrived)))
+    catch_up(warehouse, {"LiveVoteTotals": writer})
     films = records(exports["movies_metadata"], "title").select("movie_id", "title")
     return films.join(votes.published_votes(table.read()), "movie_id", "left")
 
@@ -44,12 +41,19 @@ def stream_standing_ratings(
     warehouse = Warehouse.at(spark, output)
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint, first_rated_at bigint"
     table = KeyedTable(warehouse, "StandingRatings", schema, ["user_id", "movie_id"])
+
+    def merge_in(arrived: DataFrame, batch: int) -> None:
+        times = {"rated_at": F.max("rated_at"), "first_rated_at": F.min("first_rated_at")}
+        table.merge(batch, votes.standing_ratings(arrived), rating=votes.latest_rating(), **times)
+
     ratings = table_stream(Exports(spark, data_dir), "ratings", warehouse, batches)
+    invalid = votes.invalid(ratings)
     writers = {
-        "StandingRatings": _upserting(table, votes.standing_ratings(ratings)),
-        "InvalidArrivals": appending(warehouse, "InvalidArrivals", votes.invalid(ratings)),
+        "StandingRatings": ratings.writeStream.foreachBatch(merge_in),
+        "InvalidArrivals": appending(warehouse, "InvalidArrivals", invalid),
     }
     catch_up(warehouse, writers)
+    warehouse.attach("InvalidArrivals", invalid.schema)
     return table.read()
 
 
@@ -58,21 +62,26 @@ def stream_genre_activity(
 ) -> DataFrame:
     """Keep the votes and mean rating of every genre and day in ``GenreActivity``, counting a repeated delivery once.
 
-    New votes are tallied per film and day before they meet the genres, so a blockbuster does not skew the join.
+    ``CountedVotes`` remembers each vote, and a micro-batch consults only the months that its votes were cast in. New
+    votes are tallied per film and day before they meet the genres, so a blockbuster does not skew the join.
     """
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     schema = "genre string, vote_day date, votes bigint, rating_sum double"
-    table = KeyedTable(warehouse, "GenreActivity", schema, ["genre", "vote_day"])
+    table = KeyedTable(warehouse, "GenreActivity", schema, ["vote_day", "genre"])
+    vote = ["vote_day", *votes.VOTE_KEY]
+    vote_schema = "vote_day date, user_id bigint, movie_id bigint, rated_at bigint, rating double"
+    counted = KeyedTable(warehouse, "CountedVotes", vote_schema, vote)
     genres = materialize(GENRES.links(exports))
 
-    def count_in(new_votes: DataFrame, batch: int) -> None:
-        per_film = votes.tally(new_votes, "movie_id", utc_day("rated_at").alias("vote_day"))
+    def count_in(ratings: DataFrame, batch: int) -> None:
+        arrived = ratings.withColumn("vote_day", utc_day("rated_at")).select(*vote)
+        counted.upsert(batch, arrived.distinct().join(counted.read(before=batch, matching=arrived), vote, "left_anti"))
+        per_film = votes.tally(counted.changes(batch), "movie_id", "vote_day")
         sums = [F.sum(column).alias(column) for column in ("votes", "rating_sum")]
-        table.add(batch, genres.join(materialize(per_film), "movie_id").groupBy("genre", "vote_day").agg(*sums))
+        table.add(batch, genres.join(per_film, "movie_id").groupBy("genre", "vote_day").agg(*sums))
 
-    ratings = votes.valid(table_stream(exports, "ratings", warehouse, batches))
-    first_deliveries = ratings.select(*votes.VOTE_KEY).dropDuplicates()
-    catch_up(warehouse, {"GenreActivity": first_deliveries.writeStream.foreachBatch(count_in)})
+    ratings = votes.valid(table_stream(exports, "ratings", warehouse, batches)).select(*votes.VOTE_KEY)
+    catch_up(warehouse, {"GenreActivity": ratings.writeStream.foreachBatch(count_in)})
     return table.read().select("genre", "vote_day", "votes", votes.mean_rating())
 
 

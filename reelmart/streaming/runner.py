@@ -1,9 +1,7 @@
 """Reading a raw table as a stream, and running a stream into the warehouse."""
 
 import math
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -14,59 +12,50 @@ from reelmart.storage import filesystem
 from reelmart.storage.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
-
-# Without a watermark, state grows with the votes seen, far beyond what the executors' heaps could hold.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_STARTING = threading.Lock()
+# The session setting for the most input that one micro-batch takes, and so the most work that a failure can undo.
+BATCH_BYTES_SETTING = "spark.reelmart.stream.maxBatchBytes"
+_DEFAULT_BATCH_BYTES = 64 << 30
 
 
 def file_reader(spark: SparkSession, folder: str, batches: int) -> DataStreamReader:
-    """A reader that would take the folder's present files in about that many micro-batches.
+    """A reader that takes the folder's present files in about that many micro-batches, or more if they are large.
 
     By default Spark passes over files a week older than the newest; here a file counts however old it is.
     """
     require_at_least(1, batches=batches)
-    files_per_batch = max(1, math.ceil(filesystem.count_files(spark, folder) / batches))
-    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    share = math.ceil(filesystem.total_bytes(spark, folder) / batches)
+    bound = int(spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES)))
+    return spark.readStream.options(maxBytesPerTrigger=max(1, min(share, bound)), maxFileAge="36500d")
 
 
 def table_stream(exports: Exports, table: str, warehouse: Warehouse, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """The raw table as a stream of its files.
 
-    A table that is a folder is followed in place, so a later run picks up files added since. A table that is
-    one file is cut into pieces in the warehouse, once, and replayed from there.
+    A Parquet folder is followed in place, so a later run picks up files added since. Any other table is cut into
+    pieces in the warehouse and replayed from there; a later run picks up the rows that it has gained.
     """
     require_at_least(1, batches=batches)
     rows, folder = exports[table], exports.parquet_path(table)
-    if not filesystem.is_folder(exports.spark, folder):
-        folder = warehouse.path(f"streams/replay/{table}")
-        if not filesystem.is_committed(exports.spark, folder):
-            piece = math.ceil(rows.count() / batches)
-            filesystem.writer(rows).option("maxRecordsPerFile", piece).parquet(folder, "overwrite")
-    return file_reader(exports.spark, folder, batches).schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep their state in RocksDB, in one partition per core.
-
-    A stream copies the settings when it starts. Those that the session has made itself are left alone.
-    """
-    defaults = _STATE_STORE | {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with _STARTING:
-        unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
-        try:
-            for setting in unset:
-                spark.conf.set(setting, defaults[setting])
-            yield
-        finally:
-            for setting in unset:
-                spark.conf.unset(setting)
+    if filesystem.is_folder(exports.spark, folder):
+        return file_reader(exports.spark, folder, batches).schema(rows.schema).parquet(folder)
+    folder = warehouse.path(f"streams/replay/{table}")
+    replayed = f"{folder}/_versions/{filesystem.version(exports.spark, exports.location(table))}"
+    if not filesystem.exists(exports.spark, replayed):
+        _replay_new_rows(rows, folder, batches)
+        filesystem.write_text(exports.spark, replayed, "")
+    return file_reader(exports.spark, folder, batches).schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+
+
+def _replay_new_rows(rows: DataFrame, folder: str, pieces: int) -> None:
+    """Add a subfolder with the rows that the earlier ones lack."""
+    spark = rows.sparkSession
+    if earlier := [f"{folder}/{name}" for name in filesystem.committed_subfolders(spark, folder)]:
+        replayed = spark.read.schema(rows.schema).parquet(*earlier)
+        if not replayed.exceptAll(rows).isEmpty():
+            raise ValueError("a table in one file may only grow; deliver other changes as new files in a folder")
+        rows = rows.exceptAll(replayed)
+    writer = filesystem.writer(rows).option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.parquet(f"{folder}/{len(earlier)}", "overwrite")
 
 
 def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> None:
@@ -76,10 +65,9 @@ def catch_up(warehouse: Warehouse, writers: Mapping[str, DataStreamWriter]) -> N
     """
     queries = []
     try:
-        with _state_defaults(warehouse.spark):
-            for name, writer in writers.items():
-                checkpoint = warehouse.path(f"streams/checkpoints/{name}")
-                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        for name, writer in writers.items():
+            checkpoint = warehouse.path(f"streams/checkpoints/{name}")
+            queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
         for query in queries:
             query.awaitTermination()
     finally:
@@ -93,6 +81,6 @@ def appending(warehouse: Warehouse, name: str, stream: DataFrame) -> DataStreamW
 
 
 def append_stream(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
-    """Append all that has arrived to the table and return what it holds."""
+    """Append all that has arrived to the catalog table and return what it holds."""
     catch_up(warehouse, {name: appending(warehouse, name, stream)})
-    return warehouse.spark.read.schema(stream.schema).parquet(warehouse.path(name))
+    return warehouse.attach(name, stream.schema)

@@ -11,7 +11,7 @@ from reelmart.operators.combine import union_all
 from reelmart.plans import votes
 from reelmart.sources.exports import Exports
 from reelmart.storage.keyed_table import DELETED, KeyedTable
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch
 from reelmart.storage.warehouse import Output, Warehouse
 from reelmart.streaming.runner import DEFAULT_BATCHES, catch_up, table_stream
 
@@ -72,8 +72,9 @@ def stream_rating_sessions(
     table = _sessions_table(warehouse)
 
     def merge_in(ratings: DataFrame, batch: int) -> None:
-        fragments = materialize(_fragments(ratings))
-        table.upsert(batch, _merge(table.read(before=batch, matching=fragments.select("user_id")), fragments))
+        with Scratch(spark) as scratch:
+            fragments = scratch.materialize(_fragments(ratings))
+            table.upsert(batch, _merge(table.read(before=batch, matching=fragments.select("user_id")), fragments))
 
     ratings = votes.valid(table_stream(Exports(spark, data_dir), "ratings", warehouse, batches))
     catch_up(warehouse, {"RatingSessions": ratings.writeStream.foreachBatch(merge_in)})

@@ -4,8 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from reelmart import jobs
+from reelmart.sources.exports import Exports
 from reelmart.storage.keyed_table import KeyedTable
-from tests.odd_rows import NOON, cell, csv_text, vote
+from reelmart.streaming.runner import BATCH_BYTES_SETTING, catch_up, table_stream
+from tests.odd_rows import NOON, cell, csv_text, film, vote
 from tests.support import assert_as_stated, assert_rows, local_path, read_rows, stated, write_rows, write_tables
 
 
@@ -47,12 +49,31 @@ def test_a_single_file_is_replayed_in_batches_once_and_invalid_rows_are_set_asid
     for _ in range(2):
         jobs.stream_standing_ratings(spark, odd, warehouse)
     assert len(list(local_path(warehouse.path("StandingRatings/changes")).iterdir())) == 3
-    assert any(local_path(warehouse.path("streams/checkpoints")).glob("**/*.changelog"))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-    invalid = spark.read.parquet(warehouse.path("InvalidArrivals")).count()
+    assert not any(local_path(warehouse.path("streams/checkpoints")).glob("*/state"))
+    assert_as_stated(spark.table(warehouse.table_name("StandingRatings")), "stream_standing_ratings", odd)
+    invalid = spark.table(warehouse.table_name("InvalidArrivals")).count()
     assert invalid == len(read_rows(odd, "ratings")) - len(stated("valid_ratings", odd))
 
 
+def test_a_single_file_that_has_grown_adds_its_new_rows_and_one_that_has_shrunk_is_refused(spark, warehouse, tmp_path):
+    def run(copies: int) -> int:
+        folder = write_tables(tmp_path, movies_metadata=[film(7)], ratings=[vote(1, 7, 2.0)] * copies)
+        return jobs.stream_vote_totals(spark, folder, warehouse, batches=1).first().vote_count
+
+    assert [run(3), run(9)] == [3, 9]
+    with pytest.raises(ValueError, match="may only grow"):
+        run(2)
+
+
+def test_no_micro_batch_takes_more_bytes_than_allowed(spark, warehouse, tmp_path, settings):
+    for user in range(4):
+        deliver(tmp_path, str(user), [vote(user, 7, 2.0)])
+    settings({BATCH_BYTES_SETTING: int(2.5 * (tmp_path / "ratings.parquet" / "0.parquet").stat().st_size)})
+    sizes, stream = [], table_stream(Exports(spark, str(tmp_path)), "ratings", warehouse, batches=1)
+    catch_up(warehouse, {"Sizes": stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))})
+    assert sizes == [2, 2]
+
+
 def test_a_late_vote_unites_two_sessions(spark, warehouse, tmp_path):
     deliver(tmp_path, "early", [vote(1, 7, 1.0), vote(1, 8, 2.0, NOON + 3600), vote(1, 9, 5.0, NOON + 5401)])
     assert jobs.stream_rating_sessions(spark, str(tmp_path), warehouse).count() == 3
@@ -62,7 +83,9 @@ def test_a_late_vote_unites_two_sessions(spark, warehouse, tmp_path):
 
 
 def test_a_restart_takes_in_only_the_new_keyword_files(spark, warehouse, tmp_path):
-    text = csv_text(["id", "keywords"], [7, cell("heist")])
+    text, written = csv_text(["id", "keywords"], [7, cell("heist")]), set()
     for names in (["a.csv"], ["a.csv", "again/a.csv"]):
         folder = write_tables(tmp_path, landing_files=[(name, "keywords", None, text) for name in names])
         assert_rows(jobs.stream_keyword_files(spark, folder, warehouse), [(name, "7", "heist") for name in names])
+        written.add(local_path(warehouse.path("streams/replay/keywords/a%2Ecsv")).stat().st_mtime_ns)
+    assert len(written) == 1
