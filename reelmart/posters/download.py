@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.skew import split_join
 from reelmart.plans.movies import accepted, short_id
-from reelmart.posters.urls import DEFAULT_WORKERS, check_workers, work_list
+from reelmart.posters.urls import DEFAULT_WORKERS, check_workers, keep_earlier_on_error, work_list
 from reelmart.sources.covers import CoverSource, RecordedSite
 from reelmart.sources.exports import Exports
 from reelmart.storage.keyed_table import KeyedTable
@@ -38,13 +38,15 @@ def poster_download(
 
     settled = split_join(covers.read(), stored, "poster_url", "left_semi")
     unsettled = work_list(films.join(settled, "imdb_id", "left_anti"), "imdb_id", workers)
-    covers.upsert(covers.next_batch(), source.covers(unsettled, workers))
+    earlier = covers.read().select("imdb_id", F.col("poster_url").alias("earlier_url"))
+    for due in source.instalments(unsettled.join(earlier, "imdb_id", "left"), "imdb_id"):
+        covers.upsert(covers.next_batch(), keep_earlier_on_error(source.covers(due, workers), due))
 
     addressed = films.join(covers.read(), "imdb_id", "left")
     addresses = work_list(addressed.where(F.col("poster_url").isNotNull()), "poster_url", workers)
-    for instalment in source.images(addresses.join(stored, "poster_url", "left_anti"), workers):
+    for due in source.instalments(addresses.join(stored, "poster_url", "left_anti"), "poster_url"):
         measured = {"byte_count": F.length("image_bytes").cast("bigint"), "sha256": F.sha2("image_bytes", 256)}
-        warehouse.append(POSTER_IMAGES, instalment.withColumns(measured))
+        warehouse.append(POSTER_IMAGES, source.images(due, workers).withColumns(measured))
 
     outcome = F.when(F.isnull("poster_url"), "no_cover").when(F.isnull("location"), "no_file").otherwise("stored")
     downloads = split_join(addressed, _stored_images(warehouse), "poster_url", "left").select(
@@ -69,7 +71,7 @@ def with_downloaded_posters(data_dir: str, warehouse: Warehouse) -> Exports:
 
 def _stored_images(warehouse: Warehouse) -> DataFrame:
     """What has been fetched so far, without the bytes."""
-    if not warehouse.has(POSTER_IMAGES):
+    if not warehouse.has_files(POSTER_IMAGES):
         schema = "poster_url string, byte_count bigint, sha256 string, location string"
         return warehouse.spark.createDataFrame([], schema).limit(0)
     location = F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("location")

@@ -1,6 +1,7 @@
 """Looking up poster addresses, with the work shared among a configurable number of workers."""
 
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from reelmart.arguments import require_at_least
 from reelmart.functions.keys import hash_shard
 from reelmart.functions.values import quotient
+from reelmart.operators.combine import run_together
 from reelmart.operators.ordering import number_rows
 from reelmart.operators.skew import split_join
 from reelmart.plans.movies import accepted, short_id
@@ -50,21 +52,38 @@ def range_shards(films: DataFrame, workers: int) -> DataFrame:
     )
 
 
+def keep_earlier_on_error(covers: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give each failed lookup the ``earlier_url`` of its ``imdb_id``, so that an outage erases nothing."""
+    address = F.when(F.isnull("error"), F.col("poster_url")).otherwise(F.col("earlier_url")).alias("poster_url")
+    return covers.join(earlier, "imdb_id", "left").select("imdb_id", address, "error")
+
+
 def write_poster_urls(
     warehouse: Warehouse, sharded: DataFrame, source: CoverSource, workers: int, shard: int | None = None
 ) -> DataFrame:
     """Add ``poster_url`` to the rows of ``range_shards`` and store all shards, or replace just one.
 
-    Each short id is asked for once. Returns the whole stored table.
+    Each short id is asked for once. One whose lookup fails keeps its stored address and is listed in
+    ``PosterUrlErrors``. Returns the whole stored table.
     """
     if shard is not None:
         _check_same_ranges(warehouse, sharded, shard)
         sharded = sharded.where(F.col("shard") == shard)
-    covers = source.covers(sharded.groupBy("imdb_id").agg(F.min("shard").alias("shard")), workers)
-    rows = split_join(sharded, covers, "imdb_id", "left").select(*sharded.columns, "poster_url")
-    if shard is None:
-        return warehouse.write(POSTER_URLS, rows, partition_by=["shard"])
-    return warehouse.replace_partition(POSTER_URLS, rows, "shard", shard)
+    wanted = sharded.groupBy("imdb_id").agg(F.min("shard").alias("shard"))
+    covers = source.covers(wanted, workers)
+    failed = covers.where(F.isnotnull("error")).select("imdb_id", "error")
+    if warehouse.has_files(POSTER_URLS):
+        stored = warehouse.read(POSTER_URLS).join(failed, "imdb_id", "left_semi").groupBy("imdb_id")
+        covers = keep_earlier_on_error(covers, materialize(stored.agg(F.max("poster_url").alias("earlier_url"))))
+
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        if shard is None:
+            return warehouse.write(name, rows, partition_by=["shard"])
+        return warehouse.replace_partition(name, rows, "shard", shard)
+
+    addressed = split_join(sharded, covers, "imdb_id", "left").select(*sharded.columns, "poster_url")
+    tables = {POSTER_URLS: addressed, "PosterUrlErrors": failed.join(wanted, "imdb_id")}
+    return run_together(warehouse.spark, *(partial(store, *table) for table in tables.items()))[0]
 
 
 def _check_same_ranges(warehouse: Warehouse, sharded: DataFrame, shard: int) -> None:
@@ -73,10 +92,18 @@ def _check_same_ranges(warehouse: Warehouse, sharded: DataFrame, shard: int) ->
     def ranges(rows: DataFrame) -> DataFrame:
         return rows.where(F.col("shard") != shard).groupBy("shard").agg(F.min("row_index"), F.max("row_index"))
 
-    if warehouse.has(POSTER_URLS) and not ranges(warehouse.read(POSTER_URLS)).subtract(ranges(sharded)).isEmpty():
+    if not warehouse.has_files(POSTER_URLS):
+        return
+    if not ranges(warehouse.read(POSTER_URLS)).subtract(ranges(sharded)).isEmpty():
         raise ValueError("the stored shards come from another number of workers or films; run all shards again")
 
 
+def _sharded_facts(data_dir: str, warehouse: Warehouse, workers: int) -> DataFrame:
+    if not warehouse.has(FACT_MOVIES):
+        fact_movies(warehouse.spark, data_dir, warehouse)
+    return range_shards(warehouse.read(FACT_MOVIES), workers)
+
+
 def _addresses(stored: DataFrame) -> DataFrame:
     return stored.select("row_index", "shard", "id", "imdb_id", "poster_url")
 
@@ -97,9 +124,8 @@ def poster_urls(
     """
     check_workers(workers, shard)
     warehouse = Warehouse.at(spark, output)
-    facts = warehouse.read(FACT_MOVIES) if warehouse.has(FACT_MOVIES) else fact_movies(spark, data_dir, warehouse)
-    source = source or RecordedSite(Exports(spark, data_dir))
-    return _addresses(write_poster_urls(warehouse, range_shards(facts, workers), source, workers, shard))
+    sharded, source = _sharded_facts(data_dir, warehouse, workers), source or RecordedSite(Exports(spark, data_dir))
+    return _addresses(write_poster_urls(warehouse, sharded, source, workers, shard))
 
 
 def poster_shard_rerun(
@@ -111,14 +137,15 @@ def poster_shard_rerun(
     shard: int = 2,
     first_run: datetime = _FIRST_RUN,
 ) -> DataFrame:
-    """Write all shards from the answers known at ``first_run``, then bring a single shard up to date.
+    """Bring a single shard of ``DimPosterUrl`` up to date without touching the others' files, and return all shards.
 
-    Returns all shards as one table. The files of the other shards are not touched by the second run.
+    If the warehouse lacks the table, all shards are first written from the answers known at ``first_run``.
     """
     check_workers(workers, shard)
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
-    sharded = range_shards(accepted(exports["movies_metadata"]).select("id", short_id()), workers)
-    write_poster_urls(warehouse, sharded, RecordedSite(exports, before=first_run), workers)
+    sharded = _sharded_facts(data_dir, warehouse, workers)
+    if not warehouse.has_files(POSTER_URLS):
+        write_poster_urls(warehouse, sharded, RecordedSite(exports, before=first_run), workers)
     return _addresses(write_poster_urls(warehouse, sharded, RecordedSite(exports), workers, shard))
 
 
@@ -141,14 +168,12 @@ def hash_shards(spark: SparkSession, data_dir: str, *, workers: int = DEFAULT_WO
     return films.select("imdb_id", hash_shard("imdb_id", workers).alias("shard"), F.col("count").alias("fact_rows"))
 
 
-def ask_for_covers(table: KeyedTable, films: DataFrame, source: CoverSource, run: int, workers: int) -> None:
-    """Ask once more for these films, given with their ``times_asked``, and store finds and misses as this run."""
-    if run in table.batches():
-        return
-    answered = films.select("imdb_id", "times_asked").join(
-        source.covers(work_list(films, "imdb_id", workers), workers), "imdb_id", "left"
-    )
-    outcome = {"found_in_run": F.when(F.col("poster_url").isNotNull(), run), "times_asked": F.col("times_asked") + 1}
+def ask_for_covers(table: KeyedTable, films: DataFrame, source: CoverSource, workers: int) -> None:
+    """Make the table's next run: ask for its stored misses and for those films that it does not know yet."""
+    run = max(table.next_batch(), 1)
+    due = table.read().join(films, "imdb_id", "full").where(F.isnull("poster_url")).select("imdb_id", "times_asked")
+    answered = due.join(source.covers(work_list(due, "imdb_id", workers), workers), "imdb_id", "left")
+    outcome = {"found_in_run": F.when(F.isnotnull("poster_url"), run), "times_asked": F.zeroifnull("times_asked") + 1}
     table.upsert(run, answered.withColumns(outcome))
 
 
@@ -161,15 +186,17 @@ def poster_backfill(
     first_run: datetime = _FIRST_RUN,
     source: CoverSource | None = None,
 ) -> DataFrame:
-    """Fill ``KnownCovers`` from the answers known at ``first_run``, then ask again for the stored misses only.
+    """Ask again for the films that ``KnownCovers`` has no cover for, new films included, and merge in the finds.
 
-    A cover that was found once is never asked for again, even if the site has changed it since.
+    A new table is first filled from the answers known at ``first_run``. A cover that was found once is never asked
+    for again, even if the site has changed it since.
     """
     check_workers(workers)
     exports = Exports(spark, data_dir)
     schema = "imdb_id string, poster_url string, found_in_run int, times_asked int"
     table = KeyedTable(Warehouse.at(spark, output), "KnownCovers", schema, ["imdb_id"])
-    films = accepted(exports["movies_metadata"]).select(short_id()).distinct().withColumn("times_asked", F.lit(0))
-    ask_for_covers(table, films, RecordedSite(exports, before=first_run), 1, workers)
-    ask_for_covers(table, table.read().where(F.col("poster_url").isNull()), source or RecordedSite(exports), 2, workers)
+    films = accepted(exports["movies_metadata"]).select(short_id()).distinct()
+    if not table.batches():
+        ask_for_covers(table, films, RecordedSite(exports, before=first_run), workers)
+    ask_for_covers(table, films, source or RecordedSite(exports), workers)
     return table.read()

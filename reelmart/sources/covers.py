@@ -16,23 +16,24 @@ from pyspark.sql import functions as F
 
 from reelmart.plans.posters import current_covers
 from reelmart.sources.exports import Exports
-from reelmart.storage.scratch import materialize
+from reelmart.storage import filesystem
+from reelmart.storage.scratch import Scratch, materialize
 
 
 class CoverSource(Protocol):
     """Answers work lists. A work list has distinct keys and a ``shard`` from 0 to ``workers - 1`` for each.
 
-    An answer has at most one row per key; a key without a row, or with a null value, was not found.
+    An answer has at most one row per key; a key without a row, or with a null value and no error, was not found.
     """
 
     def covers(self, wanted: DataFrame, workers: int) -> DataFrame:
         """``imdb_id``, ``poster_url`` and ``error`` for a work list of ``imdb_id``."""
 
-    def images(self, wanted: DataFrame, workers: int) -> Iterator[DataFrame]:
-        """``poster_url``, ``image_bytes`` and ``error`` for a work list of ``poster_url``.
+    def images(self, wanted: DataFrame, workers: int) -> DataFrame:
+        """``poster_url``, ``image_bytes`` and ``error`` for a work list of ``poster_url``."""
 
-        The answer comes in instalments, and the caller stores each before it takes the next.
-        """
+    def instalments(self, wanted: DataFrame, key: str) -> Iterator[DataFrame]:
+        """Cut a work list into at least one part. Storing each part's answers in turn bounds what a stop can lose."""
 
 
 def _without_errors(answers: DataFrame) -> DataFrame:
@@ -55,9 +56,12 @@ class RecordedSite:
             lookups = lookups.where(F.col("asked_at") < F.lit(self.before))
         return _without_errors(current_covers(lookups).join(wanted, "imdb_id", "left_semi"))
 
-    def images(self, wanted: DataFrame, workers: int) -> Iterator[DataFrame]:
+    def images(self, wanted: DataFrame, workers: int) -> DataFrame:
         served = self.exports["poster_files"].withColumnRenamed("url", "poster_url")
-        yield _without_errors(served.join(wanted, "poster_url", "left_semi"))
+        return _without_errors(served.join(wanted, "poster_url", "left_semi"))
+
+    def instalments(self, wanted: DataFrame, key: str) -> Iterator[DataFrame]:
+        yield wanted
 
 
 def http_get(url: str, timeout: float = 30.0) -> bytes:
@@ -83,12 +87,20 @@ class LiveSite:
     def covers(self, wanted: DataFrame, workers: int) -> DataFrame:
         return materialize(_call_for_each(wanted, workers, "imdb_id", self.find_cover, "poster_url string"))
 
-    def images(self, wanted: DataFrame, workers: int) -> Iterator[DataFrame]:
-        wanted = materialize(wanted)
-        instalments = max(1, math.ceil(wanted.count() / self.instalment_size))
-        for instalment in range(instalments):
-            due = wanted.where(F.pmod(F.xxhash64("poster_url"), F.lit(instalments)) == instalment)
-            yield _call_for_each(due, workers, "poster_url", self.download, "image_bytes binary")
+    def images(self, wanted: DataFrame, workers: int) -> DataFrame:
+        return _call_for_each(wanted, workers, "poster_url", self.download, "image_bytes binary")
+
+    def instalments(self, wanted: DataFrame, key: str) -> Iterator[DataFrame]:
+        spark = wanted.sparkSession
+        with Scratch(spark) as scratch:
+            wanted, folder = scratch.materialize(wanted), scratch.new_path()
+            if not (count := math.ceil(wanted.count() / self.instalment_size)):
+                yield wanted
+                return
+            numbered = wanted.withColumn("instalment", F.pmod(F.xxhash64(key), count))
+            numbered.repartition("instalment").write.parquet(folder, partitionBy="instalment")
+            for part in filesystem.matching_names(spark, f"{folder}/instalment=*"):
+                yield spark.read.schema(wanted.schema).parquet(f"{folder}/{part}")
 
 
 def _call_for_each(wanted: DataFrame, workers: int, key: str, call: Callable, answer_field: str) -> DataFrame:

@@ -11,11 +11,13 @@ from pyspark import TaskContext
 from reelmart import jobs
 from reelmart.imaging.pixels import warp
 from reelmart.sources.covers import LiveSite, http_get
+from reelmart.sources.files import read_files
 from tests import pictures
-from tests.odd_rows import film
+from tests.odd_rows import day, film
 from tests.support import (
     assert_as_stated,
     assert_rows,
+    executed_plan,
     labelled_covers,
     local_path,
     read_rows,
@@ -56,6 +58,41 @@ def test_shards_are_even_and_a_rerun_touches_only_its_own(spark, warehouse, tmp_
     assert {file.split("/")[-2] for file in files ^ set(warehouse.read("DimPosterUrl").inputFiles())} == {"shard=2"}
 
 
+def test_a_rerun_during_an_outage_keeps_the_stored_addresses_and_lists_the_errors(spark, warehouse, tmp_path):
+    def down_but_for_one(imdb_id: str) -> None:
+        if imdb_id != "1":
+            raise TimeoutError("no answer")
+
+    folder = write_tables(tmp_path, movies_metadata=map(film, (1, 2, 3)))
+    jobs.poster_urls(spark, folder, warehouse, workers=3, source=LiveSite("cover-{}".format))
+    for shard in (None, 2):
+        stored = jobs.poster_urls(spark, folder, warehouse, workers=3, shard=shard, source=LiveSite(down_but_for_one))
+        assert_rows(stored.select("imdb_id", "poster_url"), [("1", None), ("2", "cover-2"), ("3", "cover-3")])
+        assert_rows(warehouse.read("PosterUrlErrors"), [(str(n + 1), "TimeoutError: no answer", n) for n in (1, 2)])
+
+    rerun = jobs.poster_shard_rerun(spark, folder, warehouse, workers=3)
+    assert_rows(rerun.select("imdb_id", "poster_url"), [("1", None), ("2", "cover-2"), ("3", None)])
+    assert len(warehouse.read("DimPosterUrl").columns) == 16
+    assert warehouse.read("DimPosterUrl").where("shard = 2").first().title == "Film 3"
+
+
+def test_a_later_backfill_asks_for_the_stored_misses_and_for_new_films(spark, warehouse, tmp_path):
+    tables = {"movies_metadata": [film(1), film(2)], "poster_lookups": [(1, "1", day(1), 200, "first")]}
+    jobs.poster_backfill(spark, write_tables(tmp_path, **tables), warehouse)
+    folder = write_tables(tmp_path, movies_metadata=map(film, (1, 2, 3)))
+    known = jobs.poster_backfill(spark, folder, warehouse, source=LiveSite("cover-{}".format))
+    assert_rows(known, [("1", "first", 1, 1), ("2", "cover-2", 3, 3), ("3", "cover-3", 3, 1)])
+
+
+def test_each_instalment_reads_only_its_own_part_of_the_work_list(spark):
+    wanted, files, keys = spark.range(40).selectExpr("string(id) AS imdb_id"), [], []
+    for part in LiveSite(str, instalment_size=10).instalments(wanted, "imdb_id"):
+        files += part.inputFiles()
+        keys += rows_of(part)
+    assert len(files) == len(set(files)) == 4
+    assert_rows(wanted, keys)
+
+
 def test_locations_lead_to_the_unchanged_bytes(spark, odd, warehouse):
     downloads = jobs.poster_download(spark, odd, warehouse)
     assert_as_stated(downloads.drop("location"), "download_outcomes", odd)
@@ -102,12 +139,14 @@ def test_only_web_addresses_are_downloaded():
         http_get("file:///some/local/file")
 
 
-def test_the_dataset_holds_each_poster_s_bytes_under_split_and_genre(spark, odd, warehouse):
+def test_the_dataset_holds_each_poster_s_bytes_under_split_and_genre(spark, odd, warehouse, settings, many_partitions):
+    settings({"spark.sql.shuffle.partitions": 16, "spark.sql.autoBroadcastJoinThreshold": -1})
     jobs.poster_dataset(spark, odd, warehouse)
     served = {row["url"]: row["image_bytes"] for row in read_rows(odd, "poster_files")}
     expected = [(*label, served[url]) for *label, url in labelled_covers(odd) if served.get(url) is not None]
     assert_rows(warehouse.read("PosterDataset").select("genre", "imdb_id", "split", "image_bytes"), expected)
     assert local_path(warehouse.path("PosterDataset/split=training/genre_folder=Drama")).is_dir()
+    assert len(warehouse.read("PosterDataset").inputFiles()) == len({(genre, split) for genre, _, split, _ in expected})
 
 
 def test_label_distribution_counts_each_loss(spark, odd):
@@ -143,6 +182,16 @@ def test_a_folder_made_by_hand_can_be_scanned(spark, warehouse, tmp_path):
     assert_rows(warehouse.read("SkippedPosterFiles"), [("stray.png", "not in a genre folder")])
 
 
+def test_a_tree_is_listed_once_by_tasks_and_one_folder_is_read_by_several(spark, tmp_path):
+    (tmp_path / "training" / "War").mkdir(parents=True)
+    for number in range(30):
+        (tmp_path / "training" / "War" / str(number)).write_bytes(b"x" * number)
+    files = read_files(spark, str(tmp_path)).selectExpr("length(content)", "spark_partition_id()")
+    sizes, tasks = zip(*files.collect())
+    assert sorted(sizes) == list(range(30)) and len(set(tasks)) > 1
+    assert not files.inputFiles() and "Union" not in executed_plan(files)
+
+
 def test_tensors_are_the_resized_posters(spark, odd, warehouse):
     images = readable_images(odd, "poster_files")
     summaries = {row.url: row for row in jobs.poster_tensors(spark, odd, warehouse).collect()}
