@@ -1,16 +1,14 @@
 """Graph algorithms for items that are neighbours whenever they share a group.
 
 The input is a materialized table of distinct ``item`` and ``group``, both ``bigint``. The algorithms pass
-messages through the groups and never list the edges, of which a group of n items would have n squared.
+messages through the groups instead of listing the edges, of which a group of n items would have n squared. Only
+PageRank lists some: those of items that are not twins and meet in several different groups.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.operators.combine import union_all
 from reelmart.operators.overlap import both_ways, shared_groups
 from reelmart.operators.skew import split_join
 from reelmart.storage.scratch import Scratch, materialize, temporary_path
@@ -64,15 +62,14 @@ def _form_stars(links: DataFrame) -> bool:
     return per_item.where((F.col("is_high") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def distances_from(memberships: DataFrame, start: DataFrame, tail: int = 20_000) -> DataFrame:
+def distances_from(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """Breadth-first search from the items in ``start``: each reached ``item``, its ``distance`` and ``via``.
 
-    ``via`` is the least neighbour that is one step closer. Spent groups are dropped every few steps. That soon
-    leaves only thin chains, which would cost one Spark job per link; once at most ``tail`` memberships are
-    counted to be left, a single task follows them to their ends.
+    ``via`` is the least neighbour that is one step closer. A group is spent once the search has passed through it, and
+    every few levels the memberships shed the spent groups, so the long thin end of a search reads very little.
     """
     spark = memberships.sparkSession
-    folder = temporary_path(spark)
+    folder, unspent = temporary_path(spark), Scratch(spark)
     stored = spark.read.schema(_DISTANCES).option("recursiveFileLookup", True)
 
     def keep(level: DataFrame, distance: int) -> DataFrame:
@@ -81,19 +78,17 @@ def distances_from(memberships: DataFrame, start: DataFrame, tail: int = 20_000)
 
     distance = 0
     origin = start.select("item", F.lit(distance).alias("distance"), F.lit(None).cast("bigint").alias("via"))
-    behind = frontier = keep(origin, distance)
-    while not frontier.isEmpty():
+    # Only items reached since the last shedding can still be met again.
+    recent = [keep(origin, distance)]
+    while not recent[-1].isEmpty():
         distance += 1
-        if distance % _STEPS_PER_CHECKPOINT == 0:
-            passed = stored.parquet(folder).where(F.col("distance") < distance - 1)
-            memberships = materialize(split_join(memberships, _groups_of(memberships, passed), "group", "left_anti"))
-            if memberships.count() <= tail:
-                keep(_follow_tail(memberships, frontier, distance), distance)
-                break
-        reached = split_join(memberships, _groups_of(memberships, frontier), "group")
-        # A neighbour of the frontier that was reached before lies in it or in the level just behind.
+        if len(recent) > _STEPS_PER_CHECKPOINT:
+            spent, recent = _groups_of(memberships, union_all(recent[:-1])), recent[-1:]
+            memberships = unspent.replace(split_join(memberships, spent, "group", "left_anti"))
+        reached = split_join(memberships, _groups_of(memberships, recent[-1]), "group")
         level = reached.groupBy("item").agg(F.lit(distance).alias("distance"), F.min("via").alias("via"))
-        behind, frontier = frontier, keep(level.join(frontier.union(behind), "item", "left_anti"), distance)
+        recent.append(keep(level.join(union_all(recent[-2:]), "item", "left_anti"), distance))
+    unspent.release()
     return stored.parquet(folder)
 
 
@@ -101,37 +96,14 @@ def _groups_of(memberships: DataFrame, items: DataFrame) -> DataFrame:
     return split_join(memberships, items, "item", "left_semi").groupBy("group").agg(F.min("item").alias("via"))
 
 
-def _follow_tail(memberships: DataFrame, frontier: DataFrame, first_distance: int) -> DataFrame:
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        groups, members, distances = defaultdict(list), defaultdict(list), {}
-        for batch in batches:
-            for item, group, in_frontier in batch.itertuples(index=False):
-                groups[item].append(group)
-                members[group].append(item)
-                if in_frontier:
-                    distances[item] = first_distance - 1
-        level, found = list(distances), []
-        while level:
-            known = len(found)
-            for via in sorted(level):
-                for item in (item for group in groups[via] for item in members.pop(group, ())):
-                    if item not in distances:
-                        distances[item] = distances[via] + 1
-                        found.append((item, distances[item], via))
-            level = [item for item, _, _ in found[known:]]
-        yield pd.DataFrame(found, columns=["item", "distance", "via"])
-
-    marked = memberships.join(frontier.withColumn("mark", F.lit(True)), "item", "left")
-    return marked.select("item", "group", F.isnotnull("mark")).repartition(1).mapInPandas(search, _DISTANCES)
-
-
 def page_rank(memberships: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Every ``item`` with its number of distinct ``neighbours`` and its PageRank ``score``.
 
     The score of items without neighbours is shared out evenly. They all have the same score, so their total
     follows from their number and needs no pass over the data.
     """
-    sends, receives = _relay_tables(memberships)
+    twins, merged = merge_twins(memberships)
+    sends, receives = relay_tables(merged)
 
     def neighbour_sums(values: DataFrame, receivers: DataFrame, *carried: str) -> DataFrame:
         relay = ["is_group", "relay"]
@@ -141,34 +113,58 @@ def page_rank(memberships: DataFrame, iterations: int = 20, damping: float = 0.8
     ones = receives.where(~F.col("is_group")).select("item", F.lit(1).alias("value"))
     items = materialize(neighbour_sums(ones, receives).withColumnRenamed("total", "neighbours"))
     receives = materialize(split_join(receives, items, "item"))
-    count, lonely = items.agg(F.count("*"), F.count_if(F.col("neighbours") == 0)).first()
+    count, lonely = twins.count(), items.where(F.col("neighbours") == 0).count()
 
     even = base = 1 / max(count, 1)
-    scores = items.withColumn("score", F.lit(even))
+    scores, state = items.withColumn("score", F.lit(even)), Scratch(memberships.sparkSession)
     share = F.coalesce(F.try_divide("score", "neighbours"), F.lit(0.0)).alias("value")
     for iteration in range(1, iterations + 1):
         base = (1 - damping + damping * lonely * base) * even
         sums = neighbour_sums(scores.select("item", share), receives, "neighbours")
         scores = sums.select("item", "neighbours", (base + damping * F.col("total")).alias("score"))
         if iteration % _STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
-    return scores
+            scores = state.replace(scores)
+    return split_join(twins, scores.withColumnRenamed("item", "leader"), "leader").drop("leader")
+
+
+def merge_twins(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Keep one of the groups with equal members, then one of the items that meet others in just the same groups.
+
+    Such twins have equal scores. Returns each ``item`` with the ``leader`` that stands for it, and the leaders'
+    memberships with their number of ``twins``, themselves included.
+    """
+    groups = memberships.groupBy("group").agg(_fingerprint("item"))
+    groups = groups.groupBy("fingerprint").agg(F.min("group").alias("group"))
+    distinct = materialize(split_join(memberships, groups.select("group", "fingerprint.size"), "group"))
+    items = distinct.groupBy("item").agg(_fingerprint(F.when(F.col("size") > 1, F.col("group"))))
+    leaders = items.where(F.col("fingerprint.size") > 0).groupBy("fingerprint").agg(F.min("item").alias("leader"))
+    twins = split_join(items, leaders, "fingerprint", "left")
+    twins = materialize(twins.select("item", F.coalesce("leader", "item").alias("leader")))
+    weights = twins.groupBy(F.col("leader").alias("item")).agg(F.count("*").alias("twins"))
+    return twins, materialize(split_join(distinct.drop("size"), weights, "item"))
+
+
+def _fingerprint(member: Column | str) -> Column:
+    """The ``size`` of a set and 128 bits that tell it from others. Tasks combine it, so the set is never gathered."""
+    halves = [F.bit_xor(F.when(F.isnotnull(member), F.xxhash64(F.lit(half), member))) for half in range(2)]
+    return F.struct(F.count(member).alias("size"), *halves).alias("fingerprint")
 
 
-def _relay_tables(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two sparse matrices whose product is the adjacency matrix: from items to relays, and back to items.
+def relay_tables(merged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two sparse matrices whose product is the adjacency matrix of ``merge_twins``: to relays, and back to items.
 
     Each group is a relay that hands its members' total to every member. That counts an item's own value once
     per group and a neighbour's once per shared group, so each item has a private relay that takes off the excess.
     """
-    repeats = shared_groups(memberships, least=2).select(both_ways("item", "relay"), "shared")
+    own = merged.groupBy("item", "twins").agg(F.count("*").alias("groups"))
+    repeats = split_join(shared_groups(merged, least=2).select(both_ways("item", "relay"), "shared"), own, "item")
 
-    def entries(rows: DataFrame, is_group: bool, relay: str, factor: Column) -> DataFrame:
-        return rows.select("item", F.lit(is_group), relay, factor).toDF("item", "is_group", "relay", "factor")
+    def entries(rows: DataFrame, is_group: bool, relay: str, factor: str) -> DataFrame:
+        return rows.select("item", F.lit(is_group), relay, F.expr(factor)).toDF("item", "is_group", "relay", "factor")
 
     sends = materialize(
-        entries(memberships, True, "group", F.lit(1))
-        .union(entries(memberships.groupBy("item").count(), False, "item", -F.col("count")))
-        .union(entries(repeats, False, "relay", 1 - F.col("shared")))
+        entries(merged, True, "group", "twins")
+        .union(entries(own, False, "item", "(1 - groups) * twins - 1"))
+        .union(entries(repeats, False, "relay", "(1 - shared) * twins"))
     )
     return sends, sends.where(F.col("is_group") | (F.col("relay") == F.col("item"))).drop("factor")

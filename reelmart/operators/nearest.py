@@ -1,98 +1,95 @@
-"""Approximate nearest neighbours through an inverted file: k-means cells, of which a probe searches a few."""
+"""Approximate nearest neighbours through an inverted file whose cells keep their size as the items grow.
 
-import math
+A fixed share of the items, picked by hash, are the centres of cells. Each item joins the cell of its nearest centre and
+each probe searches the cells of its few nearest. Finding those centres is the same search over far fewer items, so
+the index gets as many levels as it needs, and none of it is broadcast.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from reelmart.arguments import require_at_least
+from reelmart.operators.combine import union_all
 from reelmart.operators.ordering import top_per_group
-from reelmart.operators.skew import shuffle_width
+from reelmart.operators.skew import shuffle_width, split_join
 from reelmart.storage.scratch import materialize
 
-# Bounds the centres and the per-cell counts, which every task receives.
-_MOST_CELLS = 4_096
 _TILE_KEYS = ["cell", "probe_part", "item_part"]
 
 
-def k_means(k: int, column: str, **options) -> KMeans:
-    """Repeatable k-means into ``column``. Spark's default solver fails on fewer than ``k`` distinct points."""
-    return KMeans(k=k, predictionCol=column, solver="row", seed=0, **options)
-
-
 def nearest_items(
-    probes: DataFrame, items: DataFrame, k: int, searched_cells: int = 10, tile: int = 2_000
+    probes: DataFrame, items: DataFrame, k: int, searched_cells: int = 10, cell_size: int = 100, tile: int = 2_000
 ) -> DataFrame:
     """For each ``probe``, ``k`` near ``item``s with their true Euclidean ``distance`` and their ``place``.
 
-    Both tables have a ``vector`` of doubles. A probe searches at least ``k`` occupied cells, so it gets ``k``
-    items if there are that many. A crowded cell is compared in full, in tiles of about ``tile`` rows a side.
+    Both tables have a ``vector`` of doubles. A probe searches at least ``k`` cells, so it gets ``k`` items if there
+    are that many. A crowded cell is compared in full, in tiles of about ``tile`` rows a side.
     """
+    require_at_least(1, k=k, tile=tile)
+    require_at_least(2, cell_size=cell_size)
     # Ties go to the least items, so further copies of one vector could never be listed.
     copies = items.withColumn("fingerprint", F.struct(F.xxhash64("vector"), F.hash("vector")))
     items = materialize(top_per_group(copies, ["fingerprint"], ["item"], k).select("item", "vector"))
-    cells = min(_MOST_CELLS, math.isqrt(items.count()))
-    if cells < 2:
-        probes, items = probes.withColumn("cell", F.lit(0)), items.withColumn("cell", F.lit(0))
-    else:
-        probes, items = _assign_cells(probes, items, cells, max(k, searched_cells))
-    probes = materialize(probes)
-
-    def parts(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile).alias(f"{side}_parts"))
-
-    grid = F.broadcast(parts(probes, "probe").join(parts(items, "item"), "cell"))
-
-    def tiles(rows: DataFrame, side: str, other: str):
-        return (
-            rows.join(grid, "cell")
-            .withColumn(f"{side}_part", F.pmod(F.xxhash64(side), F.col(f"{side}_parts")))
-            .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
-            .select(*_TILE_KEYS, side, "vector")
-            .repartition(shuffle_width(rows), *_TILE_KEYS)
-            .groupBy(*_TILE_KEYS)
+    probes = probes.select("probe", "vector", F.lit(k).alias("wanted"))
+    found = _Index(max(k, searched_cells), cell_size, tile).candidates(probes, items, level=0)
+    return top_per_group(found.drop("wanted"), ["probe"], ["distance", "item"], k)
+
+
+@dataclass(frozen=True)
+class _Index:
+    searched_cells: int
+    cell_size: int
+    tile: int
+
+    def candidates(self, probes: DataFrame, items: DataFrame, level: int) -> DataFrame:
+        """From each tile that a probe searches, as many nearest items as the probe ``wanted``."""
+        placed = materialize(self._with_cells(union_all([probes, items]), items, level))
+        grid = placed.groupBy("cell").agg(
+            *(F.ceil(F.count(side) / self.tile).alias(f"{side}_parts") for side in ("probe", "item"))
         )
-
-    schema = probes.select("probe").schema.add(items.schema["item"]).add("distance", "double")
-    found = (
-        tiles(probes, "probe", "item")
-        .cogroup(tiles(items, "item", "probe"))
-        .applyInPandas(lambda left, right: _nearest_in_tile(left, right, k), schema)
-    )
-    return top_per_group(found, ["probe"], ["distance", "item"], k)
-
-
-def _assign_cells(probes: DataFrame, items: DataFrame, cells: int, searched: int) -> tuple[DataFrame, DataFrame]:
-    points = items.withColumn("features", array_to_vector("vector"))
-    model = k_means(cells, "cell", initMode="random", maxIter=5).fit(points)
-    occupied = np.flatnonzero(model.summary.clusterSizes).astype(np.int32)
-    centres = np.array(model.clusterCenters())[occupied]
-
-    @F.pandas_udf("array<int>")
-    def nearest_cells(vectors: pd.Series) -> pd.Series:
-        return vectors.map(lambda vector: occupied[_closest(vector[None], centres, searched)[0]])
-
-    return probes.withColumn("cell", F.explode(nearest_cells("vector"))), model.transform(points).drop("features")
-
-
-def _closest(points: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
-    """For each point, the indices of its ``k`` closest targets, in no particular order."""
-    k = min(k, len(targets))
-    return np.argpartition((targets**2).sum(axis=1) - 2 * points @ targets.T, k - 1, axis=1)[:, :k]
-
-
-def _nearest_in_tile(probes: pd.DataFrame, items: pd.DataFrame, k: int) -> pd.DataFrame:
-    if probes.empty or items.empty:
-        return pd.DataFrame()
-    points, targets = np.stack(probes["vector"]), np.stack(items["vector"])
-    chosen = _closest(points, targets, k)
-    return pd.DataFrame(
-        {
-            "probe": probes["probe"].to_numpy().repeat(chosen.shape[1]),
-            "item": items["item"].to_numpy()[chosen].ravel(),
-            "distance": np.linalg.norm(points[:, None] - targets[chosen], axis=2).ravel(),
-        }
-    )
+        placed = split_join(placed, grid.where("probe_parts > 0 AND item_parts > 0"), "cell")
+
+        def tiles(side: str, other: str) -> GroupedData:
+            return (
+                placed.where(F.isnotnull(side))
+                .withColumn(f"{side}_part", F.pmod(F.xxhash64(side), F.col(f"{side}_parts")))
+                .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), F.col(f"{other}_parts") - 1)))
+                .select(*(F.col(name).alias(name) for name in (*_TILE_KEYS, side, "vector", "wanted")))
+                .repartition(shuffle_width(placed), *_TILE_KEYS)
+                .groupBy(*_TILE_KEYS)
+            )
+
+        schema = placed.select("probe", "wanted", "item").schema.add("distance", "double")
+        return tiles("probe", "item").cogroup(tiles("item", "probe")).applyInArrow(_nearest_in_tile, schema)
+
+    def _with_cells(self, rows: DataFrame, items: DataFrame, level: int) -> DataFrame:
+        """Add ``cell`` to each item among the rows, and repeat each probe for every ``cell`` that it searches."""
+        is_centre = F.pmod(F.xxhash64("vector", F.lit(level)), self.cell_size) == 0
+        centres = materialize(items.where(is_centre).select(F.xxhash64("vector").alias("item"), "vector").distinct())
+        if centres.count() <= self.searched_cells:
+            # Every probe would search every cell, so this is the top level.
+            return rows.withColumn("cell", F.lit(0))
+        rows = materialize(rows.withColumn("asker", F.monotonically_increasing_id()))
+        wanted = F.when(F.isnull("item"), self.searched_cells).otherwise(1).alias("wanted")
+        found = self.candidates(rows.select(F.col("asker").alias("probe"), "vector", wanted), centres, level + 1)
+        nearest = top_per_group(found, ["probe"], ["distance", "item"], self.searched_cells).where("place <= wanted")
+        return rows.join(nearest.select(F.col("probe").alias("asker"), F.col("item").alias("cell")), "asker")
+
+
+def _nearest_in_tile(probes: pa.Table, items: pa.Table) -> pa.Table:
+    if not len(probes) or not len(items):
+        nothing = [probes["probe"][:0], probes["wanted"][:0], items["item"][:0], np.empty(0)]
+        return pa.table(nothing, ["probe", "wanted", "item", "distance"])
+    points, targets = (side["vector"].combine_chunks().flatten().to_numpy() for side in (probes, items))
+    points, targets = points.reshape(len(probes), -1), targets.reshape(len(items), -1)
+    wanted = np.minimum(probes["wanted"].to_numpy(), len(items))
+    ranks = np.arange(wanted.max())
+    closest = np.argpartition((targets**2).sum(axis=1) - 2 * points @ targets.T, ranks, axis=1)
+    probe, rank = np.nonzero(ranks < wanted[:, None])
+    item = closest[probe, rank]
+    found = probes.select(["probe", "wanted"]).take(probe).append_column("item", items["item"].take(item))
+    return found.append_column("distance", pa.array(np.linalg.norm(points[probe] - targets[item], axis=1)))

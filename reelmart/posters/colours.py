@@ -1,12 +1,13 @@
 """Comparing posters by their colour profiles."""
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.imaging.frames import colour_profiles
-from reelmart.operators.nearest import k_means, nearest_items
+from reelmart.operators.nearest import nearest_items
 from reelmart.sources.exports import Exports
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Output, Warehouse
@@ -34,7 +35,9 @@ def poster_style_clusters(spark: SparkSession, data_dir: str, output: Output = N
     if profiles.isEmpty():
         members = points.withColumn("cluster", F.lit(0))
     else:
-        members = k_means(styles, "cluster", maxIter=10).fit(points).transform(points)
+        # Spark's default solver fails on fewer distinct points than clusters.
+        k_means = KMeans(k=styles, predictionCol="cluster", solver="row", seed=0, maxIter=10)
+        members = k_means.fit(points).transform(points)
     centres = members.groupBy("cluster").agg(
         F.count("*").alias("cluster_size"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )

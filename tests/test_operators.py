@@ -139,11 +139,12 @@ def test_a_giant_group_is_never_paired_up(spark):
 
 @pytest.fixture(scope="module")
 def network():
-    """A dense core, a long shuffled chain hanging off it, two islands and a loner."""
+    """A dense core with three twins, a long shuffled chain hanging off it, two islands and two loners."""
     chance = random.Random(2)
     core = {(chance.randrange(100, 130), group) for group in range(25) for _ in range(4)}
     chain = [min(core)[0], *chance.sample(range(200, 300), 9), 1]
     links = {(item, 1000 + step) for step in range(len(chain) - 1) for item in chain[step : step + 2]}
+    links |= {(twin, group) for twin in (400, 401, 402) for group in (0, 1)} | {(400, 3000), (6, 3001)}
     return sorted(core | links | {(2**40, 2000), (7, 2000), (8, 2001), (9, 2001), (8, 2002), (9, 2002), (5, 2003)})
 
 
@@ -162,12 +163,11 @@ def test_a_long_chain_is_one_component(spark):
     assert Counter(row.component for row in graph.connected_components(chain).collect()) == {0: 501}
 
 
-@pytest.mark.parametrize("tail", [0, 1000], ids=["distributed to the end", "tail in one task"])
-def test_distances_equal_brute_force(spark, network, network_rows, tail):
+def test_distances_equal_brute_force(spark, network, network_rows):
     start = 129
     expected = [(item, *way) for item, way in brute_force.distances(brute_force.neighbours(network), start).items()]
     assert max(distance for _, distance, _ in expected) > 10
-    assert_rows(graph.distances_from(network_rows, spark.range(start, start + 1).toDF("item"), tail), expected)
+    assert_rows(graph.distances_from(network_rows, spark.range(start, start + 1).toDF("item")), expected)
 
 
 def test_page_rank_equals_brute_force(network, network_rows):
@@ -176,6 +176,26 @@ def test_page_rank_equals_brute_force(network, network_rows):
     assert_rows(graph.page_rank(network_rows, 5), expected)
 
 
+def test_two_groups_that_share_a_huge_crowd_need_no_pairs_for_page_rank(spark):
+    """Its 20,000 members, who each have one more group with a partner, would make 400 million pairs."""
+    crowd = spark.range(20_000).selectExpr("id AS item", "explode(array(-1, -2, id div 2)) AS group")
+    _, merged = graph.merge_twins(materialize(crowd))
+    assert graph.relay_tables(merged)[0].count() == 30_000
+
+
+def test_an_index_of_several_levels_finds_most_true_neighbours(spark):
+    chance = np.random.default_rng(7)
+    vectors, probes = chance.random((4_000, 3)), chance.random((80, 3))
+    found = nearest_items(
+        spark.createDataFrame(list(enumerate(probes.tolist())), "probe bigint, vector array<double>"),
+        spark.createDataFrame(list(enumerate(vectors.tolist())), "item bigint, vector array<double>"),
+        k=5,
+        cell_size=12,
+    ).collect()
+    nearest = np.argsort(np.linalg.norm(probes[:, None] - vectors, axis=2))[:, :5]
+    assert len(found) == 400 and np.mean([row.item in nearest[row.probe] for row in found]) >= 0.95
+
+
 @pytest.mark.parametrize("count", [1, 3, 300])
 def test_nearest_items_are_exact_when_all_cells_are_searched(spark, count):
     chance = np.random.default_rng(3)
