@@ -11,111 +11,96 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.operators.combine import run_together
+from reelmart.plans.posters import genre_index
+from reelmart.storage import filesystem
 from reelmart.storage.scratch import materialize
 
-_CLASS_SCHEMA = "genre string, examples bigint, class_num int, share double, leads boolean"
+# Every task holds the weights of all classes, so a catalogue with more genres than this is refused.
+MOST_GENRES = 10_000
 
 
 @dataclass(frozen=True)
-class GenreClasses:
-    """Class numbers for the genres of a training set.
+class GenreModel:
+    """Predicts genres from a ``features`` vector, with one class per genre.
 
-    Torn records put stray names among the genres, and their number grows with the data. To keep a model's size
-    fixed, the rarest genres beyond a limit use the last class together and divide its probability by ``share``.
-    ``table`` lists every genre; ``leaders`` has each class's most frequent genre and its share.
+    ``genres`` has each ``genre`` with the ``class_num`` that the classifier knows it by and its training ``examples``.
+    ``learnt`` lists them by class number, with ``None`` for those without examples, which are never predicted.
+    Without any example there is no classifier and no opinion.
     """
 
-    table: DataFrame
-    leaders: list[tuple[str, float]]
-
-    @classmethod
-    def of(cls, examples: DataFrame, most: int = 100) -> GenreClasses:
-        """At most ``most`` classes for the ``genre`` column of the examples, numbered by falling frequency."""
-        counts = materialize(examples.groupBy("genre").agg(F.count("*").alias("examples")))
-        everything = counts.select(F.sum("examples")).scalar().alias("everything")
-        top = counts.orderBy(F.desc("examples"), "genre").limit(most).select("*", everything).collect()
-        names, last = [row.genre for row in top], len(top) - 1
-        pooled = top[0].everything - sum(row.examples for row in top[:last]) if top else 1
-        table = counts.withColumn("class_num", _class_number(names)).withColumns(
-            {
-                "share": F.when(F.col("class_num") == last, F.col("examples") / pooled).otherwise(1.0),
-                "leads": F.col("genre").isin(names),
-            }
-        )
-        return cls(table, [(row.genre, row.examples / pooled if row is top[last] else 1.0) for row in top])
-
-    def number(self) -> Column:
-        """The class number of the ``genre`` column."""
-        return _class_number([genre for genre, _ in self.leaders])
-
-    def save(self, path: str) -> None:
-        """Write the table of genres."""
-        self.table.write.parquet(path, "overwrite")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> GenreClasses:
-        """The classes that ``save`` wrote."""
-        table = spark.read.schema(_CLASS_SCHEMA).parquet(path)
-        leaders = sorted(table.where("leads").select("class_num", "genre", "share").collect())
-        return cls(table, [(row.genre, row.share) for row in leaders])
-
-
-def _class_number(leaders: list[str]) -> Column:
-    position = F.array_position(F.lit(leaders).cast("array<string>"), F.col("genre"))
-    return (F.coalesce(F.nullifzero(position), F.lit(len(leaders))) - 1).cast("int")
-
-
-@dataclass(frozen=True)
-class GenreModel:
-    """Predicts genres from a ``features`` vector. Without training examples it has no classifier and no opinion."""
-
-    classes: GenreClasses
+    genres: DataFrame
+    learnt: list[str | None]
     classifier: ProbabilisticClassificationModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame, estimator: ProbabilisticClassifier, most_classes: int = 100) -> GenreModel:
-        """Train on rows of ``features`` and ``genre``; a film of several genres is an example of each."""
-        classes = GenreClasses.of(examples, most_classes)
-        if not classes.leaders:
-            return cls(classes, None)
-        return cls(classes, estimator.fit(examples.select("features", classes.number().alias("label"))))
+    def fit(cls, examples: DataFrame, estimator: ProbabilisticClassifier, index: DataFrame | None = None) -> GenreModel:
+        """Train on rows of ``features`` and ``genre``; a film of several genres is an example of each.
+
+        ``index`` is the ``genre_index`` to number the classes by, by default that of the examples. Only pass one with
+        further genres to an estimator that allows for unused numbers, as logistic regression does.
+        """
+        counts = examples.groupBy("genre").agg(F.count("*").alias("examples"))
+        numbered = (index or genre_index(examples)).select("genre", "class_num")
+        genres = materialize(numbered.join(counts, "genre", "left").fillna(0, "examples"))
+        learnt = _learnt(genres)
+        # ``_learnt`` has checked the size of what is broadcast here.
+        labelled = examples.join(F.broadcast(genres), "genre").select("features", F.col("class_num").alias("label"))
+        return cls(genres, learnt, estimator.fit(labelled) if _has_examples(learnt) else None)
 
     def save(self, path: str) -> None:
         """Write the classifier and its genres, replacing an earlier model."""
-        writes = [lambda: self.classes.save(f"{path}/genres")]
+        writes = [lambda: filesystem.writer(self.genres).parquet(f"{path}/genres", "overwrite")]
         if self.classifier:
             writes.append(lambda: self.classifier.write().overwrite().save(f"{path}/classifier"))
-        run_together(self.classes.table.sparkSession, *writes)
+        run_together(self.genres.sparkSession, *writes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, kind: type[MLReadable]) -> GenreModel:
         """The model that ``save`` wrote, whose classifier is of this ``kind``."""
-        classes = GenreClasses.load(spark, f"{path}/genres")
-        return cls(classes, kind.load(f"{path}/classifier") if classes.leaders else None)
+        genres = spark.read.schema("genre string, class_num int, examples bigint").parquet(f"{path}/genres")
+        learnt = _learnt(genres)
+        return cls(genres, learnt, kind.load(f"{path}/classifier") if _has_examples(learnt) else None)
+
+    def examples_per_genre(self) -> DataFrame:
+        """Each ``genre`` that was learnt, with its number of training ``examples``."""
+        return self.genres.where(F.col("examples") > 0).select("genre", "examples")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` with ``predicted_genre`` and its ``probability``; ties go to the least name."""
-        scored = self._with_class_probabilities(rows)
-        names = F.lit([genre for genre, _ in self.classes.leaders]).cast("array<string>")
-        shares = F.lit([share for _, share in self.classes.leaders]).cast("array<double>")
-        negated = F.zip_with("class_probabilities", shares, lambda probability, share: -probability * share)
-        best = F.array_min(F.arrays_zip(negated.alias("negated"), names.alias("genre")))
-        return scored.withColumn("best", best).select(
+        return self._with_chances(rows).withColumn("best", F.array_min("chances")).select(
             *rows.drop("features").columns,
             F.col("best.genre").alias("predicted_genre"),
             (-F.col("best.negated")).alias("probability"),
         )
 
-    def probabilities(self, rows: DataFrame) -> DataFrame:
-        """Each row once per ``genre`` of the training set, with its ``probability`` in place of ``features``."""
+    def rank(self, rows: DataFrame) -> DataFrame:
+        """Each row once per learnt ``genre``, with ``probability`` and ``genre_rank`` in place of ``features``."""
         kept = rows.drop("features").columns
-        by_class = self._with_class_probabilities(rows).select(
-            *kept, F.posexplode("class_probabilities").alias("class_num", "of_class")
-        )
-        probability = (F.col("of_class") * F.col("share")).alias("probability")
-        return by_class.join(self.classes.table, "class_num").select(*kept, "genre", probability)
+        ranked = self._with_chances(rows).select(*kept, F.posexplode(F.array_sort("chances")).alias("index", "chance"))
+        probability = (-F.col("chance.negated")).alias("probability")
+        return ranked.select(*kept, "chance.genre", probability, (F.col("index") + 1).alias("genre_rank"))
 
-    def _with_class_probabilities(self, rows: DataFrame) -> DataFrame:
+    def _with_chances(self, rows: DataFrame) -> DataFrame:
+        """Add ``chances``: for each learnt genre its ``negated`` probability and name, so that the best is least."""
         if not self.classifier:
-            return rows.withColumn("class_probabilities", F.lit(None).cast("array<double>"))
-        return self.classifier.transform(rows).withColumn("class_probabilities", vector_to_array(F.col("probability")))
+            return rows.withColumn("chances", F.lit(None).cast("array<struct<negated: double, genre: string>>"))
+        names = F.lit(self.learnt).cast("array<string>").alias("genre")
+        classes = F.arrays_zip(vector_to_array(F.col("probability")).alias("weight"), names)
+        scored = self.classifier.transform(rows).withColumn("known", F.filter(classes, lambda c: c.genre.isNotNull()))
+
+        def shares_of(total: Column) -> Column:
+            return F.transform("known", lambda c: F.struct((-c.weight / total).alias("negated"), c.genre))
+
+        chances = F.aggregate("known", F.lit(0.0), lambda total, c: total + c.weight, shares_of)
+        return scored.withColumn("chances", chances)
+
+
+def _learnt(genres: DataFrame) -> list[str | None]:
+    rows = genres.orderBy("class_num").take(MOST_GENRES + 1)
+    if len(rows) > MOST_GENRES:
+        raise ValueError(f"there are more than {MOST_GENRES} genres; clean the genre names before training")
+    return [row.genre if row.examples else None for row in rows]
+
+
+def _has_examples(learnt: list[str | None]) -> bool:
+    return any(genre is not None for genre in learnt)

@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reelmart.functions.values import positive
 from reelmart.models.genre_model import GenreModel
 from reelmart.operators.combine import union_all
-from reelmart.operators.skew import split_join
 from reelmart.plans.lists import COMPANIES, COUNTRIES, GENRES, LANGUAGES, FilmList
 from reelmart.plans.movies import records, typed_movies
 from reelmart.plans.posters import TEST, TEST_ONE_IN, TRAINING
@@ -19,8 +18,6 @@ from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Output, Warehouse
 
 _WORD_BUCKETS = 1 << 15
-_NAMED_TRAITS = 300
-_OTHER_TRAIT = "other"
 # A trait's effect is estimated as if about this many further films had shown none.
 _TRAIT_DAMPING = 25
 
@@ -53,61 +50,51 @@ def overview_genre_model(spark: SparkSession, data_dir: str, output: Output = No
     return model.predict(films).select("movie_id", "split", "predicted_genre", hit.alias("hit"))
 
 
-def _revenue_inputs(exports: Exports) -> tuple[DataFrame, list[str]]:
-    """The movies with ``log_revenue``, ``split`` and their measures, each with a flag for being unknown."""
-    measures = {
-        "log_popularity": F.log(positive(F.col("popularity")) + 0.1),
-        "log_runtime": F.log1p("runtime"),
-        # Years outside the history of film are typing errors and must not dominate the fit.
-        "year": F.when(F.year("release_date").between(1870, 2100), F.year("release_date") - 2000),
-    }
-    inputs = {name: F.zeroifnull(value) for name, value in measures.items()}
-    inputs |= {f"no_{name}": value.isNull() for name, value in measures.items()}
-    films = typed_movies(exports["movies_metadata"]).select(
-        "movie_id",
-        _split(F.isnotnull("revenue"), "unknown").alias("split"),
-        F.log("revenue").alias("log_revenue"),
-        *[value.alias(name) for name, value in inputs.items()],
-    )
-    return materialize(films), list(inputs)
-
+def _steps_passed(name: str, steps: Column) -> Column:
+    """A measure as traits: one for each step from the usual value to it, so that close values share most of theirs."""
+    passed = F.sequence(F.lit(0), F.round(steps).cast("int"))
+    return F.coalesce(F.transform(passed, lambda step: F.concat(F.lit(f"{name}:"), step)), F.lit([f"no {name}"]))
 
-def _with_traits(exports: Exports, films: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Add ``traits``: the film's genres, languages, companies and countries.
 
-    Those most frequent in training keep their names and all others count as one, which bounds the model's size.
-    """
+def _revenue_inputs(exports: Exports) -> DataFrame:
+    """The movies with ``split``, ``log_revenue`` and ``traits``: their measures and all names in their four lists."""
 
-    def traits_from(film_list: FilmList) -> DataFrame:
+    def names_from(film_list: FilmList) -> DataFrame:
         trait = F.concat(F.lit(f"{film_list.kind}:"), film_list.kind)
         return film_list.links(exports).select("movie_id", trait.alias("trait"))
 
-    traits = materialize(union_all(map(traits_from, (GENRES, LANGUAGES, COMPANIES, COUNTRIES))))
-    in_training = split_join(traits, films.where(F.col("split") == TRAINING), "movie_id", "left_semi")
-    frequent = in_training.groupBy("trait").count().where(F.col("count") >= 10).orderBy(F.desc("count"), "trait")
-    named = [row.trait for row in frequent.take(_NAMED_TRAITS)]
-    trait = F.when(F.col("trait").isin(named), F.col("trait")).otherwise(_OTHER_TRAIT)
-    per_film = traits.groupBy("movie_id").agg(F.collect_set(trait).alias("traits"))
-    films = films.join(per_film, "movie_id", "left").withColumn("traits", F.coalesce("traits", F.array()))
-    return materialize(films), [*named, _OTHER_TRAIT]
+    names = union_all(map(names_from, (GENRES, LANGUAGES, COMPANIES, COUNTRIES)))
+    per_film, year = names.groupBy("movie_id").agg(F.collect_set("trait").alias("names")), F.year("release_date")
+    traits = F.concat(
+        F.coalesce("names", F.array()),
+        _steps_passed("popularity", 4 * F.log(positive(F.col("popularity")) + 0.1)),
+        _steps_passed("runtime", 4 * F.log((F.col("runtime") + 1) / 100)),
+        # Years outside the history of film are typing errors.
+        _steps_passed("year", F.when(year.between(1870, 2100), (year - 2000) / 5)),
+    )
+    films = typed_movies(exports["movies_metadata"]).join(per_film, "movie_id", "left")
+    split = _split(F.isnotnull("revenue"), "unknown").alias("split")
+    return films.select("movie_id", split, F.log("revenue").alias("log_revenue"), traits.alias("traits"))
 
 
-def revenue_model(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Estimate every film's log revenue from its other metadata by ridge regression, saved as ``RevenueModel``."""
-    exports = Exports(spark, data_dir)
-    films, measures = _revenue_inputs(exports)
-    films, traits = _with_traits(exports, films)
+def revenue_model(
+    spark: SparkSession, data_dir: str, output: Output = None, *, trait_buckets: int = 1 << 17
+) -> DataFrame:
+    """Estimate every film's log revenue from its other metadata by ridge regression, saved as ``RevenueModel``.
+
+    Every name has an effect, however rare; traits are hashed to ``trait_buckets`` weights. For training, revenues are
+    clipped to their 2nd and 98th percentiles, since one that was typed in millions would drag the whole fit down.
+    """
+    films = materialize(_revenue_inputs(Exports(spark, data_dir)))
     training = films.where(F.col("split") == TRAINING)
     count, usual = training.agg(F.count("*"), F.percentile_approx("log_revenue", [0.02, 0.98])).first()
     if not count:
         predicted = films.withColumn("prediction", F.lit(None).cast("double"))
     else:
         stages = [
-            CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="trait_flags"),
-            VectorAssembler(inputCols=[*measures, "trait_flags"], outputCol="features"),
-            LinearRegression(regParam=_TRAIT_DAMPING / count, standardization=False, solver="normal"),
+            HashingTF(inputCol="traits", outputCol="features", numFeatures=trait_buckets, binary=True),
+            LinearRegression(regParam=_TRAIT_DAMPING / count, standardization=False, solver="l-bfgs", maxIter=40),
         ]
-        # A revenue of 7 was typed in millions; left as it is, it would pull the whole fit towards itself.
         label = F.least(F.greatest("log_revenue", F.lit(usual[0])), F.lit(usual[1]))
         model = Pipeline(stages=stages).fit(training.withColumn("label", label))
         model.write().overwrite().save(Warehouse.at(spark, output).path("RevenueModel"))

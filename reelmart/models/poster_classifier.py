@@ -4,102 +4,113 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelmart.functions.paths import unescape_name
-from reelmart.imaging.frames import readable, unreadable
-from reelmart.models.encoders import ImageEncoder
+from reelmart.functions.paths import readable_path
+from reelmart.imaging.folders import describe_folder
+from reelmart.imaging.frames import describe_images, readable, unreadable
+from reelmart.imaging.pixels import block_means, resize
 from reelmart.models.genre_model import GenreModel
-from reelmart.operators.combine import run_together, single_row, union_all
-from reelmart.plans.posters import TEST, TRAINING, labelled, served
+from reelmart.operators.combine import run_together, union_all
+from reelmart.operators.skew import split_join
+from reelmart.plans.posters import TEST, TRAINING, covered_labels, served
+from reelmart.posters.labels import write_label_index
 from reelmart.sources.exports import Exports
-from reelmart.sources.files import read_files
 from reelmart.storage.scratch import materialize
 from reelmart.storage.warehouse import Output, Warehouse
 
 POSTER_EXAMPLES = "PosterExamples"
 POSTER_MODEL = "PosterGenreModel"
+_IMAGE_SIDE, _THUMBNAIL_SIDE = 36, 6
+_ENCODING = "encoding array<float>"
+
+
+def _thumbnail(pixels: np.ndarray) -> dict:
+    return {"encoding": block_means(resize(pixels, _IMAGE_SIDE), _THUMBNAIL_SIDE).astype(np.float32)}
+
+
+def encode(images: DataFrame) -> DataFrame:
+    """``describe_images`` with the classifier's input as ``encoding``: a 6 by 6 RGB thumbnail, divided by 255."""
+    return describe_images(images, _thumbnail, _ENCODING)
+
+
+def encode_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``describe_folder`` with the same ``encoding``, for PNG and JPEG files."""
+    return describe_folder(spark, folder, _thumbnail, _ENCODING, jpeg=True)
 
 
 @dataclass(frozen=True)
 class PosterClassifier:
-    """A softmax regression over encoded images, saved together with its encoder and its genres."""
+    """A softmax regression over encoded images, saved together with its genres."""
 
-    encoder: ImageEncoder
     model: GenreModel
 
     @classmethod
-    def fit(cls, examples: DataFrame, encoder: ImageEncoder) -> PosterClassifier:
-        """Learn from the training rows among the examples, which have the ``encoding`` of this encoder."""
+    def fit(cls, examples: DataFrame, index: DataFrame) -> PosterClassifier:
+        """Learn from the training rows among the encoded examples, with classes numbered by the ``genre_index``."""
         training = examples.where(F.col("split") == TRAINING).withColumn("features", array_to_vector("encoding"))
         estimator = LogisticRegression(family="multinomial", regParam=0.05, maxIter=30, tol=1e-4)
-        return cls(encoder, GenreModel.fit(training, estimator))
+        return cls(GenreModel.fit(training, estimator, index))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the classifier, replacing an earlier one. The encoder's network stays where it is."""
-        settings = single_row(spark, size=self.encoder.size, network=F.lit(self.encoder.network).cast("string"))
-        run_together(spark, lambda: self.model.save(path), lambda: settings.write.json(f"{path}/encoder", "overwrite"))
+    def save(self, path: str) -> None:
+        """Write the classifier, replacing an earlier one."""
+        self.model.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PosterClassifier:
         """The classifier that ``save`` wrote."""
-        settings, model = run_together(
-            spark,
-            spark.read.json(f"{path}/encoder", "size int, network string").first,
-            lambda: GenreModel.load(spark, path, LogisticRegressionModel),
-        )
-        return cls(ImageEncoder(**settings.asDict()), model)
+        return cls(GenreModel.load(spark, path, LogisticRegressionModel))
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Replace ``encoding`` with ``predicted_genre`` and ``probability``; both are null where it is."""
-        width = self.model.classifier.numFeatures if self.model.classifier else 1
         # Spark ML fails on a null vector, so a blank one stands in and its prediction is dropped.
-        features = array_to_vector(F.coalesce("encoding", F.array_repeat(F.lit(0.0), width)))
+        features = array_to_vector(F.coalesce("encoding", F.array_repeat(F.lit(0.0), 3 * _THUMBNAIL_SIDE**2)))
         predicted = self.model.predict(encoded.withColumn("features", features))
         known = {name: F.when(F.isnotnull("encoding"), F.col(name)) for name in ("predicted_genre", "probability")}
         return predicted.withColumns(known).drop("encoding")
 
     def rank_genres(self, encoded: DataFrame, key: str) -> DataFrame:
-        """For every readable image, known by its unique ``key``, all genres with ``probability`` and ``genre_rank``."""
-        scored = self.model.probabilities(readable(encoded).select(key, array_to_vector("encoding").alias("features")))
-        ranking = Window.partitionBy(key).orderBy(F.desc("probability"), "genre")
-        return scored.withColumn("genre_rank", F.row_number().over(ranking))
-
-
-def train_poster_classifier(
-    exports: Exports,
-    warehouse: Warehouse,
-    model: str | None = None,
-    encoder: ImageEncoder = ImageEncoder(),
-    encoded: DataFrame | None = None,
-) -> PosterClassifier:
-    """Store the examples, train the classifier and save it at ``model``, by default in the warehouse.
-
-    Labels with a readable poster go to ``PosterExamples``, those with another to ``UnreadablePosters``. Pass the
-    served posters if they are already ``encoded``.
+        """For every readable image, known by its ``key``, all genres with ``probability`` and ``genre_rank``."""
+        return self.model.rank(readable(encoded).select(key, array_to_vector("encoding").alias("features")))
+
+
+def train_poster_classifier(exports: Exports, warehouse: Warehouse, model: str | None = None) -> PosterClassifier:
+    """Store the examples, train the classifier on them and save it at ``model``, by default in the warehouse.
+
+    Labels with a readable poster go to ``PosterExamples``, those with another to ``UnreadablePosters``. The classes
+    are numbered as in ``LabelIndex``, which is written anew.
     """
-    if encoded is None:
-        encoded = encoder.encode(served(exports.images("poster_files")))
-    posters = materialize(labelled(exports, encoded))
+    spark, files = exports.spark, served(exports.images("poster_files"))
     label = ("genre", "imdb_id", "split", "poster_url")
-    examples = readable(posters).select(*label, "encoding")
+
+    def with_encodings(labels: DataFrame) -> DataFrame:
+        """Decodes each cover of these labels once, and no other file."""
+        return split_join(labels, encode(files.join(labels, "poster_url", "left_semi")), "poster_url")
+
+    def store_examples() -> tuple[DataFrame, DataFrame]:
+        labels = materialize(covered_labels(exports))
+        stored = warehouse.write(POSTER_EXAMPLES, readable(with_encodings(labels)).select(*label, "encoding"))
+        return stored, labels.join(stored, ["genre", "imdb_id"], "left_anti")
 
     def train() -> PosterClassifier:
-        classifier = PosterClassifier.fit(examples, encoder)
-        classifier.save(exports.spark, model or warehouse.path(POSTER_MODEL))
+        classifier = PosterClassifier.fit(examples, index)
+        classifier.save(model or warehouse.path(POSTER_MODEL))
         return classifier
 
-    tables = {POSTER_EXAMPLES: examples, "UnreadablePosters": unreadable(posters, *label)}
-    return run_together(exports.spark, train, lambda: warehouse.write_all(tables))[0]
+    def report() -> None:
+        warehouse.write("UnreadablePosters", unreadable(with_encodings(materialize(unused)), *label))
+
+    (examples, unused), index = run_together(spark, store_examples, lambda: write_label_index(exports, warehouse))
+    return run_together(spark, train, report)[0]
 
 
 def saved_poster_classifier(exports: Exports, warehouse: Warehouse, model: str | None) -> PosterClassifier:
     """The classifier saved at ``model``; by default the warehouse's own, which is trained first if it has none."""
-    parts = ("encoder", "genres", "classifier/data")
-    if model is None and not all(warehouse.has(f"{POSTER_MODEL}/{part}") for part in parts):
+    if model is None and not all(warehouse.has(f"{POSTER_MODEL}/{part}") for part in ("genres", "classifier/data")):
         train_poster_classifier(exports, warehouse)
     return PosterClassifier.load(exports.spark, model or warehouse.path(POSTER_MODEL))
 
@@ -110,10 +121,8 @@ def accuracy_by_split(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("split").agg(F.count("*").alias("examples"), F.avg(hit).alias("accuracy"))
 
 
-def predict_examples(warehouse: Warehouse, classifier: PosterClassifier) -> DataFrame:
-    """Write ``PosterPredictions``: the stored examples with their predictions, or none if nothing was learnt."""
-    predictions = classifier.predict(warehouse.read(POSTER_EXAMPLES).drop("poster_url"))
-    return warehouse.write("PosterPredictions", predictions if classifier.model.classifier else predictions.limit(0))
+def _predict_examples(warehouse: Warehouse, classifier: PosterClassifier) -> DataFrame:
+    return classifier.predict(warehouse.read(POSTER_EXAMPLES).drop("poster_url"))
 
 
 def poster_genre_model(
@@ -121,13 +130,14 @@ def poster_genre_model(
 ) -> DataFrame:
     """Train and save the poster classifier, and return its prediction for every training and test example.
 
-    Also writes ``TrainingExamplesPerGenre`` and ``PosterAccuracy``. A film of three genres is three examples
-    with one image, so accuracy cannot come near 1.
+    Writes them as ``PosterPredictions``, which is empty if nothing was learnt, with ``TrainingExamplesPerGenre`` and
+    ``PosterAccuracy``. A film of three genres is three examples with one image, so accuracy cannot come near 1.
     """
     warehouse = Warehouse.at(spark, output)
     classifier = train_poster_classifier(Exports(spark, data_dir), warehouse, model)
-    predictions = predict_examples(warehouse, classifier)
-    per_genre = classifier.model.classes.table.select("genre", "examples")
+    predicted = _predict_examples(warehouse, classifier)
+    predictions = warehouse.write("PosterPredictions", predicted if classifier.model.classifier else predicted.limit(0))
+    per_genre = classifier.model.examples_per_genre()
     warehouse.write_all({"TrainingExamplesPerGenre": per_genre, "PosterAccuracy": accuracy_by_split(predictions)})
     return predictions
 
@@ -135,10 +145,13 @@ def poster_genre_model(
 def poster_class_report(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Train the poster classifier and report its precision and recall per split and genre.
 
-    ``PosterConfusion`` gets the confusion matrix of each split, which shows what a genre is mistaken for.
+    ``PosterConfusion`` gets the confusion matrix of each split, which shows what a genre is mistaken for. Without
+    training examples all genres are equally likely, so every test example counts as predicted to be the least.
     """
     warehouse = Warehouse.at(spark, output)
-    predictions = predict_examples(warehouse, train_poster_classifier(Exports(spark, data_dir), warehouse))
+    predicted = _predict_examples(warehouse, train_poster_classifier(Exports(spark, data_dir), warehouse))
+    guess = F.coalesce("predicted_genre", warehouse.read(POSTER_EXAMPLES).select(F.min("genre")).scalar())
+    predictions = warehouse.write("PosterPredictions", predicted.withColumn("predicted_genre", guess))
     confusion = predictions.groupBy("split", "genre", "predicted_genre").agg(F.count("*").alias("examples"))
     confusion = warehouse.write("PosterConfusion", confusion)
 
@@ -168,17 +181,13 @@ def predict_poster_genres(
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     classifier = saved_poster_classifier(exports, warehouse, model)
     uploads = exports.images("poster_uploads").select("upload_id", "image_bytes")
-    uploads = materialize(classifier.encoder.encode(uploads))
+    uploads = materialize(encode(uploads))
     warehouse.write("UnreadableUploads", unreadable(uploads, "upload_id"))
     return classifier.rank_genres(uploads, "upload_id")
 
 
 def predict_files(spark: SparkSession, images: str, model: str) -> DataFrame:
-    """Rank the genres for one image file or a folder of them. An unreadable file gets one row with its ``problem``."""
-    classifier = PosterClassifier.load(spark, model)
-    files = read_files(spark, images).select(
-        F.array_join(F.transform("names", unescape_name), "/").alias("file"), F.col("content").alias("image_bytes")
-    )
-    encoded = materialize(classifier.encoder.encode(files))
-    ranked = classifier.rank_genres(encoded, "file")
+    """Rank the genres for a PNG or JPEG file or a folder of them. An unreadable one gets a row with its ``problem``."""
+    encoded = encode_folder(spark, images).withColumn("file", readable_path("names"))
+    ranked = PosterClassifier.load(spark, model).rank_genres(encoded, "file")
     return union_all([ranked, unreadable(encoded, "file")]).orderBy("file", "genre_rank")

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.imaging.frames import describe_images
-from reelmart.operators.ordering import number_rows
 from reelmart.operators.skew import count_up
 from reelmart.plans.lists import GENRES
 from reelmart.plans.movies import accepted, short_id
-from reelmart.plans.posters import labelled, labels, served, split_labels
+from reelmart.plans.posters import genre_index, labelled, labels, served, split_labels
 from reelmart.sources.exports import Exports
 from reelmart.storage.warehouse import Output, Warehouse
 
@@ -26,12 +25,17 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_up(pairs, "copies", "copy").select("imdb_id", "title", "genre")
 
 
+def write_label_index(exports: Exports, warehouse: Warehouse) -> DataFrame:
+    """Create or replace ``LabelIndex`` and return what it holds."""
+    return warehouse.write("LabelIndex", genre_index(labels(exports["movies_metadata"])))
+
+
 def label_index(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Write ``LabelIndex``, which numbers the genres from 0 in order of their names and counts their films."""
-    genres = labels(Exports(spark, data_dir)["movies_metadata"]).groupBy("genre").agg(F.count("*").alias("film_count"))
-    class_num = (F.col("place") - 1).cast("int").alias("class_num")
-    index = number_rows(genres, ["genre"]).select("genre", class_num, "film_count")
-    return Warehouse.at(spark, output).write("LabelIndex", index)
+    """Write ``LabelIndex``, which numbers the genres from 0 in order of their names and counts their films.
+
+    The poster classifier is trained on these numbers, so they decode its output.
+    """
+    return write_label_index(Exports(spark, data_dir), Warehouse.at(spark, output))
 
 
 def genre_split(spark: SparkSession, data_dir: str) -> DataFrame:

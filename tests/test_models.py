@@ -9,8 +9,9 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.linalg import Vectors
 
 from reelmart import jobs
+from reelmart.models import genre_model
 from reelmart.models.genre_model import GenreModel
-from tests.odd_rows import film, vote
+from tests.odd_rows import cell, film, vote
 from tests.support import assert_rows, rows_of, stated, write_tables
 
 
@@ -80,7 +81,7 @@ def test_overviews_predict_genres(spark, medium, warehouse):
     commonest = learnt.most_common(1)[0][0]
     assert np.mean([row.hit - (commonest in genres[row.movie_id]) for row in rows if row.split == "test"]) >= 0.1
     saved = GenreModel.load(spark, warehouse.path("OverviewGenreModel"), NaiveBayesModel)
-    assert_rows(saved.classes.table.select("genre", "examples"), learnt.items())
+    assert_rows(saved.examples_per_genre(), learnt.items())
 
 
 def test_metadata_predicts_revenue(spark, medium, warehouse):
@@ -109,14 +110,19 @@ def test_models_with_next_to_nothing_to_learn_from(spark, tmp_path, known, genre
     assert [row.predicted_log_revenue for row in jobs.revenue_model(spark, folder).collect()] == [revenue] * 2
 
 
-def test_rare_genres_share_a_class_and_still_get_their_own_probability(spark, tmp_path):
-    signs = {"Drama": [9, 0], "Stray": [0, 9], "Torn": [0, 9]}
-    rows = [(genre, Vectors.dense(signs[genre])) for genre in ["Drama"] * 5 + ["Stray"] * 3 + ["Torn"]]
+def test_each_of_many_genres_has_a_class_of_its_own(spark, tmp_path, monkeypatch):
+    rows = [(f"Genre {number}", Vectors.sparse(130, {number: 9})) for number in range(130)]
     examples = spark.createDataFrame(rows, ["genre", "features"])
-    GenreModel.fit(examples, NaiveBayes(), most_classes=2).save(str(tmp_path))
-    model = GenreModel.load(spark, str(tmp_path), NaiveBayesModel)
-    unknown = examples.where("genre = 'Torn'").drop("genre")
-    probabilities = dict(model.probabilities(unknown).collect())
-    assert model.classifier.numClasses == 2
-    assert probabilities == pytest.approx({"Drama": 0, "Stray": 0.75, "Torn": 0.25}, abs=1e-9)
-    assert_rows(model.predict(unknown), [("Stray", probabilities["Stray"])])
+    GenreModel.fit(examples, NaiveBayes()).save(str(tmp_path))
+    predicted = GenreModel.load(spark, str(tmp_path), NaiveBayesModel).predict(examples)
+    assert_rows(predicted.drop("probability"), [(genre, genre) for genre, _ in rows])
+    monkeypatch.setattr(genre_model, "MOST_GENRES", 129)
+    with pytest.raises(ValueError, match="more than 129 genres"):
+        GenreModel.fit(examples, NaiveBayes())
+
+
+def test_a_company_with_a_single_film_moves_the_revenue_estimate(spark, tmp_path):
+    films = [film(n, revenue=str(10 ** (4 + n % 4)), production_companies=cell(f"Studio {n}")) for n in range(400)]
+    films += [film(1_000 + n, production_companies=cell(f"Studio {n}")) for n in (3, 4, 999)]
+    unknown = jobs.revenue_model(spark, write_tables(tmp_path, movies_metadata=films)).where("split = 'unknown'")
+    assert [row.movie_id for row in unknown.orderBy("predicted_log_revenue").collect()] == [1_004, 1_999, 1_003]

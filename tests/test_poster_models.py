@@ -2,12 +2,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 
 from reelmart import jobs
 from reelmart.cli import main
-from reelmart.models.convnet import ConvNet
-from reelmart.models.encoders import ImageEncoder
-from reelmart.models.network_training import TrainedNetwork
+from reelmart.models.poster_classifier import predict_files
 from reelmart.storage.warehouse import Warehouse
 from tests import pictures
 from tests.odd_rows import day, film
@@ -124,62 +124,66 @@ def test_one_poster_of_two_genres_is_a_tie_that_goes_to_the_least_name(spark, tm
     assert_rows(jobs.poster_genre_model(spark, folder), expected)
 
 
-def test_the_network_s_gradient_matches_finite_differences():
-    chance, network = np.random.default_rng(8), ConvNet(size=16, classes=3)
-    weights = network.initial_weights(chance)
-    weights = weights + chance.normal(0, 0.01, len(weights))
-    images, targets = chance.random((2, 16, 16, 3)), np.array([[1.0, 0, 1], [0, 1, 0]])
+def test_the_label_index_decodes_the_saved_model(spark, medium, trained):
+    classifier = LogisticRegressionModel.load(trained.path("PosterGenreModel/classifier"))
+    raw = classifier.transform(trained.read("PosterExamples").withColumn("features", array_to_vector("encoding")))
+    genres = {row.class_num: row.genre for row in jobs.label_index(spark, medium).collect()}
+    decoded = [(imdb_id, genres[number]) for imdb_id, number in raw.select("imdb_id", "prediction").collect()]
+    assert_rows(trained.read("PosterPredictions").select("imdb_id", "predicted_genre"), decoded)
 
-    def assess(at: np.ndarray):
-        return network.assess(at, images, targets, dropout=np.random.default_rng(0))
 
-    gradient = assess(weights)[1]
-    for part in np.array_split(np.arange(len(weights)), 70):
-        step = np.zeros_like(weights)
-        step[part] = chance.normal(0, 1e-8, len(part))
-        rise = assess(weights + step)[0][0] - assess(weights - step)[0][0]
-        assert rise == pytest.approx(2 * gradient @ step, rel=1e-3)
-
-
-def test_the_network_learns_genres_across_several_tasks(spark, medium):
-    history = jobs.poster_conv_net_trial(spark, medium).orderBy("epoch").collect()
-    assert [row.epoch for row in history] == list(range(1, 21))
-    assert history[-1].training_loss < history[0].training_loss and history[-1].test_loss < history[0].test_loss
-    assert history[-1].test_accuracy >= guessing_accuracy(medium) + 0.05
-
-
-def test_the_network_trains_at_full_size(spark, odd, warehouse):
-    (epoch,) = jobs.poster_conv_net(spark, odd, warehouse, epochs=1).collect()
-    assert np.isfinite(epoch).all()
-    assert TrainedNetwork.load(spark, warehouse.path("PosterConvNet/network")).network.size == 224
-
-
-def test_a_classifier_on_a_pretrained_network_beats_guessing(spark, medium, warehouse):
-    scored = jobs.poster_transfer_model(spark, medium, warehouse).collect()
-    assert {imdb_id for _, imdb_id, _ in examples(medium)} < {row.imdb_id for row in scored}
-    assert warehouse.read("PosterAccuracy").where("split = 'test'").first().accuracy >= guessing_accuracy(medium) + 0.05
-
-
-def averaging_network(size: int) -> bytes:
-    """An ONNX file that averages each channel, written field by field as protocol buffers."""
-
-    def field(number: int, *parts: bytes | int) -> bytes:
-        if isinstance(parts[0], int):
-            return bytes([number << 3, *parts])
-        return bytes([number << 3 | 2, sum(map(len, parts))]) + b"".join(parts)
-
-    def floats(number: int, name: bytes, *shape: int) -> bytes:
-        dimensions = field(2, *(field(1, field(1, length)) for length in shape))
-        return field(number, field(1, name), field(2, field(1, field(1, 1), dimensions)))
-
-    node = field(1, field(1, b"x"), field(2, b"y"), field(4, b"GlobalAveragePool"))
-    graph = field(7, node, field(2, b"g"), floats(11, b"x", 1, 3, size, size), floats(12, b"y", 1, 3, 1, 1))
-    return field(1, 8) + graph + field(8, field(2, 13))
-
-
-def test_an_onnx_network_encodes_scaled_rgb(spark, tmp_path):
-    pytest.importorskip("onnxruntime")
-    (tmp_path / "average.onnx").write_bytes(averaging_network(16))
-    images = spark.createDataFrame([(pictures.plain_colour(255, 51, 0),)], "image_bytes binary")
-    encoded = ImageEncoder(16, str(tmp_path / "average.onnx")).encode(images)
-    assert encoded.first().encoding == pytest.approx([1, 0.2, 0])
+def test_the_class_report_counts_test_pairs_even_if_nothing_was_learnt(spark, tmp_path):
+    folder = write_tables(
+        tmp_path,
+        movies_metadata=[film(number, "War") for number in range(1, 6)],
+        poster_lookups=[(1, "1", day(1), 200, "cover")],
+        poster_files=[("cover", pictures.plain_colour(9, 9, 9))],
+    )
+    expected = [("test", "War", 1, 1, 1, 1.0, 1.0, 1.0), ("training", "War", 0, 0, 0, None, None, None)]
+    assert_rows(jobs.poster_class_report(spark, folder), expected)
+
+
+def test_training_from_the_exported_folder_equals_training_from_the_catalogue(spark, medium, trained):
+    scored = jobs.train_from_poster_folder(spark, medium).collect()
+    expected = {row[:3]: row.predicted_genre for row in trained.read("PosterPredictions").collect()}
+    assert {row[:3] for row in scored if row.usable} == expected.keys()
+    assert np.mean([row.predicted_genre == expected[row[:3]] for row in scored if row.usable]) > 0.97
+    assert {row[-2:] for row in scored if not row.usable} == {(None, None)}
+    assert {(row.class_num, row.genre) for row in scored} == set(enumerate(sorted({row.genre for row in scored})))
+
+
+def as_jpeg(spark, png: bytes) -> bytes:
+    java_io, image_io = spark._jvm.java.io, spark._jvm.javax.imageio.ImageIO
+    file = java_io.ByteArrayOutputStream()
+    assert image_io.write(image_io.read(java_io.ByteArrayInputStream(png)), "jpg", file)
+    return bytes(file.toByteArray())
+
+
+def test_a_folder_that_mixes_jpeg_and_png_trains_and_scores(spark, warehouse, tmp_path):
+    red, blue = pictures.plain_colour(220, 20, 20), pictures.plain_colour(20, 20, 220)
+    grey = pictures.encode(np.full((5, 5, 1), 120), colour=0)
+    files = {
+        "training/War/1.png": as_jpeg(spark, red),
+        "training/Sea tale/2.jpg": blue,
+        "training/Noir/3.jpeg": as_jpeg(spark, grey),
+        "test/War/4.jpg": red,
+        "test/Sea tale/5.jpg": as_jpeg(spark, blue),
+        "test/Lost/6.jpg": as_jpeg(spark, blue)[:40],
+        "test/Noir/7.jpg": b"",
+        "stray.jpg": red,
+    }
+    for name, content in files.items():
+        (tmp_path / "images" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "images" / name).write_bytes(content)
+    folder, model = str(tmp_path / "images"), str(tmp_path / "model")
+    scored = jobs.train_from_poster_folder(spark, "never read", warehouse, folder=folder, model=model)
+    assert rows_of(scored.orderBy("imdb_id").select("class_num", "predicted_genre")) == [
+        *[(3, "War"), (2, "Sea tale"), (1, "Noir")],
+        *[(3, "War"), (2, "Sea tale"), (0, None), (1, None)],
+    ]
+    problems = sorted(row.problem for row in warehouse.read("FolderSkippedFiles").collect())
+    assert problems == ["damaged JPEG", "no bytes", "not in a genre folder"]
+    assert_rows(warehouse.read("FolderAccuracy"), [("training", 3, 1.0), ("test", 2, 1.0)])
+    ranked = predict_files(spark, f"{folder}/test/Sea tale/5.jpg", model).collect()
+    assert len(ranked) == 3 and ranked[0].genre == "Sea tale"
+    assert jobs.poster_folder_scan(spark, "never read", warehouse, folder=folder).count() == 2
