@@ -1,11 +1,11 @@
-"""Reports on how each film is rated."""
+"""Reports on how films are rated and on those who rate them."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions.values import utc_day
 from reelmart.models.biases import BiasModel
-from reelmart.plans.votes import distinct_votes, mean_rating, standing_ratings, tally
+from reelmart.plans.votes import distinct_votes, mean_rating, standing_ratings, tally, valid
 from reelmart.sources.exports import Exports
 from reelmart.storage.scratch import materialize
 
@@ -30,6 +30,25 @@ def rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users who first rated in each UTC month, how many rate again in each later one.
+
+    A user's votes shrink to a set of months before the shuffle, so the calendar bounds even the busiest user's row.
+    """
+    month = F.trunc(utc_day("rated_at"), "month")
+    users = valid(Exports(spark, data_dir)["ratings"]).groupBy("user_id").agg(F.collect_set(month).alias("months"))
+    active = (
+        users.withColumn("cohort_month", F.array_min("months"))
+        .select("cohort_month", F.explode("months").alias("month"))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_users"))
+        .withColumn("cohort_users", F.max("active_users").over(Window.partitionBy("cohort_month")))
+    )
+    months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
+    retention = (F.col("active_users") / F.col("cohort_users")).alias("retention")
+    return active.select("cohort_month", months_since.alias("months_since"), "cohort_users", "active_users", retention)
+
+
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str, *, iterations: int = 10) -> DataFrame:
     """Each film's mean rating, corrected for harsh and generous raters and pulled to the middle if votes are few."""
     ratings = standing_ratings(Exports(spark, data_dir)["ratings"]).select("user_id", "movie_id", "rating")

@@ -45,13 +45,10 @@ def _add_job(commands, job: Callable) -> None:
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             kind = (get_args(types[name]) or [types[name]])[0]
-            command.add_argument(
-                "--" + name.replace("_", "-"),
-                type=_READERS.get(kind, kind),
-                nargs="*" if get_origin(types[name]) is Sequence else None,
-                default=parameter.default,
-                help="default: %(default)s",
-            )
+            count = "*" if get_origin(types[name]) is Sequence else None
+            reading = {"action": "store_true"} if kind is bool else {"type": _READERS.get(kind, kind), "nargs": count}
+            option = "--" + name.replace("_", "-")
+            command.add_argument(option, default=parameter.default, help="default: %(default)s", **reading)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -7,11 +7,12 @@ takes ``output``, a folder or a ``Warehouse``; without it, a new folder below ``
 from reelmart.analytics.actors import actor_careers, actor_rank, actor_separation, costar_components, costar_pairs
 from reelmart.analytics.genres import genre_year_cube, keyword_genre_lift, top_movies_per_genre, user_genre_taste
 from reelmart.analytics.production import company_revenue_rank, country_language_mix
-from reelmart.analytics.ratings import bias_adjusted_ratings, rating_trend
+from reelmart.analytics.ratings import bias_adjusted_ratings, rater_retention, rating_trend
 from reelmart.analytics.similarity import similar_by_keywords, similar_by_ratings
 from reelmart.analytics.sketches import approx_frequent_keywords, approx_genre_audience, approx_genre_quantiles
 from reelmart.changes.catalog import catalog_upsert, genre_bridge_refresh
 from reelmart.changes.history import movie_history
+from reelmart.changes.serving import serve_current_catalog
 from reelmart.changes.vault import data_vault_load
 from reelmart.changes.votes import incremental_votes
 from reelmart.daily import daily_refresh
@@ -19,7 +20,7 @@ from reelmart.ingest.feeds import landed_csv_to_fact, read_credits_csv, read_met
 from reelmart.ingest.inference import infer_rating_types
 from reelmart.models.metadata import overview_genre_model, revenue_model
 from reelmart.models.poster_classifier import poster_class_report, poster_genre_model, predict_poster_genres
-from reelmart.models.poster_networks import poster_conv_net, poster_conv_net_trial, poster_transfer_model
+from reelmart.models.poster_folder import train_from_poster_folder
 from reelmart.models.ratings import rating_prediction, user_recommendations
 from reelmart.posters.colours import approx_similar_posters, poster_style_clusters
 from reelmart.posters.dataset import poster_dataset, poster_folder_scan
@@ -41,6 +42,7 @@ from reelmart.star.bridges import (
 from reelmart.star.build import movie_profiles, movie_star_build, snowflake_dimensions
 from reelmart.star.cast import cast_lossless, parse_cast_cells
 from reelmart.star.facts import fact_csv_roundtrip, fact_movies, fact_ratings, movie_catalog, rating_rollup
+from reelmart.star.people import dim_crew, dim_person
 from reelmart.streaming.arrivals import stream_keyword_files, stream_poster_scoring
 from reelmart.streaming.ratings import (
     stream_genre_activity,
@@ -63,6 +65,8 @@ JOBS = (
     movie_profiles,
     parse_cast_cells,
     cast_lossless,
+    dim_crew,
+    dim_person,
     fact_movies,
     fact_csv_roundtrip,
     rating_rollup,
@@ -83,6 +87,7 @@ JOBS = (
     movie_history,
     data_vault_load,
     incremental_votes,
+    serve_current_catalog,
     approx_similar_posters,
     poster_style_clusters,
     poster_dataset,
@@ -111,6 +116,7 @@ JOBS = (
     company_revenue_rank,
     country_language_mix,
     rating_trend,
+    rater_retention,
     bias_adjusted_ratings,
     similar_by_ratings,
     similar_by_keywords,
@@ -129,9 +135,7 @@ JOBS = (
     poster_genre_model,
     poster_class_report,
     predict_poster_genres,
-    poster_conv_net,
-    poster_conv_net_trial,
-    poster_transfer_model,
+    train_from_poster_folder,
     rating_prediction,
     user_recommendations,
     daily_refresh,

@@ -187,7 +187,7 @@ def tables() -> dict[str, list]:
         "movies_metadata": _metadata(),
         "ratings": _ratings(),
         "movie_keywords": listed,
-        "movie_credits": listed,
+        "movie_credits": [(*row, crew) for row, (_, crew) in zip(listed, reversed(listed))],
         "metadata_updates": _updates(),
         "poster_lookups": _lookups(),
         "poster_files": list(images.items()),

@@ -68,3 +68,17 @@ def test_rejected_metadata_is_kept_whole(spark, warehouse, tmp_path):
     rejected = film(2, "Drama", imdb_id="tt0113002", overview="Kept")
     jobs.metadata_validation(spark, write_tables(tmp_path, movies_metadata=[film(1), rejected]), warehouse)
     assert_rows(warehouse.read("RejectedMetadata"), [tuple(map(rejected.get, METADATA_COLUMNS))])
+
+
+def test_the_crew_bridge_has_every_entry_under_a_unique_key(spark, odd, warehouse):
+    crew = jobs.dim_crew(spark, odd, warehouse)
+    assert_as_stated(crew.drop("crew_business_key"), "crew_entries", odd)
+    assert crew.select("crew_business_key").dropna().distinct().count() == len(stated("crew_entries", odd))
+
+
+def test_each_credit_is_one_link_to_a_person_and_a_rerun_replaces_both_tables(spark, warehouse, tmp_path):
+    for person in (5, 6):
+        entries = repr([{"id": person, "name": "Jo"}, {"id": person, "name": "J0"}])
+        jobs.dim_person(spark, write_tables(tmp_path, movie_credits=[("7", entries, entries)] * 2), warehouse)
+    assert_rows(spark.table(warehouse.table_name("MoviePersons")), [(6, 7, "cast"), (6, 7, "crew")])
+    assert_rows(spark.table(warehouse.table_name("DimPerson")), [(6, "J0", 2, 0, 1, 1)])
