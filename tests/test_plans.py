@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from reelmart import jobs
 from reelmart.plans.movies import records
 from reelmart.plans.votes import standing_ratings
@@ -11,6 +13,11 @@ from reelmart.star.facts import movie_facts
 from tests.support import executed_plan
 
 
+@pytest.fixture(autouse=True)
+def generated_code(settings):
+    settings({"spark.sql.codegen.wholeStage": True})
+
+
 def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)", plan)]
 
@@ -20,7 +27,7 @@ def test_the_fact_table_pushes_the_reject_list_down_and_reads_two_rating_columns
     plan = executed_plan(movie_facts(exports["movies_metadata"], exports["ratings"]))
     assert re.search(r"PushedFilters: .*Not\(In\(imdb_id", plan)
     assert {"movie_id", "rating"} in columns_read(plan)
-    assert "partial_count" in plan
+    assert re.search(r"\*\(\d+\) HashAggregate.*partial_count", plan)
 
 
 def test_a_bridge_needs_no_shuffle_no_python_and_no_parse_in_a_filter(spark, odd):
