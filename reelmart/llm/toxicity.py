@@ -23,7 +23,10 @@ _SENTENCE_ENDS = b".!?\n"
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿"
 # Lengths of a word's beginnings and endings, counting the mark for its boundary.
 _BEGINNINGS, _ENDINGS = range(4, 11), range(5, 8)
-_STEPS, _LEARNING_RATE, _INITIAL_BIAS = 300, 0.3, -8.0
+_STEPS, _LEARNING_RATE, _HIDDEN_SHARE = 300, 0.3, 0.4
+_INITIAL_WEIGHT, _INITIAL_BIAS = 2.5, -8.0
+# The assumed chance that a text is labelled toxic although none of its sentences is.
+_LABEL_NOISE = 0.03
 _FINDINGS = "score double, offending array<struct<start: int, end: int, score: double>>"
 
 
@@ -38,10 +41,11 @@ class _Sentences:
         vocabulary, self.word_types = self.words.vocabulary()
         bare = pc.utf8_trim(pc.utf8_lower(vocabulary.cast(pa.string())), _TYPOGRAPHIC_MARKS)
         marked = pc.binary_join_element_wise("<", bare, ">", "")
-        lengths = pc.utf8_length(marked)
+        letters = pc.utf8_length(bare)
 
         def longer_than(length: int) -> pa.Array:
-            return pc.if_else(pc.greater(lengths, length), marked, None)
+            """A whole word is no beginning or ending of itself, so a harmless one can be the stem of insults."""
+            return pc.if_else(pc.greater_equal(letters, length), marked, None)
 
         self.features = [
             marked,
@@ -95,7 +99,7 @@ def fit_toxicity(
     sample_rows: int = 4_000,
     sample_bytes: int = 6 << 20,
     features: int = 2_000,
-    penalty: float = 0.5,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Fit the sentence model to the documents whose ``label`` in ``labels`` is 1 (toxic) or 0.
 
@@ -145,21 +149,23 @@ def _distinct(values: np.ndarray) -> np.ndarray:
 def _maximise_likelihood(sentences: _Sentences, names: list[str], toxic: np.ndarray, penalty: float) -> np.ndarray:
     """The weights followed by the bias, by projected Adam.
 
-    The penalty is phased in, so that features first grow and then compete for the documents that they explain.
+    The penalty is phased in, so that features first grow and then compete for the documents that they explain. One
+    insult is enough to explain a label, so each step hides some sentences of toxic texts for the others to be learnt.
     """
     sentence, feature = sentences.occurrences(names)
     marked, sentence = np.unique(sentence, return_inverse=True)
     # All the featureless sentences of a text have the same score, so one instance stands for them.
     plain = np.bincount(np.delete(sentences.text, marked), minlength=len(toxic))
-    text, copies = np.append(sentences.text[marked], np.arange(len(toxic))), np.append(np.ones(len(marked)), plain)
+    text, in_clean_text = np.append(sentences.text[marked], np.arange(len(toxic))), ~toxic[sentences.text[marked]]
 
-    parameters = np.append(np.zeros(len(names)), _INITIAL_BIAS)
+    parameters, chance = np.append(np.full(len(names), _INITIAL_WEIGHT), _INITIAL_BIAS), np.random.RandomState(0)
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for progress in np.arange(_STEPS) / _STEPS:
+        copies = np.append(in_clean_text | (chance.random(len(marked)) >= _HIDDEN_SHARE), plain)
         logits = parameters[-1] + np.bincount(sentence, parameters[feature], len(text))
         hazards = np.logaddexp(0, logits)
-        scores = -np.expm1(-np.bincount(text, copies * hazards))
-        slopes = copies * np.exp(logits - hazards) * (1 - toxic / np.maximum(scores, 1e-12))[text]
+        scores = 1 - (1 - _LABEL_NOISE) * np.exp(-np.bincount(text, copies * hazards))
+        slopes = copies * np.exp(logits - hazards) * (1 - toxic / scores)[text]
         by_feature = np.bincount(feature, slopes[sentence], len(names)) + penalty * min(1, 3 * progress)
         gradient = np.append(by_feature, slopes.sum())
         mean += 0.2 * (gradient - mean)
