@@ -37,9 +37,10 @@ def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: in
     require_at_least(1, least=least)
     size = F.col("size")
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    (largest, ordinary_meetings), rows = run_together(
+    (largest, ordinary_meetings), (items,), rows = run_together(
         memberships.sparkSession,
         sizes.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(F.when(size <= crowd, size * size)))).first,
+        memberships.agg(F.approx_count_distinct("item")).first,
         lambda: salted(memberships, "item", by="group", size=busy),
     )
     rows = rows.select(
@@ -49,11 +50,8 @@ def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: in
         F.when(F.col("parts") > 1, F.col("part")).alias("lane"),
         F.lit(0).alias("held_groups"),
     )
-    if largest <= crowd:
-        return _candidates(rows.withColumns({"parts": F.lit(1), "part": F.lit(0)}), least)
-
     # Holding a group back costs a member one probe per partner, so it pays if the group has more members than that.
-    giant = max(crowd, ordinary_meetings / memberships.agg(F.approx_count_distinct("item")).first()[0])
+    giant = max(crowd, ordinary_meetings / max(items, 1))
     if largest <= giant:
         return _candidates(salted(rows, "group", by="item", size=crowd), least)
     rows = materialize(_hold_back(split_join(rows, sizes.where(size > giant), "group", "left"), least - 1))

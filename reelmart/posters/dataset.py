@@ -11,7 +11,7 @@ from reelmart.imaging.frames import readable, unreadable
 from reelmart.operators.skew import shuffle_width
 from reelmart.plans.posters import labelled, served
 from reelmart.sources.exports import Exports
-from reelmart.sources.files import read_files, write_files
+from reelmart.sources.files import write_files
 from reelmart.storage.warehouse import Output, Warehouse
 
 _MEANS = ("mean_red", "mean_green", "mean_blue")
