@@ -56,7 +56,7 @@ class Scratch:
         a true size, from which Spark decides whether it is small enough to broadcast.
         """
         path = self.new_path()
-        with _releasing_shuffles(rows.sparkSession):
+        with releasing_shuffles(rows.sparkSession):
             rows.write.options(**options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -74,8 +74,11 @@ class Scratch:
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have a write's shuffle files deleted as it ends, not at some later garbage collection, unless configured."""
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a query's shuffle files are deleted as it ends, not at some later garbage collection.
+
+    This is a setting of the session, so it is meant for jobs whose steps run in turn. One made by the user is kept.
+    """
     if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
         yield
         return
