@@ -5,14 +5,17 @@ benchmark items. All but the last return the rows that they keep unchanged, with
 input gives empty output, and null texts count as empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.llm.decontamination import drop_contaminated
 from reelmart.llm.exact_duplicates import drop_exact_duplicates
 from reelmart.llm.jobs import pack_with_checksums, quality_model, table
 from reelmart.llm.near_duplicates import drop_near_duplicates
+from reelmart.llm.packing import assemble_sequences
 from reelmart.operators.skew import fill_cores
-from reelmart.storage.scratch import Scratch
+from reelmart.storage.scratch import Scratch, releasing_shuffles
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +56,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read back for the next."""
     docs, results = table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = results.replace(stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        with releasing_shuffles(spark):
+            docs = results.replace(result)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", False).getOrCreate()
+    assemble_sequences(run(spark, arguments.tables)).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()

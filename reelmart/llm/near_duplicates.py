@@ -26,7 +26,7 @@ from reelmart.llm.tfidf import shingle_vectors
 from reelmart.llm.weighted_minhash import band_keys
 from reelmart.operators.graph import component_roots
 from reelmart.operators.skew import split_join
-from reelmart.storage.scratch import Scratch
+from reelmart.storage.scratch import Scratch, releasing_shuffles
 
 # Weights are single precision; a similarity of exactly the threshold must not be rounded below it.
 _ROUNDING = 1e-6
@@ -68,7 +68,7 @@ def _roots(
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], not {threshold}")
     threshold -= _ROUNDING
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         # No similarity can exceed the share of a document's weight that other documents have too.
         vectors = shingle_vectors(docs, shingle, rare_share, least_shared=threshold)
         vectors = scratch.materialize(

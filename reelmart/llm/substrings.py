@@ -29,7 +29,7 @@ from reelmart.llm.batches import elements, lists, ranges, structs, text_function
 from reelmart.llm.documents import identity, with_findings
 from reelmart.llm.words import RunHashes, Words
 from reelmart.operators.skew import split_join
-from reelmart.storage.scratch import Scratch, materialize
+from reelmart.storage.scratch import Scratch, materialize, releasing_shuffles
 
 _STRETCHES = "array<struct<minimizer: bigint, stretch: bigint, start: int, edges: int>>"
 _SEGMENTS = """array<struct<
@@ -50,7 +50,7 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     require_at_least(1, window=window)
     texts = docs.where(F.col("doc_id").isNotNull()).select(identity().alias("doc"), "text")
-    with Scratch(docs.sparkSession) as scratch:
+    with releasing_shuffles(docs.sparkSession), Scratch(docs.sparkSession) as scratch:
         stretches = _shared_stretches(texts, window, scratch)
         sources = scratch.materialize(texts.join(_first_occurrences(stretches), "doc").distinct())
         split = text_function(partial(_split_stretches, window=window), _SEGMENTS)
