@@ -8,7 +8,8 @@ listed; two passes find the same classes that checking them all would:
    of copies, however large, with one comparison per member.
 2. Where a bucket still holds several classes, those outside its largest are checked against all its members.
 
-Comparisons run in tiles of bounded size, so a large group spreads over as many tasks as it needs.
+Comparisons run in tiles of bounded size, so a large group spreads over as many tasks as it needs. The second pass is
+exact and uncapped; it costs the product of their sizes where two large classes just fail to be linked.
 """
 
 from functools import partial
@@ -30,6 +31,7 @@ from reelmart.storage.scratch import Scratch, releasing_shuffles
 
 # Weights are single precision; a similarity of exactly the threshold must not be rounded below it.
 _ROUNDING = 1e-6
+_SUMMARIES = ("weight", "shared_weight", "commonness")
 
 
 def near_duplicate_classes(
@@ -83,11 +85,11 @@ def _roots(
         copies = split_join(vectors, originals, "fingerprint").select("doc_id", "original")
         distinct = vectors.join(originals.select(F.col("original").alias("doc_id")), "doc_id", "left_semi")
         bucket = F.explode(band_keys("shingles", "weights", bands, rows)).alias("bucket")
-        members = scratch.materialize(distinct.select("doc_id", "size", "commonness", bucket))
+        members = scratch.materialize(distinct.select("doc_id", "size", *_SUMMARIES, bucket))
 
         verify = partial(_verified_links, vectors=vectors, members=members, threshold=threshold, tile=tile)
         first = component_roots(verify(scratch.materialize(_against_pivots(members, scratch))))
-        second = verify(scratch.materialize(_against_whole_buckets(_with_class(members, first), scratch)))
+        second = verify(scratch.materialize(_against_whole_buckets(_with_class(members, first), threshold, scratch)))
         return component_roots(copies.union(first).union(second))
 
 
@@ -116,14 +118,21 @@ def _against_pivots(members: DataFrame, scratch: Scratch) -> DataFrame:
     return _comparisons(*(side.withColumn("class_id", F.col("doc_id")) for side in (probes, chosen)))
 
 
-def _against_whole_buckets(members: DataFrame, scratch: Scratch) -> DataFrame:
+def _against_whole_buckets(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """Pair each document that is outside the largest class of a bucket with all members of such buckets.
 
     These outsiders are grouped by the largest class that they border on, so that its members are sent once to all.
+    A member that shares too little to reach the threshold even with a bucket's lightest one takes no part there. That
+    spares the comparisons among pages that fill in one template, each in its own way.
     """
-    classes = members.groupBy("bucket", "class_id").count().groupBy("bucket")
-    buckets = classes.agg(F.max(F.struct("count", "class_id")).alias("largest"), F.count("*").alias("classes"))
-    mixed = scratch.materialize(split_join(members, buckets.where(F.col("classes") > 1), "bucket"))
+    classes = members.groupBy("bucket", "class_id").agg(F.count("*").alias("count"), F.min("weight").alias("weight"))
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("count", "class_id")).alias("largest"),
+        F.count("*").alias("classes"),
+        F.min("weight").alias("lightest"),
+    )
+    in_reach = F.col("shared_weight") >= threshold * (F.col("weight") + F.col("lightest") - F.col("shared_weight"))
+    mixed = scratch.materialize(split_join(members, buckets.where(F.col("classes") > 1), "bucket").where(in_reach))
     outsiders = (
         mixed.where(F.col("class_id") != F.col("largest.class_id"))
         .groupBy("doc_id", "class_id", "size")

@@ -27,11 +27,13 @@ _BLOCK_BYTES = 4 << 20
 # What a row weighs in a block beside its text.
 _ROW_BYTES = 32
 _COUNTS = "block bigint, bucket bigint, fingerprints array<int>, counts array<int>"
-_VECTORS = "doc_id bigint, shingles array<bigint>, weights array<float>, commonness double"
+_VECTORS = """
+    doc_id bigint, shingles array<bigint>, weights array<float>, weight double, shared_weight double, commonness double
+"""
 
 
 def shingle_vectors(docs: DataFrame, size: int = 5, rare_share: float = 0.01, least_shared: float = 0.0) -> DataFrame:
-    """For each ``doc_id`` its distinct ``shingles`` as sorted hashes, their ``weights``, and its ``commonness``.
+    """For each ``doc_id`` its distinct ``shingles`` as sorted hashes, their ``weights`` and three summaries.
 
     A shingle is ``size`` consecutive words, split at ASCII white space and in lower case. A shorter text, even a null
     or blank one, is a single shingle. Rows with a null id are left out; the distinct texts of one id count together.
@@ -40,8 +42,8 @@ def shingle_vectors(docs: DataFrame, size: int = 5, rare_share: float = 0.01, le
     Pass 0 for the textbook weight. That suits deduplication badly: the more often a text was copied, the less its own
     words weigh against the edits of each copy. With the floor, only what is common corpus-wide is weighed down.
 
-    ``commonness`` is the mean of ``ln df``. A document is returned only if shingles that others have too make up
-    ``least_shared`` of its weight.
+    ``weight`` is the total, ``shared_weight`` that of the shingles that others have too, and ``commonness`` the mean
+    of ``ln df``. A document is returned only if at least the share ``least_shared`` of its weight is shared.
     """
     require_at_least(1, size=size)
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("bigint"), "text")
@@ -104,14 +106,16 @@ class _Block:
         rarity = 1 + np.log(rows / np.clip(holders, rare_share * rows, rows))
         weights = (1 + np.log(self.frequencies)) * rarity
         sizes = np.diff(self.starts, append=len(weights))
-        shared = np.add.reduceat(weights * (holders > 1), self.starts) / np.add.reduceat(weights, self.starts)
-        wanted = shared >= least_shared
+        total, shared = (np.add.reduceat(values, self.starts) for values in (weights, weights * (holders > 1)))
+        wanted = shared >= least_shared * total
         entries, offsets = np.repeat(wanted, sizes), bounds_of(sizes[wanted])
         return pa.table(
             {
                 "doc_id": self.ids[wanted],
                 "shingles": pa.ListArray.from_arrays(offsets, self.shingles[entries]),
                 "weights": pa.ListArray.from_arrays(offsets, weights[entries].astype(np.float32)),
+                "weight": total[wanted],
+                "shared_weight": shared[wanted],
                 "commonness": (np.add.reduceat(np.log(holders), self.starts) / sizes)[wanted],
             }
         )

@@ -69,10 +69,12 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, families, many_partit
     assert_rows(found, [(doc_id, least, doc_id == least) for doc_id, least in expected.items()])
 
 
-def test_a_huge_group_of_edited_copies_takes_one_comparison_each(spark, monkeypatch):
+def test_huge_groups_of_edited_copies_and_of_filled_in_forms_take_one_comparison_each(spark, monkeypatch):
     chance, verify, asked = random.Random(4), near_duplicates._verified_links, []
     original = invented_words(chance, 400)
     copies = [(n, " ".join(edited(chance, original, n % 3 > 0))) for n in range(10, 910)]
+    form = invented_words(chance, 104)
+    forms = [(n, " ".join([*form, *(f"field{n}.{field}" for field in range(20))])) for n in range(1_000, 1_200)]
     others = [(1, "on its own"), (1, "on its own"), (None, copies[0][1]), (2, None), (3, " ")]
 
     def counting(wanted, **options):
@@ -80,9 +82,9 @@ def test_a_huge_group_of_edited_copies_takes_one_comparison_each(spark, monkeypa
         return verify(wanted, **options)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
-    kept = drop_near_duplicates(documents(spark, copies + others))
-    assert_rows(kept, [(*row, *CLASHING) for row in (copies[0], *others[1:4])])
-    assert asked == [{True: 1, False: 600}, {}]
+    kept = drop_near_duplicates(documents(spark, copies + forms + others), rare_share=0.2)
+    assert_rows(kept, [(*row, *CLASHING) for row in (copies[0], *forms, *others[1:4])])
+    assert 600 < asked[0][False] < 800 and asked[1] == {}
 
 
 @pytest.mark.parametrize("size, spread", [(3, 1.0), (40, 0.2), (700, 0.6)])
