@@ -125,6 +125,6 @@ def fit_languages(
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """The words that most texts use. The commonest come last, where references to them cost least."""
+    """The words that most texts use. The commonest come last, where matches with them cost least."""
     users = Counter(word for text in _normalise(texts) for word in set(text.split()))
     return b" ".join([b"", *sorted(users, key=lambda word: (users[word], word)), b""])[-size:]

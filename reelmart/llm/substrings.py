@@ -102,7 +102,7 @@ def _compact(repeated: DataFrame, window: int) -> DataFrame:
 
     Two segments are glued if the only exit of one is the only entry of the other. Glued segments always occur
     together, so they also lie side by side in their source. There the n-th segment without a predecessor and the
-    n-th without a successor bound the same path, which spares the usual rounds of pointer jumping.
+    n-th without a successor bound the same path, which spares the usual passes of pointer jumping.
     """
 
     def unglued(side: str, other: str) -> DataFrame:
