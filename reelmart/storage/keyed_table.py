@@ -12,8 +12,8 @@ from reelmart.storage.warehouse import Warehouse
 
 DELETED = "_deleted"
 _BATCH, _PART = "_batch", "_part"
-# Stored rows are found again by this number, so it must not change while tables exist.
-_BUCKETS = 8
+# The session setting for the number of hash partitions of a new table. A table keeps the number that it began with.
+BUCKETS_SETTING = "spark.reelmart.table.buckets"
 
 # For each partition, the folders that hold its rows.
 _Folders = dict[str, list[str]]
@@ -47,6 +47,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._values = [column for column in self._schema.names if column not in keys]
         self._compact_every, self._view = compact_every, view
+        self._buckets = self._stored_buckets()
         self.catalog_name = warehouse.table_name(name)
         self.publish()
 
@@ -123,11 +124,19 @@ class KeyedTable:
             stored = f"SELECT {columns} WHERE false"
         return f"WITH stored AS ({stored}) {self._view}"
 
+    def _stored_buckets(self) -> int:
+        """Unless it is set, a new table gets one partition per core."""
+        path = f"{self._folder}/_buckets"
+        if not filesystem.exists(self._spark, path) or not filesystem.total_bytes(self._spark, path):
+            cores = self._spark.sparkContext.defaultParallelism
+            filesystem.write_text(self._spark, path, self._spark.conf.get(BUCKETS_SETTING, str(cores)))
+        return int(filesystem.read_text(self._spark, path))
+
     def _partition(self) -> Column:
         field = self._schema[self._keys[0]]
         if isinstance(field.dataType, DateType):
             return F.concat_ws("-", F.year(field.name), F.month(field.name))
-        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), _BUCKETS)
+        return F.pmod(F.xxhash64(F.col(field.name).cast(field.dataType)), self._buckets)
 
     def _finished(self, kind: str, before: int | None = None) -> list[int]:
         batches = map(int, filesystem.committed_subfolders(self._spark, f"{self._folder}/{kind}"))

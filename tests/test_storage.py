@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.storage.keyed_table import DELETED, KeyedTable
+from reelmart.storage.keyed_table import BUCKETS_SETTING, DELETED, KeyedTable
 from reelmart.storage.scratch import Scratch, materialize, shared_root
 from reelmart.storage.warehouse import Warehouse
 from tests.support import assert_rows, local_path
@@ -109,6 +109,14 @@ def test_reads_and_snapshots_touch_only_the_months_concerned(spark, warehouse):
     assert folders_read(one_day) == {"snapshots/2/_part=2020-2"}
 
 
+def test_a_key_is_looked_for_in_its_own_bucket_even_after_the_setting_has_changed(spark, warehouse, table, settings):
+    table.upsert(0, spark.range(50).selectExpr("string(id) AS key", "id AS amount"))
+    settings({BUCKETS_SETTING: 97})
+    found = KeyedTable(warehouse, "Amounts", SCHEMA, ["key"]).read(matching=spark.sql("SELECT '7' AS key"))
+    assert_rows(found, [("7", 7)])
+    assert len(folders_read(found)) == 1 < len(folders_read(table.read()))
+
+
 def test_a_batch_that_failed_leaves_no_trace(spark, table):
     table.upsert(0, spark.createDataFrame([("a", 1)], SCHEMA))
     failing = spark.range(8, numPartitions=4).selectExpr("'a' AS key", "if(id = 7, raise_error('lost'), id) AS amount")
