@@ -96,7 +96,7 @@ def find_contamination(
         matcher = share(docs.sparkSession, _Matcher(items, window))
         return text_function(lambda texts: matcher.value.scan(texts), _HITS)("text")
 
-    def verdict(n_words: Column, spans: Column, items: Column) -> dict[str, Column]:
+    def added(n_words: Column, spans: Column, items: Column) -> dict[str, Column]:
         n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span.end_word - span.first_word)
         contaminated = (n_hit > 0) & (100 * n_hit >= percent * n_words)
         return {"n_words": n_words, "spans": spans, "item_ids": items, "n_hit": n_hit, "contaminated": contaminated}
@@ -108,12 +108,12 @@ def find_contamination(
         earlier.append(materialize(docs.select(identity().alias("doc"), found)))
         hits = following
     if not earlier:
-        return docs.withColumns(verdict(hits["n_words"], hits["spans"], hits["items"]))
+        return docs.withColumns(added(hits["n_words"], hits["spans"], hits["items"]))
 
     def combined(before: Column) -> dict[str, Column]:
         every = F.array_append(F.coalesce(before, F.array()), hits)
         items = F.array_sort(F.array_distinct(F.flatten(every["items"])))
-        return verdict(hits["n_words"], _unite(F.flatten(every["spans"])), items)
+        return added(hits["n_words"], _unite(F.flatten(every["spans"])), items)
 
     gathered = union_all(earlier).groupBy("doc").agg(F.collect_set(F.struct("n_words", "spans", "items")))
     return with_findings(docs, gathered, combined)
@@ -121,8 +121,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows, unchanged, that ``find_contamination`` does not find contaminated with these options."""
-    judged = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, **options)
-    return judged.where(~F.col("contaminated")).select("row.*")
+    scanned = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, **options)
+    return scanned.where(~F.col("contaminated")).select("row.*")
 
 
 def _parts(benchmark: DataFrame, fields: Sequence[str], size: int) -> Iterator[list[tuple[str | None, bytes]]]:
