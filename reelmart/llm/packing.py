@@ -75,7 +75,7 @@ def _place(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     """The ``sequence_id`` and ``offset`` of each piece's ``key``, and the number of sequences."""
     histogram = dict(pieces.groupBy("length").count().collect())
     slots, taken, sequences = [], Counter(), 0
-    for combination, repeats in minimum_slack_bins(histogram, capacity):
+    for combination, repeats in best_plan(histogram, capacity):
         offset = 0
         for length, count in combination.items():
             slots.append((length, taken[length], taken[length] + count * repeats, count, sequences, offset))
@@ -96,19 +96,42 @@ def _place(pieces: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     return places, sequences
 
 
-def minimum_slack_bins(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[dict[int, int], int]]:
+def best_plan(histogram: Mapping[int, int], capacity: int) -> list[tuple[dict[int, int], int]]:
+    """The ``minimum_slack_bins`` with as many seeds, from two to none, as need the fewest bins."""
+    fewest_possible = -(-sum(length * count for length, count in histogram.items()) // capacity)
+    plans = {}
+    for seeds in (2, 1, 0):
+        plan = list(minimum_slack_bins(histogram, capacity, seeds))
+        plans[sum(repeats for _, repeats in plan)] = plan
+        if fewest_possible in plans:
+            break
+    return plans[min(plans)]
+
+
+def minimum_slack_bins(
+    histogram: Mapping[int, int], capacity: int, seeds: int = 0
+) -> Iterator[tuple[dict[int, int], int]]:
     """Fill bins from the counts of each length. Yields how many of each length a bin takes, and how many bins do so.
 
-    A combination stays the fullest while its pieces last, so it is repeated without a new search. That at least halves
-    a count which is then below the capacity, so the combinations number at most about ``capacity * 4``, however
-    many pieces there are.
+    Left to itself, the search spends short pieces on perfect fits and leaves long ones over. So each bin may first
+    get the longest pieces that fit as ``seeds`` (Fleszar and Hindi, 2002), and the search then fills the rest.
+
+    A combination stays the best while its pieces last, so it is repeated without a new search. That all but uses up
+    one of its lengths, so there are only a few combinations per length, however many pieces there are.
     """
     available = Counter(histogram)
     while available := +available:
-        combination = _fullest(available, capacity)
+        combination, others, room = Counter(), dict(available), capacity
+        for _ in range(seeds):
+            if longest := max(others, default=0):
+                combination[longest] += 1
+                others[longest] -= 1
+                room -= longest
+                others = {length: count for length, count in others.items() if count and length <= room}
+        combination.update(_fullest(others, room))
         repeats = min(available[length] // count for length, count in combination.items())
         available.subtract({length: count * repeats for length, count in combination.items()})
-        yield combination, repeats
+        yield dict(combination), repeats
 
 
 def _fullest(available: Mapping[int, int], capacity: int) -> dict[int, int]:

@@ -1,4 +1,5 @@
 import random
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 
 from reelmart.llm import tokens
 from reelmart.llm.grammar import re_pair
-from reelmart.llm.packing import assemble_sequences, minimum_slack_bins, pack_documents
+from reelmart.llm.packing import assemble_sequences, best_plan, minimum_slack_bins, pack_documents
 from reelmart.llm.token_store import TokenStore
 from reelmart.llm.tokens import Encoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose
@@ -84,13 +85,24 @@ def test_each_bin_is_the_fullest_that_the_remaining_pieces_allow(lengths):
 
 
 def test_the_plan_beats_greedy_packing_and_does_not_grow_with_the_corpus():
-    assert list(minimum_slack_bins({3: 2, 2: 4}, 7)) == [({3: 1, 2: 2}, 2)]
+    assert best_plan({3: 2, 2: 4}, 7) == [({3: 1, 2: 2}, 2)]
     histogram = {length: 10**12 // (length + 40) for length in range(1, 256)}
-    plan = list(minimum_slack_bins(histogram, 256))
+    plan = best_plan(histogram, 256)
     assert len(plan) < 4 * 256
     assert sum(repeats for _, repeats in plan) == -(-sum(length * n for length, n in histogram.items()) // 256)
 
 
+@pytest.mark.parametrize("shortest, longest", [(1, 1_023), (200, 520)])
+def test_the_plan_needs_no_more_bins_than_best_fit_decreasing(shortest, longest):
+    lengths, free = random.Random(7).choices(range(shortest, longest), k=500), []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(free, length)
+        insort(free, (free.pop(tightest) if tightest < len(free) else 1_024) - length)
+    bins = [Counter(combination) for combination, repeats in best_plan(Counter(lengths), 1_024) for _ in range(repeats)]
+    assert sum(bins, Counter()) == Counter(lengths) and max(sum(own.elements()) for own in bins) <= 1_024
+    assert len(bins) <= len(free)
+
+
 def test_pieces_rebuild_their_documents_and_fill_sequences_without_gaps(spark, many_partitions, rows):
     expected, packed = [], pack_documents(documents(spark, rows), tokenizer_file(), end_id=2, capacity=128)
     for (doc_id, _), ids in zip(rows, plain_ids(text for _, text in rows)):
