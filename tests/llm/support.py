@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from reelmart.llm.tokens import tokenizer_file
 
-ODD_TEXTS = [None, "", " \t\r\n", "x", "naïve café 長い 😀 end\0", "\n\n  It's   <|endoftext|>!\r\n", "z" * 5_000]
+ODD_TEXTS = [None, "", " \t\r\n", "x", "naïve café 長い 😀\xa0end\0", "\n\n  It's   <|endoftext|>!\r\n", "z" * 5_000]
 # Names that the operators use for their own columns.
 CLASHING = ["_doc", "_finding", "row", "key", "label", "length", "score", "identity", "size", "word", "content", "a.b"]
 

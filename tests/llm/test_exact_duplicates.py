@@ -14,7 +14,7 @@ CASES = [
     ((6, "abc"), 7, 3, False),
     ((9, "é é"), 8, 2, False),
     ((8, "éé\v"), 8, 2, True),
-    ((10, "é é"), 10, 1, True),
+    ((10, "é\xa0é"), 10, 1, True),
     ((11, None), 13, 3, False),
     ((12, ""), 13, 3, False),
     ((13, "\f"), 13, 3, True),

@@ -25,7 +25,8 @@ def test_remembered_words_give_the_ids_of_whole_texts(monkeypatch, name):
     monkeypatch.setattr(tokens, "_MEMO_WORDS", 2_000)
     monkeypatch.setattr(tokens, "_MEMO_SLOTS", 256)
     # Random text, made up to hit every kind of border.
-    parts = [*"   \n\n\t\r\v\0\x1c\x7f\x85\xa0 　''sdta1.,!é長😀", "'ll", "<|endoftext|>", "a" * 22, "the"]
+    parts = [*"   \n\n\t\r\v\0\x1c\x7f\x85\xa0\u2003\u3000''sdta1.,!éíàß長😀"]
+    parts += ["'ll", "<|endoftext|>", "a" * 22, "the"]
     chance = random.Random(5)
     with open(tokenizer_file(name), encoding="utf-8") as file:
         encoder = Encoder(file.read(), end_id=2)
