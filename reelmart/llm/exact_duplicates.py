@@ -83,7 +83,8 @@ def _crowded(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _sieve(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The documents with a wanted ``doc_id`` and some others, picked out by a bitmap instead of a shuffle.
 
-    The others grow from none for a few wanted ids to about half for a hundred million. They cost a hash each.
+    Of the others, 1% slip through for a million wanted ids and nearly all for a billion. Each costs a needless hash,
+    which is still less than shuffling its text would, and is then dropped by an exact join.
     """
     slot = F.xxhash64(F.col("doc_id").cast("bigint"))
     word, bit = F.pmod(F.shiftright(slot, 6), _SIEVE_WORDS).alias("word"), F.pmod(slot, 64).cast("int")
