@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
     session = (
         SparkSession.builder.master("local[4]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.codegen.wholeStage", "false")
         .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.buffer.pageSize", "1m")
