@@ -125,11 +125,11 @@ class KeyedTable:
         return f"WITH stored AS ({stored}) {self._view}"
 
     def _stored_buckets(self) -> int:
-        """Unless it is set, a new table gets one partition per core."""
+        """Unless it is set, a new table gets one partition per core, up to a number that is still quick to list."""
         path = f"{self._folder}/_buckets"
         if not filesystem.exists(self._spark, path) or not filesystem.total_bytes(self._spark, path):
-            cores = self._spark.sparkContext.defaultParallelism
-            filesystem.write_text(self._spark, path, self._spark.conf.get(BUCKETS_SETTING, str(cores)))
+            default = min(self._spark.sparkContext.defaultParallelism, 256)
+            filesystem.write_text(self._spark, path, self._spark.conf.get(BUCKETS_SETTING, str(default)))
         return int(filesystem.read_text(self._spark, path))
 
     def _partition(self) -> Column:
