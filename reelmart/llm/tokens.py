@@ -3,7 +3,7 @@
 import json
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, reduce
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
@@ -25,6 +25,10 @@ ID_TYPE = np.dtype("<u4")
 _MEMO_WORDS, _MEMO_IDS, _MEMO_SLOTS = 1_500_000, 10_000_000, 1 << 23
 # The first bytes of the characters that are certain not to be Unicode white space.
 _SOLID = bytes(byte for byte in range(0x21, 0x100) if byte not in (0xC2, 0xE1, 0xE2, 0xE3))
+# A byte-level vocabulary spells the bytes that are invisible in Latin-1 with the characters from 256 on.
+_BYTE_SPELLING = {byte: byte for byte in range(256)} | {
+    byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])
+}
 
 
 class _Memo:
@@ -46,13 +50,14 @@ class _Memo:
         stored = np.frombuffer(self._keys, np.uint64).reshape(-1, keys.shape[1]).take(entries, axis=0)
         return entries * (reduce(np.bitwise_or, (stored ^ keys).T) == 0)
 
-    def add(self, keys: np.ndarray, ids: list[int], counts: np.ndarray) -> np.ndarray:
-        """Make an entry for each key from its share of the ids, and return the entries."""
+    def add(self, keys: np.ndarray, encoded: Iterable[list[int]]) -> np.ndarray:
+        """Make an entry for each key and its ids, and return the entries."""
         entries = np.arange(len(keys)) + len(self._bounds) - 1
         self._entry_in[hash_keys(keys) & _MEMO_SLOTS - 1] = entries
         self._keys += keys.tobytes()
-        self._bounds.frombytes((np.cumsum(counts) + len(self._ids)).tobytes())
-        self._ids.fromlist(ids)
+        for ids in encoded:
+            self._ids.fromlist(ids)
+            self._bounds.append(len(self._ids))
         return entries
 
     def spell(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,13 +111,20 @@ class Encoder:
         missing = np.flatnonzero((entries == 0) | (ends - starts >= KEY_BYTES))
         pieces = [data[start:end] for start, end in zip(starts[missing].tolist(), ends[missing].tolist())]
         codes, distinct = pd.factorize(np.array(pieces, object))
-        words = [piece.decode() for piece in distinct]
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         firsts = missing[np.unique(codes, return_index=True)[1]]
-        entries[missing] = self._memo.add(keys[firsts], encoding.ids, counts)[codes]
+        entries[missing] = self._memo.add(keys[firsts], self._encode_each(distinct))[codes]
         return self._memo.spell(entries)
 
+    def _encode_each(self, pieces: Iterable[bytes]) -> Iterator[list[int]]:
+        model = self._tokenizer.model
+        for piece in pieces:
+            text = piece.decode()
+            if self._by_words and text.removeprefix(" ").isalpha():
+                # A run of letters needs no splitting, which would cost more than the merging does.
+                yield [token.id for token in model.tokenize(piece.decode("latin-1").translate(_BYTE_SPELLING))]
+            else:
+                yield self._tokenizer.encode(text, add_special_tokens=False).ids
+
 
 def _certain_borders(data: bytes) -> np.ndarray:
     """For each two adjacent bytes, whether the byte-level split pattern is certain to part them.
