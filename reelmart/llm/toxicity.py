@@ -23,7 +23,7 @@ _SENTENCE_ENDS = b".!?\n"
 _TYPOGRAPHIC_MARKS = "«»‹›“”„‘’‚–—…¡¿"
 # Lengths of a word's beginnings and endings, counting the mark for its boundary.
 _BEGINNINGS, _ENDINGS = range(4, 11), range(5, 8)
-_STEPS, _LEARNING_RATE, _HIDDEN_SHARE = 300, 0.3, 0.4
+_STEPS, _LEARNING_RATE, _HIDDEN_SHARE = 300, 0.3, 0.1
 _INITIAL_WEIGHT, _INITIAL_BIAS = 2.5, -8.0
 # The assumed chance that a text is labelled toxic although none of its sentences is.
 _LABEL_NOISE = 0.03
