@@ -1,17 +1,14 @@
 """Telling documents apart, joining findings back to them, and drawing bounded training samples."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.arguments import require_at_least
-from reelmart.operators.ordering import top_per_group
 from reelmart.storage.scratch import materialize
 
-# Up to this many rows of a group, Spark applies a top-k before the shuffle as well.
-_LANE_ROWS = 1_000
+# With the bounds for each label, this bounds a sample and what is broadcast to draw it.
 _MOST_LABELS = 2_000
 
 
@@ -49,21 +46,22 @@ def bounded_sample(docs: DataFrame, labels: DataFrame, rows: int, size: int) ->
     """The ``label`` and whole ``text`` of at most ``rows`` documents and ``size`` bytes for each label.
 
     ``labels`` has ``doc_id`` and ``label``; null labels and empty texts are left out. Documents are taken in the order
-    of a hash of their text, so the sample is repeatable and holds each text once however often it was copied.
+    of a hash of their text, so the sample is repeatable and holds each text once however often it was copied. One that
+    would take up a large part of ``size`` gets only the room that the others leave.
     """
     require_at_least(1, rows=rows, size=size)
-    lanes = math.ceil(rows / _LANE_ROWS)
     draw = F.xxhash64("text").alias("draw")
     texts = docs.select("doc_id", draw, F.octet_length("text").alias("size"))
-    eligible = texts.where(F.col("size").between(1, size // lanes)).join(labels.select("doc_id", "label"), "doc_id")
-    distinct = eligible.dropna(subset="label").select("label", "draw", "size").distinct()
-    leading = top_per_group(
-        distinct.withColumn("lane", F.pmod("draw", lanes)), ["label", "lane"], ["draw"], rows // lanes
-    )
-    filled = F.sum("size").over(Window.partitionBy("label", "lane").orderBy("draw"))
-    chosen = materialize(leading.withColumn("filled", filled).where(F.col("filled") <= size // lanes))
-    if chosen.select("label").distinct().count() > _MOST_LABELS:
+    eligible = texts.where(F.col("size").between(1, size)).join(labels.select("doc_id", "label"), "doc_id")
+    distinct = materialize(eligible.dropna(subset="label").select("label", "draw", "size").distinct())
+    counts = materialize(distinct.groupBy("label").count())
+    if counts.count() > _MOST_LABELS:
         raise ValueError(f"there are more than {_MOST_LABELS} different labels")
-    # At most _MOST_LABELS times ``rows`` keys are broadcast.
-    found = docs.select(draw, "text").join(F.broadcast(chosen.select("draw", "label")), "draw")
-    return found.select("label", "text").distinct()
+
+    # Draws are uniform, so this leaves about twice the rows wanted for a label's task to sort, however common it is.
+    share = F.col("draw") / 2.0**64 + 0.5
+    leading = distinct.join(F.broadcast(counts), "label").where(share * F.col("count") <= 2 * rows + 50)
+    order = Window.partitionBy("label").orderBy(F.col("size") > size // 16, "draw")
+    fits = (F.row_number().over(order) <= rows) & (F.sum("size").over(order) <= size)
+    chosen = leading.withColumn("fits", fits).where("fits").select("draw", "label")
+    return docs.select(draw, "text").join(F.broadcast(chosen), "draw").select("label", "text").distinct()
