@@ -75,6 +75,9 @@ class ToxicityModel:
 
         Each of those has ``start`` and ``end``, in code points from 0, and its ``score``. Sentences end at ``.``,
         ``!``, ``?`` or a line feed. A null text, or any without words, scores 0. Nothing is shuffled.
+
+        The bias leaves even a harmless sentence a faint chance of offending. Those chances enter as the text's *leak*,
+        which stays below 3%, so that length alone never makes a text toxic.
         """
         findings = text_function(partial(self._findings, threshold=sentence_threshold), _FINDINGS)("text")
         return docs.withColumns({"score": findings["score"], "offending": findings["offending"]})
@@ -83,12 +86,15 @@ class ToxicityModel:
         sentences = _Sentences(texts)
         sentence, feature = sentences.occurrences(list(self.weights))
         weights = np.fromiter(self.weights.values(), float)
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentence, weights[feature], len(sentences.text)))
+        logits = self.bias + np.bincount(sentence, weights[feature], len(sentences.text))
+        background = np.logaddexp(0, self.bias)
+        leaks = np.minimum(background * np.bincount(sentences.text, minlength=len(texts)), _LABEL_NOISE)
+        hazards = np.logaddexp(0, logits) - background
         scores = -np.expm1(-hazards)
         bad = np.flatnonzero(scores >= threshold)
         starts, ends = sentences.words.character_spans(sentences.firsts[bad], sentences.stops[bad])
         return structs(
-            score=1 - np.exp(-np.bincount(sentences.text, hazards, len(texts))),
+            score=1 - np.exp(-leaks - np.bincount(sentences.text, hazards, len(texts))),
             offending=lists(structs(start=starts, end=ends, score=scores[bad]), sentences.text[bad], len(texts)),
         )
 

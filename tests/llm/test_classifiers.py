@@ -9,7 +9,7 @@ import pytest
 from reelmart.llm.documents import bounded_sample
 from reelmart.llm.language import fit_languages
 from reelmart.llm.quality import document_statistics, fit_quality
-from reelmart.llm.toxicity import fit_toxicity
+from reelmart.llm.toxicity import ToxicityModel, fit_toxicity
 from tests.llm.support import CLASHING, ODD_TEXTS, documents, labels, prose
 from tests.support import assert_rows, executed_plan
 
@@ -40,6 +40,15 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert [row.score for row in others[1:4]] == [0, 0, 0] and "Exchange" not in executed_plan(scored)
 
 
+def test_length_alone_makes_no_text_toxic_and_hides_no_insult(spark):
+    book = "Ka lo mi. " * 100_000
+    model = ToxicityModel({"<zorbfl": 12.0}, bias=-8.0)
+    short, long, rude = model.score(documents(spark, enumerate(["Ka lo mi.", book, f"{book}Zorbfler!"]))).collect()
+    assert short.score == pytest.approx(1 / (1 + np.exp(8)))
+    assert short.score < long.score < 0.03 and not long.offending
+    assert rude.score > 0.98 and [found.start for found in rude.offending] == [len(book)]
+
+
 def junk(chance: random.Random) -> str:
     words = prose(chance, 8).split()
     return chance.choice([" | ".join(words), "!!! ".join(words).upper(), "### ".join(words), f"{words[0]} " * 80])
