@@ -5,6 +5,7 @@ takes ``output``, a folder or a ``Warehouse``; without it, a new folder below ``
 """
 
 from reelmart.analytics.actors import actor_careers, actor_rank, actor_separation, costar_components, costar_pairs
+from reelmart.analytics.collaborations import crew_collaborations
 from reelmart.analytics.genres import genre_year_cube, keyword_genre_lift, top_movies_per_genre, user_genre_taste
 from reelmart.analytics.production import company_revenue_rank, country_language_mix
 from reelmart.analytics.ratings import bias_adjusted_ratings, rater_retention, rating_trend
@@ -106,6 +107,7 @@ JOBS = (
     poster_backfill,
     actor_careers,
     costar_pairs,
+    crew_collaborations,
     costar_components,
     actor_rank,
     actor_separation,

@@ -26,21 +26,23 @@ def dim_crew(spark: SparkSession, data_dir: str, output: Output = None) -> DataF
     return Warehouse.at(spark, output).write("DimCrew", bridge.select(key, "*"))
 
 
+def credited_persons(credits: DataFrame, credit: str, *fields: str) -> DataFrame:
+    """The ``credit``, "cast" or "crew", and text ``fields`` of each entry with a ``movie_id`` and a ``person_id``."""
+    listed = cells.elements(cells.repair(_CELL_OF_CREDIT[credit]), id="bigint", **dict.fromkeys(fields, "string"))
+    found = with_movie_number(credits).select("movie_id", F.lit(credit).alias("credit"), F.inline(listed))
+    return found.withColumnRenamed("id", "person_id").where(F.isnotnull("person_id"))
+
+
 def dim_person(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Write ``DimPerson``, one row per person id of cast or crew, and their credits as the links ``MoviePersons``.
 
     The id keeps namesakes apart and brings misspelt entries together. A person goes by the name that most of their
     films give them, the least on a tie. Entries without a whole-number id or a movie number are left out.
     """
-    credits, warehouse = with_movie_number(Exports(spark, data_dir)["movie_credits"]), Warehouse.at(spark, output)
-
-    def entries(credit: str) -> DataFrame:
-        listed = cells.elements(cells.repair(_CELL_OF_CREDIT[credit]), id="bigint", name="string")
-        found = credits.select("movie_id", F.lit(credit).alias("credit"), F.inline(listed))
-        return found.withColumnRenamed("id", "person_id").where(F.isnotnull("person_id"))
-
+    credits, warehouse = Exports(spark, data_dir)["movie_credits"], Warehouse.at(spark, output)
+    entries = [credited_persons(credits, credit, "name") for credit in _CELL_OF_CREDIT]
     with Scratch(spark) as scratch:
-        mentions = scratch.materialize(union_all(map(entries, _CELL_OF_CREDIT)))
+        mentions = scratch.materialize(union_all(entries))
         links = warehouse.write("MoviePersons", mentions.select("person_id", "movie_id", "credit").distinct())
         movies = [F.count_if(F.col("credit") == credit).alias(f"{credit}_movies") for credit in _CELL_OF_CREDIT]
         names = scratch.materialize(_usual_names(mentions))

@@ -1,15 +1,9 @@
-WITH mentions AS (
-    SELECT try_cast(item ->> 'id' AS BIGINT) AS person_id, try_cast(id AS BIGINT) AS movie_id, cell_column,
-           item ->> 'name' AS name
-    FROM credit_entries
-    WHERE json_type(item, 'id') IN ('BIGINT', 'UBIGINT') AND regexp_full_match(id, ' *[+-]?[0-9]+ *')
-      AND person_id IS NOT NULL AND movie_id IS NOT NULL
-), persons AS (
+WITH persons AS (
     SELECT person_id, first(name ORDER BY uses DESC, name) FILTER (name IS NOT NULL) AS person_name,
            count(DISTINCT name) AS spellings,
            count(DISTINCT movie_id) FILTER (cell_column = 'cast_list') AS cast_movies,
            count(DISTINCT movie_id) FILTER (cell_column = 'crew') AS crew_movies
-    FROM (SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY person_id, name) AS uses FROM mentions)
+    FROM (SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY person_id, name) AS uses FROM person_entries)
     GROUP BY person_id
 )
 SELECT person_id, person_name, spellings,
