@@ -5,13 +5,14 @@ read several times, so it should be materialized. Two things keep the pairs with
 
 * Giant groups are held back (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Two items that share
   enough groups must also meet outside their largest ones, which are then only probed for those few pairs.
-* The other groups travel as lists (stripes; Lin and Dyer, 2010). Each item counts its partners inside one task,
-  and a pair that cannot reach the threshold never becomes a row in Spark.
+* The other groups travel as lists (stripes; Lin and Dyer, 2010), many to a row. Each item counts its partners inside
+  one task, and a pair that cannot reach the threshold never becomes a row in Spark.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from itertools import pairwise
+from math import ceil
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -19,43 +20,65 @@ from pyspark.sql import functions as F
 
 from reelmart.arguments import require_at_least
 from reelmart.operators.combine import run_together
-from reelmart.operators.ordering import top_per_group
-from reelmart.operators.skew import salted, shuffle_width, split_join
+from reelmart.operators.ordering import number_rows, top_per_group
+from reelmart.operators.skew import split_join
 from reelmart.storage.scratch import materialize
 
 PAIR = ["item_a", "item_b"]
 _MEMBER = ("item", "weight", "held_groups")
+# Each member with the length of its list of partners, and then those lists end to end.
+_STRIPES = (*_MEMBER, "length", "spread", *(f"partner_{field}" for field in _MEMBER))
 
 
-def shared_groups(memberships: DataFrame, least: int, crowd: int = 500, busy: int = 20_000) -> DataFrame:
+def shared_groups(
+    memberships: DataFrame, least: int, crowd: int = 500, busy: int = 20_000, load: int = 4_000_000
+) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
     ``shared`` counts those groups and ``product`` sums the products of the two items' ``weight`` in them (1 if
-    there is no such column). A group of more than ``crowd`` members is cut into lists of about that size, and an
-    item in more than ``busy`` groups is counted by several tasks. Neither number changes the result.
+    there is no such column). A group of more than ``crowd`` members is cut into lists of about that size, an
+    item in more than ``busy`` groups is counted by several tasks, and a task handles about ``load`` meetings of two
+    items at most. None of these numbers changes the result.
     """
-    require_at_least(1, least=least)
-    size = F.col("size")
-    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    (largest, ordinary_meetings), (items,), rows = run_together(
+    require_at_least(1, least=least, load=load)
+    frequent = memberships.groupBy("item").count().where(F.isnotnull("item") & (F.col("count") >= least))
+    numbered = "item", F.col("place").cast("int").alias("number"), F.ceil(F.col("count") / busy).alias("lanes")
+    sizes, items = run_together(
         memberships.sparkSession,
-        sizes.agg(F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(F.when(size <= crowd, size * size)))).first,
-        memberships.agg(F.approx_count_distinct("item")).first,
-        lambda: salted(memberships, "item", by="group", size=busy),
+        lambda: _group_sizes(memberships),
+        lambda: materialize(number_rows(materialize(frequent), ["item"]).select(*numbered)),
     )
-    rows = rows.select(
-        "item",
+    rows = split_join(memberships, items, "item").select(
+        F.col("number").alias("item"),
         "group",
         (F.col("weight") if "weight" in memberships.columns else F.lit(1)).cast("double").alias("weight"),
-        F.when(F.col("parts") > 1, F.col("part")).alias("lane"),
+        F.when(F.col("lanes") > 1, F.pmod(F.xxhash64("group"), F.col("lanes"))).alias("lane"),
         F.lit(0).alias("held_groups"),
     )
+    pairs = _numbered_pairs(rows, sizes, items.count(), least, crowd, load)
+    for side in PAIR:
+        names = items.select("number", F.col("item").alias(side))
+        pairs = split_join(pairs.withColumnRenamed(side, "number"), names, "number").drop("number")
+    return pairs.select(*PAIR, "shared", "product")
+
+
+def _group_sizes(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("group").agg(F.count("*").alias("size")))
+
+
+def _numbered_pairs(rows: DataFrame, sizes: DataFrame, items: int, least: int, crowd: int, load: int) -> DataFrame:
+    """``shared_groups`` for items that are numbered in their order."""
+    size = F.col("size")
+    figures = F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(F.when(size <= crowd, size * size)))
+    largest, ordinary_meetings = sizes.agg(*figures).first()
     # Holding a group back costs a member one probe per partner, so it pays if the group has more members than that.
     giant = max(crowd, ordinary_meetings / max(items, 1))
     if largest <= giant:
-        return _candidates(salted(rows, "group", by="item", size=crowd), least)
-    rows = materialize(_hold_back(split_join(rows, sizes.where(size > giant), "group", "left"), least - 1))
-    candidates = materialize(_candidates(salted(rows.where(~F.col("held")), "group", by="item", size=crowd), least))
+        return _candidates(rows, sizes, least, crowd, load)
+    giants = materialize(sizes.where(size > giant))
+    rows = materialize(_hold_back(split_join(rows, giants, "group", "left"), least - 1))
+    paired = rows.where(~F.col("held"))
+    candidates = materialize(_candidates(paired, _group_sizes(paired), least, crowd, load))
     return (
         candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(size.isNotNull())))
         .groupBy(*PAIR)
@@ -75,7 +98,7 @@ def _hold_back(rows: DataFrame, most: int) -> DataFrame:
 
     All items rank the groups alike, so no more of a pair's common groups are held than one of the two holds.
     """
-    largest = (
+    largest = materialize(
         top_per_group(rows.where(F.isnotnull("size")), ["item"], [F.desc("size"), F.desc("group")], most)
         .groupBy("item")
         .agg(F.collect_list("group").alias("largest"))
@@ -87,15 +110,30 @@ def _hold_back(rows: DataFrame, most: int) -> DataFrame:
     return split_join(rows, largest, "item", "left").withColumns(marks).drop("largest")
 
 
-def _candidates(rows: DataFrame, least: int) -> DataFrame:
-    """The pairs that meet in these rows often enough to reach ``least`` with the help of their held groups."""
-    item = rows.schema["item"].dataType.simpleString()
-    schema = f"item_a {item}, item_b {item}, shared bigint, product double, unseen int"
+def _candidates(rows: DataFrame, sizes: DataFrame, least: int, crowd: int, load: int) -> DataFrame:
+    """The pairs that meet in these rows often enough to reach ``least`` with the help of their held groups.
+
+    A crowded group is cut into parts, and every two of them face each other in one task.
+    """
+    size, own, facing = F.col("size"), F.col("part"), F.col("facing")
+    meetings = sizes.agg(F.zeroifnull(F.sum(size * (size + 1) / 2))).first()[0]
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(meetings / load))
+    crowded = materialize(sizes.where(size > crowd).select("group", F.ceil(size / crowd).cast("int").alias("parts")))
+    task = F.pmod(F.xxhash64("group", F.least(own, facing), F.greatest(own, facing)), tasks).cast("int")
+    stripes = ", ".join(["bucket int", *(f"{name} struct<data: binary, kind: string>" for name in _STRIPES)])
+    totals = "item_a int, item_b int, shared bigint, product double, unseen int"
     return (
-        _stripes(rows)
-        .repartition(shuffle_width(rows), "item", "lane")
-        .sortWithinPartitions("item")
-        .mapInArrow(partial(_count_partners, least=least), schema)
+        split_join(rows, crowded, "group", "left")
+        .fillna(1, "parts")
+        .withColumn("part", F.pmod(F.hash("item"), F.col("parts")))
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select(task.alias("task"), "group", "part", "facing", "item", "weight", "held_groups", "lane")
+        .repartitionById(tasks, "task")
+        .groupBy("task")
+        .applyInArrow(lambda members: _stripes(members, tasks), stripes)
+        .repartitionById(tasks, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _count_partners(bucket, least), totals)
         .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"), F.max("unseen").alias("unseen"))
         .where(F.col("shared") + F.col("unseen") >= least)
@@ -103,53 +141,79 @@ def _candidates(rows: DataFrame, least: int) -> DataFrame:
     )
 
 
-def _stripes(rows: DataFrame) -> DataFrame:
-    """Each membership with arrays of its partners in the group, which include all those with a greater item.
-
-    The rows come with their group's ``parts`` and their own ``part``; every two parts of a group face each other.
-    """
-    members = F.sort_array(F.collect_list(F.struct(*_MEMBER, "lane")))
-    lists = rows.groupBy("group", "parts", "part").agg(members.alias("members"))
-    partners = {f"partner_{field}": F.col("members")[field] for field in _MEMBER}
-    facing = [value.alias(name) for name, value in (partners | {"facing_part": F.col("part")}).items()]
-    whole, cut = lists.where(F.col("parts") == 1), lists.where(F.col("parts") > 1)
-    tiles = cut.join(cut.select("group", *facing), "group")
-    tiles = tiles.repartition(shuffle_width(rows), "group", "part", "facing_part")
-    start = F.when(F.col("part") == F.col("facing_part"), F.col("position") + 2).otherwise(1)
-    return (
-        whole.select("*", *facing)
-        .unionByName(tiles)
-        .select("*", F.posexplode("members").alias("position", "member"))
-        .where(start <= F.array_size("partner_item"))
-        .select("member.*", *[F.slice(name, start, F.array_size(name)).alias(name) for name in partners])
+def _stripes(members: pa.Table, buckets: int) -> pa.Table:
+    """Each membership with its greater partners in the part that it faces, as one row per ``bucket`` of items."""
+    item, part, facing = (members[name].to_numpy().astype(np.int64) for name in ("item", "part", "facing"))
+    group = members["group"].combine_chunks().dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+    parts = max(part.max(), facing.max()) + 1
+    _, tile = np.unique_inverse((group * parts + np.minimum(part, facing)) * parts + np.maximum(part, facing))
+    own, other = (2 * tile + (part > facing)) << 32, (2 * tile + (facing > part)) << 32
+    order = np.argsort(own | item)
+    members, keys, item, other = members.take(order), (own | item)[order], item[order], other[order]
+    start = np.searchsorted(keys, other | item, "right")
+    length = np.searchsorted(keys, other + (1 << 32)) - start
+
+    bucket = (item + members["lane"].fill_null(0).to_numpy()) % buckets
+    owners = np.flatnonzero(length)
+    owners = owners[np.argsort(bucket[owners])]
+    offsets = np.append(0, np.cumsum(length[owners]))
+    partners = np.repeat(start[owners] - offsets[:-1], length[owners]) + np.arange(offsets[-1])
+    used, firsts = np.unique(bucket[owners], return_index=True)
+    cuts = np.append(firsts, len(owners))
+
+    weight, held_groups = members["weight"].to_numpy(), members["held_groups"].to_numpy()
+    fields = [item.astype(np.int32), _narrowed(weight, np.float16), _narrowed(held_groups, np.uint8)]
+    heads = [values[owners] for values in (*fields, length.astype(np.int32), members["lane"].is_valid().to_numpy())]
+    lists = [values[partners] for values in fields]
+    columns = [*(_pack(values, cuts) for values in heads), *(_pack(values, offsets[cuts]) for values in lists)]
+    return pa.table([used.astype(np.int32), *columns], ["bucket", *_STRIPES])
+
+
+def _pack(values: np.ndarray, cuts: np.ndarray) -> pa.StructArray:
+    """The stretches between the cuts as bytes, which Spark moves whole where it would convert an array by element."""
+    data = pa.array([values[low:high].tobytes() for low, high in pairwise(cuts)], pa.binary())
+    return pa.StructArray.from_arrays([data, pa.repeat(values.dtype.str, len(data))], ["data", "kind"])
+
+
+def _unpack(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.frombuffer(row["data"], row["kind"]) for row in column.to_pylist()])
+
+
+def _narrowed(values: np.ndarray, kind: type) -> np.ndarray:
+    """The values in a smaller type, if that holds every one of them exactly."""
+    with np.errstate(over="ignore"):
+        narrow = values.astype(kind)
+    return narrow if np.array_equal(narrow, values) else values
+
+
+def _count_partners(bucket: pa.Table, least: int) -> pa.Table:
+    """Add up a bucket's stripes, and drop the hopeless pairs of every item that is not ``spread`` over several."""
+    stripes = {name: _unpack(bucket[name]) for name in _STRIPES}
+    length, partner = stripes["length"], stripes["partner_item"]
+    spread = np.repeat(stripes["spread"], length)
+    unseen = np.maximum(np.repeat(stripes["held_groups"], length), stripes["partner_held_groups"])
+    # Counting by a hash of the pair can only count too many, so it rules most meetings out cheaply and safely.
+    scattered = (stripes["item"].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64)
+    slot = np.repeat(scattered, length)
+    slot += partner
+    slot &= 2 ** len(partner).bit_length() - 1
+    kept = np.flatnonzero(spread | (np.bincount(slot)[slot] + unseen >= least))
+    owner = np.searchsorted(np.cumsum(length), kept, "right")
+    meetings = {
+        "item_a": stripes["item"][owner],
+        "item_b": partner[kept],
+        "product": stripes["weight"][owner].astype(np.float64) * stripes["partner_weight"][kept],
+        "unseen": unseen[kept].astype(np.int32),
+        "spread": spread[kept],
+    }
+    totals = (
+        pa.table(meetings)
+        .group_by(PAIR, use_threads=False)
+        .aggregate([([], "count_all"), ("product", "sum"), ("unseen", "max"), ("spread", "any")])
+        .rename_columns([*PAIR, "shared", "product", "unseen", "spread"])
     )
-
-
-def _count_partners(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Add up stripes that are sorted by item, and drop the hopeless pairs of every item that is complete.
-
-    An item is still ``open`` if it lies at the border of the batch or is spread over several tasks by a ``lane``.
-    """
-    for stripes in filter(len, batches):
-        owners = stripes.select([*_MEMBER, "lane"]).take(pc.list_parent_indices(stripes["partner_item"]))
-        partner, weight, held_groups = (stripes[f"partner_{field}"].flatten() for field in _MEMBER)
-        at_border = pc.is_in(owners["item"], stripes["item"].take([0, len(stripes) - 1]))
-        meetings = {
-            "item_a": owners["item"],
-            "item_b": partner,
-            "product": pc.multiply(owners["weight"], weight),
-            "unseen": pc.max_element_wise(owners["held_groups"], held_groups),
-            "open": pc.or_(at_border, pc.is_valid(owners["lane"])),
-        }
-        totals = (
-            pa.table(meetings)
-            .filter(pc.less(owners["item"], partner))
-            .group_by(PAIR, use_threads=False)
-            .aggregate([([], "count_all"), ("product", "sum"), ("unseen", "max"), ("open", "any")])
-            .rename_columns([*PAIR, "shared", "product", "unseen", "open"])
-        )
-        in_reach = pc.greater_equal(pc.add(totals["shared"], totals["unseen"]), least)
-        yield from totals.filter(pc.or_(in_reach, totals["open"])).drop_columns("open").to_batches()
+    in_reach = pc.greater_equal(pc.add(totals["shared"], totals["unseen"]), least)
+    return totals.filter(pc.or_(in_reach, totals["spread"])).drop_columns("spread")
 
 
 def _meetings_in_held_groups(candidates: DataFrame, rows: DataFrame) -> DataFrame:

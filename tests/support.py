@@ -1,8 +1,10 @@
 """Helpers shared by the tests: writing small raw tables and comparing results."""
 
+import json
 import math
 import os
-from collections.abc import Iterable
+import tempfile
+from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
 from functools import cache
 from pathlib import Path
@@ -10,7 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.statements import statement
 from reelmart.sources.schemas import TABLES
@@ -101,6 +103,27 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run the action and tell from an event log how many rows each of its tasks wrote to a shuffle."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("tasks", jvm.scala.Option.empty(), place, conf)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "tasks").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order, floating-point noise aside."""
 
