@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmart.operators.ordering import top_per_group
-from reelmart.operators.skew import split_join
+from reelmart.operators.skew import bounded_width, split_join
 from reelmart.plans.lists import GENRES, KEYWORDS
 from reelmart.plans.movies import records, released_movies, total_revenue
 from reelmart.plans.votes import mean_rating, standing_ratings, tally
@@ -75,13 +75,18 @@ def user_genre_taste(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how well each user rates each genre, beside their overall mean, with one favourite genre.
 
     A rating counts towards the user's own totals through its film's first genre only. That gives both levels
-    from one aggregation, after which a user has no more rows than there are genres.
+    from one aggregation, after which a user has no more rows than there are genres. The ratings are dealt out by
+    user before it, since the task that joins a blockbuster would otherwise keep totals for nearly every user.
     """
     exports = Exports(spark, data_dir)
-    rated = split_join(standing_ratings(exports["ratings"]), GENRES.per_movie(exports), "movie_id")
+    width = bounded_width(exports["ratings"])
+    standing = standing_ratings(exports["ratings"].repartition(width, "user_id", "movie_id"))
+    # A hash join streams a blockbuster's ratings, which a merge join would sort.
+    rated = split_join(standing, GENRES.per_movie(exports).hint("shuffle_hash"), "movie_id")
     once = F.when(F.col("position") == 0, F.col("rating"))
     tastes = (
-        rated.select("user_id", "rating", F.posexplode("genres").alias("position", "genre"))
+        rated.repartition(width, "user_id")
+        .select("user_id", "rating", F.posexplode("genres").alias("position", "genre"))
         .groupBy("user_id", "genre")
         .agg(
             F.count("*").alias("votes"),
