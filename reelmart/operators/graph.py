@@ -5,12 +5,14 @@ messages through the groups instead of listing the edges, of which a group of n
 PageRank lists some: those of items that are not twins and meet in several different groups.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.combine import union_all
 from reelmart.operators.overlap import both_ways, shared_groups
 from reelmart.operators.skew import split_join
+from reelmart.operators.tiles import Tile, tiled
 from reelmart.storage.scratch import Scratch, materialize, temporary_path
 
 _DISTANCES = "item bigint, distance int, via bigint"
@@ -104,29 +106,43 @@ def page_rank(memberships: DataFrame, iterations: int = 20, damping: float = 0.8
     """
     twins, merged = merge_twins(memberships)
     sends, receives = relay_tables(merged)
-
-    def neighbour_sums(values: DataFrame, receivers: DataFrame, *carried: str) -> DataFrame:
-        relay = ["is_group", "relay"]
-        totals = split_join(sends, values, "item").groupBy(*relay).agg(F.sum(F.expr("factor * value")).alias("total"))
-        return split_join(receivers, totals, relay).groupBy("item", *carried).agg(F.sum("total").alias("total"))
-
-    ones = receives.where(~F.col("is_group")).select("item", F.lit(1).alias("value"))
-    items = materialize(neighbour_sums(ones, receives).withColumnRenamed("total", "neighbours"))
-    receives = materialize(split_join(receives, items, "item"))
-    count, lonely = twins.count(), items.where(F.col("neighbours") == 0).count()
-
-    even = base = 1 / max(count, 1)
-    scores, state = items.withColumn("score", F.lit(even)), Scratch(memberships.sparkSession)
-    share = F.coalesce(F.try_divide("score", "neighbours"), F.lit(0.0)).alias("value")
-    for iteration in range(1, iterations + 1):
-        base = (1 - damping + damping * lonely * base) * even
-        sums = neighbour_sums(scores.select("item", share), receives, "neighbours")
-        scores = sums.select("item", "neighbours", (base + damping * F.col("total")).alias("score"))
-        if iteration % _STEPS_PER_CHECKPOINT == 0:
-            scores = state.replace(scores)
+    links = union_all([sends.withColumn("receives", F.lit(False)), receives.withColumn("receives", F.lit(True))])
+    links = links.groupBy("item", "is_group", F.col("relay").alias("group"))
+    links = materialize(links.agg(F.sum("factor").alias("factor"), F.bool_or("receives").alias("receives")))
+
+    with tiled(links) as tiles:
+
+        def neighbour_sums(values: DataFrame) -> DataFrame:
+            return tiles.sum_by_item(values, _relay, "neighbours bigint, total double")
+
+        state = Scratch(memberships.sparkSession)
+        items = state.replace(neighbour_sums(tiles.items.withColumn("value", F.lit(0.0))).drop("total"))
+        count, lonely = twins.count(), items.where(F.col("neighbours") == 0).count()
+
+        even = base = 1 / max(count, 1)
+        scores = items.withColumn("score", F.lit(even))
+        share = F.coalesce(F.try_divide("score", "neighbours"), F.lit(0.0)).alias("value")
+        for iteration in range(1, iterations + 1):
+            base = (1 - damping + damping * lonely * base) * even
+            sums = neighbour_sums(scores.select("item", share))
+            scores = sums.select("item", "neighbours", (base + damping * F.col("total")).alias("score"))
+            if iteration % _STEPS_PER_CHECKPOINT == 0 or iteration == iterations:
+                scores = state.replace(scores)
     return split_join(twins, scores.withColumnRenamed("item", "leader"), "leader").drop("leader")
 
 
+def _relay(tile: Tile) -> dict[str, np.ndarray]:
+    """What a tile's relays add to each item's number of ``neighbours`` and to the ``total`` of their values."""
+    # A group and a private relay can have the same number.
+    relay = 2 * tile.group_at + tile.column("is_group")
+    factor, receives = tile.column("factor"), tile.column("receives")
+
+    def received(sent: np.ndarray) -> np.ndarray:
+        return tile.item_sums(np.bincount(relay, sent)[relay] * receives)
+
+    return {"neighbours": received(factor).astype(np.int64), "total": received(factor * tile.value("value"))}
+
+
 def merge_twins(memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Keep one of the groups with equal members, then one of the items that meet others in just the same groups.
 
