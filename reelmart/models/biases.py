@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.arguments import require_at_least
-from reelmart.operators.combine import run_together, single_row
-from reelmart.operators.skew import salted, split_join
+from reelmart.operators.combine import single_row
+from reelmart.operators.skew import split_join
+from reelmart.operators.tiles import Tile, tiled
 from reelmart.plans.votes import HIGHEST_RATING, LOWEST_RATING
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch, materialize
 from reelmart.storage.warehouse import Warehouse
 
 # Each bias is estimated as if this many further ratings had shown none.
 _FILM_DAMPING, _USER_DAMPING = 10, 5
 _ITERATIONS_PER_CHECKPOINT = 5
-_RATINGS_PER_LIST = 1_000
+_USERS = "user_id bigint, votes bigint, plain_mean double, user_bias double"
 _TABLES = ("RatingMean", "FilmBiases", "UserBiases")
 
 
@@ -34,25 +37,19 @@ class BiasModel:
         """Estimate film and user biases in turn from materialized ratings, starting with unbiased users."""
         require_at_least(1, iterations=iterations)
         mean = ratings.agg(F.avg("rating")).first()[0] or 0.0
-        by_user, by_film = run_together(
-            ratings.sparkSession,
-            lambda: _rating_lists(ratings, "user_id", "movie_id"),
-            lambda: _rating_lists(ratings, "movie_id", "user_id"),
-        )
-
-        def refit(lists: DataFrame, known: str, key: str, wanted: str, damping: int) -> DataFrame:
-            bias = F.sum(F.col("rating") - mean - F.col(known)) / (F.count("*") + damping)
-            figures = F.count("*").alias("votes"), F.avg("rating").alias("plain_mean"), bias.alias(wanted)
-            return lists.select(known, F.inline("ratings")).groupBy(key).agg(*figures)
-
-        with_users = by_user.withColumn("user_bias", F.lit(0.0))
-        for iteration in range(1, iterations + 1):
-            films = refit(with_users, "user_bias", "movie_id", "film_bias", _FILM_DAMPING)
-            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
-                films = materialize(films)
-            users = refit(split_join(by_film, films, "movie_id"), "film_bias", "user_id", "user_bias", _USER_DAMPING)
-            with_users = split_join(by_user, users, "user_id")
-        return cls(mean, films, users)
+        bias = (F.col("residual") / (F.col("votes") + _FILM_DAMPING)).alias("film_bias")
+        plain_mean = (F.col("rating_sum") / F.col("votes")).alias("plain_mean")
+        with tiled(ratings.select("movie_id", "user_id", "rating").toDF("item", "group", "rating")) as tiles:
+            biases, state = tiles.items, Scratch(ratings.sparkSession)
+            for iteration in range(1, iterations + 1):
+                step = partial(_film_sums, mean=mean, unbiased=iteration == 1)
+                sums = tiles.sum_by_item(biases, step, "votes bigint, rating_sum double, residual double")
+                films = sums.select("item", "votes", plain_mean, bias)
+                if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                    films = state.replace(films)
+                biases = films.select("item", "film_bias")
+            users = tiles.apply(biases, partial(_users, mean=mean), _USERS)
+            return cls(mean, films.withColumnRenamed("item", "movie_id"), materialize(users))
 
     def save(self, warehouse: Warehouse) -> None:
         """Write the model as the tables ``RatingMean``, ``FilmBiases`` and ``UserBiases``."""
@@ -73,7 +70,15 @@ class BiasModel:
         return known.select(*pairs.columns, on_scale.alias("predicted_rating"))
 
 
-def _rating_lists(ratings: DataFrame, owner: str, other: str) -> DataFrame:
-    """Each owner's ratings in lists of bounded length, so that an iteration joins lists instead of single ratings."""
-    lists = salted(ratings, owner, by=other, size=_RATINGS_PER_LIST).groupBy(owner, "part")
-    return materialize(lists.agg(F.collect_list(F.struct(other, "rating")).alias("ratings")).drop("part"))
+def _users(tile: Tile, mean: float) -> dict:
+    """The figures of a tile's users, given the films' biases."""
+    rating, votes = tile.column("rating"), tile.group_sums()
+    bias = tile.group_sums(rating - mean - tile.value("film_bias")) / (votes + _USER_DAMPING)
+    return {"user_id": tile.groups, "votes": votes, "plain_mean": tile.group_sums(rating) / votes, "user_bias": bias}
+
+
+def _film_sums(tile: Tile, mean: float, unbiased: bool) -> dict[str, np.ndarray]:
+    """A tile's share of each film's totals, after refitting its users unless they are still ``unbiased``."""
+    rating = tile.column("rating")
+    residual = rating - mean - (0 if unbiased else _users(tile, mean)["user_bias"][tile.group_at])
+    return {"votes": tile.item_sums(), "rating_sum": tile.item_sums(rating), "residual": tile.item_sums(residual)}
