@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from reelmart.operators.jaccard import similar_sets
 from reelmart.operators.ordering import top_per_group
 from reelmart.operators.overlap import both_ways, shared_groups
-from reelmart.operators.skew import split_join
 from reelmart.plans.lists import KEYWORDS
 from reelmart.plans.votes import standing_ratings
 from reelmart.sources.exports import Exports
@@ -16,10 +15,7 @@ from reelmart.storage.scratch import materialize
 def most_alike(ratings: DataFrame, places: int, least_users: int) -> DataFrame:
     """Per ``movie_id``, the films of greatest cosine ``similarity``, from materialized standing ratings."""
     rated = ratings.select("movie_id", "user_id", "rating").toDF("item", "group", "weight")
-    lengths = rated.groupBy("item").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))))
-    pairs = shared_groups(rated, least_users)
-    for side in "ab":
-        pairs = split_join(pairs, lengths.toDF(f"item_{side}", f"length_{side}"), f"item_{side}")
+    pairs = shared_groups(rated, least_users, length=F.sqrt(F.sum(F.col("weight") * F.col("weight"))))
     candidates = pairs.select(
         both_ways("movie_id", "similar_id"),
         F.col("shared").alias("common_users"),

@@ -31,7 +31,7 @@ _STRIPES = (*_MEMBER, "length", "spread", *(f"partner_{field}" for field in _MEM
 
 
 def shared_groups(
-    memberships: DataFrame, least: int, crowd: int = 500, busy: int = 20_000, load: int = 4_000_000
+    memberships: DataFrame, least: int, crowd: int = 500, busy: int = 20_000, load: int = 4_000_000, **per_item: Column
 ) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``least`` common groups.
 
@@ -39,14 +39,19 @@ def shared_groups(
     there is no such column). A group of more than ``crowd`` members is cut into lists of about that size, an
     item in more than ``busy`` groups is counted by several tasks, and a task handles about ``load`` meetings of two
     items at most. None of these numbers changes the result.
+
+    ``per_item`` names aggregates over all of an item's memberships. A pair gets each as ``<name>_a`` and ``<name>_b``
+    from the joins that name its items, which spares the caller two more shuffles of all pairs.
     """
     require_at_least(1, least=least, load=load)
-    frequent = memberships.groupBy("item").count().where(F.isnotnull("item") & (F.col("count") >= least))
+    aggregates = [aggregate.alias(name) for name, aggregate in per_item.items()]
+    counted = memberships.groupBy("item").agg(F.count("*").alias("count"), *aggregates)
+    frequent = counted.where(F.isnotnull("item") & (F.col("count") >= least))
     numbered = "item", F.col("place").cast("int").alias("number"), F.ceil(F.col("count") / busy).alias("lanes")
     sizes, items = run_together(
         memberships.sparkSession,
         lambda: _group_sizes(memberships),
-        lambda: materialize(number_rows(materialize(frequent), ["item"]).select(*numbered)),
+        lambda: materialize(number_rows(materialize(frequent), ["item"]).select(*numbered, *per_item)),
     )
     rows = split_join(memberships, items, "item").select(
         F.col("number").alias("item"),
@@ -56,10 +61,10 @@ def shared_groups(
         F.lit(0).alias("held_groups"),
     )
     pairs = _numbered_pairs(rows, sizes, items.count(), least, crowd, load)
-    for side in PAIR:
-        names = items.select("number", F.col("item").alias(side))
-        pairs = split_join(pairs.withColumnRenamed(side, "number"), names, "number").drop("number")
-    return pairs.select(*PAIR, "shared", "product")
+    for side in "ab":
+        names = items.select("number", *(F.col(name).alias(f"{name}_{side}") for name in ("item", *per_item)))
+        pairs = split_join(pairs.withColumnRenamed(f"item_{side}", "number"), names, "number").drop("number")
+    return pairs.select(*PAIR, "shared", "product", *(f"{name}_{side}" for name in per_item for side in "ab"))
 
 
 def _group_sizes(rows: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 import random
 from itertools import combinations
 
+from reelmart import jobs
+from reelmart.analytics.similarity import most_alike
 from reelmart.operators.overlap import shared_groups
 from reelmart.storage.scratch import materialize
-from tests.support import assert_rows, shuffled_rows
+from tests.odd_rows import NOON, vote
+from tests.support import assert_as_stated, assert_rows, shuffled_rows, write_tables
 
 
 def test_pairs_that_meet_too_rarely_are_not_shuffled(spark, settings):
@@ -28,3 +31,22 @@ def test_many_small_tasks_keep_names_and_fine_weights(spark):
     ]
     memberships = materialize(spark.createDataFrame(rows, "item string, group bigint, weight double"))
     assert_rows(shared_groups(memberships, least=2, load=100), expected)
+
+
+def test_pairs_are_not_shuffled_again_for_the_lengths_of_their_films(spark, settings):
+    """Two users rate the same 200 films, which makes 19,900 pairs."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    ratings = materialize(spark.range(400).selectExpr("id div 2 AS movie_id", "id % 2 AS user_id", "3d AS rating"))
+    pairing = shuffled_rows(spark, lambda: shared_groups(ratings.toDF("item", "group", "weight"), least=2).collect())
+    ranking = shuffled_rows(spark, lambda: most_alike(ratings, places=1, least_users=2).collect())
+    assert sum(ranking) - sum(pairing) < 19_900
+
+
+def test_lengths_take_in_lone_raters_but_no_null_repeated_or_replaced_votes(spark, tmp_path):
+    ratings = [vote(user, movie, 1 + (user + movie) % 7 / 2) for user in range(5) for movie in (-3, 7, 2**40)] * 2
+    ratings += [vote(8, -3, 4.5), vote(9, -3, 0.7), vote(10, 7, 2.0), vote(1, 7, 5.0, NOON + 1), vote(1, 99, 3.0)]
+    ratings += [vote(None, 7, 3.0), vote(1, None, 3.0), vote(11, 7, None)]
+    folder = write_tables(tmp_path, ratings=ratings)
+    found = jobs.similar_by_ratings(spark, folder).toArrow()
+    assert len(found) == 6
+    assert_as_stated(found, "similar_by_ratings", folder)
