stream_standing_ratings: upsert a batch without rereading the table

Symptom: 5 million arriving ratings caused 34.0 million rows to be read, and every batch read more of the stored table than the one before.
Evidence: Each batch after the first was copied to scratch and scanned three times (10.3 million rows), then joined to all stored ratings (8.8 million), although readers group a key's rows again anyway.
Fix: A KeyedTable can have merge rules, which its view, reads and snapshots apply in that grouping. StandingRatings uses them, so a batch writes only its own standing ratings. The rules are stored with the table, and existing tables stay valid.
Effect: at 1 GB of input CPU 692 -> 424 s, shuffle 6.79 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 1.77 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 604 -> 537 MB; at 6 GB of input CPU 3332 -> 1727 s, shuffle 40.52 -> 26.66 GB, spill 7.44 -> 0.00 GB, read 30.13 -> 10.98 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 495 -> 398 s, shuffle 5.16 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 1.50 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -19,6 +19,12 @@ TOTALS_VIEW = """
     SELECT movie_id, vote_count, try_cast(try_divide(rating_sum, rating_count) AS decimal(10, 1)) AS vote_average
     FROM stored
 """
+# How SQL combines the ``standing_ratings`` of several deliveries into those of them all.
+STANDING_RULES = {
+    "rating": f"max_by(rating, shiftleft(rated_at, 31) + bigint(rating * {2**28}))",
+    "rated_at": "max(rated_at)",
+    "first_rated_at": "min(first_rated_at)",
+}
 
 
 def _requirements() -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """Upserts on plain Parquet, which has no ``MERGE``."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ class KeyedTable:
 
     The catalog has a view of the current rows under the table's name, from the moment the table is opened.
     ``view`` is its query, in which those rows are called ``stored``.
+
+    ``rules`` gives each value an SQL aggregate by which readers and snapshots combine a key's rows, instead of taking
+    the latest. A batch is then merged in without reading the table. The aggregates must not depend on the order or
+    grouping of the rows, as ``max`` does not. Such a table remembers its rules and takes no deletions.
     """
 
     def __init__(
@@ -39,6 +44,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_every: int = 16,
         view: str = "SELECT * FROM stored",
+        rules: Mapping[str, str] | None = None,
     ):
         self._warehouse, self._spark = warehouse, warehouse.spark
         self._name, self._folder = name, warehouse.path(name)
@@ -47,7 +53,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._values = [column for column in self._schema.names if column not in keys]
         self._compact_every, self._view = compact_every, view
-        self._buckets = self._stored_buckets()
+        self._buckets, self._rules = self._stored_buckets(), self._stored_rules(rules)
         self.catalog_name = warehouse.table_name(name)
         self.publish()
 
@@ -84,6 +90,8 @@ class KeyedTable:
         """Insert or replace the rows, at most one per key. Where a ``DELETED`` column is true, the key goes."""
         if batch < self.next_batch() - 1:
             raise ValueError(f"batch {batch} is older than the last batch in {self._folder}")
+        if self._rules and DELETED in rows.columns:
+            raise ValueError(f"{self._folder} combines rows by rules and takes no deletions")
         stored = rows.select(
             *[F.col(field.name).cast(field.dataType) for field in self._schema],
             F.col(DELETED) if DELETED in rows.columns else F.lit(False).alias(DELETED),
@@ -96,9 +104,14 @@ class KeyedTable:
         self.publish()
 
     def merge(self, batch: int, rows: DataFrame, **combined: Column) -> None:
-        """Upsert the rows, at most one per key, combining each with the key's earlier row by an aggregate per value."""
+        """Upsert the rows, at most one per key, combining each with the key's earlier row by an aggregate per value.
+
+        A table with ``rules`` has its aggregates already and applies them when it is read.
+        """
+        if self._rules and combined:
+            raise ValueError(f"{self._folder} combines rows by its own rules")
         with Scratch(self._spark) as scratch:
-            if self._finished("changes", batch):
+            if not self._rules and self._finished("changes", batch):
                 rows = scratch.materialize(rows)
                 both = self.read(before=batch, matching=rows.select(*self._keys)).unionByName(rows)
                 rows = both.groupBy(*self._keys).agg(*(combined[name].alias(name) for name in self._values))
@@ -116,7 +129,7 @@ class KeyedTable:
         """The SQL of that view."""
         if folders := [folder for own in self._live_folders(before).values() for folder in own]:
             files = f"{self._folder}/{{{','.join(folders)}}}".replace("`", "``")
-            columns = ", ".join([*self._keys, *(f"max_by({name}, {_BATCH}) AS {name}" for name in self._values)])
+            columns = ", ".join([*self._keys, *map(self._resolved, self._values)])
             latest = f"GROUP BY {', '.join(self._keys)} HAVING NOT max_by({DELETED}, {_BATCH})"
             stored = f"SELECT {columns} FROM parquet.`{files}` {latest}"
         else:
@@ -132,6 +145,20 @@ class KeyedTable:
             filesystem.write_text(self._spark, path, self._spark.conf.get(BUCKETS_SETTING, str(default)))
         return int(filesystem.read_text(self._spark, path))
 
+    def _stored_rules(self, rules: Mapping[str, str] | None) -> dict[str, str]:
+        """The rules lie beside the files, so that whoever opens the table reads the same rows."""
+        path = f"{self._folder}/_rules"
+        if not filesystem.exists(self._spark, path) or not filesystem.total_bytes(self._spark, path):
+            if not rules:
+                return {}
+            filesystem.write_text(self._spark, path, json.dumps({name: rules[name] for name in self._values}))
+        return json.loads(filesystem.read_text(self._spark, path))
+
+    def _resolved(self, column: str) -> str:
+        """The SQL aggregate that makes one value of the column from a key's stored rows."""
+        aggregate = self._rules.get(column, f"max_by({column}, {_BATCH})")
+        return f"{aggregate} AS {column}"
+
     def _partition(self) -> Column:
         field = self._schema[self._keys[0]]
         if isinstance(field.dataType, DateType):
@@ -164,7 +191,7 @@ class KeyedTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         if len(paths) == len(folders):
             return rows
-        latest = [F.max_by(column, _BATCH).alias(column) for column in (*self._values, DELETED, _BATCH)]
+        latest = [F.expr(self._resolved(column)) for column in (*self._values, DELETED, _BATCH)]
         return rows.groupBy(*self._keys).agg(*latest)
 
     def _compact(self, batch: int, last_snapshot: int) -> None:

@@ -40,11 +40,10 @@ def stream_standing_ratings(
     """Keep each user's latest rating of each film in ``StandingRatings``; invalid rows go to ``InvalidArrivals``."""
     warehouse = Warehouse.at(spark, output)
     schema = "user_id bigint, movie_id bigint, rating double, rated_at bigint, first_rated_at bigint"
-    table = KeyedTable(warehouse, "StandingRatings", schema, ["user_id", "movie_id"])
+    table = KeyedTable(warehouse, "StandingRatings", schema, ["user_id", "movie_id"], rules=votes.STANDING_RULES)
 
     def merge_in(arrived: DataFrame, batch: int) -> None:
-        times = {"rated_at": F.max("rated_at"), "first_rated_at": F.min("first_rated_at")}
-        table.merge(batch, votes.standing_ratings(arrived), rating=votes.latest_rating(), **times)
+        table.merge(batch, votes.standing_ratings(arrived))
 
     ratings = table_stream(Exports(spark, data_dir), "ratings", warehouse, batches)
     invalid = votes.invalid(ratings)

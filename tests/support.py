@@ -103,8 +103,8 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
-    """Run the action and tell from an event log how many rows each of its tasks wrote to a shuffle."""
+def logged_events(spark: SparkSession, action: Callable[[], object]) -> list[dict]:
+    """Run the action and return what Spark's event log records of it."""
     jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
     conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -119,11 +119,21 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int
         finally:
             context.removeSparkListener(log)
             log.stop()
-        events = map(json.loads, Path(folder, "tasks").read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return [json.loads(line) for line in Path(folder, "tasks").read_text().splitlines()]
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """Run the action and tell how many rows each of its tasks wrote to a shuffle."""
+    tasks = [event["Task Metrics"] for event in logged_events(spark, action) if "Task Metrics" in event]
     return [task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks]
 
 
+def scanned_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """Run the action and tell how many rows its tasks read from files."""
+    tasks = [event["Task Metrics"] for event in logged_events(spark, action) if "Task Metrics" in event]
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Both hold the same rows in any order, floating-point noise aside."""
 

@@ -98,6 +98,21 @@ def test_repeated_batches_count_once_across_a_snapshot(spark, warehouse, table):
     assert {folder.rpartition("/")[0] for folder in folders_read(table.read())} == {"snapshots/3", "changes/4"}
 
 
+def test_rules_hold_across_repeats_a_snapshot_and_reopening(spark, warehouse, table):
+    table.upsert(0, spark.createDataFrame([("all", 1), (None, 1)], SCHEMA))
+    ruled = KeyedTable(warehouse, "Amounts", SCHEMA, ["key"], compact_every=2, rules={"amount": "sum(amount)"})
+    for batch in (1, 2, 2, 3):
+        ruled.merge(batch, spark.createDataFrame([("all", 1), (None, batch), ("unknown", None)], SCHEMA))
+    reopened = KeyedTable(warehouse, "Amounts", SCHEMA, ["key"])
+    for current in (ruled.read(), reopened.read(), spark.table(reopened.catalog_name)):
+        assert_rows(current, [("all", 4), (None, 7), ("unknown", None)])
+    assert {folder.rpartition("/")[0] for folder in folders_read(ruled.read())} == {"snapshots/2", "changes/3"}
+    with pytest.raises(ValueError, match="no deletions"):
+        reopened.upsert(4, ruled.read().withColumn(DELETED, F.lit(True)))
+    with pytest.raises(ValueError, match="own rules"):
+        reopened.merge(4, ruled.read(), amount=F.max("amount"))
+
+
 def test_reads_and_snapshots_touch_only_the_months_concerned(spark, warehouse):
     schema = "day date, amount bigint"
     days, table = [date(2020, month, 5) for month in (1, 2, 3)], KeyedTable(warehouse, "Days", schema, ["day"], 1)

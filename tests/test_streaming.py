@@ -8,7 +8,16 @@ from reelmart.sources.exports import Exports
 from reelmart.storage.keyed_table import KeyedTable
 from reelmart.streaming.runner import BATCH_BYTES_SETTING, catch_up, table_stream
 from tests.odd_rows import NOON, cell, csv_text, film, vote
-from tests.support import assert_as_stated, assert_rows, local_path, read_rows, stated, write_rows, write_tables
+from tests.support import (
+    assert_as_stated,
+    assert_rows,
+    local_path,
+    read_rows,
+    scanned_rows,
+    stated,
+    write_rows,
+    write_tables,
+)
 
 
 def deliver(folder, name: str, ratings: list) -> None:
@@ -55,6 +64,28 @@ def test_a_single_file_is_replayed_in_batches_once_and_invalid_rows_are_set_asid
     assert invalid == len(read_rows(odd, "ratings")) - len(stated("valid_ratings", odd))
 
 
+def test_new_ratings_are_taken_in_without_reading_the_standing_ones(spark, warehouse, tmp_path):
+    deliver(tmp_path, "history", [vote(user, 7, 2.0) for user in range(1_000)])
+    jobs.stream_standing_ratings(spark, str(tmp_path), warehouse)
+    deliver(tmp_path, "today", [vote(user, 7, 4.0, NOON + 1) for user in range(10)])
+    assert scanned_rows(spark, lambda: jobs.stream_standing_ratings(spark, str(tmp_path), warehouse)) <= 20
+    assert_rows(warehouse.read("StandingRatings").groupBy("rating").count(), [(2.0, 990), (4.0, 10)])
+
+
+def test_late_tied_repeated_and_null_votes_in_later_batches_leave_the_right_standing(spark, warehouse, tmp_path):
+    invalid = [vote(None, 7, 5.0), vote(1, None, 5.0), vote(1, 7, None, NOON + 9), vote(1, 7, 5.0, None)]
+    first = [vote(user, 7, 3.3) for user in range(1, 6)]
+    second = [vote(1, 7, 5.0, NOON - 1), vote(2, 7, 0.5, NOON + 1), vote(3, 7, 3.2), vote(4, 7, 3.4), vote(5, 7, 3.3)]
+    for number, ratings in enumerate([first, second * 2, [], invalid * 2]):
+        deliver(tmp_path, str(number), ratings)
+        standing = jobs.stream_standing_ratings(spark, str(tmp_path), warehouse)
+    expected = [(1, 7, 3.3, NOON, NOON - 1), (2, 7, 0.5, NOON + 1, NOON)]
+    expected += [(3, 7, 3.3, NOON, NOON), (4, 7, 3.4, NOON, NOON), (5, 7, 3.3, NOON, NOON)]
+    assert_rows(standing, expected)
+    assert_rows(warehouse.read("StandingRatings"), expected)
+    assert warehouse.read("InvalidArrivals").count() == 8
+
+
 def test_a_single_file_that_has_grown_adds_its_new_rows_and_one_that_has_shrunk_is_refused(spark, warehouse, tmp_path):
     def run(copies: int) -> int:
         folder = write_tables(tmp_path, movies_metadata=[film(7)], ratings=[vote(1, 7, 2.0)] * copies)
