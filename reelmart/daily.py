@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.models.poster_classifier import POSTER_EXAMPLES, train_poster_classifier
@@ -43,12 +43,14 @@ def daily_refresh(
     check_workers(workers)
     exports, warehouse = Exports(spark, data_dir), Warehouse.at(spark, output)
     run_date = run_date or datetime.now(timezone.utc).date()
+    written: dict[str, int] = {}
 
     def with_posters() -> Exports:
         return with_downloaded_posters(data_dir, warehouse) if source else exports
 
     def build_star() -> None:
-        warehouse.write_all({CAST_BRIDGE.table: CAST_BRIDGE.rows(exports)} | star_tables(exports))
+        tables = {CAST_BRIDGE.table: CAST_BRIDGE.rows(exports)} | star_tables(exports)
+        written.update(_write_counting(warehouse, tables))
 
     def find_posters() -> None:
         if source:
@@ -63,12 +65,25 @@ def daily_refresh(
     for number, stage in enumerate(stages[finished:], finished + 1):
         stage()
         _note(warehouse, run_date, number)
-    return union_all(
-        warehouse.read(table).select(
-            F.lit(table).alias("output_name"), F.lit(stage).alias("stage"), F.count("*").alias("row_count")
-        )
-        for table, stage in _STAGE_OF_OUTPUT.items()
-    )
+    return union_all(_summary(warehouse, table, written.get(table)) for table in _STAGE_OF_OUTPUT)
+
+
+def _write_counting(warehouse: Warehouse, tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Create or replace the tables and return their row counts, taken as the rows are written."""
+    counts = {table: Observation() for table in tables}
+    row_count = F.count("*").alias("row_count")
+    warehouse.write_all({table: rows.observe(counts[table], row_count) for table, rows in tables.items()})
+    return {table: count.get["row_count"] for table, count in counts.items()}
+
+
+def _summary(warehouse: Warehouse, table: str, row_count: int | None) -> DataFrame:
+    """The table's row of the result. The table is scanned only if this run has not counted it already."""
+    names = {"output_name": F.lit(table), "stage": F.lit(_STAGE_OF_OUTPUT[table])}
+    if row_count is None:
+        counted = warehouse.read(table).select(F.count("*").alias("row_count"))
+    else:
+        counted = single_row(warehouse.spark, row_count=row_count)
+    return counted.withColumns(names).select(*names, F.col("row_count").cast("bigint"))
 
 
 def _resume(warehouse: Warehouse, run_date: date) -> int:

@@ -20,7 +20,7 @@ from reelmart.operators.skew import split_join
 from reelmart.plans.posters import TEST, TRAINING, covered_labels, served
 from reelmart.posters.labels import write_label_index
 from reelmart.sources.exports import Exports
-from reelmart.storage.scratch import materialize
+from reelmart.storage.scratch import Scratch, materialize
 from reelmart.storage.warehouse import Output, Warehouse
 
 POSTER_EXAMPLES = "PosterExamples"
@@ -92,9 +92,9 @@ def train_poster_classifier(exports: Exports, warehouse: Warehouse, model: str |
         return split_join(labels, encode(files.join(labels, "poster_url", "left_semi")), "poster_url")
 
     def store_examples() -> tuple[DataFrame, DataFrame]:
-        labels = materialize(covered_labels(exports))
-        stored = warehouse.write(POSTER_EXAMPLES, readable(with_encodings(labels)).select(*label, "encoding"))
-        return stored, labels.join(stored, ["genre", "imdb_id"], "left_anti")
+        # Encodings have a small, fixed size, so keeping them is cheaper than scanning all images again for the report.
+        encoded = scratch.materialize(with_encodings(labels))
+        return warehouse.write(POSTER_EXAMPLES, readable(encoded).select(*label, "encoding")), encoded
 
     def train() -> PosterClassifier:
         classifier = PosterClassifier.fit(examples, index)
@@ -102,10 +102,13 @@ def train_poster_classifier(exports: Exports, warehouse: Warehouse, model: str |
         return classifier
 
     def report() -> None:
-        warehouse.write("UnreadablePosters", unreadable(with_encodings(materialize(unused)), *label))
+        warehouse.write("UnreadablePosters", unreadable(encoded, *label))
 
-    (examples, unused), index = run_together(spark, store_examples, lambda: write_label_index(exports, warehouse))
-    return run_together(spark, train, report)[0]
+    # Labels without a cover stay, since the index counts them too.
+    labels = materialize(covered_labels(exports, "left"))
+    with Scratch(spark) as scratch:
+        (examples, encoded), index = run_together(spark, store_examples, lambda: write_label_index(labels, warehouse))
+        return run_together(spark, train, report)[0]
 
 
 def saved_poster_classifier(exports: Exports, warehouse: Warehouse, model: str | None) -> PosterClassifier:

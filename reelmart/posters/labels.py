@@ -25,9 +25,9 @@ def label_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_up(pairs, "copies", "copy").select("imdb_id", "title", "genre")
 
 
-def write_label_index(exports: Exports, warehouse: Warehouse) -> DataFrame:
-    """Create or replace ``LabelIndex`` and return what it holds."""
-    return warehouse.write("LabelIndex", genre_index(labels(exports["movies_metadata"])))
+def write_label_index(pairs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Create or replace ``LabelIndex`` from all of the catalogue's ``labels`` and return what it holds."""
+    return warehouse.write("LabelIndex", genre_index(pairs))
 
 
 def label_index(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
@@ -35,7 +35,7 @@ def label_index(spark: SparkSession, data_dir: str, output: Output = None) -> Da
 
     The poster classifier is trained on these numbers, so they decode its output.
     """
-    return write_label_index(Exports(spark, data_dir), Warehouse.at(spark, output))
+    return write_label_index(labels(Exports(spark, data_dir)["movies_metadata"]), Warehouse.at(spark, output))
 
 
 def genre_split(spark: SparkSession, data_dir: str) -> DataFrame:

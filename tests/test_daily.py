@@ -7,9 +7,9 @@ from pyspark.errors import AnalysisException
 from reelmart import daily, jobs
 from reelmart.cli import main
 from reelmart.sources.covers import LiveSite
-from tests.odd_rows import film
+from tests.odd_rows import day, film
 from tests.pictures import plain_colour
-from tests.support import assert_rows, labelled_covers, readable_images, stated, write_tables
+from tests.support import assert_rows, labelled_covers, logged_events, readable_images, stated, write_tables
 
 
 def test_a_stopped_run_resumes_and_a_new_date_replaces_everything(spark, odd, warehouse, tmp_path, monkeypatch):
@@ -37,6 +37,35 @@ def test_a_stopped_run_resumes_and_a_new_date_replaces_everything(spark, odd, wa
     assert_rows(counts.where("row_count > 0"), [("FactMovies", 1, 1), ("DimPosterUrl", 2, 1)])
 
 
+def test_a_run_reuses_its_labels_encodings_and_row_counts(spark, warehouse, tmp_path, settings):
+    settings({"spark.sql.maxMetadataStringLength": 1_000})
+    films = [film(1, "War"), film(2, "War", "Drama"), film(3, "Noir")]
+    films += [film(4, "War", None), film(5, "War", id=None), {}]
+    covers = {"1": "whole", "2": "torn", "4": "missing", "5": "whole", None: "whole"}
+    folder = write_tables(
+        tmp_path,
+        movies_metadata=films * 2,
+        poster_lookups=[(n, imdb_id, day(1), 200, url) for n, (imdb_id, url) in enumerate(covers.items())] * 2,
+        # The damaged image is made up for the test.
+        poster_files=[("whole", plain_colour(9, 9, 9)), ("torn", plain_colour(9, 9, 9)[:20]), ("missing", None)],
+    )
+    results = []
+    events = logged_events(spark, lambda: results.append(jobs.daily_refresh(spark, folder, warehouse)))
+
+    counts = [("FactMovies", 1, 10), ("DimGenre", 1, 14), ("DimPosterUrl", 2, 10), ("PosterExamples", 3, 2)]
+    assert_rows(results[0].where("row_count > 0"), counts)
+    assert results[0].dtypes == [("output_name", "string"), ("stage", "int"), ("row_count", "bigint")]
+    assert_rows(warehouse.read("LabelIndex"), [("Drama", 0, 1), ("Noir", 1, 1), ("War", 2, 4)])
+    assert_rows(warehouse.read("UnreadablePosters").select("imdb_id", "genre"), [("2", "War"), ("2", "Drama")])
+
+    plans = [event["physicalPlanDescription"] for event in events if event["Event"].endswith("SQLExecutionStart")]
+    writes = [plan for plan in plans if "WriteFiles" in plan]
+    assert sum("poster_files.parquet" in plan for plan in writes) == 1
+    # The fact table, four bridges and the labels each read their own columns.
+    assert sum("movies_metadata.parquet" in plan for plan in writes) == 6
+    assert not any("FactMovies" in file or "DimGenre" in file for file in results[0].inputFiles())
+
+
 def test_a_run_against_a_live_site_learns_from_the_downloaded_posters(spark, warehouse, tmp_path):
     folder = write_tables(tmp_path, movies_metadata=[film(1, "War"), film(2, "Drama"), film(3, "Drama")])
     posters = {"cover-1": plain_colour(200, 0, 0), "cover-2": plain_colour(0, 0, 200)}
