@@ -7,6 +7,9 @@ read several times, so it should be materialized. Two things keep the pairs with
   enough groups must also meet outside their largest ones, which are then only probed for those few pairs.
 * The other groups travel as lists (stripes; Lin and Dyer, 2010), many to a row. Each item counts its partners inside
   one task, and a pair that cannot reach the threshold never becomes a row in Spark.
+
+A pair is counted by its rarer item. Only a pair of two very frequent items is therefore counted in several tasks and
+has to be added up afterwards.
 """
 
 from itertools import pairwise
@@ -51,7 +54,7 @@ def shared_groups(
     sizes, items = run_together(
         memberships.sparkSession,
         lambda: _group_sizes(memberships),
-        lambda: materialize(number_rows(materialize(frequent), ["item"]).select(*numbered, *per_item)),
+        lambda: materialize(number_rows(materialize(frequent), ["count", "item"]).select(*numbered, *per_item)),
     )
     rows = split_join(memberships, items, "item").select(
         F.col("number").alias("item"),
@@ -61,10 +64,17 @@ def shared_groups(
         F.lit(0).alias("held_groups"),
     )
     pairs = _numbered_pairs(rows, sizes, items.count(), least, crowd, load)
-    for side in "ab":
+    for side in "ba":
         names = items.select("number", *(F.col(name).alias(f"{name}_{side}") for name in ("item", *per_item)))
         pairs = split_join(pairs.withColumnRenamed(f"item_{side}", "number"), names, "number").drop("number")
-    return pairs.select(*PAIR, "shared", "product", *(f"{name}_{side}" for name in per_item for side in "ab"))
+    values = [column for name in per_item for column in _lesser_item_first(name)]
+    return pairs.select(*_lesser_item_first("item"), "shared", "product", *values)
+
+
+def _lesser_item_first(name: str) -> list[Column]:
+    """The columns ``<name>_a`` and ``<name>_b``, swapped where ``item_a`` is the greater item."""
+    in_order, sides = F.col("item_a") < F.col("item_b"), [f"{name}_a", f"{name}_b"]
+    return [F.when(in_order, F.col(own)).otherwise(F.col(other)).alias(own) for own, other in (sides, sides[::-1])]
 
 
 def _group_sizes(rows: DataFrame) -> DataFrame:
@@ -72,7 +82,7 @@ def _group_sizes(rows: DataFrame) -> DataFrame:
 
 
 def _numbered_pairs(rows: DataFrame, sizes: DataFrame, items: int, least: int, crowd: int, load: int) -> DataFrame:
-    """``shared_groups`` for items that are numbered in their order."""
+    """``shared_groups`` for items that are numbered from the rarest up."""
     size = F.col("size")
     figures = F.zeroifnull(F.max(size)), F.zeroifnull(F.sum(F.when(size <= crowd, size * size)))
     largest, ordinary_meetings = sizes.agg(*figures).first()
@@ -83,7 +93,7 @@ def _numbered_pairs(rows: DataFrame, sizes: DataFrame, items: int, least: int, c
     giants = materialize(sizes.where(size > giant))
     rows = materialize(_hold_back(split_join(rows, giants, "group", "left"), least - 1))
     paired = rows.where(~F.col("held"))
-    candidates = materialize(_candidates(paired, _group_sizes(paired), least, crowd, load))
+    candidates = _candidates(paired, _group_sizes(paired), least, crowd, load)
     return (
         candidates.unionByName(_meetings_in_held_groups(candidates, rows.where(size.isNotNull())))
         .groupBy(*PAIR)
@@ -126,8 +136,8 @@ def _candidates(rows: DataFrame, sizes: DataFrame, least: int, crowd: int, load:
     crowded = materialize(sizes.where(size > crowd).select("group", F.ceil(size / crowd).cast("int").alias("parts")))
     task = F.pmod(F.xxhash64("group", F.least(own, facing), F.greatest(own, facing)), tasks).cast("int")
     stripes = ", ".join(["bucket int", *(f"{name} struct<data: binary, kind: string>" for name in _STRIPES)])
-    totals = "item_a int, item_b int, shared bigint, product double, unseen int"
-    return (
+    totals = "item_a int, item_b int, shared bigint, product double, unseen int, spread boolean"
+    counted = materialize(
         split_join(rows, crowded, "group", "left")
         .fillna(1, "parts")
         .withColumn("part", F.pmod(F.hash("item"), F.col("parts")))
@@ -139,11 +149,14 @@ def _candidates(rows: DataFrame, sizes: DataFrame, least: int, crowd: int, load:
         .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _count_partners(bucket, least), totals)
+    )
+    added_up = (
+        counted.where("spread")
         .groupBy(*PAIR)
         .agg(F.sum("shared").alias("shared"), F.sum("product").alias("product"), F.max("unseen").alias("unseen"))
         .where(F.col("shared") + F.col("unseen") >= least)
-        .drop("unseen")
     )
+    return counted.where(~F.col("spread")).drop("spread").unionByName(added_up).drop("unseen")
 
 
 def _stripes(members: pa.Table, buckets: int) -> pa.Table:
@@ -160,7 +173,8 @@ def _stripes(members: pa.Table, buckets: int) -> pa.Table:
 
     bucket = (item + members["lane"].fill_null(0).to_numpy()) % buckets
     owners = np.flatnonzero(length)
-    owners = owners[np.argsort(bucket[owners])]
+    # A stable sort keeps a group's lists together; they overlap, so they compress well.
+    owners = owners[np.argsort(bucket[owners], stable=True)]
     offsets = np.append(0, np.cumsum(length[owners]))
     partners = np.repeat(start[owners] - offsets[:-1], length[owners]) + np.arange(offsets[-1])
     used, firsts = np.unique(bucket[owners], return_index=True)
@@ -218,7 +232,7 @@ def _count_partners(bucket: pa.Table, least: int) -> pa.Table:
         .rename_columns([*PAIR, "shared", "product", "unseen", "spread"])
     )
     in_reach = pc.greater_equal(pc.add(totals["shared"], totals["unseen"]), least)
-    return totals.filter(pc.or_(in_reach, totals["spread"])).drop_columns("spread")
+    return totals.filter(pc.or_(in_reach, totals["spread"]))
 
 
 def _meetings_in_held_groups(candidates: DataFrame, rows: DataFrame) -> DataFrame:

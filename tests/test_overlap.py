@@ -3,6 +3,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from reelmart import jobs
 from reelmart.analytics.similarity import most_alike
 from reelmart.operators.overlap import shared_groups
@@ -50,3 +52,18 @@ def test_lengths_take_in_lone_raters_but_no_null_repeated_or_replaced_votes(spar
     found = jobs.similar_by_ratings(spark, folder).toArrow()
     assert len(found) == 6
     assert_as_stated(found, "similar_by_ratings", folder)
+
+
+def test_pairs_that_one_task_has_counted_are_shuffled_only_to_be_named(spark, settings):
+    """Two groups have the same 200 members, which makes 19,900 pairs."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    memberships = materialize(spark.range(400).selectExpr("id div 2 AS item", "id % 2 AS group"))
+    assert sum(shuffled_rows(spark, lambda: shared_groups(memberships, least=2).collect())) < 2.5 * 19_900
+
+
+def test_values_stay_with_their_items_whichever_of_the_two_is_rarer(spark):
+    groups = {"a": range(9), "b": range(2), "c": range(6), "d": [0], None: range(9)}
+    rows = [(item, group) for item, own in groups.items() for group in own]
+    memberships = materialize(spark.createDataFrame(rows, "item string, group bigint"))
+    expected = [("a", "b", 2, 2.0, 8, 1), ("a", "c", 6, 6.0, 8, 5), ("b", "c", 2, 2.0, 1, 5)]
+    assert_rows(shared_groups(memberships, least=2, busy=3, last=F.max("group")), expected)
